@@ -52,6 +52,6 @@ def is_among(day: str, days: Iterable[date]) -> str:
     return f"{day} IN ({listed})" if listed else "false"
 
 
-def prior_business_days(days: Iterable[date]) -> set[date]:
-    """The prior business day of each of ``days``, for choosing what a job has to read."""
-    return {day - timedelta({0: 3, 6: 2}.get(day.weekday(), 1)) for day in days}
+def business_day_before(day: date) -> date:
+    """:func:`prior_business_day` of a Python date, for working out what a job has to read."""
+    return day - timedelta({0: 3, 6: 2}.get(day.weekday(), 1))

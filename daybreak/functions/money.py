@@ -4,8 +4,9 @@ Amounts stay decimal until they leave the library, so totals do not depend on th
 tasks finish and half a cent always rounds away from zero. Spark drops decimal places silently once
 a result type needs more than 38 digits; the casts here keep every step within that width.
 
-A mean price such as 10/3 has no decimal form. It travels as a four-place price plus a *residue*,
-which is null for nearly all rows, so that the wide arithmetic is paid for only where it is needed.
+Where rows are only added or compared they are counted in *ticks*, whole ten-thousandths, since wide
+decimals cost several times as much. A mean price such as 10/3 has no decimal form: it travels as a
+four-place price plus a *residue*, which is null for nearly all rows.
 """
 
 from daybreak import policy
@@ -28,24 +29,30 @@ def divide_rounded(numerator: str, denominator: str, places: int) -> str:
     return f"round((({numerator}) - ({numerator}) % ({step})) / ({denominator}), {places})"
 
 
+def ticks(amount: str) -> str:
+    """A four-place price or quantity in ticks."""
+    return f"CAST({amount} * 10000 AS BIGINT)"
+
+
+def from_ticks(count: str, kind: str) -> str:
+    """Ticks as a decimal of type ``kind``."""
+    return f"CAST(({count}) * 0.0001 AS {kind})"
+
+
 def mean_price(total: str, count: str) -> str:
-    """The mean of ``count`` prices that add up to ``total``, to four places."""
-    return (
-        f"IF({count} = 1, CAST({total} AS DECIMAL(10,4)), "
-        f"CAST({total} / nullif({count}, 0) AS DECIMAL(10,4)))"
-    )
+    """The mean of ``count`` prices that add up to ``total`` ticks, cut off after four places."""
+    return from_ticks(f"{total} DIV {count}", "DECIMAL(10,4)")
 
 
 def mean_residue(total: str, count: str) -> str:
-    """What :func:`mean_price` rounded away; null if nothing."""
-    left_over = f"CAST({total} - CAST({total} / {count} AS DECIMAL(10,4)) * {count} AS DECIMAL(38,28))"
-    uneven = f"{count} > 1 AND {total} % ({count} * 0.0001) <> 0"
-    return f"IF({uneven}, CAST({left_over} / {count} AS DECIMAL(28,28)), NULL)"
+    """What :func:`mean_price` cut off; null if nothing."""
+    left_over = from_ticks(f"nullif({total} % {count}, 0)", "DECIMAL(38,28)")
+    return f"CAST({left_over} / {count} AS DECIMAL(28,28))"
 
 
 def mean_as_double(total: str, count: str) -> str:
     """The unrounded mean, for display."""
-    return f"IF({count} = 1, CAST({total} AS DOUBLE), CAST({total} / {count} AS DOUBLE))"
+    return f"{total} / ({count} * 10000D)"
 
 
 def converted(quantity: str, price: str, rate: str) -> str:
@@ -68,7 +75,7 @@ def total_market_value(quantity: str, price: str, residue: str, rate: str) -> st
 def daily_fee(base: str, yearly_bps: str) -> str:
     """One day's management fee on ``base``, in cents. A null fee rate charges nothing."""
     per_year = policy.BASIS_POINTS * policy.FEE_DAYS_PER_YEAR
-    return cents(divide_rounded(f"{base} * coalesce({yearly_bps}, 0)", str(per_year), 2))
+    return cents(f"CAST({base} * coalesce({yearly_bps}, 0) AS DECIMAL(38,14)) / {per_year}")
 
 
 def units_value(units: str, unit_price: str) -> str:
@@ -78,7 +85,16 @@ def units_value(units: str, unit_price: str) -> str:
 
 def moved_implausibly(price: str, base: str) -> str:
     """Whether ``price`` is further from a positive ``base`` than a price may move."""
-    return f"(abs({price} - {base}) > {base} * {policy.MAX_PRICE_MOVE})"
+    numerator, denominator = policy.MAX_PRICE_MOVE.as_integer_ratio()
+    return f"(abs({price} - {base}) * {denominator} > {base} * {numerator})"
+
+
+def mean_moved_implausibly(total: str, count: str, base_total: str, base_count: str) -> str:
+    """:func:`moved_implausibly` for two means, which are compared as fractions."""
+    cross_multiplied = moved_implausibly(
+        f"CAST({total} AS DECIMAL(19,0)) * {base_count}", f"CAST({base_total} AS DECIMAL(19,0)) * {count}"
+    )
+    return f"IF({count} = 1 AND {base_count} = 1, {moved_implausibly(total, base_total)}, {cross_multiplied})"
 
 
 def _residue_value(quantity: str, residue: str, rate: str) -> str:

@@ -23,12 +23,10 @@ def padded(series: str, fields: Mapping[str, str], days: Iterable[date]) -> str:
     return f"sort_array(concat({known}, {gaps}))"
 
 
-def scan(series: str, state_type: str, step: Callable[[str, Callable[[int], str]], str]) -> str:
+def scan(series: str, state_type: str, step: Callable[[str, str], str]) -> str:
     """The state after each entry of ``series``, as an array of the same length.
 
-    ``step(entry, back)`` gives the next state; ``back(n)`` is the state ``n`` entries ago, null at
-    the start.
+    ``step(entry, states)`` gives the next state from an entry and the array of the states before it.
     """
-    state = step("entry", lambda n: f"try_element_at(states, -{n})")
     start = f"CAST(array() AS ARRAY<{state_type}>)"
-    return f"aggregate({series}, {start}, (states, entry) -> concat(states, array({state})))"
+    return f"aggregate({series}, {start}, (states, entry) -> concat(states, array({step('entry', 'states')})))"

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from daybreak.functions.dates import day_array
 from daybreak.functions.expressions import exprs
 from daybreak.functions.labels import severity
-from daybreak.functions.money import cents, market_value, mean_price, mean_residue
+from daybreak.functions.money import cents, market_value, mean_price, mean_residue, ticks
 from daybreak.operators.frames import stack
 from daybreak.operators.fx import with_security_rate
 from daybreak.operators.joins import lookup
 from daybreak.operators.matching import BREAK_TYPE, HOLDING_DAY, disagreements
 from daybreak.operators.ranking import number_rows
 
+_SECURITY_DAY = ["feed_date", "security_id"]
 _NUMBERING_ORDER = ("pool_id", "security_id", "break_type", "internal_qty", "custodian_qty")
 
 
@@ -62,10 +63,10 @@ def size_breaks(
 
     The severity follows the exact impact; the impact is then rounded to cents.
     """
-    priced = lookup(breaks, _unit_values(market_prices, internal), ["feed_date", "security_id"])
+    unit_values = with_security_rate(_unit_values(breaks, market_prices, internal), securities_master, fx_rates)
     impact = market_value("abs(qty_diff)", mean_price("total", "count"), mean_residue("total", "count"), "rate")
     return (
-        with_security_rate(priced, securities_master, fx_rates)
+        lookup(breaks, unit_values, _SECURITY_DAY)
         .selectExpr(*breaks.columns, f"coalesce({impact}, 0) AS impact")
         .selectExpr(
             "feed_date AS run_date",
@@ -113,21 +114,23 @@ def break_episodes(breaks: DataFrame, run_days: Sequence[date]) -> DataFrame:
     )
 
 
-def _unit_values(market_prices: DataFrame, internal: DataFrame) -> DataFrame:
-    """What a unit is worth each day, as ``total`` over ``count``: its price, else its book cost."""
+def _unit_values(breaks: DataFrame, market_prices: DataFrame, internal: DataFrame) -> DataFrame:
+    """What a unit is worth on a day with a break: its price, else its book cost, as ``total`` over ``count``."""
+    parts = [
+        breaks.selectExpr(*_SECURITY_DAY, "true AS has_break"),
+        market_prices.where("price > 0").selectExpr(*_SECURITY_DAY, f"{ticks('price')} AS price"),
+        internal.selectExpr(*_SECURITY_DAY, f"{ticks('cost_basis_local')} AS cost"),
+    ]
     return (
-        stack(
-            [
-                market_prices.where("price > 0").select("feed_date", "security_id", "price"),
-                internal.selectExpr("feed_date", "security_id", "cost_basis_local AS cost"),
-            ]
-        )
+        stack(parts)
         .where("security_id IS NOT NULL")
-        .groupBy("feed_date", "security_id")
+        .groupBy(*_SECURITY_DAY)
         .agg(
             *exprs(
+                "any(has_break) AS has_break",
                 "coalesce(sum(price), sum(cost)) AS total",
                 "IF(count(price) > 0, count(price), count(cost)) AS count",
             )
         )
+        .where("has_break AND count > 0")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybreak.functions.dates import on_prior_business_day
 from daybreak.functions.expressions import exprs, text
-from daybreak.functions.money import moved_implausibly
+from daybreak.functions.money import mean_moved_implausibly, ticks
 from daybreak.operators import fx
 from daybreak.operators.frames import stack
 from daybreak.operators.joins import broadcast_if_small, lookup
@@ -64,42 +64,32 @@ def _security_days(
     Each day is first cut down to its own latest trades, so the window over a security's days sees
     a bounded number of them. The recent ones all lie within that many trading days.
     """
-    report = f"struct(feed_seq, struct({', '.join(trade_details)}) AS trade)"
-    days = (
-        stack(
-            [
-                breaks.selectExpr("security_id", "run_date", "true AS has_break"),
-                market_prices.selectExpr(
-                    "security_id",
-                    "feed_date AS run_date",
-                    "IF(price > 0, price, NULL) AS price",
-                    "price <= 0 AS non_positive",
-                    f"({STALE}) IS TRUE AS stale",
-                ),
-                latest_trades(trades, per=["security_id", "feed_date"]).selectExpr(
-                    "security_id", "feed_date AS run_date", f"{report} AS report"
-                ),
-            ]
-        )
+    key = ["security_id", "feed_date"]
+    quotes = market_prices.selectExpr(*key, f"{ticks('price')} AS price", f"({STALE}) IS TRUE AS stale")
+    valid = "FILTER (WHERE price > 0)"
+    priced = (
+        stack([breaks.selectExpr("security_id", "run_date AS feed_date", "true AS has_break"), quotes])
         .where("security_id IS NOT NULL")
-        .groupBy("security_id", "run_date")
+        .groupBy(*key)
         .agg(
             *exprs(
                 "any(has_break) AS has_break",
                 "any(stale) AS stale",
-                "any(non_positive) AS non_positive",
-                "min(price) AS low",
-                "max(price) AS high",
-                "struct(sum(price) AS total, count(price) AS count) AS mean",
-                "IF(count(report) > 0, sort_array(collect_list(report), false).trade, NULL) AS trades",
+                "any(price <= 0) AS non_positive",
+                f"min(price) {valid} AS low",
+                f"max(price) {valid} AS high",
+                f"struct(sum(price) {valid} AS total, count(price) {valid} AS count) AS mean",
             )
         )
     )
+    report = f"struct(feed_seq, struct({', '.join(trade_details)}) AS trade)"
+    traded = latest_trades(trades, per=key).groupBy(*key).agg(F.expr(f"sort_array(collect_list({report}), false).trade AS trades"))
+    days = priced.join(traded, key, "full").withColumnRenamed("feed_date", "run_date")
     earlier_days = ", ".join(
         f"lag(trades, {n}) IGNORE NULLS OVER (PARTITION BY security_id ORDER BY run_date)"
         for n in range(1, RECENT_TRADES + 1)
     )
-    jumps = " OR ".join(moved_implausibly(f"{price} * base.count", "base.total") for price in ("low", "high"))
+    jumps = " OR ".join(mean_moved_implausibly(price, "1", "base.total", "base.count") for price in ("low", "high"))
     return (
         days.selectExpr(
             "*",

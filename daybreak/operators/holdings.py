@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybreak.functions.dates import day_array, is_among
 from daybreak.functions.expressions import exprs
 from daybreak.functions.money import units_value
-from daybreak.operators.joins import lookup
+from daybreak.operators.joins import lookup, never_broadcast
 from daybreak.operators.ranking import number_rows
 from daybreak.policy import HOLDINGS_TIE_OUT_SHARE
 
@@ -27,7 +27,7 @@ def client_holdings(client_allocations: DataFrame, nav: DataFrame, days: Sequenc
     )
     each_day = f"inline(arrays_zip({day_array(days)}, coalesce(unit_prices, array()))) AS (holding_date, unit_price)"
     return (
-        lookup(client_allocations, series, ["pool_id"])
+        lookup(client_allocations, never_broadcast(series), ["pool_id"])
         .selectExpr("client_id", "pool_id", "units_held", each_day)
         .selectExpr(
             "holding_date",
@@ -45,7 +45,7 @@ def tie_out(nav: DataFrame, holdings: DataFrame) -> DataFrame:
         *exprs("count(*) AS holders", "sum(holding_value_cad) AS held")
     )
     gap = "abs(coalesce(held, 0) - nav_cad)"
-    return nav.join(held, ["nav_date", "pool_id"], "left").selectExpr(
+    return nav.join(never_broadcast(held), ["nav_date", "pool_id"], "left").selectExpr(
         "nav_date",
         "pool_id",
         "nav_cad",

@@ -23,6 +23,11 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop("key_hash")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows that hold or came out of daily series: Spark sizes an array as one element."""
+    return rows.hint("merge")
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows; else they are shuffled."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.expressions import exprs
+from daybreak.functions.money import from_ticks, ticks
 from daybreak.operators.frames import stack
 from daybreak.operators.joins import broadcast_if_few, lookup
 from daybreak.policy import QUANTITY_TOLERANCE
+from daybreak.sources.schemas import QUANTITY
 from daybreak.sources.scratch import checkpoint, checkpoint_counting
 
 HOLDING_DAY = ["feed_date", "pool_id", "security_id"]
@@ -26,7 +28,11 @@ TILE_ROWS = 1_000
 COPIES_PER_RUN = 10_000
 
 _DISAGREE = f"coalesce(abs(internal_qty - custodian_qty) > {QUANTITY_TOLERANCE}, true)"
-_CROWDED = "greatest(internal_rows, custodian_rows) > 2"
+_SIDES = ("internal", "custodian")
+# Below this, quantities and their differences fit a BIGINT as ticks.
+_TICK_LIMIT = 10**14
+# The summary of such a holding does not tell all its quantities.
+_CROWDED = "greatest(internal_rows, custodian_rows) > 3 OR oversized"
 
 
 def disagreements(internal: DataFrame, custodian: DataFrame) -> DataFrame:
@@ -42,31 +48,35 @@ def disagreements(internal: DataFrame, custodian: DataFrame) -> DataFrame:
         ]
     )
     disputed, crowded = checkpoint_counting(_disputed_holdings(books), _CROWDED)
-    found = _from_summaries(disputed.where(f"NOT {_CROWDED}"))
+    found = _from_summaries(disputed.where(f"NOT ({_CROWDED})"))
     if crowded:
         found = found.unionByName(_from_rows(books, disputed.where(_CROWDED), crowded))
     return found
 
 
 def _disputed_holdings(books: DataFrame) -> DataFrame:
-    """Row count and extreme quantities per book, for the holdings that have at least one break."""
-    summary = [
-        f"{measure}({side}_qty) AS {side}_{name}"
-        for side in ("internal", "custodian")
-        for measure, name in (("count", "rows"), ("min", "low"), ("max", "high"))
-    ]
+    """Row count and a digest of the quantities per book, for the holdings that may have a break."""
+    oversized = f"abs(coalesce(internal_qty, custodian_qty)) >= {_TICK_LIMIT}"
+    in_ticks = (f"IF(oversized, NULL, {ticks(f'{side}_qty')}) AS {side}" for side in _SIDES)
+    measures = {"rows": "count", "low": "min", "high": "max", "xor": "bit_xor"}
+    summary = (f"{measure}({side}) AS {side}_{name}" for side in _SIDES for name, measure in measures.items())
     widest_gap = "greatest(internal_high - custodian_low, custodian_high - internal_low)"
-    return books.groupBy(*HOLDING_DAY).agg(*exprs(*summary)).where(
-        f"coalesce({widest_gap} > {QUANTITY_TOLERANCE}, true)"
+    return (
+        books.selectExpr("*", f"{oversized} AS oversized")
+        .selectExpr(*HOLDING_DAY, "oversized", *in_ticks)
+        .groupBy(*HOLDING_DAY)
+        .agg(*exprs("any(oversized) AS oversized", *summary))
+        .where(f"oversized OR coalesce({widest_gap} > {ticks(QUANTITY_TOLERANCE)}, true)")
     )
 
 
 def _from_summaries(disputed: DataFrame) -> DataFrame:
-    """With at most two rows a side, the lowest and the highest quantity are all there is to know."""
-    for side in ("internal", "custodian"):
-        quantities = f"IF({side}_rows = 2, array({side}_low, {side}_high), array({side}_low))"
-        disputed = disputed.selectExpr("*", f"explode({quantities}) AS {side}_qty")
-    return disputed.where(_DISAGREE).select(*HOLDING_DAY, "internal_qty", "custodian_qty")
+    """Up to three quantities a side are known: the lowest, the highest, and what their XOR leaves."""
+    for side in _SIDES:
+        known = f"array({side}_low, {side}_high, {side}_xor ^ {side}_low ^ {side}_high)"
+        disputed = disputed.selectExpr("*", f"explode_outer(slice({known}, 1, {side}_rows)) AS {side}")
+    quantities = (f"{from_ticks(side, QUANTITY)} AS {side}_qty" for side in _SIDES)
+    return disputed.selectExpr(*HOLDING_DAY, *quantities).where(_DISAGREE)
 
 
 def _from_rows(books: DataFrame, crowded: DataFrame, count: int) -> DataFrame:

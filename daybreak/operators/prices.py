@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.expressions import exprs, text
-from daybreak.functions.money import mean_as_double, moved_implausibly
+from daybreak.functions.money import mean_as_double, mean_moved_implausibly, ticks
 from daybreak.functions.series import entry_type, padded, scan
 from daybreak.policy import PREFERRED_PRICE_SOURCE
 
 STALE = "CAST(price_timestamp AS DATE) < feed_date"
 
-_QUOTE = {"total": "DECIMAL(20,4)", "count": "BIGINT"}
+_QUOTE = {"total": "BIGINT", "count": "BIGINT"}
 
 
 def daily_prices(market_prices: DataFrame) -> DataFrame:
-    """Each security's positive prices per day, as ``price_total`` over ``valid_rows``.
+    """Each security's positive prices per day, as ``price_total`` ticks over ``valid_rows``.
 
     The mean is left as a fraction so that later comparisons and products stay exact.
     """
     return (
         market_prices.where("security_id IS NOT NULL AND price > 0")
         .groupBy("feed_date", "security_id")
-        .agg(*exprs("sum(price) AS price_total", "count(*) AS valid_rows"))
+        .agg(*exprs(f"sum({ticks('price')}) AS price_total", "count(*) AS valid_rows"))
     )
 
 
@@ -42,9 +42,9 @@ def scrub(series: DataFrame, also_on: Iterable[date] = ()) -> DataFrame:
     quoted day and per day in ``also_on``, with the day's ``quote`` and the ``good`` one in force.
     """
 
-    def keep_good(quote, back):
-        good = back(1)
-        jumps = moved_implausibly(f"{quote}.total * {good}.count", f"{good}.total * {quote}.count")
+    def keep_good(quote: str, states: str) -> str:
+        good = f"try_element_at({states}, -1)"
+        jumps = mean_moved_implausibly(f"{quote}.total", f"{quote}.count", f"{good}.total", f"{good}.count")
         return f"IF({quote}.count IS NULL OR {jumps}, {good}, {quote})"
 
     others = [name for name in series.columns if name != "quotes"]

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from string import Formatter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from daybreak.functions.expressions import exprs, text, texts, translate
 from daybreak.functions.money import divide_rounded, moved_implausibly
 from daybreak.operators.calendar import days_frame
 from daybreak.operators.frames import stack
+from daybreak.operators.fx import listings
 from daybreak.operators.joins import lookup
 from daybreak.operators.prices import STALE
 from daybreak.operators.ranking import first_rows
-from daybreak.policy import BASE_CURRENCY, MAX_PRICE_MOVE
+from daybreak.policy import BASE_CURRENCY
 
 # The checks, with how serious a failure of each is.
 CHECK_SEVERITIES = {
@@ -42,6 +44,32 @@ NAMED_GAPS = 5
 
 _NON_POSITIVE = "price <= 0"
 _MOVED = f"price > 0 AND base > 0 AND {moved_implausibly('price', 'base')}"
+_UNPRICED = "held > 0 AND priced IS NULL AND security_id IS NOT NULL"
+_NEEDED_CURRENCIES = f"collect_set(IF(held > 0, nullif(currency, {text(BASE_CURRENCY)}), NULL))"
+_UNQUOTED_CURRENCIES = f"sort_array(array_except({_NEEDED_CURRENCIES}, collect_set(from_ccy)))"
+
+# What the checks measure per day. These three look at price rows,
+_STALENESS = {"records_checked": "count(*)", "records_failed": f"count_if({STALE})"}
+_OUTLIERS = {
+    "records_checked": "count(*)",
+    "records_failed": f"count_if({_NON_POSITIVE}) + count_if({_MOVED})",
+    "non_positive": f"count_if({_NON_POSITIVE})",
+    "moved": f"count_if({_MOVED})",
+}
+_DUPLICATES = {"records_checked": "count(*)", "records_failed": "count(*) - count(DISTINCT struct(security_id, price_date))"}
+# and these three at tallies per security.
+_COMPLETENESS = {"records_checked": "count_if(held > 0 AND security_id IS NOT NULL)", "records_failed": f"count_if({_UNPRICED})"}
+_INTEGRITY = {
+    "records_checked": "sum(booked)",
+    "records_failed": "sum(IF(bad_security, booked, in_bad_pool))",
+    "unknown_security": "sum(IF(bad_security, booked, 0))",
+    "unknown_pool": "sum(in_bad_pool)",
+}
+_FX_COMPLETENESS = {
+    "records_checked": f"CAST(size({_NEEDED_CURRENCIES}) AS BIGINT)",
+    "records_failed": f"CAST(size({_UNQUOTED_CURRENCIES}) AS BIGINT)",
+    "missing_currencies": f"array_join({_UNQUOTED_CURRENCIES}, ', ')",
+}
 
 
 def incomplete(feed: str) -> str:
@@ -62,136 +90,82 @@ def schema_validation(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def price_completeness(internal: DataFrame, market_prices: DataFrame) -> DataFrame:
     """Per day, the held securities that have no price row at all, naming the first few."""
-    securities = (
-        stack(
-            [
-                internal.selectExpr("feed_date", "security_id", "true AS held"),
-                market_prices.selectExpr("feed_date", "security_id", "false AS held"),
-            ]
-        )
-        .groupBy("feed_date", "security_id")
-        .agg(*exprs("any(held) AS held", "every(held AND security_id IS NOT NULL) AS unpriced"))
-        .where("held")
-    )
-    named = first_rows(securities.where("unpriced"), ["feed_date"], ["security_id"], NAMED_GAPS, "place")
-    return _per_day(
-        stack([securities, named.selectExpr("feed_date", "security_id AS named")]),
-        "count(security_id) AS records_checked",
-        "count_if(unpriced) AS records_failed",
-        f"""concat(array_join(sort_array(collect_list(named)), ', '),
-                   IF(count_if(unpriced) > {NAMED_GAPS}, '...', '')) AS first_missing""",
-    )
+    securities = _tally(_counted(internal, "held"), _counted(market_prices, "priced")).where("held > 0")
+    named = first_rows(securities.where(_UNPRICED), ["feed_date"], ["security_id"], NAMED_GAPS, "place")
+    names = f"array_join(sort_array(collect_list(named)), ', ') || IF(count_if({_UNPRICED}) > {NAMED_GAPS}, '...', '')"
+    rows = stack([securities, named.selectExpr("feed_date", "security_id AS named")])
+    return _per_day(rows, {**_COMPLETENESS, "first_missing": names})
 
 
 def price_staleness(market_prices: DataFrame) -> DataFrame:
     """Per day, the prices that were made before the day they were delivered for."""
-    return _per_day(market_prices, "count(*) AS records_checked", f"count_if({STALE}) AS records_failed")
+    return _per_day(market_prices, _STALENESS)
 
 
 def price_outliers(market_prices: DataFrame) -> DataFrame:
     """Per day, the prices that are not positive or jump against the prior business day's last."""
-    return _per_day(
-        _with_base_price(market_prices),
-        "count(*) AS records_checked",
-        f"count_if({_NON_POSITIVE}) + count_if({_MOVED}) AS records_failed",
-        f"count_if({_NON_POSITIVE}) AS non_positive",
-        f"count_if({_MOVED}) AS moved",
-    )
+    return _per_day(_with_base_price(market_prices), _OUTLIERS)
 
 
 def price_duplicates(market_prices: DataFrame) -> DataFrame:
     """Per day, the surplus rows that repeat a security and price date."""
-    return _per_day(
-        market_prices.groupBy("feed_date", "security_id", "price_date").agg(F.expr("count(*) AS copies")),
-        "sum(copies) AS records_checked",
-        "sum(copies - 1) AS records_failed",
-    )
+    return _per_day(market_prices, _DUPLICATES)
 
 
 def referential_integrity(feeds: Mapping[str, DataFrame], securities_master: DataFrame, pools: DataFrame) -> DataFrame:
     """Per day, the rows of both books that name a security or a pool which the masters lack."""
-    positions = stack(feeds[book].select("feed_date", "pool_id", "security_id") for book in BOOKS)
-    by_pool = (
-        _flag_unlisted(positions, securities_master, "security_id", "bad_security")
-        .groupBy("feed_date", "pool_id")
-        .agg(*exprs("count(*) AS records", "count_if(bad_security) AS bad_securities"))
-    )
-    return _per_day(
-        _flag_unlisted(by_pool, pools, "pool_id", "bad_pool"),
-        "sum(records) AS records_checked",
-        "sum(IF(bad_pool, records, bad_securities)) AS records_failed",
-        "sum(bad_securities) AS unknown_security",
-        "sum(IF(bad_pool, records, 0)) AS unknown_pool",
-    )
+    securities = _tally(*(_booked(feeds[book], pools) for book in BOOKS))
+    return _per_day(_with_listing(securities, securities_master), _INTEGRITY)
 
 
 def fx_completeness(internal: DataFrame, securities_master: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Per day, the foreign currencies that are held but have no rate row of that day."""
-    held = internal.select("feed_date", "security_id").distinct().join(securities_master, "security_id", "left")
-    currencies = (
-        stack(
-            [
-                held.selectExpr("feed_date", f"nullif(currency, {text(BASE_CURRENCY)}) AS currency", "true AS held"),
-                fx_rates.selectExpr("feed_date", "from_ccy AS currency", "false AS held"),
-            ]
-        )
-        .groupBy("feed_date", "currency")
-        .agg(*exprs("any(held) AS held", "IF(every(held), currency, NULL) AS unquoted"))
-        .where("held")
-    )
-    return _per_day(
-        currencies,
-        "count(currency) AS records_checked",
-        "count(unquoted) AS records_failed",
-        "array_join(sort_array(collect_list(unquoted)), ', ') AS missing_currencies",
-    )
+    securities = _with_listing(_tally(_counted(internal, "held")), securities_master)
+    rows = stack([securities, fx_rates.select("feed_date", "from_ccy")])
+    return _per_day(rows, {**_FX_COMPLETENESS, "held": "sum(held)"}).where("held > 0").drop("held")
 
 
 def check_results(
     feeds: Mapping[str, DataFrame], securities_master: DataFrame, pools: DataFrame, days: Sequence[date]
 ) -> DataFrame:
-    """All seven checks on each of ``days``. A check that had nothing to look at passes."""
-    prices, internal = feeds["market_prices"], feeds["internal_positions"]
-    # Each check's counts, and the words for its failures.
-    checks = {
-        "schema_validation": (schema_validation(feeds), "'incomplete in ' || feed"),
-        "price_completeness": (price_completeness(internal, prices), "'held but unpriced: ' || first_missing"),
-        "price_staleness": (price_staleness(prices), "'made before ' || run_date"),
-        "price_outlier": (
-            price_outliers(prices),
-            f"'implausible: ' || non_positive || ' at or below zero, ' || moved || ' off by over {MAX_PRICE_MOVE:.0%}'",
-        ),
-        "price_duplicate": (price_duplicates(prices), "'repeating a security and price date'"),
-        "referential_integrity": (
-            referential_integrity(feeds, securities_master, pools),
-            "'unlisted: ' || unknown_security || ' by security, ' || unknown_pool || ' by pool'",
-        ),
-        "fx_completeness": (
-            fx_completeness(internal, securities_master, feeds["fx_rates"]),
-            "'held but unquoted: ' || missing_currencies",
+    """All seven checks on each of ``days``. A check that had nothing to look at passes.
+
+    Checks that look at the same rows share one pass over them.
+    """
+    securities = _tally(
+        _booked(feeds["internal_positions"], pools).selectExpr("*", "1 AS held"),
+        _booked(feeds["custodian_positions"], pools),
+        _counted(feeds["market_prices"], "priced"),
+    )
+    on_securities = _findings(
+        stack([_with_listing(securities, securities_master), feeds["fx_rates"].select("feed_date", "from_ccy")]),
+        price_completeness=(
+            {**_COMPLETENESS, "first": f"min(IF({_UNPRICED}, security_id, NULL))"},
+            "{records_failed} held but unpriced, starting with {first}",
         ),
-    }
-    counted = [
-        counts.selectExpr(
-            "run_date",
-            f"{text(name)} AS check_name",
-            "records_checked",
-            "records_failed",
-            f"IF(records_failed > 0, records_failed || ' ' || {words}, NULL) AS finding",
-        )
-        for name, (counts, words) in checks.items()
-    ]
-    due = days_frame(pools.sparkSession, days).selectExpr("run_date", f"explode(array({texts(checks)})) AS check_name")
+        referential_integrity=(_INTEGRITY, "{unknown_security} with an unlisted security, {unknown_pool} with an unlisted pool"),
+        fx_completeness=(_FX_COMPLETENESS, "held but unquoted: {missing_currencies}"),
+    )
+    on_prices = _findings(
+        _with_base_price(feeds["market_prices"]),
+        price_staleness=(_STALENESS, "{records_failed} made on an earlier day"),
+        price_outlier=(_OUTLIERS, "{non_positive} at or below zero, {moved} too far from the prior business day"),
+        price_duplicate=(_DUPLICATES, "{records_failed} repeating a security and price date"),
+    )
+    on_feeds = schema_validation(feeds).selectExpr(
+        "*", "'schema_validation' AS check_name", "records_failed || ' incomplete in ' || feed AS finding"
+    )
+    due = days_frame(pools.sparkSession, days).selectExpr("*", f"explode(array({texts(CHECK_SEVERITIES)})) AS check_name")
     passed = divide_rounded("CAST(records_checked - records_failed AS DECIMAL(19,0))", "records_checked", 4)
     return (
-        stack([due, *counted])
+        stack([due, on_feeds, on_securities, on_prices])
         .where(is_among("run_date", days))
         .groupBy("run_date", "check_name")
         .agg(
             *exprs(
                 "coalesce(sum(records_checked), 0) AS records_checked",
                 "coalesce(sum(records_failed), 0) AS records_failed",
-                "array_join(sort_array(collect_list(finding)), '; ') AS findings",
+                "array_join(sort_array(collect_list(IF(records_failed > 0, finding, NULL))), '; ') AS findings",
             )
         )
         .selectExpr(
@@ -228,9 +202,7 @@ def failed_records(feeds: Mapping[str, DataFrame], securities_master: DataFrame,
         .agg(*exprs("count(*) AS copies", "max(feed_seq) AS last_seq"))
         .where("copies > 1")
     )
-    positions = stack(tagged[book] for book in BOOKS)
-    positions = _flag_unlisted(positions, securities_master, "security_id", "bad_security")
-    positions = _flag_unlisted(positions, pools, "pool_id", "bad_pool")
+    positions = _with_listing(_with_pool_flag(stack(tagged[book] for book in BOOKS), pools), securities_master)
     failures = [
         *(("schema_validation", rows.where(incomplete(feed))) for feed, rows in tagged.items()),
         ("price_staleness", prices.where(STALE)),
@@ -243,8 +215,35 @@ def failed_records(feeds: Mapping[str, DataFrame], securities_master: DataFrame,
     )
 
 
-def _per_day(rows: DataFrame, *measures: str) -> DataFrame:
-    return rows.groupBy(F.expr("feed_date AS run_date")).agg(*exprs(*measures))
+def _per_day(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    named = (f"{measure} AS {name}" for name, measure in measures.items())
+    return rows.groupBy(F.expr("feed_date AS run_date")).agg(*exprs(*named))
+
+
+def _findings(rows: DataFrame, **checks: tuple[Mapping[str, str], str]) -> DataFrame:
+    """A row per day and check. Each check is given as its measures and a sentence that quotes them."""
+
+    def outcome(check: str, measures: Mapping[str, str], sentence: str) -> str:
+        parts = (f"{text(words)}, {measures.get(name, text(''))}" for words, name, _, _ in Formatter().parse(sentence))
+        counts = (f"{measures[name]} AS {name}" for name in ("records_checked", "records_failed"))
+        return f"struct({text(check)} AS check_name, {', '.join(counts)}, concat({', '.join(parts)}) AS finding)"
+
+    outcomes = ", ".join(outcome(check, *how) for check, how in checks.items())
+    return _per_day(rows, {"outcomes": f"array({outcomes})"}).selectExpr("run_date", "inline(outcomes)")
+
+
+def _counted(rows: DataFrame, counter: str) -> DataFrame:
+    return rows.selectExpr("feed_date", "security_id", f"1 AS {counter}")
+
+
+def _booked(book: DataFrame, pools: DataFrame) -> DataFrame:
+    return _with_pool_flag(book, pools).selectExpr("feed_date", "security_id", "1 AS booked", "INT(bad_pool) AS in_bad_pool")
+
+
+def _tally(*counted: DataFrame) -> DataFrame:
+    """The sum of every counter per day and security; null for a counter that no row there has."""
+    rows = stack(counted)
+    return rows.groupBy("feed_date", "security_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in rows.columns[2:])))
 
 
 def _with_base_price(market_prices: DataFrame) -> DataFrame:
@@ -256,7 +255,13 @@ def _with_base_price(market_prices: DataFrame) -> DataFrame:
     return lookup(dated, closes, ["prior_date", "security_id"])
 
 
-def _flag_unlisted(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: the row has a ``key``, but ``master`` does not list it."""
-    found = lookup(rows, master.selectExpr(key, "true AS listed"), [key])
-    return found.selectExpr(*rows.columns, f"{key} IS NOT NULL AND listed IS NULL AS {flag}")
+def _with_pool_flag(rows: DataFrame, pools: DataFrame) -> DataFrame:
+    """Add ``bad_pool``: the row names a pool, but not a listed one."""
+    found = lookup(rows, pools.selectExpr("pool_id", "true AS listed"), ["pool_id"])
+    return found.selectExpr(*rows.columns, "pool_id IS NOT NULL AND listed IS NULL AS bad_pool")
+
+
+def _with_listing(rows: DataFrame, securities_master: DataFrame) -> DataFrame:
+    """Add the listed ``currency``, and ``bad_security``: the row names a security, but not a listed one."""
+    found = lookup(rows, listings(securities_master), ["security_id"])
+    return found.selectExpr(*rows.columns, "currency", "security_id IS NOT NULL AND listed IS NULL AS bad_security")

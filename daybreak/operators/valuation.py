@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.dates import on_prior_business_day, prior_business_day
+from daybreak.functions.dates import business_day_before, day_array, is_among, on_prior_business_day, prior_business_day
 from daybreak.functions.expressions import exprs, text
 from daybreak.functions.money import (
     MONEY,
@@ -18,10 +18,10 @@ from daybreak.functions.money import (
     mean_residue,
     total_market_value,
 )
-from daybreak.functions.series import entry_type, padded, scan
+from daybreak.functions.series import padded, scan
 from daybreak.operators import fx
 from daybreak.operators.frames import stack
-from daybreak.operators.joins import lookup
+from daybreak.operators.joins import lookup, never_broadcast
 from daybreak.operators.prices import price_series, scrub
 from daybreak.policy import BASE_CURRENCY, DEFAULT_RATE
 from daybreak.sources.schemas import RATE
@@ -38,7 +38,7 @@ _SAME_DAY_VALUE = total_market_value(
                   ELSE {DEFAULT_RATE} END AS {RATE})""",
 )
 
-_POOL_DAY = {"gross": MONEY, "stored_nav": MONEY}
+_POOL_DAY = {"gross": MONEY, "stored_base": MONEY}
 
 
 def value_positions(
@@ -64,7 +64,7 @@ def value_positions(
         f"{mean_price('quote.total', 'quote.count')} AS raw_price",
         f"{mean_residue('quote.total', 'quote.count')} AS raw_residue",
     )
-    marked = fx.resolve_currency(lookup(internal, marks, ["feed_date", "security_id"]))
+    marked = fx.resolve_currency(lookup(internal, never_broadcast(marks), ["feed_date", "security_id"]))
     return fx.with_rate(marked, fx_rates).selectExpr(
         "*",
         "coalesce(good_price, cost_basis_local) AS price",
@@ -103,39 +103,31 @@ def net_asset_values(
     """
     parts = [
         valued.select("feed_date", "pool_id", "quantity", "price", "residue", "rate"),
-        cash_ledger.selectExpr("feed_date", "pool_id", "closing_cash", "feed_seq AS cash_seq"),
+        cash_ledger.where(is_among("feed_date", days)).select("feed_date", "pool_id", "closing_cash", "feed_seq"),
     ]
+    stored_base = f"CAST(NULL AS {MONEY})"
     if stored_nav is not None:
-        parts.append(stored_nav.selectExpr("nav_date AS feed_date", "pool_id", "nav_cad"))
-    stored = f"CAST(NULL AS {MONEY})" if stored_nav is None else "max(nav_cad)"
-    gross = cents(f"coalesce({POSITIONS_VALUE}, 0) + coalesce(max_by(closing_cash, cash_seq), 0)")
+        followers = f"filter({day_array(days)}, day -> {prior_business_day('day')} = nav_date)"
+        parts.append(stored_nav.selectExpr(f"explode({followers}) AS feed_date", "pool_id", "nav_cad"))
+        stored_base = "max(nav_cad)"
+    gross = cents(f"coalesce({POSITIONS_VALUE}, 0) + coalesce(max_by(closing_cash, feed_seq), 0)")
     series = (
         stack(parts)
         .groupBy("pool_id", "feed_date")
-        .agg(*exprs(f"{gross} AS gross", f"{stored} AS stored_nav"))
+        .agg(*exprs(f"{gross} AS gross", f"{stored_base} AS stored_base"))
         .groupBy("pool_id")
-        .agg(F.expr("collect_list(struct(feed_date AS day, gross, stored_nav)) AS days"))
+        .agg(F.expr("collect_list(struct(feed_date AS day, gross, stored_base)) AS days"))
     )
-
-    def accrue_fee(day, back):
-        gross = f"coalesce({day}.gross, 0)"
-        # A Saturday and a Sunday at most can lie between a day and its prior business day.
-        prior = (f"IF({back(n)}.day = {prior_business_day(f'{day}.day')}, {back(n)}.nav, NULL)" for n in (1, 2, 3))
-        fee = daily_fee(f"coalesce({', '.join(prior)}, {gross})", "mgmt_fee_bps")
-        return f"named_struct('day', {day}.day, 'nav', coalesce({day}.stored_nav, {cents(f'{gross} - {fee}')}))"
-
-    chain = scan("days", entry_type({"nav": MONEY}), accrue_fee)
     return (
-        pools.join(series, "pool_id", "left")
+        pools.join(never_broadcast(series), "pool_id", "left")
         .selectExpr("pool_id", "mgmt_fee_bps", f"{padded('days', _POOL_DAY, days)} AS days")
-        .selectExpr("pool_id", f"inline(arrays_zip(days, {chain})) AS (opened, closed)")
-        .where("opened.stored_nav IS NULL")
+        .selectExpr("pool_id", f"inline(arrays_zip(days, {_fee_chain('days', days)})) AS (entry, nav_cad)")
         .selectExpr(
-            "closed.day AS nav_date",
+            "entry.day AS nav_date",
             "pool_id",
-            "coalesce(opened.gross, 0) AS gross_asset_value_cad",
-            f"{cents('coalesce(opened.gross, 0) - closed.nav')} AS liabilities_cad",
-            "closed.nav AS nav_cad",
+            "coalesce(entry.gross, 0) AS gross_asset_value_cad",
+            f"{cents('coalesce(entry.gross, 0) - nav_cad')} AS liabilities_cad",
+            "nav_cad",
         )
     )
 
@@ -229,3 +221,17 @@ def cross_check(valued: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _fee_chain(series: str, days: Sequence[date]) -> str:
+    """The NAV of each entry in a pool's ``series``, which has exactly one for each of ``days``."""
+    places = {day: place for place, day in enumerate(sorted(days))}
+    prior_places = ",".join(str(places.get(business_day_before(day), -1)) for day in places) or "-1"
+
+    def net_of_fee(entry: str, navs: str) -> str:
+        gross = f"coalesce({entry}.gross, 0)"
+        prior_nav = f"get({navs}, get(CAST(split('{prior_places}', ',') AS ARRAY<INT>), size({navs})))"
+        fee = daily_fee(f"coalesce({prior_nav}, {entry}.stored_base, {gross})", "mgmt_fee_bps")
+        return cents(f"{gross} - {fee}")
+
+    return scan(series, MONEY, net_of_fee)

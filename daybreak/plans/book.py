@@ -7,7 +7,7 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybreak.functions.dates import day_literal, is_among, prior_business_days
+from daybreak.functions.dates import business_day_before, day_literal, is_among
 from daybreak.operators import breaks, cash, evidence, holdings, prices, quality, triage, valuation
 from daybreak.operators.calendar import distinct_days
 from daybreak.plans import tables
@@ -180,6 +180,7 @@ class DaysOfBook(Book):
         super().__init__(store.spark, Book.loaded(store).table)
         self.store = store
         self.days = sorted(days)
+        self._prior_days = set(map(business_day_before, self.days)).difference(self.days)
         earlier = (day for day in store.days(tables.CARRIED_PRICES) if day < min(self.days, default=date.min))
         self._carried_through = max(earlier, default=None)
 
@@ -187,7 +188,7 @@ class DaysOfBook(Book):
         return self.table(name).where(is_among("feed_date", self.days))
 
     def feed_with_prior_days(self, name: str) -> DataFrame:
-        return self.table(name).where(is_among("feed_date", {*self.days, *prior_business_days(self.days)}))
+        return self.table(name).where(is_among("feed_date", {*self.days, *self._prior_days}))
 
     @cached_property
     def price_history(self) -> DataFrame:
@@ -199,7 +200,7 @@ class DaysOfBook(Book):
 
     @cached_property
     def prior_nav(self) -> DataFrame | None:
-        days = (prior_business_days(self.days) - set(self.days)) & self.store.days(tables.NAV)
+        days = self._prior_days & self.store.days(tables.NAV)
         return self.store.read(tables.NAV, days) if days else None
 
     def _since_carried(self, name: str) -> DataFrame:

@@ -39,7 +39,7 @@ def stream_last_good_price(spark: SparkSession, data_dir: str, store_dir: str |
         daily = (
             stack([*reopened, shares])
             .groupBy("feed_date", "security_id")
-            .agg(*exprs("CAST(sum(price_total) AS DECIMAL(20,4)) AS price_total", "sum(valid_rows) AS valid_rows"))
+            .agg(*exprs("sum(price_total) AS price_total", "sum(valid_rows) AS valid_rows"))
         )
         to_eve = daily.where(f"feed_date < {day_literal(max([*arrived, *known], default=None))}")
         return Update(
