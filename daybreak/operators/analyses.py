@@ -10,19 +10,19 @@ from daybreak.policy import OWNER_TEAMS, PRIORITIES, ROOT_CAUSES
 
 POSITION_DAY = ["run_date", "pool_id", "security_id"]
 
-# Spark's JSON readers stop after the first value, so they would accept trailing text. The response
-# is therefore read inside an envelope whose last field, its own digest, only a clean end reaches.
+# Spark's JSON readers stop after the first value, so they would accept trailing text. A response is
+# therefore read as the first of two array elements; only a clean end reaches the second, its digest.
 _ENVELOPE = """from_json(
-    concat('{"body":', response, ',"seal":"', md5(response), '"}'),
-    'body STRUCT<root_cause: STRING, owner_team: STRING, priority: STRING, resolution_note: VARIANT>, seal STRING',
+    concat('[', response, ',{"seal":"', md5(response), '"}]'),
+    'ARRAY<STRUCT<root_cause: STRING, owner_team: STRING, priority: STRING, resolution_note: VARIANT, seal: STRING>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
 _VERDICT = f"""CASE
-    WHEN parsed.body IS NULL OR NOT parsed.seal <=> md5(response) THEN 'NOT_JSON'
-    WHEN (parsed.body.root_cause IN ({texts(ROOT_CAUSES)})) IS NOT TRUE THEN 'BAD_ROOT_CAUSE'
-    WHEN (parsed.body.owner_team IN ({texts(OWNER_TEAMS)})) IS NOT TRUE THEN 'BAD_OWNER_TEAM'
-    WHEN (parsed.body.priority IN ({texts(PRIORITIES)})) IS NOT TRUE THEN 'BAD_PRIORITY'
-    WHEN NOT schema_of_variant(parsed.body.resolution_note) <=> 'STRING' THEN 'BAD_NOTE'
+    WHEN (size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND get(parsed, 1).seal = md5(response)) IS NOT TRUE THEN 'NOT_JSON'
+    WHEN (parsed[0].root_cause IN ({texts(ROOT_CAUSES)})) IS NOT TRUE THEN 'BAD_ROOT_CAUSE'
+    WHEN (parsed[0].owner_team IN ({texts(OWNER_TEAMS)})) IS NOT TRUE THEN 'BAD_OWNER_TEAM'
+    WHEN (parsed[0].priority IN ({texts(PRIORITIES)})) IS NOT TRUE THEN 'BAD_PRIORITY'
+    WHEN NOT schema_of_variant(parsed[0].resolution_note) <=> 'STRING' THEN 'BAD_NOTE'
     ELSE 'VALID' END"""
 
 
@@ -35,7 +35,7 @@ def validate(analyses: DataFrame) -> DataFrame:
         .selectExpr(
             *others,
             "verdict",
-            *(f"IF(verdict = 'VALID', CAST(parsed.body.{field} AS STRING), NULL) AS {field}" for field in OPINION),
+            *(f"IF(verdict = 'VALID', CAST(parsed[0].{field} AS STRING), NULL) AS {field}" for field in OPINION),
         )
     )
 

@@ -17,7 +17,7 @@ from daybreak.operators.matching import BREAK_TYPE, HOLDING_DAY, disagreements
 from daybreak.operators.ranking import number_rows
 
 _SECURITY_DAY = ["feed_date", "security_id"]
-_NUMBERING_ORDER = ("pool_id", "security_id", "break_type", "internal_qty", "custodian_qty")
+_NUMBERING_ORDER = ("pool_id", "security_id", "break_type", "internal_qty", "custodian_qty", "copy")
 
 
 def quantity_breaks(internal: DataFrame, custodian: DataFrame) -> DataFrame:
@@ -28,12 +28,13 @@ def quantity_breaks(internal: DataFrame, custodian: DataFrame) -> DataFrame:
         "coalesce(internal_qty, 0) AS internal_qty",
         "coalesce(custodian_qty, 0) AS custodian_qty",
         "coalesce(internal_qty, 0) - coalesce(custodian_qty, 0) AS qty_diff",
+        "copy",
     )
 
 
 def traced_breaks(internal: DataFrame, custodian: DataFrame) -> DataFrame:
     """The breaks of :func:`quantity_breaks`, each with the ``feed_seq`` of the rows behind it."""
-    pairs = traced = disagreements(internal, custodian).distinct()
+    pairs = traced = disagreements(internal, custodian).drop("copy").distinct()
     for side, book in (("internal", internal), ("custodian", custodian)):
         level = f"struct({', '.join(HOLDING_DAY)}, {side}_qty) AS level"
         # A stand-in row for an absent side keeps the join inner, so that Spark may split either side.
@@ -84,7 +85,7 @@ def open_exceptions(breaks: DataFrame) -> DataFrame:
     return number_rows(breaks, "run_date", order, "number").selectExpr(
         f"concat('BRK', date_format(run_date, 'yyyyMMdd'), lpad({number}, greatest(4, length({number})), '0'))"
         " AS break_id",
-        *breaks.columns,
+        "* EXCEPT (copy, number)",
         "'OPEN' AS status",
     )
 

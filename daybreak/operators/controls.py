@@ -22,7 +22,7 @@ def strict_breaks(internal: DataFrame, custodian: DataFrame) -> DataFrame:
     mismatched = (
         disagreements(internal.where(comparable), custodian.where(comparable))
         .where("internal_qty IS NOT NULL AND custodian_qty IS NOT NULL")
-        .selectExpr("*", "'QUANTITY_MISMATCH' AS break_type")
+        .selectExpr("* EXCEPT (copy)", "'QUANTITY_MISMATCH' AS break_type")
     )
     return stack(
         [

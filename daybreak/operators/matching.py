@@ -40,6 +40,7 @@ def disagreements(internal: DataFrame, custodian: DataFrame) -> DataFrame:
 
     Rows pair on day, pool and security, null matching null. A null quantity counts as 0, so a null
     ``internal_qty`` or ``custodian_qty`` in the result means that this book lacks the holding.
+    Where a break has many identical copies, ``copy`` numbers them, so that a sort can split them up.
     """
     books = stack(
         [
@@ -76,7 +77,7 @@ def _from_summaries(disputed: DataFrame) -> DataFrame:
         known = f"array({side}_low, {side}_high, {side}_xor ^ {side}_low ^ {side}_high)"
         disputed = disputed.selectExpr("*", f"explode_outer(slice({known}, 1, {side}_rows)) AS {side}")
     quantities = (f"{from_ticks(side, QUANTITY)} AS {side}_qty" for side in _SIDES)
-    return disputed.selectExpr(*HOLDING_DAY, *quantities).where(_DISAGREE)
+    return disputed.selectExpr(*HOLDING_DAY, *quantities, "1L AS copy").where(_DISAGREE)
 
 
 def _from_rows(books: DataFrame, crowded: DataFrame, count: int) -> DataFrame:
@@ -121,7 +122,7 @@ def _from_rows(books: DataFrame, crowded: DataFrame, count: int) -> DataFrame:
         .selectExpr("holding", "internal_qty", "custodian_qty", "internal_copies * custodian_copies AS copies")
     )
     distinct_breaks = paired.unionByName(quantities.where(one_sided).select(*paired.columns))
-    return _repeat(distinct_breaks).select("holding.*", "internal_qty", "custodian_qty")
+    return _repeat(distinct_breaks).select("holding.*", "internal_qty", "custodian_qty", "copy")
 
 
 def _repeat(rows: DataFrame) -> DataFrame:

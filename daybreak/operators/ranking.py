@@ -16,27 +16,27 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str], name
     A ``row_number`` window would sort a whole day or pool in one task. Here the rows are sorted
     across the cluster, and each slice learns only how many rows of the group lie in the slices
     before it. The checkpoint fixes the slices, so that a retried task numbers them alike.
+    Rows that tie in ``order`` stay in one slice, so it should tell nearly all rows apart.
     """
-    sliced = checkpoint(
-        rows.orderBy(group, *order).selectExpr(
-            "*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS place"
-        )
-    )
-    offsets = (
-        sliced.groupBy(group, "slice")
-        .agg(*exprs("count(*) AS size", "min(place) AS first_place"))
-        .selectExpr(
-            group,
-            "slice",
-            f"sum(size) OVER (PARTITION BY {group} ORDER BY slice) - size - first_place + 1 AS shift",
-        )
-    )
+    in_order = rows.orderBy(group, *order)
+    sliced = checkpoint(in_order.selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS place"))
+    offsets = slice_offsets(sliced, group)
     if isinstance(rows.schema[group].dataType, DateType):
         # Sorted groups are contiguous, so there is at most one offset per slice plus one per day.
         offsets = F.broadcast(offsets)
     return sliced.join(offsets, [group, "slice"]).selectExpr(*rows.columns, f"place + shift AS {name}")
 
 
+def slice_offsets(sliced: DataFrame, group: str) -> DataFrame:
+    """Per group and ``slice``, the ``shift`` that turns its consecutive ``place`` values into positions."""
+    so_far = f"sum(size) OVER (PARTITION BY {group} ORDER BY slice)"
+    return (
+        sliced.groupBy(group, "slice")
+        .agg(*exprs("count(*) AS size", "min(place) AS first_place"))
+        .selectExpr(group, "slice", f"{so_far} - size - first_place + 1 AS shift")
+    )
+
+
 def first_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, with their position in ``name``.
 

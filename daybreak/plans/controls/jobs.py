@@ -60,8 +60,19 @@ def break_severity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_control_checks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the seven controls, keep their rows as evidence, and return how many each found."""
-    book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    findings = dict(zip(CONTROLS, side_by_side(spark, [partial(control, book) for control in CONTROLS.values()])))
+    return run_controls(Book.open(spark, data_dir), Store(spark, store_dir))
+
+
+def pool_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pools to look into each day: large breaks, cash breaks, failed and overdue trades."""
+    book = Book.open(spark, data_dir)
+    return controls.watchlist(book.breaks, book.cash_checks, book.feed("trades"), book.table("pools"))
+
+
+def run_controls(book: Book, store: Store) -> DataFrame:
+    """Replace all seven controls' rows in ``store`` together, and count them from there."""
+    found = side_by_side(book.spark, [partial(control, book) for control in CONTROLS.values()])
+    findings = dict(zip(CONTROLS, found))
     store.publish(*(control_table(name).replace(finding.rows) for name, finding in findings.items()))
     return stack(
         store.read(control_table(name)).selectExpr(
@@ -71,12 +82,6 @@ def run_control_checks(spark: SparkSession, data_dir: str, store_dir: str | None
     )
 
 
-def pool_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pools to look into each day: large breaks, cash breaks, failed and overdue trades."""
-    book = Book.open(spark, data_dir)
-    return controls.watchlist(book.breaks, book.cash_checks, book.feed("trades"), book.table("pools"))
-
-
 def control_table(name: str) -> Table:
     """Where a control's latest rows are kept."""
     return Table(f"controls/{name}")

@@ -12,7 +12,7 @@ from daybreak.sources.store import Store
 
 def recon_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's breaks between the two books, by type, with their impact and severity."""
-    return as_doubles(Book.open(spark, data_dir).breaks)
+    return as_doubles(Book.open(spark, data_dir).breaks.drop("copy"))
 
 
 def recon_exceptions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -29,8 +29,7 @@ def run_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) ->
     """Publish the status documents and log them, marking days that need attention or have none."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
     store.publish(outputs.status_documents(_figures(book), book.days))
-    store.publish(tables.RUN_LOG.replace(status.run_log(outputs.read_status(store))))
-    return as_doubles(store.read(tables.RUN_LOG))
+    return as_doubles(outputs.log_runs(store))
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +51,14 @@ def rollup_weekly(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, week_end: date | None = None
 ) -> DataFrame:
     """Publish the roll-up of the week that ends on ``week_end``, or of every week."""
-    store, weeks = Store(spark, store_dir), week_end and [week_end]
-    rollup = status.weekly_rollup(_figures(Book.open(spark, data_dir)), week_end)
-    store.publish(tables.WEEKLY_ROLLUPS.replace(rollup, weeks))
-    return as_doubles(store.read(tables.WEEKLY_ROLLUPS, weeks))
+    return as_doubles(outputs.roll_up_weeks(Store(spark, store_dir), _figures(Book.open(spark, data_dir)), week_end))
 
 
 def rollup_monthly(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, month: date | None = None
 ) -> DataFrame:
     """Publish the roll-up of the month that ``month`` lies in, or of every month."""
-    store, months = Store(spark, store_dir), month and [month.replace(day=1)]
-    rollup = status.monthly_rollup(_figures(Book.open(spark, data_dir)), month)
-    store.publish(tables.MONTHLY_ROLLUPS.replace(rollup, months))
-    return as_doubles(store.read(tables.MONTHLY_ROLLUPS, months))
+    return as_doubles(outputs.roll_up_months(Store(spark, store_dir), _figures(Book.open(spark, data_dir)), month))
 
 
 def daily_ops_pack(spark: SparkSession, data_dir: str, store_dir: str | None = None, day: date | None = None) -> DataFrame:

@@ -70,6 +70,26 @@ def read_status(store: Store, days: Iterable[date] | None = None) -> DataFrame:
     return store.read(tables.STATUS, days).selectExpr("date AS run_date", "* EXCEPT (date, run_date)")
 
 
+def log_runs(store: Store) -> DataFrame:
+    """Rebuild the run log from the status documents, and return it."""
+    store.publish(tables.RUN_LOG.replace(status.run_log(read_status(store))))
+    return store.read(tables.RUN_LOG)
+
+
+def roll_up_weeks(store: Store, figures: DataFrame, week_end: date | None = None) -> DataFrame:
+    """Publish and return the roll-up of the week that ends on ``week_end``, or of every week."""
+    weeks = week_end and [week_end]
+    store.publish(tables.WEEKLY_ROLLUPS.replace(status.weekly_rollup(figures, week_end), weeks))
+    return store.read(tables.WEEKLY_ROLLUPS, weeks)
+
+
+def roll_up_months(store: Store, figures: DataFrame, month: date | None = None) -> DataFrame:
+    """Publish and return the roll-up of the month that ``month`` lies in, or of every month."""
+    months = month and [month.replace(day=1)]
+    store.publish(tables.MONTHLY_ROLLUPS.replace(status.monthly_rollup(figures, month), months))
+    return store.read(tables.MONTHLY_ROLLUPS, months)
+
+
 def day_figures(book: Book, results: Results) -> DataFrame:
     """The headline figures of the book's days."""
     trades = status.trades_by_day(book.feed("trades"))
@@ -77,15 +97,16 @@ def day_figures(book: Book, results: Results) -> DataFrame:
 
 
 def packs(book: Book, results: Results, figures: DataFrame, days: list[date]) -> list[Change]:
-    """The seven sections for each of ``days``. ``results.nav`` must reach back one business day more."""
+    """The seven sections of the pack of each of ``days``."""
 
     def of_days(rows: DataFrame, section: str) -> DataFrame:
         return rows.where(is_among(PACK[section].day_column, days))
 
     clients, pools = book.table("client_master"), book.table("pools")
+    nav = results.nav if book.prior_nav is None else results.nav.unionByName(book.prior_nav)
     numbered = {
         "exceptions": lambda: reports.exception_report(of_days(results.exceptions, "exceptions")),
-        "nav": lambda: of_days(reports.nav_report(results.nav, pools), "nav"),
+        "nav": lambda: of_days(reports.nav_report(nav, pools), "nav"),
         "holdings": lambda: reports.holdings_report(of_days(results.holdings, "holdings"), clients, pools),
         "trades": lambda: reports.trade_blotter(of_days(book.feed("trades"), "trades")),
     }

@@ -12,11 +12,11 @@ import random
 from datetime import date, datetime, timedelta
 
 from daybreak.policy import OWNER_TEAMS, PRIORITIES, ROOT_CAUSES
-from daybreak.sources.schemas import FEEDS, MASTERS
+from daybreak.sources.schemas import FEEDS, MASTER_KEYS, MASTERS
 from tests.building import file_lines
 
 DAYS = [date(2025, 12, 24) + timedelta(offset) for offset in range(16)]
-POOLS = ["P1", "P1", "P2", "P3", "p1", "", "Pé", "P\U0001f600", "P￮"]
+POOLS = ["P1", "P1", "P2", "P3", "p1", "", "Pé", "P\U0001f600", "P\uffee"]
 SECURITIES = ["S1", "S1", "S2", "S3", "S4", "S1 ", "s1", "", "S9"]
 CLIENTS = ["C1", "C2", "C3", "C4", "c1"]
 NAMES = ['Fund "A", Inc.', " padded ", "two\nlines", "cr\r\nlf\r", "back\\slash", "", "연금 \U0001f600", "#1", "NaN"]
@@ -129,6 +129,7 @@ def _deliveries(draw: random.Random) -> list[dict]:
     for folder, number, files in sendings:
         for table, rows in files.items():
             columns = list({**MASTERS, **FEEDS}[table])
+            rows = [row for row in rows if all(row[key] for key in MASTER_KEYS.get(table, []))]
             rows = [] if draw.random() < 0.1 and table in FEEDS else rows
             for piece in (1, 2):
                 draw.shuffle(columns)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from daybreak.sources.schemas import TABLES
+from daybreak.sources.schemas import FEEDS, MASTERS, TABLES
 from daybreak.sources.tables import table_path
 
 MON, TUE, WED, THU, FRI, SAT, SUN, NEXT_MON, NEXT_TUE = (date(2026, 1, day) for day in range(5, 14))
@@ -85,3 +85,9 @@ def file_lines(folder: str, delivery: int, file_name: str, *lines: str | None, p
         {"folder": folder, "delivery": delivery, "file_name": file_name, "piece": piece, "line_text": line}
         for line in lines
     ]
+
+
+def whole_delivery(folder: str, delivery: int, **files: list[str | None]) -> list[dict]:
+    """The lines of a folder with all its files; those that are not given hold only a header."""
+    headers = {table: [",".join(columns)] for table, columns in (MASTERS if folder == "reference" else FEEDS).items()}
+    return [line for table, lines in (headers | files).items() for line in file_lines(folder, delivery, f"{table}.csv", *lines)]
