@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybreak.functions.dates import day_array
 from daybreak.functions.expressions import text, texts
 from daybreak.operators.calendar import distinct_days
-from daybreak.operators.joins import broadcast_if_small, lookup
+from daybreak.operators.joins import estimated_bytes, lookup
 from daybreak.policy import BASE_CURRENCY, DEFAULT_CURRENCY, DEFAULT_RATE
 from daybreak.sources.schemas import RATE
 
@@ -39,7 +39,7 @@ def with_rate(rows: DataFrame, fx_rates: DataFrame) -> DataFrame:
     carries = f"currency = {text(DEFAULT_CURRENCY)}"
     standing = "get(standing, least(datediff(feed_date, first_quoted), size(standing) - 1))"
     return (
-        lookup(rows, broadcast_if_small(_standing_quotes(fx_rates)), ["currency"])
+        lookup(rows, _standing_quotes(fx_rates), ["currency"], table_bytes=estimated_bytes(fx_rates))
         .selectExpr(*rows.columns, f"{standing} AS quote")
         .selectExpr(
             *rows.columns,

@@ -5,35 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 128 << 20
 
+# A generous size in memory for a row of a few ids and numbers, and for a byte of a Parquet file.
+NARROW_ROW_BYTES = 256
+_DECOMPRESSION = 20
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_bytes: int | None = None
+) -> DataFrame:
     """Join possibly skewed ``facts`` to ``table`` on ``keys``. Null keys match nothing.
 
-    Spark broadcasts ``table`` if it is small. Otherwise adaptive execution splits oversized
-    partitions, but only in a join whose sides both come straight from a shuffle and whose
-    partitioning nothing downstream relies on; a table aggregated by the very same keys silently
-    turns that off. Joining on the keys' hash as well gives the join shuffles of its own. It also
-    lets the sort compare numbers rather than ids that share a long prefix.
+    ``table`` is broadcast only if it is small: by ``table_bytes`` where the caller has measured it,
+    else by Spark's own check. Otherwise adaptive execution splits the oversized partitions. It does
+    that only in a join whose sides both come straight from a shuffle and whose partitioning nothing
+    downstream relies on, so a table aggregated by the very same keys would silently turn it off.
+    Joining on the keys' hash as well gives the join shuffles of its own, and lets its sort compare
+    numbers rather than ids that share a long prefix.
     """
+    if table_bytes is not None:
+        if table_bytes <= MAX_BROADCAST_BYTES:
+            return facts.join(F.broadcast(table), list(keys), how)
+        table = never_broadcast(table)
     key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
     joined = facts.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["key_hash", *keys], how)
     return joined.drop("key_hash")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark rows that hold or came out of daily series: Spark sizes an array as one element."""
+    """Mark rows that Spark would take for smaller than they are, as it does after an ``explode``."""
     return rows.hint("merge")
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows; else they are shuffled."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if the files behind them are small; else they are shuffled."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= MAX_BROADCAST_BYTES else rows
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` in memory, judged from the files behind them without running a job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) * _DECOMPRESSION

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybreak.functions.expressions import exprs
 from daybreak.functions.money import from_ticks, ticks
 from daybreak.operators.frames import stack
-from daybreak.operators.joins import broadcast_if_few, lookup
+from daybreak.operators.joins import NARROW_ROW_BYTES, lookup, never_broadcast
 from daybreak.policy import QUANTITY_TOLERANCE
 from daybreak.sources.schemas import QUANTITY
 from daybreak.sources.scratch import checkpoint, checkpoint_counting
@@ -87,9 +87,9 @@ def _from_rows(books: DataFrame, crowded: DataFrame, count: int) -> DataFrame:
     proportional to the breaks that they find.
     """
     holding = f"struct({', '.join(HOLDING_DAY)}) AS holding"
-    wanted = broadcast_if_few(crowded.selectExpr(holding), count)
+    rows, size = books.selectExpr(holding, "internal_qty", "custodian_qty"), count * NARROW_ROW_BYTES
     quantities = checkpoint(
-        lookup(books.selectExpr(holding, "internal_qty", "custodian_qty"), wanted, ["holding"], "left_semi")
+        lookup(rows, crowded.selectExpr(holding), ["holding"], "left_semi", table_bytes=size)
         .groupBy("holding", "internal_qty", "custodian_qty")
         .agg(F.expr("count(*) AS copies"))
     )
@@ -99,7 +99,7 @@ def _from_rows(books: DataFrame, crowded: DataFrame, count: int) -> DataFrame:
             f"CAST(ceil(count(custodian_qty) / {TILE_ROWS}) AS INT) AS custodian_tiles",
         )
     )
-    quantities = lookup(quantities, broadcast_if_few(grids, count), ["holding"])
+    quantities = lookup(quantities, grids, ["holding"], table_bytes=size)
     one_sided = "least(internal_tiles, custodian_tiles) = 0"
     tile = ["holding", "internal_tile", "custodian_tile"]
 
@@ -117,7 +117,7 @@ def _from_rows(books: DataFrame, crowded: DataFrame, count: int) -> DataFrame:
 
     paired = (
         tiled("internal", "custodian")
-        .join(tiled("custodian", "internal"), tile)
+        .join(never_broadcast(tiled("custodian", "internal")), tile)
         .where(_DISAGREE)
         .selectExpr("holding", "internal_qty", "custodian_qty", "internal_copies * custodian_copies AS copies")
     )

@@ -1,11 +1,12 @@
 """From the raw price feed to prices that a fund can be valued on."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybreak.functions.dates import is_among
 from daybreak.functions.expressions import exprs, text
 from daybreak.functions.money import mean_as_double, mean_moved_implausibly, ticks
 from daybreak.functions.series import entry_type, padded, scan
@@ -34,37 +35,42 @@ def price_series(daily: DataFrame) -> DataFrame:
     return daily.groupBy("security_id").agg(F.expr(f"collect_list({quote}) AS quotes"))
 
 
-def scrub(series: DataFrame, also_on: Iterable[date] = ()) -> DataFrame:
-    """Walk each security's ``quotes`` in date order, keeping the last plausible one.
+def scrub(daily: DataFrame) -> DataFrame:
+    """Walk each security's daily prices in date order, keeping the last plausible one.
 
-    The first quote is accepted. A later one is accepted unless it moves too far from the last
-    accepted quote, so a bad tick never becomes the yardstick for the next day. Gives a row per
-    quoted day and per day in ``also_on``, with the day's ``quote`` and the ``good`` one in force.
+    The first price is accepted. A later one is accepted unless it moves too far from the last
+    accepted one, so a bad tick never becomes the yardstick for the next day. Each row has the day's
+    ``quote`` and the ``good`` one in force after it.
     """
+    in_order = price_series(daily).selectExpr("security_id", "sort_array(quotes) AS quotes")
+    return in_order.selectExpr("security_id", f"inline(arrays_zip(quotes, {_good_quotes('quotes')})) AS (quote, good)")
 
-    def keep_good(quote: str, states: str) -> str:
-        good = f"try_element_at({states}, -1)"
-        jumps = mean_moved_implausibly(f"{quote}.total", f"{quote}.count", f"{good}.total", f"{good}.count")
-        return f"IF({quote}.count IS NULL OR {jumps}, {good}, {quote})"
 
+def scrub_onto(series: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The same walk over a :func:`price_series`, left as arrays with one entry for each of ``days``.
+
+    An entry of ``quotes`` holds nulls where there was no price; one of ``good`` is null before the first.
+    """
     others = [name for name in series.columns if name != "quotes"]
+
+    def on_days(entries: str) -> str:
+        wanted = f"filter({entries}, (entry, i) -> {is_among('quotes[i].day', days)})"
+        return f"IF(size(quotes) = {len(days)}, {entries}, {wanted}) AS {entries}"
+
     return (
-        series.selectExpr(*others, f"{padded('quotes', _QUOTE, also_on)} AS quotes")
-        .selectExpr(
-            *others,
-            f"inline(arrays_zip(quotes, {scan('quotes', entry_type(_QUOTE), keep_good)})) AS (quote, good)",
-        )
-        .selectExpr("quote.day AS feed_date", "*")
+        series.selectExpr(*others, f"{padded('quotes', _QUOTE, days)} AS quotes")
+        .selectExpr("*", f"{_good_quotes('quotes')} AS good")
+        .selectExpr(*others, on_days("quotes"), on_days("good"))
     )
 
 
 def scrubbed_prices(daily: DataFrame) -> DataFrame:
     """Each daily price, whether it was accepted, and the good price in force after it."""
-    return scrub(price_series(daily)).selectExpr(
-        "feed_date",
+    return scrub(daily).selectExpr(
+        "quote.day AS feed_date",
         "security_id",
         f"{mean_as_double('quote.total', 'quote.count')} AS raw_price",
-        "good.day = feed_date AS accepted",
+        "good.day = quote.day AS accepted",
         f"{mean_as_double('good.total', 'good.count')} AS good_price",
         "good.day AS good_date",
     )
@@ -78,7 +84,7 @@ def last_good_prices(daily: DataFrame, earlier: DataFrame | None = None) -> Data
     """
     if earlier is not None:
         daily = daily.unionByName(earlier.selectExpr(*daily.columns))
-    steps = scrub(price_series(daily)).selectExpr(
+    steps = scrub(daily).selectExpr(
         "security_id",
         "good.day AS feed_date",
         "good.total AS price_total",
@@ -123,3 +129,14 @@ def overlay_prices(market_prices: DataFrame) -> DataFrame:
             "IF(preferred IS NOT NULL, fallback.price, NULL) AS replaced_price",
         )
     )
+
+
+def _good_quotes(quotes: str) -> str:
+    """For each entry of a series in date order, the last accepted one so far."""
+
+    def keep_good(quote: str, states: str) -> str:
+        good = f"try_element_at({states}, -1)"
+        jumps = mean_moved_implausibly(f"{quote}.total", f"{quote}.count", f"{good}.total", f"{good}.count")
+        return f"IF({quote}.count IS NULL OR {jumps}, {good}, {quote})"
+
+    return scan(quotes, entry_type(_QUOTE), keep_good)

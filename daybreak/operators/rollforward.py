@@ -4,13 +4,10 @@ A purchase adds to a holding and moves its weighted-average cost; anything else
 down to zero at most, and leaves the cost alone.
 """
 
-import decimal
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from datetime import date
-from itertools import groupby, islice
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +23,7 @@ HOLDING = ["pool_id", "security_id"]
 # Sequence numbers are unique within a day, so a block of them holds at most this many trades.
 TRADES_PER_BLOCK = 100_000
 
-_ROWS_PER_BATCH = 10_000
+_OPENING, _PURCHASE, _SALE = range(3)
 
 
 def roll_positions(internal: DataFrame, trades: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -66,10 +63,10 @@ def roll_quantities(internal: DataFrame, trades: DataFrame, days: Sequence[date]
     to_block_end = f"OVER (PARTITION BY {', '.join(block)} ORDER BY feed_seq DESC ROWS UNBOUNDED PRECEDING)"
     blocks = (
         _movements(internal, trades, days)
-        .selectExpr("*", f"feed_seq DIV {TRADES_PER_BLOCK} AS block", "IF(kind = 'sale', -quantity, quantity) AS delta")
+        .selectExpr("*", f"feed_seq DIV {TRADES_PER_BLOCK} AS block", f"IF(kind = {_SALE}, -quantity, quantity) AS delta")
         .selectExpr("*", f"sum(delta) {to_block_end} - delta AS added_after")
         .groupBy(*block)
-        .agg(*exprs("sum(delta) AS shift", "max(IF(kind = 'sale', added_after, NULL)) AS floor"))
+        .agg(*exprs("sum(delta) AS shift", f"max(IF(kind = {_SALE}, added_after, NULL)) AS floor"))
     )
     in_order = f"OVER (PARTITION BY {', '.join(HOLDING)} ORDER BY feed_date, block)"
     return (
@@ -108,7 +105,7 @@ def _movements(internal: DataFrame, trades: DataFrame, days: Sequence[date]) ->
         .groupBy(*HOLDING, "feed_date")
         .agg(
             *exprs(
-                "'opening' AS kind",
+                f"{_OPENING} AS kind",
                 "coalesce(max_by(quantity, feed_seq), 0) AS quantity",
                 "coalesce(max_by(cost_basis_local, feed_seq), 0) AS price",
             )
@@ -117,7 +114,7 @@ def _movements(internal: DataFrame, trades: DataFrame, days: Sequence[date]) ->
     settled = trades.where(
         f"feed_date > {day_literal(first)} AND feed_date <= {day_literal(last)} "
         "AND status = 'SETTLED' AND quantity IS NOT NULL AND price IS NOT NULL"
-    ).select(*HOLDING, "feed_date", "feed_seq", F.expr("IF(side = 'BUY', 'purchase', 'sale') AS kind"), "quantity", "price")
+    ).select(*HOLDING, "feed_date", "feed_seq", F.expr(f"IF(side = 'BUY', {_PURCHASE}, {_SALE}) AS kind"), "quantity", "price")
     return stack([opening, settled]).dropna(subset=HOLDING)
 
 
@@ -126,34 +123,54 @@ def _cost_walker(days: Sequence[date]):
 
     A closure, so executors need not import this package.
     """
-    days = sorted(days)
-    zero, tick = decimal.Decimal(0), decimal.Decimal("0.0001")
-    types = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.decimal128(24, 4), pa.decimal128(24, 4)]
-
-    def spells(movements):
-        for holding, history in groupby(movements, key=itemgetter(0, 1)):
-            quantity, cost, since = zero, zero, 0
-            for _, _, feed_date, kind, amount, price in history:
-                day = bisect_left(days, feed_date)
-                if day > since and quantity > 0:
-                    yield *holding, since, day - since, quantity, cost
-                since = day
-                if kind == "opening":
-                    quantity, cost = amount, price
-                elif kind == "sale":
-                    quantity = max(zero, quantity - amount)
-                else:
-                    paid, quantity = quantity * cost + amount * price, quantity + amount
-                    cost = (paid / quantity).quantize(tick, decimal.ROUND_HALF_UP) if quantity else zero
-            if quantity > 0:
-                yield *holding, since, len(days) - since, quantity, cost
+    calendar = np.array(sorted(days), "datetime64[D]")
+
+    def values(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist()
+
+    def to_ticks(decimals: pa.Array) -> list[int]:
+        return [int.from_bytes(raw, "little", signed=True) for raw in values(decimals.view(pa.binary(16)))]
+
+    def to_decimals(ticks: Sequence[int]) -> pa.Array:
+        raw = [count.to_bytes(16, "little", signed=True) for count in ticks]
+        return pa.array(raw, pa.binary(16)).view(pa.decimal128(24, 4))
+
+    def as_batch(spells: list[tuple]) -> pa.RecordBatch:
+        pools, securities, firsts, counts, quantities, costs = zip(*spells)
+        columns = [pools, securities, np.int32(firsts), np.int32(counts), to_decimals(quantities), to_decimals(costs)]
+        return pa.record_batch(columns, [*HOLDING, "first_day", "day_count", "quantity", "cost_basis_local"])
+
+    def average(paid: int, quantity: int) -> int:
+        size = (2 * abs(paid) + abs(quantity)) // (2 * abs(quantity))
+        return size if (paid < 0) == (quantity < 0) else -size
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = spells(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        # Quotients are cut off rather than rounded, so that the cost is rounded only once.
-        with decimal.localcontext(decimal.Context(prec=60, rounding=decimal.ROUND_DOWN)):
-            while rows := list(islice(found, _ROWS_PER_BATCH)):
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
-                yield pa.record_batch(columns, [*HOLDING, "first_day", "day_count", "quantity", "cost_basis_local"])
+        holding, since, quantity, cost = None, 0, 0, 0
+        for batch in batches:
+            spells = []
+            for key, day, kind, amount, price in zip(
+                zip(values(batch["pool_id"]), values(batch["security_id"])),
+                calendar.searchsorted(batch["feed_date"].to_numpy(zero_copy_only=False)).tolist(),
+                values(batch["kind"]),
+                to_ticks(batch["quantity"]),
+                to_ticks(batch["price"]),
+            ):
+                until = day if key == holding else len(calendar)
+                if quantity > 0 and until > since:
+                    spells.append((*holding, since, until - since, quantity, cost))
+                if key != holding:
+                    holding, quantity, cost = key, 0, 0
+                since = day
+                if kind == _SALE:
+                    quantity = max(0, quantity - amount)
+                elif kind == _PURCHASE:
+                    paid, quantity = quantity * cost + amount * price, quantity + amount
+                    cost = average(paid, quantity) if quantity else 0
+                else:
+                    quantity, cost = amount, price
+            if spells:
+                yield as_batch(spells)
+        if quantity > 0:
+            yield as_batch([(*holding, since, len(calendar) - since, quantity, cost)])
 
     return walk

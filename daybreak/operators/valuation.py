@@ -21,10 +21,11 @@ from daybreak.functions.money import (
 from daybreak.functions.series import padded, scan
 from daybreak.operators import fx
 from daybreak.operators.frames import stack
-from daybreak.operators.joins import lookup, never_broadcast
-from daybreak.operators.prices import price_series, scrub
+from daybreak.operators.joins import NARROW_ROW_BYTES, lookup, never_broadcast
+from daybreak.operators.prices import price_series, scrub_onto
 from daybreak.policy import BASE_CURRENCY, DEFAULT_RATE
 from daybreak.sources.schemas import RATE
+from daybreak.sources.scratch import checkpoint_counting
 
 POSITIONS_VALUE = total_market_value("quantity", "price", "residue", "rate")
 
@@ -38,6 +39,9 @@ _SAME_DAY_VALUE = total_market_value(
                   ELSE {DEFAULT_RATE} END AS {RATE})""",
 )
 
+# A security's marks for one day: a date and four 64-bit numbers.
+_MARK_BYTES = 36
+
 _POOL_DAY = {"gross": MONEY, "stored_base": MONEY}
 
 
@@ -50,21 +54,30 @@ def value_positions(
 ) -> DataFrame:
     """Give each position of ``days`` its scrubbed ``price`` (else its book cost) and its ``rate``.
 
-    Price and currency are put together per security first, so the book is joined only once.
+    Prices and currency are first put together in one row per security, with an array entry per day.
+    The book is then joined once, and not shuffled at all while those rows are few enough to broadcast.
     """
     series = price_series(daily_prices).join(fx.listings(securities_master), "security_id", "full")
-    marks = scrub(series, also_on=days).selectExpr(
-        "feed_date",
-        "security_id",
+    marks, securities = checkpoint_counting(
+        scrub_onto(series, days).selectExpr(
+            "* EXCEPT (quotes, good)",
+            "good.day AS good_dates",
+            *(f"{kind}.{part} AS {kind}_{part}s" for kind in ("good", "quotes") for part in ("total", "count")),
+        )
+    )
+    size = securities * (NARROW_ROW_BYTES + len(days) * _MARK_BYTES)
+    placed = internal.selectExpr("*", f"CAST(array_position({day_array(days)}, feed_date) - 1 AS INT) AS place")
+    good, raw = ((f"get({kind}_totals, place)", f"get({kind}_counts, place)") for kind in ("good", "quotes"))
+    marked = fx.resolve_currency(lookup(placed, marks, ["security_id"], table_bytes=size)).selectExpr(
+        *internal.columns,
         "currency",
         "listed",
-        "good.day AS good_date",
-        f"{mean_price('good.total', 'good.count')} AS good_price",
-        f"{mean_residue('good.total', 'good.count')} AS residue",
-        f"{mean_price('quote.total', 'quote.count')} AS raw_price",
-        f"{mean_residue('quote.total', 'quote.count')} AS raw_residue",
+        "get(good_dates, place) AS good_date",
+        f"{mean_price(*good)} AS good_price",
+        f"{mean_residue(*good)} AS residue",
+        f"{mean_price(*raw)} AS raw_price",
+        f"{mean_residue(*raw)} AS raw_residue",
     )
-    marked = fx.resolve_currency(lookup(internal, never_broadcast(marks), ["feed_date", "security_id"]))
     return fx.with_rate(marked, fx_rates).selectExpr(
         "*",
         "coalesce(good_price, cost_basis_local) AS price",

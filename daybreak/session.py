@@ -1,6 +1,8 @@
 """Spark session set-up, and running independent jobs side by side."""
 
-from collections.abc import Callable, Mapping, Sequence
+import os
+import sys
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,20 +14,41 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Splitting hot join keys and sizing output files both rest on adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that hold a daily series are few and small, but much work each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share many stages; these let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_PARALLEL_JOBS = 8
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Sizing is left to ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName("daybreak").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def start_session() -> SparkSession:
+    """A session with the recommended settings. Master and sizing are left to ``spark-submit``."""
+    return SparkSession.builder.appName("daybreak").config(map=SETTINGS).getOrCreate()
+
+
+def start_local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
+    """A session sized for one machine."""
+    cores = cores or os.cpu_count()
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        # Without native libraries Hadoop starts a process for every local file that it creates.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+        + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""),
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return SparkSession.builder.appName("daybreak").config(map=SETTINGS | local).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:

@@ -8,7 +8,7 @@ number, and a large file may be cut into numbered pieces. One record is one line
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.functions.expressions import text, translate
-from daybreak.operators.joins import broadcast_if_few
+from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
 from daybreak.operators.ranking import slice_offsets
 from daybreak.sources.scratch import checkpoint_counting, scratch_folder
 
@@ -48,6 +48,7 @@ def read_drop_folder(spark: SparkSession, *paths: str) -> DataFrame:
         f"coalesce(CAST({delivery} AS INT), 1) AS delivery",
         f"coalesce(CAST({piece} AS INT), 0) AS piece",
     )
-    return lines.join(broadcast_if_few(*checkpoint_counting(slices)), ["path", "slice"]).selectExpr(
+    slices, count = checkpoint_counting(slices)
+    return lookup(lines, slices, ["path", "slice"], "inner", table_bytes=count * NARROW_ROW_BYTES).selectExpr(
         f"piece * {LINES_PER_PIECE} + place + shift AS line_id", "folder", "delivery", "file_name", "piece", "line_text"
     )

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from daybreak.session import start_session
+from daybreak.session import start_local_session
 from daybreak.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.building import arrow_table, write_data
@@ -11,8 +11,7 @@ from tests.building import arrow_table, write_data
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = start_session("local[*]", settings)
+    session = start_local_session(cores=8, memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

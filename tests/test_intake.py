@@ -72,6 +72,16 @@ def test_random_text_is_read_as_the_slow_parser_reads_it(frame):
         assert_same_rows(rows_of(sound.rows(table, {"reference": 1})), rows)
 
 
+def test_dates_and_whole_numbers_are_accepted_up_to_their_very_limits(frame):
+    years = ("0000", "0004", "1900", "2000", "2023", "2024", "2100", "2400")
+    texts = [f",{year}-{month:02d}-{day:02d}" for year in years for month in range(14) for day in range(33)]
+    near_limit = [2**31 + sign * step for sign in (1, -1) for step in (0, *(10**n for n in range(10)))]
+    texts += [f"{sign}{number}{tail}" for number in near_limit for sign in ("", "-", "+00") for tail in ("", ".00", ".5")]
+    lines = file_lines("reference", 1, "pools.csv", "mgmt_fee_bps,inception_date", *texts)
+    expected = line_by_line.deliveries(arrow_table("feed_lines", lines).to_pylist())["reference", 1]
+    assert_same_rows(rows_of(Inbox(frame("feed_lines", lines)).faulty_lines()), expected.faults)
+
+
 def test_quarantine_and_gate(spark, data_dir):
     lines = read_data(data_dir)["feed_lines"]
     faults = [fault for delivery in line_by_line.deliveries(lines).values() for fault in delivery.faults]
