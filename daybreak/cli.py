@@ -21,9 +21,20 @@ from daybreak.session import start_session
 from daybreak.sources.folders import read_drop_folder
 from daybreak.sources.store import Store, Table
 from daybreak.sources.tables import read_table
+from daybreak.streaming import landing, positions, prices, trades, triage
+from daybreak.streaming.runner import Pace
 
 SHOWN_ROWS = 60
 
+STREAMS = {
+    "feed-landing": landing.stream_feed_landing,
+    "last-good-price": prices.stream_last_good_price,
+    "price-quality": prices.stream_price_quality,
+    "position-recon": positions.stream_position_recon,
+    "open-trades": trades.stream_open_trades,
+    "triage-updates": triage.stream_triage_updates,
+}
+
 Command = Callable[[Store, argparse.Namespace], DataFrame | None]
 
 
@@ -93,6 +104,18 @@ def escalations(store: Store, options: argparse.Namespace) -> DataFrame:
     return status.escalations(outputs.read_status(store))
 
 
+def stream(store: Store, options: argparse.Namespace) -> DataFrame:
+    """follow the tables of --data as they grow, keeping a live table in the store"""
+    if not options.data:
+        raise ValueError("stream needs --data, the folder whose tables it follows")
+    return STREAMS[options.name](store.spark, options.data, store.root, Pace(every=options.every))
+
+
+def superseded(store: Store, options: argparse.Namespace) -> None:
+    """list the folders in the store that no table uses any more"""
+    print(*store.superseded_folders(), sep="\n")
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 2 if it was refused, as for a date that is no run day."""
     options = _parser().parse_args(arguments)
@@ -119,8 +142,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    everything = (load, run, run_all, resume, report, rollup, export, dashboard, controls, run_log, escalations)
-    of = {command: add(command) for command in everything}
+    running = (load, run, run_all, resume, stream)
+    reporting = (report, rollup, export, dashboard, controls, run_log, escalations, superseded)
+    of = {command: add(command) for command in running + reporting}
     for command in (load, run, run_all):
         source = of[command].add_mutually_exclusive_group(required=command is load)
         source.add_argument("--drop", nargs="+", metavar="FOLDER", help="load the CSV files under these folders")
@@ -135,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     period = of[rollup].add_mutually_exclusive_group(required=True)
     period.add_argument("--week", type=date.fromisoformat, metavar="YYYY-MM-DD", help="the week's last day")
     period.add_argument("--month", type=lambda month: date.fromisoformat(f"{month}-01"), metavar="YYYY-MM")
+    of[stream].add_argument("name", choices=STREAMS)
+    of[stream].add_argument("--every", metavar="'30 seconds'", help="keep running, and look for new files this often")
     return parser
 
 

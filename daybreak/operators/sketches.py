@@ -39,7 +39,7 @@ def feed_coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
         return f"hll_sketch_estimate(hll_sketch_agg({column}, {DISTINCT_PRECISION}))"
 
     return (
-        stack(fingerprints(feed, rows) for feed, rows in feeds.items() if "security_id" in rows.columns)
+        stack(fingerprints(feed, rows) for feed, rows in feeds.items())
         .groupBy("feed", "feed_date")
         .agg(
             *exprs(

@@ -1,6 +1,6 @@
 """How the results depend on the inputs and on each other."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache, cached_property, partial
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybreak.functions.dates import business_day_before, day_literal, is_among
 from daybreak.operators import breaks, cash, evidence, holdings, prices, quality, triage, valuation
 from daybreak.operators.calendar import distinct_days
+from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
 from daybreak.plans import tables
 from daybreak.session import side_by_side
 from daybreak.sources.schemas import FEEDS
@@ -69,9 +70,8 @@ class Book:
         """:meth:`feed`, and the prior business days' rows that they are compared with."""
         return self.table(name)
 
-    @property
-    def feeds(self) -> dict[str, DataFrame]:
-        return {name: self.feed(name) for name in FEEDS}
+    def feeds(self, names: Iterable[str] = FEEDS) -> dict[str, DataFrame]:
+        return {name: self.feed(name) for name in names}
 
     @cached_property
     def price_history(self) -> DataFrame:
@@ -90,7 +90,7 @@ class Book:
 
     @cached_property
     def quality(self) -> DataFrame:
-        feeds = {**self.feeds, "market_prices": self.feed_with_prior_days("market_prices")}
+        feeds = {**self.feeds(), "market_prices": self.feed_with_prior_days("market_prices")}
         return quality.check_results(feeds, self.table("securities_master"), self.table("pools"), self.days)
 
     @cached_property
@@ -112,19 +112,21 @@ class Book:
         """The breaks as new rows of the exception table."""
         return triage.untriaged(breaks.open_exceptions(self.breaks))
 
-    def with_evidence(self, exceptions: DataFrame, trade_details: Iterable[str] = evidence.TRADE_DETAILS) -> DataFrame:
+    def with_evidence(
+        self, exceptions: DataFrame, trade_details: Sequence[str] = evidence.TRADE_DETAILS, count: int | None = None
+    ) -> DataFrame:
+        """``exceptions`` with their evidence. Knowing their ``count``, other securities are skipped early."""
+        sources = [self.trade_history, self.feed_with_prior_days("market_prices")]
+        if count is not None:
+            concerned, size = exceptions.select("security_id"), count * NARROW_ROW_BYTES
+            sources = [lookup(rows, concerned, ["security_id"], "left_semi", table_bytes=size) for rows in sources]
         return evidence.with_evidence(
-            exceptions,
-            self.trade_history,
-            self.feed_with_prior_days("market_prices"),
-            self.table("fx_rates"),
-            self.table("securities_master"),
-            trade_details,
+            exceptions, *sources, self.table("fx_rates"), self.table("securities_master"), trade_details
         )
 
-    def triage(self, exceptions: DataFrame) -> DataFrame:
+    def triage(self, exceptions: DataFrame, count: int | None = None) -> DataFrame:
         """``exceptions`` with their triage fields filled in by the rules."""
-        return triage.apply_rules(self.with_evidence(exceptions, ["status"])).selectExpr(*exceptions.columns)
+        return triage.apply_rules(self.with_evidence(exceptions, ["status"], count)).selectExpr(*exceptions.columns)
 
     @cached_property
     def valued_positions(self) -> DataFrame:

@@ -8,7 +8,7 @@ from daybreak.operators.frames import stack
 from daybreak.plans import tables
 from daybreak.plans.book import Book
 from daybreak.plans.intake import loading
-from daybreak.sources.schemas import MASTERS
+from daybreak.sources.schemas import FEEDS, MASTERS
 from daybreak.sources.store import Store
 from daybreak.sources.tables import read_table
 
@@ -53,14 +53,15 @@ def business_calendar(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business days on which a feed is absent, and whether that left the day without a NAV."""
-    return calendar.missing_days(Book.open(spark, data_dir).feeds)
+    return calendar.missing_days(Book.open(spark, data_dir).feeds())
 
 
 def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows landed per feed and day."""
-    return calendar.feed_row_counts(Book.open(spark, data_dir).feeds)
+    return calendar.feed_row_counts(Book.open(spark, data_dir).feeds())
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the securities and holdings that each feed covers per day, to spot short deliveries."""
-    return sketches.feed_coverage(Book.open(spark, data_dir).feeds)
+    about_securities = [feed for feed, columns in FEEDS.items() if "security_id" in columns]
+    return sketches.feed_coverage(Book.open(spark, data_dir).feeds(about_securities))

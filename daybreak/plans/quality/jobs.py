@@ -23,7 +23,7 @@ def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that lack a required value, per feed and day."""
-    return quality.schema_validation(Book.open(spark, data_dir).feeds)
+    return quality.schema_validation(Book.open(spark, data_dir).feeds())
 
 
 def dq_price_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def dq_price_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position rows that name an unlisted security or pool, per day."""
     book = Book.open(spark, data_dir)
-    return quality.referential_integrity(book.feeds, book.table("securities_master"), book.table("pools"))
+    return quality.referential_integrity(book.feeds(quality.BOOKS), book.table("securities_master"), book.table("pools"))
 
 
 def dq_fx_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def dq_fx_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows behind the failures of the five row-level checks."""
     book = Book.open(spark, data_dir)
-    return quality.failed_records(book.feeds, book.table("securities_master"), book.table("pools"))
+    return quality.failed_records(book.feeds(), book.table("securities_master"), book.table("pools"))

@@ -13,7 +13,7 @@ from daybreak.plans.reporting import outputs
 from daybreak.policy import BREAK_TYPES, SEVERITIES
 from daybreak.sources.exports import read_by_header
 from daybreak.sources.schemas import MASTERS
-from daybreak.sources.scratch import checkpoint
+from daybreak.sources.scratch import checkpoint, checkpoint_counting
 from daybreak.sources.store import Store
 from daybreak.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def trade_blotter(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_breaks_daily(spark: SparkSession, data_dir: str, count: int = reports.DAILY_TOP_BREAKS) -> DataFrame:
     """Each day's largest breaks, with cause and owner."""
     book = Book.open(spark, data_dir)
-    top = book.triage(reports.largest_each_day(book.exceptions, count))
+    top = book.triage(*checkpoint_counting(reports.largest_each_day(book.exceptions, count)))
     details = ["pool_id", "security_id", "break_type", "mv_impact_cad", "severity", "root_cause", "owner_team"]
     return as_doubles(top.selectExpr("run_date", "impact_rank", "break_id", *details))
 
@@ -104,7 +104,7 @@ def top_breaks_daily(spark: SparkSession, data_dir: str, count: int = reports.DA
 def top_breaks(spark: SparkSession, data_dir: str, count: int = reports.PERIOD_TOP_BREAKS) -> DataFrame:
     """The largest breaks of the whole period, with security name, cause and owner."""
     book = Book.open(spark, data_dir)
-    top = book.triage(reports.largest_overall(book.exceptions, count))
+    top = book.triage(*checkpoint_counting(reports.largest_overall(book.exceptions, count)))
     return as_doubles(reports.top_breaks_report(top, book.table("securities_master")))
 
 

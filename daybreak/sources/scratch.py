@@ -2,8 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.sources.files import Files
 
@@ -32,7 +31,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """:func:`checkpoint`, and in the same pass the number of rows that meet ``condition``."""
-    observation = Observation()
-    kept = checkpoint(rows.observe(observation, F.expr(f"count_if({condition}) AS matching")))
-    return kept, observation.get["matching"]
+    """:func:`checkpoint`, and the number of rows that meet ``condition``."""
+    kept = checkpoint(rows)
+    return kept, kept.where(condition).count()

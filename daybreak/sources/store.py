@@ -112,6 +112,15 @@ class Store:
         wanted = parts if days is None else (day.isoformat() for day in days)
         return [f"{self.root}/{table.name}/{folder}" for part in sorted(wanted) for folder in parts.get(part, [])]
 
+    def superseded_folders(self) -> list[str]:
+        """The writes that no table uses any more, for a retention policy to remove while no job runs."""
+        unused = []
+        for name, entry in self._current()["tables"].items():
+            in_use = {folder.partition("/")[0] for folders in entry["parts"].values() for folder in folders}
+            writes = (folder for folder in self._files.names(f"{self.root}/{name}") if folder.startswith("write="))
+            unused += [f"{self.root}/{name}/{folder}" for folder in writes if folder not in in_use]
+        return sorted(unused)
+
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """``table`` as it is now, or some days of it. Later changes do not affect the result."""
         entry = self._entry(table)

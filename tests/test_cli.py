@@ -3,7 +3,7 @@
 import pytest
 
 from daybreak.cli import main
-from tests.building import whole_delivery
+from tests.building import MON, trade, whole_delivery
 
 
 @pytest.fixture
@@ -46,3 +46,10 @@ def test_a_working_week(spark, drop, tmp_path, capsys):
     assert "client_concentration" in daybreak("controls")
     assert "ATTENTION" in daybreak("run-log")
     assert daybreak("escalations").count("HIGH_BREAK") == 1
+    assert "/exceptions/write=" in daybreak("superseded")
+
+
+def test_following_a_stream(spark, data, tmp_path, capsys):
+    folder = data(trades=[trade(MON, "P", "S", "BUY", 1, 1, status="PENDING", trade_id="T-17")])
+    assert main(["--store", str(tmp_path), "--data", folder, "stream", "open-trades"], spark) == 0
+    assert "T-17" in capsys.readouterr().out

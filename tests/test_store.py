@@ -57,6 +57,15 @@ def test_a_table_can_be_replaced_by_what_is_read_from_it(store, rows):
     assert before.first().n == 1
 
 
+def test_a_write_is_superseded_once_none_of_its_days_is_in_use(store, rows):
+    store.publish(DAILY.replace(rows((MON, 1), (TUE, 2))))
+    first_write = store.folders(DAILY)[0].rpartition("/")[0]
+    store.publish(DAILY.replace(rows((MON, 3)), [MON]))
+    assert store.superseded_folders() == []
+    store.publish(DAILY.withdraw([TUE]))
+    assert store.superseded_folders() == [first_write]
+
+
 def test_handles_on_one_store_see_each_other(spark, store, rows):
     Store(spark, store.root).publish(DAILY.replace(rows((MON, 1))))
     store.publish(DAILY.replace(rows((TUE, 2)), [TUE]))
