@@ -18,6 +18,7 @@ from daybreak.plans.intake import loading
 from daybreak.plans.reporting import outputs
 from daybreak.plans.runs import daily
 from daybreak.session import start_session
+from daybreak.sources.chat_service import configured_service
 from daybreak.sources.folders import read_drop_folder
 from daybreak.sources.store import Store, Table
 from daybreak.sources.tables import read_table
@@ -48,18 +49,18 @@ def run(store: Store, options: argparse.Namespace) -> DataFrame:
     """run one day, catching up earlier days that have no NAV"""
     if options.drop or options.lines:
         _load(store, _inbox(store, options, options.date))
-    return outputs.read_status(store, daily.run_day(store, options.date, _phases(options)))
+    return outputs.read_status(store, daily.run_day(store, options.date, _phases(store, options)))
 
 
 def run_all(store: Store, options: argparse.Namespace) -> DataFrame:
     """run every day, then refresh the BI export and the dashboard"""
     inbox = _inbox(store, options) if options.drop or options.lines else None
-    return status.run_totals(outputs.read_status(store, daily.run_all(store, inbox, _phases(options))))
+    return status.run_totals(outputs.read_status(store, daily.run_all(store, inbox, _phases(store, options))))
 
 
 def resume(store: Store, options: argparse.Namespace) -> DataFrame:
     """run the days that a failure or a corrected delivery left unfinished"""
-    return outputs.read_status(store, daily.resume(store, _phases(options)))
+    return outputs.read_status(store, daily.resume(store, _phases(store, options)))
 
 
 def report(store: Store, options: argparse.Namespace) -> None:
@@ -178,8 +179,9 @@ def _load(store: Store, inbox: Inbox) -> None:
     loading.load_feeds(store, inbox)
 
 
-def _phases(options: argparse.Namespace) -> daily.Phases:
-    return daily.daily_phases(packs=not options.no_packs, assistant=options.assistant)
+def _phases(store: Store, options: argparse.Namespace) -> daily.Phases:
+    assistant = options.assistant or configured_service(store.spark)
+    return daily.daily_phases(packs=not options.no_packs, assistant=assistant)
 
 
 def _print_folders(store: Store, written: Iterable[Table], days: list[date] | None = None) -> None:

@@ -22,10 +22,16 @@ def texts(values: Iterable[str]) -> str:
     return ", ".join(map(text, values))
 
 
+def first_that_applies(outcomes: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The expression that ``outcomes`` gives for the first of its conditions that holds."""
+    cases = " ".join(f"WHEN {condition} THEN {outcome}" for condition, outcome in outcomes.items())
+    return f"CASE {cases} ELSE {otherwise} END"
+
+
 def translate(value: str, labels: Mapping[str, str], otherwise: str | None = None) -> str:
     """The label that ``labels`` gives to ``value``."""
-    cases = " ".join(f"WHEN {text(key)} THEN {text(label)}" for key, label in labels.items())
-    return f"CASE {value} {cases} ELSE {'NULL' if otherwise is None else text(otherwise)} END"
+    outcomes = {f"{value} = {text(key)}": text(label) for key, label in labels.items()}
+    return first_that_applies(outcomes, "NULL" if otherwise is None else text(otherwise))
 
 
 def evaluated_once(expression: str) -> str:

@@ -17,8 +17,10 @@ _ENVELOPE = """from_json(
     'ARRAY<STRUCT<root_cause: STRING, owner_team: STRING, priority: STRING, resolution_note: VARIANT, seal: STRING>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
+_ONE_OBJECT = "size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND get(parsed, 1).seal = md5(response)"
+
 _VERDICT = f"""CASE
-    WHEN (size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND get(parsed, 1).seal = md5(response)) IS NOT TRUE THEN 'NOT_JSON'
+    WHEN ({_ONE_OBJECT}) IS NOT TRUE THEN 'NOT_JSON'
     WHEN (parsed[0].root_cause IN ({texts(ROOT_CAUSES)})) IS NOT TRUE THEN 'BAD_ROOT_CAUSE'
     WHEN (parsed[0].owner_team IN ({texts(OWNER_TEAMS)})) IS NOT TRUE THEN 'BAD_OWNER_TEAM'
     WHEN (parsed[0].priority IN ({texts(PRIORITIES)})) IS NOT TRUE THEN 'BAD_PRIORITY'

@@ -1,8 +1,7 @@
 """Asking a language model for its opinion on each break.
 
-The library calls no service itself. The caller passes an *assistant*: a picklable function that
-takes the instructions and a JSON request and returns the model's reply as text. It runs on the
-executors, so it should pick up its credentials there.
+An *assistant* is a picklable function that takes the instructions and a JSON request and returns the
+model's reply as text. It runs on the executors, so it should pick up its credentials there.
 """
 
 import json
@@ -72,8 +71,9 @@ def _caller(assistant: Assistant, breaks_per_call: int):
     """The task that sends a partition's breaks. A closure, so executors need not import this package."""
 
     def ask(evidence: dict[str, str]) -> dict[str, str]:
+        request = '{"breaks": [' + ", ".join(evidence.values()) + "]}"
         try:
-            analyses = json.loads(assistant(INSTRUCTIONS, f'{{"breaks": [{", ".join(evidence.values())}]}}'))["analyses"]
+            analyses = json.loads(assistant(INSTRUCTIONS, request))["analyses"]
             by_break = {str(item.get("break_id")): item for item in analyses if isinstance(item, dict)}
         except Exception as error:
             logging.getLogger("daybreak").warning("%d breaks stay with the rules: %r", len(evidence), error)

@@ -67,15 +67,14 @@ def roll_cash_forward(
     valued: DataFrame, proceeds: DataFrame, cash_ledger: DataFrame, pools: DataFrame, days: Sequence[date]
 ) -> DataFrame:
     """The ledger that settled trades, client flows and fees imply, from an opening cash buffer."""
+    parts = [
+        pools.selectExpr("pool_id", "mgmt_fee_bps", "true AS wanted", f"explode({day_array(days)}) AS feed_date"),
+        valued.select("pool_id", "feed_date", "quantity", "price", "residue", "rate"),
+        proceeds,
+        cash_ledger.select("pool_id", "feed_date", "feed_seq", "subscriptions", "redemptions"),
+    ]
     movements = (
-        stack(
-            [
-                pools.selectExpr("pool_id", "mgmt_fee_bps", "true AS wanted", f"explode({day_array(days)}) AS feed_date"),
-                valued.select("pool_id", "feed_date", "quantity", "price", "residue", "rate"),
-                proceeds,
-                cash_ledger.select("pool_id", "feed_date", "feed_seq", "subscriptions", "redemptions"),
-            ]
-        )
+        stack(parts)
         .groupBy("pool_id", "feed_date")
         .agg(
             *exprs(

@@ -83,7 +83,8 @@ def _security_days(
         )
     )
     report = f"struct(feed_seq, struct({', '.join(trade_details)}) AS trade)"
-    traded = latest_trades(trades, per=key).groupBy(*key).agg(F.expr(f"sort_array(collect_list({report}), false).trade AS trades"))
+    latest_first = F.expr(f"sort_array(collect_list({report}), false).trade AS trades")
+    traded = latest_trades(trades, per=key).groupBy(*key).agg(latest_first)
     days = priced.join(traded, key, "full").withColumnRenamed("feed_date", "run_date")
     earlier_days = ", ".join(
         f"lag(trades, {n}) IGNORE NULLS OVER (PARTITION BY security_id ORDER BY run_date)"

@@ -1,9 +1,12 @@
 """General DataFrame helpers."""
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+AMOUNT_ENDINGS = ("_cad", "total_nav", "unit_price", "unit_price_after")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,9 +18,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def as_doubles(rows: DataFrame) -> DataFrame:
-    """Hand exact amounts (``*_cad`` columns, NAV totals, unit prices) over as doubles."""
-    amounts = ("_cad", "total_nav", "unit_price", "unit_price_after")
-    return rows.selectExpr(
-        *(f"CAST({name} AS DOUBLE) AS {name}" if name.endswith(amounts) else name for name in rows.columns)
-    )
+def as_doubles(rows: DataFrame, also: Container[str] = ()) -> DataFrame:
+    """Hand exact amounts over as doubles: those known by their names' endings, and any in ``also``."""
+    amounts = [name for name in rows.columns if name.endswith(AMOUNT_ENDINGS) or name in also]
+    return rows.withColumns({name: F.expr(f"CAST({name} AS DOUBLE)") for name in amounts})

@@ -26,16 +26,12 @@ def client_holdings(client_allocations: DataFrame, nav: DataFrame, days: Sequenc
         .agg(F.expr("sort_array(collect_list(struct(nav_date, unit_price))).unit_price AS unit_prices"))
     )
     each_day = f"inline(arrays_zip({day_array(days)}, coalesce(unit_prices, array()))) AS (holding_date, unit_price)"
+    kept = [name for name in client_allocations.columns if name != "as_of_date"]
+    value = units_value("units_held", "coalesce(unit_price, 0)")
     return (
         lookup(client_allocations, never_broadcast(series), ["pool_id"])
-        .selectExpr("client_id", "pool_id", "units_held", each_day)
-        .selectExpr(
-            "holding_date",
-            "client_id",
-            "pool_id",
-            "units_held",
-            f"{units_value('units_held', 'coalesce(unit_price, 0)')} AS holding_value_cad",
-        )
+        .selectExpr(*kept, each_day)
+        .selectExpr("holding_date", *kept, f"{value} AS holding_value_cad")
     )
 
 
@@ -55,9 +51,10 @@ def tie_out(nav: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def with_client_names(holdings: DataFrame, client_master: DataFrame) -> DataFrame:
-    """The holdings of listed clients, with the client's name."""
-    return lookup(holdings, client_master.select("client_id", "client_name"), ["client_id"], "inner")
+def with_names(rows: DataFrame, client_master: DataFrame, pools: DataFrame) -> DataFrame:
+    """The allocations or holdings of listed clients, with the client's and the pool's name."""
+    listed = lookup(rows, client_master.select("client_id", "client_name"), ["client_id"], "inner")
+    return lookup(listed, pools.select("pool_id", "pool_name"), ["pool_id"])
 
 
 def client_totals(holdings: DataFrame, client_master: DataFrame) -> DataFrame:

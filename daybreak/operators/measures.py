@@ -11,6 +11,7 @@ from daybreak.operators import status
 from daybreak.operators.frames import stack
 
 BLANK_MEMBER = "(blank)"
+SLICED_MEASURES = ("total_nav_cad", "holdings_cad", "open_breaks", "mv_impact_cad", "pending_trades")
 
 # Each dimension's master table, the key that facts reach it by, and the attribute that is sliced.
 DIMENSIONS = {
@@ -55,7 +56,7 @@ def measures_by_member(
             "feed_date AS run_date", "pool_id", "security_id", "1L AS pending_trades"
         ),
     ]
-    applies_to = {name: [] for name in ("total_nav_cad", "holdings_cad", "open_breaks", "mv_impact_cad", "pending_trades")}
+    applies_to = {name: [] for name in SLICED_MEASURES}
     slices = []
     for dimension, (master, key, attribute) in DIMENSIONS.items():
         members = masters[master].selectExpr(

@@ -56,9 +56,13 @@ _OUTLIERS = {
     "non_positive": f"count_if({_NON_POSITIVE})",
     "moved": f"count_if({_MOVED})",
 }
-_DUPLICATES = {"records_checked": "count(*)", "records_failed": "count(*) - count(DISTINCT struct(security_id, price_date))"}
+_DUPLICATES = {
+    "records_checked": "count(*)", "records_failed": "count(*) - count(DISTINCT struct(security_id, price_date))"
+}
 # and these three at tallies per security.
-_COMPLETENESS = {"records_checked": "count_if(held > 0 AND security_id IS NOT NULL)", "records_failed": f"count_if({_UNPRICED})"}
+_COMPLETENESS = {
+    "records_checked": "count_if(held > 0 AND security_id IS NOT NULL)", "records_failed": f"count_if({_UNPRICED})"
+}
 _INTEGRITY = {
     "records_checked": "sum(booked)",
     "records_failed": "sum(IF(bad_security, booked, in_bad_pool))",
@@ -143,7 +147,9 @@ def check_results(
             {**_COMPLETENESS, "first": f"min(IF({_UNPRICED}, security_id, NULL))"},
             "{records_failed} held but unpriced, starting with {first}",
         ),
-        referential_integrity=(_INTEGRITY, "{unknown_security} with an unlisted security, {unknown_pool} with an unlisted pool"),
+        referential_integrity=(
+            _INTEGRITY, "{unknown_security} with an unlisted security, {unknown_pool} with an unlisted pool"
+        ),
         fx_completeness=(_FX_COMPLETENESS, "held but unquoted: {missing_currencies}"),
     )
     on_prices = _findings(
@@ -155,7 +161,8 @@ def check_results(
     on_feeds = schema_validation(feeds).selectExpr(
         "*", "'schema_validation' AS check_name", "records_failed || ' incomplete in ' || feed AS finding"
     )
-    due = days_frame(pools.sparkSession, days).selectExpr("*", f"explode(array({texts(CHECK_SEVERITIES)})) AS check_name")
+    each_check = f"explode(array({texts(CHECK_SEVERITIES)})) AS check_name"
+    due = days_frame(pools.sparkSession, days).selectExpr("run_date", each_check)
     passed = divide_rounded("CAST(records_checked - records_failed AS DECIMAL(19,0))", "records_checked", 4)
     return (
         stack([due, on_feeds, on_securities, on_prices])
@@ -237,13 +244,15 @@ def _counted(rows: DataFrame, counter: str) -> DataFrame:
 
 
 def _booked(book: DataFrame, pools: DataFrame) -> DataFrame:
-    return _with_pool_flag(book, pools).selectExpr("feed_date", "security_id", "1 AS booked", "INT(bad_pool) AS in_bad_pool")
+    flagged = _with_pool_flag(book, pools)
+    return flagged.selectExpr("feed_date", "security_id", "1 AS booked", "IF(bad_pool, 1, 0) AS in_bad_pool")
 
 
 def _tally(*counted: DataFrame) -> DataFrame:
     """The sum of every counter per day and security; null for a counter that no row there has."""
     rows = stack(counted)
-    return rows.groupBy("feed_date", "security_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in rows.columns[2:])))
+    key = ["feed_date", "security_id"]
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
 
 
 def _with_base_price(market_prices: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str], name
     before it. The checkpoint fixes the slices, so that a retried task numbers them alike.
     Rows that tie in ``order`` stay in one slice, so it should tell nearly all rows apart.
     """
-    in_order = rows.orderBy(group, *order)
-    sliced = checkpoint(in_order.selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS place"))
+    whereabouts = ["spark_partition_id() AS slice", "monotonically_increasing_id() AS place"]
+    sliced = checkpoint(rows.orderBy(group, *order).selectExpr("*", *whereabouts))
     offsets = slice_offsets(sliced, group)
     if isinstance(rows.schema[group].dataType, DateType):
         # Sorted groups are contiguous, so there is at most one offset per slice plus one per day.
@@ -37,7 +37,9 @@ def slice_offsets(sliced: DataFrame, group: str) -> DataFrame:
     )
 
 
-def first_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+def first_rows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
     """The first ``count`` rows of each group, with their position in ``name``.
 
     Spark applies the limit before the shuffle too, so a group's task sees at most ``count`` rows

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from daybreak.functions.expressions import exprs, texts
 from daybreak.functions.labels import CASH_ATTENTION, SEVERITY_ATTENTION, TRADE_ATTENTION, attention, score_band
 from daybreak.operators.frames import stack
-from daybreak.operators.holdings import with_client_names
-from daybreak.operators.joins import lookup
 from daybreak.operators.ranking import first_rows, number_rows
 from daybreak.operators.valuation import with_daily_pnl
 from daybreak.policy import BASE_CURRENCY, BREAK_TYPES, PRIORITIES, SEVERITIES
@@ -49,8 +47,17 @@ def exception_report(triaged: DataFrame) -> DataFrame:
 
 def nav_report(nav: DataFrame, pools: DataFrame) -> DataFrame:
     """Each day's NAV by named pool, with the day's profit or loss and the pool's rank by size."""
-    amounts = ["gross_asset_value_cad", "liabilities_cad", "nav_cad", "units_outstanding", "unit_price", "daily_pnl_cad"]
-    named = with_daily_pnl(nav).join(pools, "pool_id", "left").selectExpr("nav_date", "pool_id", "pool_name", *amounts)
+    named = with_daily_pnl(nav).join(pools, "pool_id", "left").select(
+        "nav_date",
+        "pool_id",
+        "pool_name",
+        "gross_asset_value_cad",
+        "liabilities_cad",
+        "nav_cad",
+        "units_outstanding",
+        "unit_price",
+        "daily_pnl_cad",
+    )
     ranked = number_rows(named, "nav_date", [F.desc("nav_cad"), "pool_id"], "rank")
     return ranked.selectExpr(*named.columns, "CAST(rank AS INT) AS size_rank")
 
@@ -60,10 +67,9 @@ def cash_report(cash_checks: DataFrame) -> DataFrame:
     return cash_checks.selectExpr("*", f"{attention('status', CASH_ATTENTION)} AS attention")
 
 
-def holdings_report(holdings: DataFrame, client_master: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each day's holdings of listed clients, with client and pool names, largest first."""
-    named = lookup(with_client_names(holdings, client_master), pools.select("pool_id", "pool_name"), ["pool_id"])
-    named = named.selectExpr(
+def holdings_report(named_holdings: DataFrame) -> DataFrame:
+    """Each day's holdings, which carry their client and pool names, largest first."""
+    named = named_holdings.selectExpr(
         "holding_date", "client_id", "pool_id", "client_name", "pool_name", "units_held", "holding_value_cad"
     )
     lines = number_rows(named, "holding_date", [F.desc_nulls_last("holding_value_cad"), "client_id", "pool_id"], "line")

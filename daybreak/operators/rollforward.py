@@ -10,7 +10,6 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybreak.functions.dates import day_array, day_literal
 from daybreak.functions.expressions import exprs
@@ -63,7 +62,9 @@ def roll_quantities(internal: DataFrame, trades: DataFrame, days: Sequence[date]
     to_block_end = f"OVER (PARTITION BY {', '.join(block)} ORDER BY feed_seq DESC ROWS UNBOUNDED PRECEDING)"
     blocks = (
         _movements(internal, trades, days)
-        .selectExpr("*", f"feed_seq DIV {TRADES_PER_BLOCK} AS block", f"IF(kind = {_SALE}, -quantity, quantity) AS delta")
+        .selectExpr(
+            "*", f"feed_seq DIV {TRADES_PER_BLOCK} AS block", f"IF(kind = {_SALE}, -quantity, quantity) AS delta"
+        )
         .selectExpr("*", f"sum(delta) {to_block_end} - delta AS added_after")
         .groupBy(*block)
         .agg(*exprs("sum(delta) AS shift", f"max(IF(kind = {_SALE}, added_after, NULL)) AS floor"))
@@ -91,7 +92,9 @@ def unexplained_positions(internal: DataFrame, rolled: DataFrame) -> DataFrame:
     return (
         stack([booked, rolled.selectExpr("position_date", *HOLDING, "quantity AS rolled_qty")])
         .groupBy("position_date", *HOLDING)
-        .agg(*exprs("coalesce(max_by(quantity, feed_seq), 0) AS book_qty", "coalesce(max(rolled_qty), 0) AS rolled_qty"))
+        .agg(
+            *exprs("coalesce(max_by(quantity, feed_seq), 0) AS book_qty", "coalesce(max(rolled_qty), 0) AS rolled_qty")
+        )
         .selectExpr("*", "book_qty - rolled_qty AS qty_diff")
         .where(f"abs(qty_diff) > {QUANTITY_TOLERANCE}")
     )
@@ -111,10 +114,12 @@ def _movements(internal: DataFrame, trades: DataFrame, days: Sequence[date]) ->
             )
         )
     )
-    settled = trades.where(
-        f"feed_date > {day_literal(first)} AND feed_date <= {day_literal(last)} "
-        "AND status = 'SETTLED' AND quantity IS NOT NULL AND price IS NOT NULL"
-    ).select(*HOLDING, "feed_date", "feed_seq", F.expr(f"IF(side = 'BUY', {_PURCHASE}, {_SALE}) AS kind"), "quantity", "price")
+    kind = f"IF(side = 'BUY', {_PURCHASE}, {_SALE})"
+    settled = (
+        trades.where(f"feed_date > {day_literal(first)} AND feed_date <= {day_literal(last)}")
+        .where("status = 'SETTLED' AND quantity IS NOT NULL AND price IS NOT NULL")
+        .selectExpr(*HOLDING, "feed_date", "feed_seq", f"{kind} AS kind", "quantity", "price")
+    )
     return stack([opening, settled]).dropna(subset=HOLDING)
 
 

@@ -21,7 +21,9 @@ def impact_quantiles(breaks: DataFrame) -> DataFrame:
     return (
         breaks.groupBy("run_date", "break_type")
         .agg(*exprs("count(*) AS breaks", f"{quantiles} AS found"))
-        .selectExpr("run_date", "break_type", "breaks", "found[0] AS p50_cad", "found[1] AS p90_cad", "found[2] AS p99_cad")
+        .selectExpr(
+            "run_date", "break_type", "breaks", "found[0] AS p50_cad", "found[1] AS p90_cad", "found[2] AS p99_cad"
+        )
     )
 
 
@@ -56,7 +58,9 @@ def frequent_securities(breaks: DataFrame, share: float = 0.0015) -> DataFrame:
     candidates = int(1 / share) + 1
     return (
         breaks.where("security_id IS NOT NULL")
-        .agg(*exprs(f"approx_top_k(security_id, {candidates}, {TRACKED_SECURITIES}) AS top", "count(*) AS total_breaks"))
+        .agg(
+            *exprs(f"approx_top_k(security_id, {candidates}, {TRACKED_SECURITIES}) AS top", "count(*) AS total_breaks")
+        )
         .selectExpr("inline(top) AS (security_id, approx_breaks)", "total_breaks")
         .where(f"approx_breaks > total_breaks * {share}")
     )

@@ -42,7 +42,9 @@ def breaks_by_day(breaks: DataFrame, *more: str) -> DataFrame:
 
 def nav_by_day(nav: DataFrame) -> DataFrame:
     """Each day's total NAV and number of pools."""
-    return nav.groupBy(F.expr("nav_date AS run_date")).agg(*exprs("sum(nav_cad) AS total_nav", "count(*) AS pool_count"))
+    return nav.groupBy(F.expr("nav_date AS run_date")).agg(
+        *exprs("sum(nav_cad) AS total_nav", "count(*) AS pool_count")
+    )
 
 
 def trades_by_day(trades: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Triage only advises: a break stays open until a person resolves it.
 
 from pyspark.sql import DataFrame
 
-from daybreak.functions.expressions import text, translate
+from daybreak.functions.expressions import first_that_applies, text, translate
 from daybreak.policy import PRIORITIES, SEVERITIES
 
 OPINION = ("root_cause", "owner_team", "priority", "resolution_note")
@@ -43,21 +43,17 @@ def untriaged(exceptions: DataFrame) -> DataFrame:
 
 def apply_rules(exceptions: DataFrame) -> DataFrame:
     """Fill the triage fields of exceptions that carry their evidence flags."""
-
-    def first_match(outcomes):
-        return "CASE " + " ".join(f"WHEN {rule[0]} THEN {text(outcome)}" for rule, outcome in zip(RULES, outcomes)) + " END"
-
-    _, causes, teams = zip(*RULES)
+    root_cause = first_that_applies({condition: text(cause) for condition, cause, _ in RULES})
     return _update_open(
         exceptions,
         "true",
-        root_cause=first_match(causes),
-        owner_team=first_match(teams),
+        root_cause=root_cause,
+        owner_team=first_that_applies({condition: text(team) for condition, _, team in RULES}),
         priority=translate("severity", dict(zip(SEVERITIES, PRIORITIES)), otherwise=PRIORITIES[-1]),
-        resolution_note=first_match(ADVICE[cause] for cause in causes),
+        resolution_note=first_that_applies({condition: text(ADVICE[cause]) for condition, cause, _ in RULES}),
         mode="'rule_based'",
         analysis_id="NULL",
-        rule_root_cause=first_match(causes),
+        rule_root_cause=root_cause,
     )
 
 

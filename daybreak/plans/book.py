@@ -1,5 +1,6 @@
 """How the results depend on the inputs and on each other."""
 
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -7,7 +8,7 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybreak.functions.dates import business_day_before, day_literal, is_among
+from daybreak.functions.dates import business_day_before, day_literal
 from daybreak.operators import breaks, cash, evidence, holdings, prices, quality, triage, valuation
 from daybreak.operators.calendar import distinct_days
 from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
@@ -35,29 +36,55 @@ class Results:
         return cls(*side_by_side(store.spark, [partial(store.read, table, days) for table in wanted]))
 
 
+def _whole(name: str) -> property:
+    return property(lambda book: book.table(name), doc=f"The whole {name} table.")
+
+
+def _own_days(name: str) -> property:
+    return property(lambda book: book.feed(name), doc=f"This book's days of the {name} feed.")
+
+
 class Book:
     """The input tables and what derives from them, for all days. Each frame is built at most once."""
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+    securities_master = _whole("securities_master")
+    pools = _whole("pools")
+    client_master = _whole("client_master")
+    client_allocations = _whole("client_allocations")
+    fx_rates = _whole("fx_rates")
+    break_analyses = _whole("break_analyses")
+    market_prices = _own_days("market_prices")
+    internal_positions = _own_days("internal_positions")
+    custodian_positions = _own_days("custodian_positions")
+    trades = _own_days("trades")
+    cash_ledger = _own_days("cash_ledger")
+
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], find_days: Callable[[], list[date]]):
         self.spark = spark
         self.table = cache(read)
+        self._find_days = cache(find_days)
+        self._lock = threading.Lock()
 
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Book":
+    @staticmethod
+    def open(spark: SparkSession, data_dir: str) -> "Book":
         """The book over the tables in a data folder."""
-        return cls(spark, partial(read_table, spark, data_dir))
+        read = cache(partial(read_table, spark, data_dir))
+        return Book(spark, read, lambda: distinct_days(read("internal_positions")))
 
-    @classmethod
-    def loaded(cls, store: Store) -> "Book":
+    @staticmethod
+    def loaded(store: Store) -> "Book":
         """The book over the tables that were loaded into ``store``."""
-        return cls(store.spark, lambda name: store.read(tables.INPUTS[name]))
+        find_days = partial(store.days_with_rows, tables.INPUTS["internal_positions"])
+        return Book(store.spark, lambda name: store.read(tables.INPUTS[name]), find_days)
 
-    @cached_property
+    @property
     def days(self) -> list[date]:
-        """The run days: those on which the internal book was delivered."""
-        return distinct_days(self.table("internal_positions"))
+        """The run days, oldest first: those on which the internal book was delivered."""
+        with self._lock:
+            return self._find_days()
 
     def require_run_day(self, day: date) -> date:
+        """``day``, or a ValueError if it is no run day."""
         if day not in self.days:
             raise ValueError(f"{day} is not a run day: the internal book was not delivered for it")
         return day
@@ -71,6 +98,7 @@ class Book:
         return self.table(name)
 
     def feeds(self, names: Iterable[str] = FEEDS) -> dict[str, DataFrame]:
+        """Several of :meth:`feed`, by name."""
         return {name: self.feed(name) for name in names}
 
     @cached_property
@@ -90,21 +118,20 @@ class Book:
 
     @cached_property
     def quality(self) -> DataFrame:
+        """The seven checks' results on each run day."""
         feeds = {**self.feeds(), "market_prices": self.feed_with_prior_days("market_prices")}
-        return quality.check_results(feeds, self.table("securities_master"), self.table("pools"), self.days)
+        return quality.check_results(feeds, self.securities_master, self.pools, self.days)
 
     @cached_property
     def quantity_breaks(self) -> DataFrame:
-        return breaks.quantity_breaks(self.feed("internal_positions"), self.feed("custodian_positions"))
+        """The position breaks, before they are sized."""
+        return breaks.quantity_breaks(self.internal_positions, self.custodian_positions)
 
     @cached_property
     def breaks(self) -> DataFrame:
+        """The position breaks with their impact and severity."""
         return breaks.size_breaks(
-            self.quantity_breaks,
-            self.feed("internal_positions"),
-            self.feed("market_prices"),
-            self.table("securities_master"),
-            self.table("fx_rates"),
+            self.quantity_breaks, self.internal_positions, self.market_prices, self.securities_master, self.fx_rates
         )
 
     @cached_property
@@ -121,7 +148,7 @@ class Book:
             concerned, size = exceptions.select("security_id"), count * NARROW_ROW_BYTES
             sources = [lookup(rows, concerned, ["security_id"], "left_semi", table_bytes=size) for rows in sources]
         return evidence.with_evidence(
-            exceptions, *sources, self.table("fx_rates"), self.table("securities_master"), trade_details
+            exceptions, *sources, self.fx_rates, self.securities_master, trade_details
         )
 
     def triage(self, exceptions: DataFrame, count: int | None = None) -> DataFrame:
@@ -130,35 +157,35 @@ class Book:
 
     @cached_property
     def valued_positions(self) -> DataFrame:
+        """The internal book with a price and a rate on every row."""
         return valuation.value_positions(
-            self.feed("internal_positions"),
-            self.price_history,
-            self.table("securities_master"),
-            self.table("fx_rates"),
-            self.days,
+            self.internal_positions, self.price_history, self.securities_master, self.fx_rates, self.days
         )
 
     @cached_property
     def pool_values(self) -> DataFrame:
         """The NAV without units, for the jobs that need no unit register."""
         return valuation.net_asset_values(
-            self.valued_positions, self.feed("cash_ledger"), self.table("pools"), self.days, self.prior_nav
+            self.valued_positions, self.cash_ledger, self.pools, self.days, self.prior_nav
         )
 
     @cached_property
     def nav(self) -> DataFrame:
-        return valuation.with_unit_prices(self.pool_values, self.table("client_allocations"))
+        """The rows of the NAV table."""
+        return valuation.with_unit_prices(self.pool_values, self.client_allocations)
 
     def holdings(self, nav: DataFrame, days: list[date] | None = None) -> DataFrame:
         """The clients' holdings at ``nav``, on all of this book's days or on some."""
-        return holdings.client_holdings(self.table("client_allocations"), nav, self.days if days is None else days)
+        return holdings.client_holdings(self.client_allocations, nav, self.days if days is None else days)
 
     @cached_property
     def trade_proceeds(self) -> DataFrame:
-        return cash.trade_proceeds(self.feed("trades"), self.table("securities_master"), self.table("fx_rates"))
+        """The cash that each settled trade moves."""
+        return cash.trade_proceeds(self.trades, self.securities_master, self.fx_rates)
 
     @cached_property
     def cash_checks(self) -> DataFrame:
+        """The cash reconciliation."""
         return cash.reconcile_cash(self.feed_with_prior_days("cash_ledger"), self.trade_proceeds)
 
     def compute(self, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
@@ -167,7 +194,9 @@ class Book:
 
     def results(self) -> Results:
         """The four result tables, computed without being published."""
-        checks, exceptions, nav = self.compute(lambda: self.quality, lambda: self.triage(self.exceptions), lambda: self.nav)
+        checks, exceptions, nav = self.compute(
+            lambda: self.quality, lambda: self.triage(self.exceptions), lambda: self.nav
+        )
         return Results(checks, exceptions, nav, self.holdings(nav))
 
 
@@ -179,18 +208,19 @@ class DaysOfBook(Book):
     """
 
     def __init__(self, store: Store, days: Iterable[date]):
-        super().__init__(store.spark, Book.loaded(store).table)
+        days = sorted(days)
+        super().__init__(store.spark, Book.loaded(store).table, lambda: days)
         self.store = store
-        self.days = sorted(days)
-        self._prior_days = set(map(business_day_before, self.days)).difference(self.days)
-        earlier = (day for day in store.days(tables.CARRIED_PRICES) if day < min(self.days, default=date.min))
+        self._read_days = cache(lambda name, *wanted: store.read(tables.INPUTS[name], wanted))
+        self._prior_days = set(map(business_day_before, days)).difference(days)
+        earlier = (day for day in store.days(tables.CARRIED_PRICES) if days and day < days[0])
         self._carried_through = max(earlier, default=None)
 
     def feed(self, name: str) -> DataFrame:
-        return self.table(name).where(is_among("feed_date", self.days))
+        return self._read_days(name, *self.days)
 
     def feed_with_prior_days(self, name: str) -> DataFrame:
-        return self.table(name).where(is_among("feed_date", {*self.days, *self._prior_days}))
+        return self._read_days(name, *self.days, *self._prior_days)
 
     @cached_property
     def price_history(self) -> DataFrame:
@@ -206,8 +236,11 @@ class DaysOfBook(Book):
         return self.store.read(tables.NAV, days) if days else None
 
     def _since_carried(self, name: str) -> DataFrame:
-        rows = self.table(name).where(f"feed_date <= {day_literal(max(self.days, default=None))}")
-        return rows.where(f"feed_date > {day_literal(self._carried_through)}") if self._carried_through else rows
+        """A feed's rows up to the last of these days, from where the carry-over ends."""
+        if self._carried_through is None:
+            return self.table(name).where(f"feed_date <= {day_literal(max(self.days, default=None))}")
+        since = range(self._carried_through.toordinal() + 1, self.days[-1].toordinal() + 1)
+        return self._read_days(name, *map(date.fromordinal, since))
 
     def _with_carried(self, rows: DataFrame, carried: Table) -> DataFrame:
         if self._carried_through is None:

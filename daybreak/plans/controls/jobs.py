@@ -66,7 +66,7 @@ def run_control_checks(spark: SparkSession, data_dir: str, store_dir: str | None
 def pool_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools to look into each day: large breaks, cash breaks, failed and overdue trades."""
     book = Book.open(spark, data_dir)
-    return controls.watchlist(book.breaks, book.cash_checks, book.feed("trades"), book.table("pools"))
+    return controls.watchlist(book.breaks, book.cash_checks, book.trades, book.pools)
 
 
 def run_controls(book: Book, store: Store) -> DataFrame:
@@ -103,19 +103,19 @@ def _price_gaps(book: Book) -> Finding:
 
 
 def _duplicate_prices(book: Book) -> Finding:
-    day = latest_day(book.feed("market_prices"))
-    return Finding(day, controls.duplicate_prices(on_day(book.feed("market_prices"), day)))
+    day = latest_day(book.market_prices)
+    return Finding(day, controls.duplicate_prices(on_day(book.market_prices, day)))
 
 
 def _pool_market_value(book: Book) -> Finding:
     day, internal, quotes, rates = _latest_run_day(book, "internal_positions", "market_prices", "fx_rates")
-    values = valuation.same_day_values(internal, prices.daily_prices(quotes), book.table("securities_master"), rates)
+    values = valuation.same_day_values(internal, prices.daily_prices(quotes), book.securities_master, rates)
     return Finding(day, values.drop("feed_date"))
 
 
 def _unsettled_trades(book: Book) -> Finding:
-    day = latest_day(book.feed("trades"))
-    return Finding(day, trades.overdue(on_day(book.feed("trades"), day)))
+    day = latest_day(book.trades)
+    return Finding(day, trades.overdue(on_day(book.trades, day)))
 
 
 def _client_concentration(book: Book) -> Finding:

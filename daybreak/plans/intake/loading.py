@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybreak.functions.dates import day_literal
 from daybreak.functions.expressions import exprs, text
 from daybreak.operators.deliveries import MASTERS_FOLDER, Inbox, latest_accepted
 from daybreak.operators.frames import stack
@@ -104,7 +103,7 @@ def _withdraw_from(store: Store, table: Table, first: date) -> Change:
 
 
 def _delivery_of(day: str, loaded: Mapping[str, int | None]) -> str:
-    pairs = [f"{day_literal(date.fromisoformat(key))}, {number}" for key, number in loaded.items() if number is not None]
+    pairs = [f"DATE'{iso_date}', {number}" for iso_date, number in loaded.items() if number is not None]
     return f"try_element_at(map({', '.join(pairs)}), {day})" if pairs else "CAST(NULL AS INT)"
 
 

@@ -28,7 +28,7 @@ def price_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that applies to each currency and day, and whether it is quoted, carried or a default."""
     book = Book.open(spark, data_dir)
-    return fx.effective_rates(book.feed("fx_rates"), book.feed("internal_positions"), book.table("securities_master"))
+    return fx.effective_rates(book.fx_rates, book.internal_positions, book.securities_master)
 
 
 def security_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

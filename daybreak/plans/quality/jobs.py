@@ -29,7 +29,7 @@ def dq_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_price_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held securities without a price row, per day."""
     book = Book.open(spark, data_dir)
-    return quality.price_completeness(book.feed("internal_positions"), book.feed("market_prices"))
+    return quality.price_completeness(book.internal_positions, book.market_prices)
 
 
 def dq_price_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +50,16 @@ def dq_price_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position rows that name an unlisted security or pool, per day."""
     book = Book.open(spark, data_dir)
-    return quality.referential_integrity(book.feeds(quality.BOOKS), book.table("securities_master"), book.table("pools"))
+    return quality.referential_integrity(book.feeds(quality.BOOKS), book.securities_master, book.pools)
 
 
 def dq_fx_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held foreign currencies without a rate row, per day."""
     book = Book.open(spark, data_dir)
-    return quality.fx_completeness(book.feed("internal_positions"), book.table("securities_master"), book.feed("fx_rates"))
+    return quality.fx_completeness(book.internal_positions, book.securities_master, book.fx_rates)
 
 
 def dq_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows behind the failures of the five row-level checks."""
     book = Book.open(spark, data_dir)
-    return quality.failed_records(book.feeds(), book.table("securities_master"), book.table("pools"))
+    return quality.failed_records(book.feeds(), book.securities_master, book.pools)

@@ -2,7 +2,8 @@
 WITH numbered AS (
     SELECT run_date, row_number() OVER (ORDER BY run_date) AS day_number FROM run_days
 ), marked AS (
-    SELECT *, day_number - dense_rank() OVER (PARTITION BY pool_id, security_id, break_type ORDER BY run_date) AS episode
+    SELECT *,
+           day_number - dense_rank() OVER (PARTITION BY pool_id, security_id, break_type ORDER BY run_date) AS episode
     FROM recon_positions JOIN numbered USING (run_date)
 )
 SELECT pool_id, security_id, break_type, min(run_date) AS first_date, max(run_date) AS last_date,

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybreak.operators import calendar, measures, reports, status
+from daybreak.operators import calendar, holdings, measures, reports, status
 from daybreak.operators.frames import as_doubles
 from daybreak.operators.triage import OPINION, PROVENANCE, untriaged
 from daybreak.plans import tables
@@ -34,17 +34,12 @@ def run_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) ->
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole period in one row: run days, breaks and mean quality score."""
-    book = Book.open(spark, data_dir)
-    days = calendar.days_frame(spark, book.days)
-    return status.run_totals(status.figures_on(days, status.quality_by_day(book.quality), status.breaks_by_day(book.breaks)))
+    return status.run_totals(_figures(Book.open(spark, data_dir), with_nav=False))
 
 
 def escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same-day escalations owed for high-severity breaks and poor data. Nothing is sent."""
-    book = Book.open(spark, data_dir)
-    days = calendar.days_frame(spark, book.days)
-    figures = book.compute(lambda: status.quality_by_day(book.quality), lambda: status.breaks_by_day(book.breaks))
-    return status.escalations(status.figures_on(days, *figures))
+    return status.escalations(_figures(Book.open(spark, data_dir), with_nav=False))
 
 
 def rollup_weekly(
@@ -61,7 +56,9 @@ def rollup_monthly(
     return as_doubles(outputs.roll_up_months(Store(spark, store_dir), _figures(Book.open(spark, data_dir)), month))
 
 
-def daily_ops_pack(spark: SparkSession, data_dir: str, store_dir: str | None = None, day: date | None = None) -> DataFrame:
+def daily_ops_pack(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, day: date | None = None
+) -> DataFrame:
     """Publish the seven-section pack of ``day``, or of every run day, and return the summaries."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
     days = book.days if day is None else [book.require_run_day(day)]
@@ -79,13 +76,14 @@ def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def nav_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's NAV by named pool, with profit or loss and rank by size."""
     book = Book.open(spark, data_dir)
-    return as_doubles(reports.nav_report(book.nav, book.table("pools")))
+    return as_doubles(reports.nav_report(book.nav, book.pools))
 
 
 def client_holdings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's client holdings with client and pool names, largest first."""
     book = Book.open(spark, data_dir)
-    return as_doubles(reports.holdings_report(book.holdings(book.nav), book.table("client_master"), book.table("pools")))
+    register = holdings.with_names(book.client_allocations, book.client_master, book.pools)
+    return as_doubles(reports.holdings_report(holdings.client_holdings(register, book.nav, book.days)))
 
 
 def trade_blotter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +103,7 @@ def top_breaks(spark: SparkSession, data_dir: str, count: int = reports.PERIOD_T
     """The largest breaks of the whole period, with security name, cause and owner."""
     book = Book.open(spark, data_dir)
     top = book.triage(*checkpoint_counting(reports.largest_overall(book.exceptions, count)))
-    return as_doubles(reports.top_breaks_report(top, book.table("securities_master")))
+    return as_doubles(reports.top_breaks_report(top, book.securities_master))
 
 
 def break_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +157,7 @@ def bi_export(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The BI model's seven measures on every calendar date."""
     book = Book.open(spark, data_dir)
-    figures = [*_core_figures(book), status.trades_by_day(book.feed("trades"))]
+    figures = [*_core_figures(book), status.trades_by_day(book.trades)]
     dates = calendar.days_spanned(calendar.days_frame(spark, book.days), "run_date")
     return as_doubles(measures.measures_by_date(dates, book.days, *figures))
 
@@ -169,7 +167,7 @@ def bi_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book.open(spark, data_dir)
     nav, breaks = book.compute(lambda: book.nav, lambda: book.breaks)
     masters = {name: book.table(name) for name in MASTERS}
-    return as_doubles(measures.measures_by_member(book.days, nav, book.holdings(nav), breaks, book.feed("trades"), masters))
+    return as_doubles(measures.measures_by_member(book.days, nav, book.holdings(nav), breaks, book.trades, masters))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -179,14 +177,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, store_dir: str | None
     return as_doubles(store.read(outputs.DASHBOARD["headline"]))
 
 
-def _core_figures(book: Book) -> list[DataFrame]:
-    return book.compute(
-        lambda: status.quality_by_day(book.quality),
-        lambda: status.breaks_by_day(book.breaks),
-        lambda: status.nav_by_day(book.pool_values),
-    )
+def _core_figures(book: Book, with_nav: bool = True) -> list[DataFrame]:
+    """The quality, break and NAV figures per day, worked out side by side."""
+    builders = [lambda: status.quality_by_day(book.quality), lambda: status.breaks_by_day(book.breaks)]
+    if with_nav:
+        builders.append(lambda: status.nav_by_day(book.pool_values))
+    return book.compute(*builders)
 
 
-def _figures(book: Book) -> DataFrame:
-    figures = _core_figures(book)
+def _figures(book: Book, with_nav: bool = True) -> DataFrame:
+    """:func:`_core_figures` in one row per run day."""
+    figures = _core_figures(book, with_nav)
     return status.figures_on(calendar.days_frame(book.spark, book.days), *figures)

@@ -92,7 +92,7 @@ def roll_up_months(store: Store, figures: DataFrame, month: date | None = None)
 
 def day_figures(book: Book, results: Results) -> DataFrame:
     """The headline figures of the book's days."""
-    trades = status.trades_by_day(book.feed("trades"))
+    trades = status.trades_by_day(book.trades)
     return status.daily_figures(book.days, results.quality, results.exceptions, results.nav, trades)
 
 
@@ -102,13 +102,13 @@ def packs(book: Book, results: Results, figures: DataFrame, days: list[date]) ->
     def of_days(rows: DataFrame, section: str) -> DataFrame:
         return rows.where(is_among(PACK[section].day_column, days))
 
-    clients, pools = book.table("client_master"), book.table("pools")
+    named_holdings = holdings.with_names(of_days(results.holdings, "holdings"), book.client_master, book.pools)
     nav = results.nav if book.prior_nav is None else results.nav.unionByName(book.prior_nav)
     numbered = {
         "exceptions": lambda: reports.exception_report(of_days(results.exceptions, "exceptions")),
-        "nav": lambda: of_days(reports.nav_report(nav, pools), "nav"),
-        "holdings": lambda: reports.holdings_report(of_days(results.holdings, "holdings"), clients, pools),
-        "trades": lambda: reports.trade_blotter(of_days(book.feed("trades"), "trades")),
+        "nav": lambda: of_days(reports.nav_report(nav, book.pools), "nav"),
+        "holdings": lambda: reports.holdings_report(named_holdings),
+        "trades": lambda: reports.trade_blotter(of_days(book.trades, "trades")),
     }
     plain = {
         "summary": lambda: of_days(reports.pack_summary(figures), "summary"),
@@ -128,9 +128,9 @@ def exports(book: Book, results: Results) -> list[Change]:
         "recon_exception": results.exceptions.drop(*PROVENANCE),
         "dq_result": results.quality,
         "fact_trade": book.table("trades"),
-        "dim_pool": book.table("pools"),
-        "dim_client": book.table("client_master"),
-        "dim_security": book.table("securities_master"),
+        "dim_pool": book.pools,
+        "dim_client": book.client_master,
+        "dim_security": book.securities_master,
         "dim_date": calendar.date_dimension(book.table("internal_positions")),
     }
     return [EXPORTS[name].replace(rows) for name, rows in contents.items()]
@@ -153,7 +153,7 @@ def dashboard(book: Book, results: Results) -> list[Change]:
     as_of = calendar.latest_day(results.nav, "nav_date")
     if as_of is None:
         raise LookupError("the dashboard needs at least one day with a NAV; run a day first")
-    latest_nav = results.nav.where(f"nav_date = {day_literal(as_of)}").join(book.table("pools"), "pool_id")
+    latest_nav = results.nav.where(f"nav_date = {day_literal(as_of)}").join(book.pools, "pool_id")
     latest_holdings = results.holdings.where(f"holding_date = {day_literal(as_of)}")
     still_open = results.exceptions.where("status = 'OPEN'")
     largest = reports.largest_overall(results.exceptions)
@@ -164,7 +164,7 @@ def dashboard(book: Book, results: Results) -> list[Change]:
         "nav_trend": status.nav_by_day(results.nav),
         "quality_trend": status.quality_by_day(results.quality),
         "nav_by_pool": latest_nav.select("pool_id", "pool_name", "nav_cad"),
-        "holdings_by_client": holdings.client_totals(latest_holdings, book.table("client_master")),
-        "top_breaks": reports.top_breaks_report(largest, book.table("securities_master")),
+        "holdings_by_client": holdings.client_totals(latest_holdings, book.client_master),
+        "top_breaks": reports.top_breaks_report(largest, book.securities_master),
     }
     return [DASHBOARD[name].replace(rows) for name, rows in panels.items()]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybreak.functions.dates import day_literal
 from daybreak.operators import cash, rollforward, trades
 from daybreak.operators.calendar import latest_day, on_day
+from daybreak.operators.frames import as_doubles
 from daybreak.plans import tables
 from daybreak.plans.book import Book
 from daybreak.sources.store import Store
@@ -14,23 +15,23 @@ from daybreak.sources.tables import read_table
 def position_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening book rolled through the settled trades: quantity and average cost for every day."""
     book = Book.open(spark, data_dir)
-    return rollforward.roll_positions(book.feed("internal_positions"), book.feed("trades"), book.days)
+    return rollforward.roll_positions(book.internal_positions, book.trades, book.days)
 
 
 def book_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that the opening book and the settled trades do not explain."""
     book = Book.open(spark, data_dir)
-    internal = book.feed("internal_positions")
-    return rollforward.unexplained_positions(internal, rollforward.roll_quantities(internal, book.feed("trades"), book.days))
+    internal = book.internal_positions
+    return rollforward.unexplained_positions(internal, rollforward.roll_quantities(internal, book.trades, book.days))
 
 
 def cash_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's cash ledger, rebuilt from settled trades, client flows and daily fees."""
     book = Book.open(spark, data_dir)
     ledger = cash.roll_cash_forward(
-        book.valued_positions, book.trade_proceeds, book.feed("cash_ledger"), book.table("pools"), book.days
+        book.valued_positions, book.trade_proceeds, book.cash_ledger, book.pools, book.days
     )
-    return ledger.selectExpr("cash_date", "pool_id", *(f"CAST({name} AS DOUBLE) AS {name}" for name in ledger.columns[2:]))
+    return as_doubles(ledger, also=set(ledger.columns) - {"cash_date", "pool_id"})
 
 
 def settlement_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH asked AS (
 ), traded AS (
     SELECT run_date, security_id, bool_or(status = 'PENDING') AS pending,
            list({'trade_id': trade_id, 'trade_date': trade_date, 'side': side, 'quantity': quantity,
-                 'status': status, 'settlement_date': settlement_date} ORDER BY feed_date DESC, feed_seq DESC) AS reports
+                 'status': status, 'settlement_date': settlement_date}
+                ORDER BY feed_date DESC, feed_seq DESC) AS reports
     FROM recent GROUP BY run_date, security_id
 ), priced AS (
     SELECT p.feed_date AS run_date, p.security_id, count(*) AS quotes,

@@ -13,6 +13,7 @@ from daybreak.operators.triage import OPINION, PROVENANCE, apply_rules
 from daybreak.plans import tables
 from daybreak.plans.book import Book
 from daybreak.plans.reconciliation.jobs import publish_exceptions
+from daybreak.sources.chat_service import configured_service
 from daybreak.sources.scratch import checkpoint
 from daybreak.sources.store import Store
 from daybreak.sources.tables import read_table
@@ -48,7 +49,7 @@ def triage_merge(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """Let the latest valid outside analysis of a break overrule the rules in the stored exceptions."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
     ensure_triaged(book, store)
-    opinions = analyses.standing_opinions(book.table("break_analyses"))
+    opinions = analyses.standing_opinions(book.break_analyses)
     merged = analyses.merge_opinions(store.read(tables.EXCEPTIONS), opinions)
     store.publish(tables.EXCEPTIONS.replace(merged, store.days(tables.EXCEPTIONS)))
     return store.read(tables.EXCEPTIONS).selectExpr(
@@ -67,9 +68,14 @@ def triage_merge(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 def assisted_triage(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, assistant: Assistant | None = None
 ) -> DataFrame:
-    """Store the exceptions as ``assistant`` triages them. Without one, or where it fails, the rules decide."""
+    """Store the exceptions as a language model triages them; where it fails, the rules decide.
+
+    The model is ``assistant``, else the service that the session's settings name. With neither,
+    nothing is sent anywhere and every break keeps the rules' triage, as its ``mode`` shows.
+    """
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    store.publish(tables.EXCEPTIONS.replace(triaged(book, book.exceptions, assistant), book.days))
+    exceptions = triaged(book, book.exceptions, assistant or configured_service(spark))
+    store.publish(tables.EXCEPTIONS.replace(exceptions, book.days))
     return store.read(tables.EXCEPTIONS).selectExpr("break_id", "run_date", "mode", *OPINION, "status")
 
 
@@ -83,8 +89,8 @@ def learned_root_cause(
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
     held_out = book.days[-held_out_days:]
     by_rules = checkpoint(apply_rules(book.with_evidence(book.exceptions, ["status"])))
-    opinions = analyses.standing_opinions(book.table("break_analyses"))
-    cases = checkpoint(analyses.merge_opinions(learning.with_features(by_rules, book.feed("trades")), opinions))
+    opinions = analyses.standing_opinions(book.break_analyses)
+    cases = checkpoint(analyses.merge_opinions(learning.with_features(by_rules, book.trades), opinions))
 
     model = learning.train(cases.where(f"mode = 'llm' AND run_date < {day_literal(min(held_out, default=None))}"))
     predicted = learning.predict(model, cases.where(is_among("run_date", held_out)))

@@ -10,5 +10,6 @@ WITH priced AS (
 )
 SELECT *, (quantity * 10000)::HUGEINT * total * (shared // n) * rate_ticks AS value,
        shared::HUGEINT * 1000000000000 AS cent,
-       CASE WHEN good_date IS NULL THEN 'COST' WHEN good_date = feed_date THEN 'MARKET' ELSE 'CARRIED' END AS price_basis
+       CASE WHEN good_date IS NULL THEN 'COST' WHEN good_date = feed_date THEN 'MARKET'
+            ELSE 'CARRIED' END AS price_basis
 FROM priced

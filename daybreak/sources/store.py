@@ -95,6 +95,7 @@ class Store:
         self._manifest = self._read_manifest() if self._version else {"tables": {}, "notes": {}}
 
     def has(self, table: Table) -> bool:
+        """Whether ``table`` was ever written or adopted."""
         return table.name in self._current()["tables"]
 
     def days(self, table: Table) -> set[date]:
@@ -102,6 +103,14 @@ class Store:
         parts = self._current()["tables"].get(table.name, {}).get("parts", {})
         return set(map(date.fromisoformat, parts))
 
+    def days_with_rows(self, table: Table) -> list[date]:
+        """The days on which ``table`` has rows, oldest first. Only adopted data has to be read for this."""
+        entry = self._entry(table)
+        days = {date.fromisoformat(part) for part, folders in entry["parts"].items() if folders}
+        if entry.get("adopted"):
+            days.update(row[0] for row in self._adopted(table).select(table.day_column).distinct().collect())
+        return sorted(days)
+
     def note(self, name: str, default: Any = None) -> Any:
         """A value that was published together with some change."""
         return self._current()["notes"].get(name, default)
@@ -127,13 +136,11 @@ class Store:
         schema = StructType.fromJson(entry["schema"])
         folders, pieces = self.folders(table, days), []
         if folders:
-            reader = self.spark.read.format(table.format).schema(StructType([*schema, StructField("write", StringType())]))
-            written = reader.options(basePath=f"{self.root}/{table.name}", **READ_OPTIONS[table.format]).load(folders)
-            pieces.append(written)
+            with_write_id = StructType([*schema, StructField("write", StringType())])
+            options = {"basePath": f"{self.root}/{table.name}", **READ_OPTIONS[table.format]}
+            pieces.append(self.spark.read.load(folders, table.format, with_write_id, **options))
         if entry.get("adopted"):
-            adopted = self.spark.read.schema(schema).parquet(entry["adopted"])
-            wanted = "true" if days is None else is_among(table.day_column, days)
-            pieces.append(adopted.where(f"{wanted} AND NOT {is_among(table.day_column, self.days(table))}"))
+            pieces.append(self._adopted(table).where("true" if days is None else is_among(table.day_column, days)))
         pieces = pieces or [self.spark.read.schema(schema).parquet()]
         return reduce(DataFrame.union, (piece.selectExpr(*schema.names) for piece in pieces))
 
@@ -185,6 +192,12 @@ class Store:
         names = [name for name in self._files.names(path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
+    def _adopted(self, table: Table) -> DataFrame:
+        """The table's adopted rows, less the days that have been replaced since."""
+        entry = self._entry(table)
+        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(entry["adopted"])
+        return rows.where(f"NOT {is_among(table.day_column, self.days(table))}")
+
     def _qualified_if_present(self, path: str) -> str | None:
         files = Files(self.spark, path)
         return files.qualified(path) if files.exists(path) else None

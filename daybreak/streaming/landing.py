@@ -11,7 +11,9 @@ from daybreak.streaming.runner import Pace, Update, follow, read_stream
 LINES_SEEN = Table("live/lines_seen", "folder_date")
 
 
-def stream_feed_landing(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_feed_landing(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each date of the six feeds at its highest accepted delivery, and return the control totals.
 
     A delivery has no end marker and may span batches, so a date is judged again, on all its lines

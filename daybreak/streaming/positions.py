@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.operators.breaks import traced_breaks
 from daybreak.operators.calendar import distinct_days
-from daybreak.operators.frames import stack
 from daybreak.operators.matching import HOLDING_DAY
 from daybreak.sources.store import Store, Table
 from daybreak.streaming.runner import Pace, Update, follow, read_stream
@@ -13,17 +12,19 @@ POSITIONS_SEEN = Table("live/positions_seen", "feed_date")
 CURRENT_BREAKS = Table("live/current_breaks", "run_date")
 
 
-def stream_position_recon(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_position_recon(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the current breaks between the books: raised at once, withdrawn when the other side comes.
 
     A stream-to-stream outer join could only report an unpaired row after a deadline, and never take
     it back. So the rows are kept by day, and each batch matches again just the days that it touches.
     """
     store = Store(spark, store_dir)
-    books = stack(
-        read_stream(spark, data_dir, f"{side}_positions", pace).selectExpr("feed_seq", *HOLDING_DAY, "quantity", f"'{side}' AS side")
-        for side in ("internal", "custodian")
-    )
+
+    def book(side: str) -> DataFrame:
+        rows = read_stream(spark, data_dir, f"{side}_positions", pace)
+        return rows.selectExpr("feed_seq", *HOLDING_DAY, "quantity", f"'{side}' AS side")
 
     def match_again(batch: DataFrame) -> Update:
         days = distinct_days(batch)
@@ -31,5 +32,5 @@ def stream_position_recon(spark: SparkSession, data_dir: str, store_dir: str | N
         breaks = traced_breaks(rows.where("side = 'internal'"), rows.where("side = 'custodian'"))
         return Update([POSITIONS_SEEN.append(batch), CURRENT_BREAKS.replace(breaks, days)])
 
-    follow(books, store, "position_recon", match_again, pace)
+    follow(book("internal").union(book("custodian")), store, "position_recon", match_again, pace)
     return store.read(CURRENT_BREAKS)

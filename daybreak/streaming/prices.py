@@ -22,7 +22,9 @@ PRICE_SHARES = Table("live/price_shares", "feed_date")
 WALK_TO_EVE = Table("live/walk_to_eve")
 
 
-def stream_last_good_price(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_last_good_price(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each security's last good price current.
 
     The latest day may still get more quotes, so it is judged afresh in every batch, starting from
@@ -61,7 +63,9 @@ def stream_last_good_price(spark: SparkSession, data_dir: str, store_dir: str |
     )
 
 
-def stream_price_quality(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_price_quality(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep running daily counts of incomplete, stale, non-positive and duplicate price rows.
 
     One streaming aggregation keeps both each day's counters and each quote seen so far. Unlike
@@ -76,11 +80,13 @@ def stream_price_quality(spark: SparkSession, data_dir: str, store_dir: str | No
     }
     # Every row counts once under its quote and once, with a null quote, under its day.
     # In a stream, current_timestamp() is the batch's own time, and the same on a replay.
+    counts = [f"count_if({test}) AS {name}" for name, test in counters.items()]
     groups = (
         read_stream(spark, data_dir, "market_prices", pace)
-        .selectExpr("*", "explode(array(struct(security_id, price_date), NULL)) AS quote", "current_timestamp() AS seen")
+        .selectExpr("*", "explode(array(struct(security_id, price_date), NULL)) AS quote")
+        .selectExpr("*", "current_timestamp() AS seen")
         .groupBy("feed_date", "quote")
-        .agg(*exprs("min(seen) = max(seen) AS is_new", *(f"count_if({test}) AS {name}" for name, test in counters.items())))
+        .agg(*exprs("min(seen) = max(seen) AS is_new", *counts))
     )
 
     def add_up(changed: DataFrame) -> Update:

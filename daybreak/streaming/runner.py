@@ -35,11 +35,15 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> D
     if not Files(spark, path).is_folder(path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = f"{path[:-1]}[{path[-1]}]"
-    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {"maxBytesPerTrigger": pace.bytes_per_batch}
-    return spark.readStream.schema(schemas.ddl(table)).options(**limit).parquet(path)
+    reader = spark.readStream.schema(schemas.ddl(table))
+    if pace.files_per_batch:
+        return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(path)
 
 
-def follow(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], Update], pace: Pace, stateful: bool = False) -> None:
+def follow(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], Update], pace: Pace, stateful: bool = False
+) -> None:
     """Publish what ``apply`` makes of each batch, until the input runs dry or the stream is stopped.
 
     A batch's number is published together with its changes, so one that is replayed after a crash

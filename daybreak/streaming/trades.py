@@ -15,7 +15,9 @@ PENDING_TRADES = Table("live/pending_trades")
 _AS_OF = "live/latest_trade_day"
 
 
-def stream_open_trades(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_open_trades(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the set of pending trades current, with the days that each is overdue.
 
     Spark's state holds every trade's latest report, so that an old one arriving late reopens
@@ -33,7 +35,8 @@ def stream_open_trades(spark: SparkSession, data_dir: str, store_dir: str | None
         pending = changed.where("trade_id IS NOT NULL AND status = 'PENDING'")
         if store.has(PENDING_TRADES):
             pending = store.read(PENDING_TRADES).join(changed, "trade_id", "left_anti").unionByName(pending)
-        return Update([PENDING_TRADES.replace(pending)], {_AS_OF: max(as_of(), latest_day(changed) or date.min).isoformat()})
+        latest_so_far = max(as_of(), latest_day(changed) or date.min)
+        return Update([PENDING_TRADES.replace(pending)], {_AS_OF: latest_so_far.isoformat()})
 
     follow(latest.select("trade_id", "report.*"), store, "open_trades", upsert, pace, stateful=True)
     return store.read(PENDING_TRADES).selectExpr(

@@ -11,7 +11,9 @@ from daybreak.sources.store import Store
 from daybreak.streaming.runner import Pace, Update, follow, read_stream
 
 
-def stream_triage_updates(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_triage_updates(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Update the stored exceptions from valid analyses, and show where those overrule the rules.
 
     Spark's state holds the standing opinion on each position and day; a batch rewrites only the

@@ -52,7 +52,9 @@ CHOICES = {
     "price": PRICES,
     "cost_basis_local": PRICES,
     "rate": ["1.25", "1.5", "0.999999", "1.333333"],
-    **dict.fromkeys(("opening_cash", "subscriptions", "redemptions", "trade_settlement", "fees", "closing_cash"), AMOUNTS),
+    **dict.fromkeys(
+        ("opening_cash", "subscriptions", "redemptions", "trade_settlement", "fees", "closing_cash"), AMOUNTS
+    ),
 }
 ROWS_PER_DAY = {
     "market_prices": 14,
@@ -133,7 +135,9 @@ def _deliveries(draw: random.Random) -> list[dict]:
             rows = [] if draw.random() < 0.1 and table in FEEDS else rows
             for piece in (1, 2):
                 draw.shuffle(columns)
-                texts = [_csv_line(columns), *(_csv_line([row[name] for name in columns]) for row in rows[piece - 1 :: 2])]
+                texts = [
+                    _csv_line(columns), *(_csv_line([row[name] for name in columns]) for row in rows[piece - 1 :: 2])
+                ]
                 if number == 2 and draw.random() < 0.06:
                     texts.append("," * len(columns))
                 lines += file_lines(folder, number, f"{table}.csv", "", *texts, None, piece=piece)

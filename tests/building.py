@@ -55,7 +55,9 @@ def position(day, pool, security, quantity, cost=None) -> dict:
 
 def price(day, security, amount, **more) -> dict:
     made = datetime(day.year, day.month, day.day, 16)
-    return {"feed_date": day, "security_id": security, "price_date": day, "price": amount, "price_timestamp": made, **more}
+    return {
+        "feed_date": day, "security_id": security, "price_date": day, "price": amount, "price_timestamp": made, **more
+    }
 
 
 def rate(day, currency, amount, to="CAD") -> dict:
@@ -90,4 +92,8 @@ def file_lines(folder: str, delivery: int, file_name: str, *lines: str | None, p
 def whole_delivery(folder: str, delivery: int, **files: list[str | None]) -> list[dict]:
     """The lines of a folder with all its files; those that are not given hold only a header."""
     headers = {table: [",".join(columns)] for table, columns in (MASTERS if folder == "reference" else FEEDS).items()}
-    return [line for table, lines in (headers | files).items() for line in file_lines(folder, delivery, f"{table}.csv", *lines)]
+    return [
+        line
+        for table, lines in (headers | files).items()
+        for line in file_lines(folder, delivery, f"{table}.csv", *lines)
+    ]

@@ -55,6 +55,10 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         for name in columns:
-            close = name in UNROUNDED and None not in (got[name], wanted[name])
-            same = math.isclose(got[name], wanted[name], rel_tol=1e-14, abs_tol=1e-13) if close else got[name] == wanted[name]
-            assert same, f"{name} differs: {got} instead of {wanted}"
+            assert _same(name, got[name], wanted[name]), f"{name} differs: {got} instead of {wanted}"
+
+
+def _same(column: str, got, wanted) -> bool:
+    if column in UNROUNDED and None not in (got, wanted):
+        return math.isclose(got, wanted, rel_tol=1e-14, abs_tol=1e-13)
+    return got == wanted

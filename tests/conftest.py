@@ -25,7 +25,9 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def data_dirs(sample_dir, tmp_path_factory):
     """An ordinary book and an awkward one."""
-    return {"ordinary": sample_dir("sf0.01"), "awkward": write_data(tmp_path_factory.mktemp("awkward"), **awkward_tables(1))}
+    return {
+        "ordinary": sample_dir("sf0.01"), "awkward": write_data(tmp_path_factory.mktemp("awkward"), **awkward_tables(1))
+    }
 
 
 @pytest.fixture(params=["ordinary", "awkward"])

@@ -64,7 +64,9 @@ def folder_date(folder: str) -> date | None:
 def deliveries(lines: list[dict]) -> dict[tuple[str, int], Delivery]:
     found, pieces = defaultdict(Delivery), defaultdict(list)
     for line in sorted(lines, key=lambda line: line["line_id"]):
-        pieces[line["folder"], line["delivery"], line["file_name"], line["piece"]] += [line] if line["line_text"] else []
+        piece = pieces[line["folder"], line["delivery"], line["file_name"], line["piece"]]
+        if line["line_text"]:
+            piece.append(line)
     for (folder, number, file_name, _), piece in pieces.items():
         delivery, table = found[folder, number], file_name.removesuffix(".csv")
         columns = (MASTERS if folder == "reference" else FEEDS if folder_date(folder) else {}).get(table)
@@ -84,7 +86,9 @@ def _read_piece(piece: list[dict], columns: dict[str, str], rows: list[dict], fa
         if fields is None or len(fields) > len(names):
             faults.append({**line, "fault": "BAD_FIELDS"})
             continue
-        given, landing = dict(zip(names, fields)), {"feed_seq": line["line_id"], "feed_date": folder_date(line["folder"])}
+        given, landing = dict(zip(names, fields)), {
+            "feed_seq": line["line_id"], "feed_date": folder_date(line["folder"])
+        }
         try:
             values = {name: parse(given.get(name, ""), kind) for name, kind in columns.items()}
             rows.append({**landing, **values} if landing["feed_date"] else values)
@@ -98,7 +102,15 @@ def verdicts(lines: list[dict]) -> list[dict]:
         missing = ", ".join(sorted(f"{feed}.csv" for feed in FEEDS if feed not in delivery.rows))
         verdict = "MISSING_FILE" if missing else "MALFORMED" if delivery.faults else "ACCEPTED"
         counts = {"data_lines": delivery.data_lines, "faulty_lines": len(delivery.faults)}
-        judged.append({"feed_date": folder_date(folder), "delivery": number, "missing_files": missing, **counts, "verdict": verdict})
+        judged.append(
+            {
+                "feed_date": folder_date(folder),
+                "delivery": number,
+                "missing_files": missing,
+                **counts,
+                "verdict": verdict,
+            }
+        )
     return [row for row in judged if row["feed_date"]]
 
 
@@ -135,6 +147,12 @@ def feed_totals(tables: dict[str, list[dict]], used: dict[date, int]) -> list[di
         for row in tables.get(feed, []):
             amounts[feed, row["feed_date"]].append(row[summed.get(feed, "quantity")] or 0)
     return [
-        {"feed": feed, "feed_date": day, "delivery": used.get(day), "row_count": len(values), "control_total": sum(values)}
+        {
+            "feed": feed,
+            "feed_date": day,
+            "delivery": used.get(day),
+            "row_count": len(values),
+            "control_total": sum(values),
+        }
         for (feed, day), values in amounts.items()
     ]

@@ -43,15 +43,26 @@ PRICE_LINES = {
 
 
 def test_each_line_gets_its_first_fault(frame):
-    lines = file_lines("20260105", 1, "market_prices.csv", None, "", 'security_id,"price",price_date,price_timestamp', *PRICE_LINES)
+    lines = file_lines(
+        "20260105", 1, "market_prices.csv", None, "", 'security_id,"price",price_date,price_timestamp', *PRICE_LINES
+    )
     faults = {row.line_text: row.fault for row in Inbox(frame("feed_lines", lines)).faulty_lines().collect()}
     assert faults == {line: fault for line, fault in PRICE_LINES.items() if fault}
 
 
 def test_a_bad_header_is_its_pieces_only_fault_and_stray_files_have_none(frame):
     headers = ["rate,rate", "rate,desk", "Rate", "rate,", '"rate']
-    lines = [line for n, header in enumerate(headers) for line in file_lines("20260105", 1, "fx_rates.csv", header, "x,,", piece=n)]
-    for folder, name in [("20260230", "fx_rates.csv"), ("reference", "fx_rates.csv"), ("20260105", "pools.csv"), ("20260105", "fx_rates.csv.tmp")]:
+    lines = [
+        line
+        for n, header in enumerate(headers)
+        for line in file_lines("20260105", 1, "fx_rates.csv", header, "x,,", piece=n)
+    ]
+    for folder, name in [
+        ("20260230", "fx_rates.csv"),
+        ("reference", "fx_rates.csv"),
+        ("20260105", "pools.csv"),
+        ("20260105", "fx_rates.csv.tmp"),
+    ]:
         lines += file_lines(folder, 1, name, "nonsense")
     faults = Inbox(frame("feed_lines", lines)).faulty_lines().collect()
     assert {row.line_text: row.fault for row in faults} == dict.fromkeys(headers, "BAD_HEADER")
@@ -76,7 +87,9 @@ def test_dates_and_whole_numbers_are_accepted_up_to_their_very_limits(frame):
     years = ("0000", "0004", "1900", "2000", "2023", "2024", "2100", "2400")
     texts = [f",{year}-{month:02d}-{day:02d}" for year in years for month in range(14) for day in range(33)]
     near_limit = [2**31 + sign * step for sign in (1, -1) for step in (0, *(10**n for n in range(10)))]
-    texts += [f"{sign}{number}{tail}" for number in near_limit for sign in ("", "-", "+00") for tail in ("", ".00", ".5")]
+    texts += [
+        f"{sign}{number}{tail}" for number in near_limit for sign in ("", "-", "+00") for tail in ("", ".00", ".5")
+    ]
     lines = file_lines("reference", 1, "pools.csv", "mgmt_fee_bps,inception_date", *texts)
     expected = line_by_line.deliveries(arrow_table("feed_lines", lines).to_pylist())["reference", 1]
     assert_same_rows(rows_of(Inbox(frame("feed_lines", lines)).faulty_lines()), expected.faults)
@@ -131,7 +144,9 @@ def test_loading_masters(spark, data_dir, store):
     for table in MASTERS:
         old, new = ({line_by_line.key_of(table, row): row for row in side[table]} for side in (given, loaded))
         changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
-        counts = {"row_count": len(new), "added": len(new.keys() - old), "removed": len(old.keys() - new), "changed": changed}
+        counts = {
+            "row_count": len(new), "added": len(new.keys() - old), "removed": len(old.keys() - new), "changed": changed
+        }
         expected.append({"table_name": table, "delivery": used, **counts})
     assert used
     assert_same_rows(rows_of(jobs.load_reference_data(spark, data_dir, store.root)), expected)
@@ -143,7 +158,9 @@ def test_loading_masters(spark, data_dir, store):
 
 @pytest.mark.parametrize("register", [["C,P", '"C",P'], ["C,"], ["NaN,P"]])
 def test_one_bad_key_keeps_all_four_masters_as_they_are(spark, data, register):
-    lines = whole_delivery("reference", 1, pools=["pool_id", "new"], client_allocations=["client_id,pool_id", *register])
+    lines = whole_delivery(
+        "reference", 1, pools=["pool_id", "new"], client_allocations=["client_id,pool_id", *register]
+    )
     result = jobs.load_reference_data(spark, data(feed_lines=lines, pools=[{"pool_id": "old"}]))
     assert tuple(result.where("table_name = 'pools'").first()) == ("pools", None, 1, 0, 0, 0)
 
@@ -157,7 +174,9 @@ def test_a_drop_folder_is_read_in_line_order_across_splits(spark, tmp_path):
     (tmp_path / "feeds/20260105/2/trades.3.csv.gz").write_bytes(gzip.compress(b"trade_id\n"))
     (tmp_path / "reference/clients.csv").write_text("client_id\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
-        lines = sorted((*row[1:5], row.line_id, row.line_text) for row in read_drop_folder(spark, str(tmp_path)).collect())
+        lines = sorted(
+            (*row[1:5], row.line_id, row.line_text) for row in read_drop_folder(spark, str(tmp_path)).collect()
+        )
     assert lines == [
         *(("20260105", 1, "trades.csv", 0, number, text) for number, text in enumerate(texts, 1)),
         ("20260105", 2, "trades.csv", 3, 3 * LINES_PER_PIECE + 1, "trade_id"),

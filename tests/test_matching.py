@@ -41,7 +41,12 @@ def test_any_number_of_repeats_gives_every_disagreeing_pair(found, rows):
     quantities = [None, "0", "0.01", "0.0101", "-5", "5", "5", "123456789.1234"]
     internal, custodian = (
         [
-            position(draw.choice([MON, TUE]), draw.choice(["P", None]), draw.choice(["S", "s", None]), draw.choice(quantities))
+            position(
+                draw.choice([MON, TUE]),
+                draw.choice(["P", None]),
+                draw.choice(["S", "s", None]),
+                draw.choice(quantities),
+            )
             for _ in range(rows)
         ]
         for _ in range(2)
@@ -52,7 +57,8 @@ def test_any_number_of_repeats_gives_every_disagreeing_pair(found, rows):
 def test_a_holding_that_spans_several_tiles_and_runs(found, monkeypatch):
     monkeypatch.setattr(matching, "TILE_ROWS", 7)
     monkeypatch.setattr(matching, "COPIES_PER_RUN", 4)
-    internal = [position(MON, "P", "S", f"{n % 30}.00{n % 2}") for n in range(90)] + [position(MON, "P", "alone", 1)] * 9
+    internal = [position(MON, "P", "S", f"{n % 30}.00{n % 2}") for n in range(90)]
+    internal += [position(MON, "P", "alone", 1)] * 9
     custodian = [position(MON, "P", "S", n % 20) for n in range(60)] + [position(MON, None, None, 2)] * 8
     assert found(internal, custodian) == all_pairs(internal, custodian)
 
@@ -69,10 +75,12 @@ def test_the_largest_quantities_are_compared_exactly(found):
 
 def test_a_flood_of_agreeing_copies_is_never_paired(spark):
     """Half a million copies a side would make 250 billion pairs; only the odd row's pairs are built."""
-    copies = spark.range(500_000).selectExpr("DATE'2026-01-05' AS feed_date", "'P' AS pool_id", "'S' AS security_id", "id")
+    copies = spark.range(500_000).selectExpr(
+        "DATE'2026-01-05' AS feed_date", "'P' AS pool_id", "'S' AS security_id", "id"
+    )
     internal = copies.selectExpr("*", "CAST(7 AS DECIMAL(19,4)) AS quantity")
     custodian = copies.selectExpr("*", "CAST(IF(id = 0, 8, 7) AS DECIMAL(19,4)) AS quantity")
-    per_task = matching.disagreements(internal, custodian).selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    counts = [row["count"] for row in per_task.collect()]
+    tasks = matching.disagreements(internal, custodian).selectExpr("spark_partition_id() AS task")
+    counts = [row["count"] for row in tasks.groupBy("task").count().collect()]
     assert sum(counts) == 500_000
     assert max(counts) < 250_000

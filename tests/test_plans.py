@@ -77,7 +77,7 @@ def test_the_next_day_reads_no_history_that_was_carried_over(spark, data_dirs, t
     book = DaysOfBook(store, [latest])
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         for history in (book.price_history, book.trade_history):
-            assert f"GreaterThan(feed_date,{earlier[-1]})" in final_plan(history)
+            assert f"EqualTo(feed_date,{latest})" in final_plan(history)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

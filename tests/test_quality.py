@@ -23,8 +23,16 @@ def test_checks_without_rows_pass_and_all_checks_weigh_the_same(spark, data):
 
 def test_a_move_is_measured_from_the_last_row_of_the_prior_business_day_only(spark, data):
     monday = [("corrected", 50), ("corrected", 100), ("withdrawn", 100), ("withdrawn", None), ("jumps", 100)]
-    tuesday = [("corrected", 125), ("withdrawn", 900), ("jumps", "125.0001"), ("jumps", "125.0001"), ("jumps", 0), ("jumps", None)]
-    quotes = [price(MON, *quote) for quote in monday] + [price(TUE, *quote) for quote in tuesday] + [price(THU, "corrected", 900)]
+    tuesday = [
+        ("corrected", 125),
+        ("withdrawn", 900),
+        ("jumps", "125.0001"),
+        ("jumps", "125.0001"),
+        ("jumps", 0),
+        ("jumps", None),
+    ]
+    quotes = [price(MON, *quote) for quote in monday] + [price(TUE, *quote) for quote in tuesday]
+    quotes.append(price(THU, "corrected", 900))
     counts = sorted(map(tuple, jobs.dq_price_outlier(spark, data(market_prices=quotes)).collect()))
     assert counts == [(MON, 5, 0, 0, 0), (TUE, 6, 3, 1, 2), (THU, 1, 0, 0, 0)]
 

@@ -12,7 +12,10 @@ def test_a_break_is_sized_by_price_else_mean_cost_else_nothing(spark, data):
     folder = data(
         securities_master=[security("priced", "EUR"), security("at cost"), security("no currency", None)],
         fx_rates=[rate(MON, "EUR", 9), rate(MON, "EUR", 1.5), rate(MON, "EUR", None), rate(MON, "EUR", 7, to="USD")],
-        market_prices=[price(MON, name, amount) for name, amount in [("priced", 10), ("priced", 20), ("priced", -90), ("unlisted", 1), ("no currency", 1)]],
+        market_prices=[
+            price(MON, name, amount)
+            for name, amount in [("priced", 10), ("priced", 20), ("priced", -90), ("unlisted", 1), ("no currency", 1)]
+        ],
         internal_positions=[
             position(MON, "P", "priced", 100, cost=1),
             position(MON, "P", "at cost", 10, cost=2),
@@ -27,7 +30,8 @@ def test_a_break_is_sized_by_price_else_mean_cost_else_nothing(spark, data):
             position(MON, "P", "unknown", 100),
         ],
     )
-    assert {row.security_id: (row.break_type, row.qty_diff, row.mv_impact_cad) for row in jobs.recon_positions(spark, folder).collect()} == {
+    breaks = jobs.recon_positions(spark, folder).collect()
+    assert {row.security_id: (row.break_type, row.qty_diff, row.mv_impact_cad) for row in breaks} == {
         "priced": ("QUANTITY_MISMATCH", -30, 30 * 15 * 1.5),
         "at cost": ("MISSING_IN_CUSTODIAN", 10, 10 * 3),
         None: ("MISSING_IN_CUSTODIAN", 5, 0),
@@ -38,7 +42,9 @@ def test_a_break_is_sized_by_price_else_mean_cost_else_nothing(spark, data):
 
 
 def test_severity_follows_the_impact_before_rounding(spark, data):
-    folder = data(securities_master=[security("S")], internal_positions=[position(MON, "P", "S", "99999.9996", cost=10)])
+    folder = data(
+        securities_master=[security("S")], internal_positions=[position(MON, "P", "S", "99999.9996", cost=10)]
+    )
     (row,) = controls.break_severity_check(spark, folder).collect()
     assert (row.break_id, *row[4:]) == ("BRK202601050001", 1_000_000, "HIGH", "MEDIUM", False)
 
@@ -63,7 +69,10 @@ def test_only_a_run_day_without_the_break_ends_an_episode(spark, data):
         internal_positions=[position(day, "P", "S", 1) for day in (MON, WED, THU, FRI, NEXT_MON)],
         custodian_positions=[position(THU, "P", "S", 1), position(TUE, "P", "S", 1)],
     )
-    episodes = sorted((row.first_date, row.last_date, row.days_open, row.still_open) for row in jobs.break_ageing(spark, folder).collect())
+    episodes = sorted(
+        (row.first_date, row.last_date, row.days_open, row.still_open)
+        for row in jobs.break_ageing(spark, folder).collect()
+    )
     assert episodes == [(MON, WED, 2, False), (FRI, NEXT_MON, 2, True)]
 
 

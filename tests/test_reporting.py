@@ -43,8 +43,11 @@ def test_a_score_of_exactly_ninety_is_not_escalated(statuses):
 
 
 def test_the_exception_summary_forgives_case_and_spaces(spark):
-    edited = spark.createDataFrame([(" A", "high "), ("A", "Medium"), ("B", None)], "break_type STRING, severity STRING")
-    assert sorted(map(tuple, reports.exception_summary(edited).collect())) == [("A", 2, 1, 1), ("B", 1, 0, 0), ("TOTAL", 3, 1, 1)]
+    edited = spark.createDataFrame(
+        [(" A", "high "), ("A", "Medium"), ("B", None)], "break_type STRING, severity STRING"
+    )
+    summary = sorted(map(tuple, reports.exception_summary(edited).collect()))
+    assert summary == [("A", 2, 1, 1), ("B", 1, 0, 0), ("TOTAL", 3, 1, 1)]
 
 
 def test_without_breaks_the_totals_are_still_there(spark, data):
@@ -59,7 +62,9 @@ def test_the_dashboard_refuses_to_show_nothing(spark, data):
 
 def test_rebuilding_a_pack_replaces_that_day_only(spark, data, store):
     book = {"pools": [pool("P")], "internal_positions": [position(day, "P", "S", 1) for day in (MON, TUE)]}
-    jobs.daily_ops_pack(spark, data(**book, trades=[trade(day, "P", "S", "BUY", 1, 1) for day in (MON, TUE)]), store.root)
+    jobs.daily_ops_pack(
+        spark, data(**book, trades=[trade(day, "P", "S", "BUY", 1, 1) for day in (MON, TUE)]), store.root
+    )
     summary = jobs.daily_ops_pack(spark, data(**book), store.root, day=TUE)
     assert [(row.run_date, row.trades_total) for row in summary.collect()] == [(TUE, 0)]
     assert [row.feed_date for row in store.read(outputs.PACK["trades"]).collect()] == [MON]

@@ -59,6 +59,8 @@ def test_frequent_securities(spark, folder):
 
 
 def test_frequent_securities_among_far_more_than_the_sketch_tracks(spark):
-    breaks = spark.range(1_000_000).selectExpr("CAST(IF(id % 3 = 0, -floor(sqrt(id % 30000)), id) AS STRING) AS security_id")
+    breaks = spark.range(1_000_000).selectExpr(
+        "CAST(IF(id % 3 = 0, -floor(sqrt(id % 30000)), id) AS STRING) AS security_id"
+    )
     counts = Counter(breaks.toArrow()["security_id"].to_pylist())
     assert_frequent(sketches.frequent_securities(breaks).collect(), counts)

@@ -88,7 +88,9 @@ def test_adopted_data_is_overlaid_but_not_touched(spark, store, rows, tmp_path):
 def test_text_survives_the_round_trip(spark, store, file_format):
     values = [*NAMES, None, '"', "\r", "a\rb", "\t", '\\"', "\ufeffa", "x" * 50_000]
     table = Table("names", format=file_format)
-    store.publish(table.replace(spark.createDataFrame([(name, n) for n, name in enumerate(values)], "name STRING, n INT")))
+    store.publish(
+        table.replace(spark.createDataFrame([(name, n) for n, name in enumerate(values)], "name STRING, n INT"))
+    )
     assert [row.name for row in store.read(table).orderBy("n").collect()] == values
 
 

@@ -96,9 +96,14 @@ def test_landing_ends_at_the_highest_accepted_deliveries(spark, data_dirs, arriv
 
 def test_a_delivery_that_later_lines_spoil_is_taken_back(spark, arrivals, store):
     def landed() -> list[tuple]:
-        return [(row.delivery, row.control_total) for row in landing.stream_feed_landing(spark, arrivals.folder, store.root).collect()]
-
-    arrivals.add("feed_lines", [line for n in (1, 2) for line in whole_delivery("20260105", n, trades=["quantity", f"{n}0"])])
+        return [
+            (row.delivery, row.control_total)
+            for row in landing.stream_feed_landing(spark, arrivals.folder, store.root).collect()
+        ]
+
+    arrivals.add(
+        "feed_lines", [line for n in (1, 2) for line in whole_delivery("20260105", n, trades=["quantity", f"{n}0"])]
+    )
     assert landed() == [(2, 20)]
     for delivery, left in ((2, [(1, 10)]), (1, [])):
         (spoiler,) = file_lines("20260105", delivery, "trades.csv", "not a number")
@@ -110,4 +115,5 @@ def test_a_one_sided_break_is_withdrawn_when_the_other_side_comes(spark, arrival
     arrivals.add("internal_positions", [])
     for book, breaks in (("custodian_positions", ["MISSING_IN_INTERNAL"]), ("internal_positions", [])):
         arrivals.add(book, [position(MON, "P", "S", 1)])
-        assert [row.break_type for row in positions.stream_position_recon(spark, arrivals.folder, store.root).collect()] == breaks
+        current = positions.stream_position_recon(spark, arrivals.folder, store.root)
+        assert [row.break_type for row in current.collect()] == breaks

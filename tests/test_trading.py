@@ -20,7 +20,10 @@ def test_purchases_average_the_cost_and_sales_stop_at_zero(spark, data):
             trade(FRI, "P", "S", "BUY", 1, 7),
         ],
     )
-    rolled = sorted((row.position_date, row.quantity, row.cost_basis_local) for row in jobs.position_rollforward(spark, folder).collect())
+    rolled = sorted(
+        (row.position_date, row.quantity, row.cost_basis_local)
+        for row in jobs.position_rollforward(spark, folder).collect()
+    )
     assert rolled == [(MON, 10, 1), (WED, 25, Decimal("1.6667")), (FRI, 1, 7)]
 
 
@@ -29,7 +32,14 @@ def test_quantities_from_blocks_equal_those_from_the_walk(spark, frame, monkeypa
     draw, days = random.Random(1), [MON, TUE, THU, FRI]
     opening = frame("internal_positions", [position(MON, "P", "A", -40), position(MON, "P", "B", 40)])
     reports = [
-        trade(draw.choice([TUE, WED, THU, FRI]), "P", draw.choice("AAABCDEF"), draw.choice(["BUY", "SELL"]), draw.randint(-5, 30), 1)
+        trade(
+            draw.choice([TUE, WED, THU, FRI]),
+            "P",
+            draw.choice("AAABCDEF"),
+            draw.choice(["BUY", "SELL"]),
+            draw.randint(-5, 30),
+            1,
+        )
         for _ in range(3000)
     ]
     trades = frame("trades", reports)

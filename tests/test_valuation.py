@@ -11,7 +11,9 @@ from tests.building import FRI, MON, NEXT_MON, SAT, THU, TUE, WED, cash, pool, p
 def test_the_scrub_measures_from_the_last_accepted_price(spark, data):
     quotes = [100, 125, 250, 250, "93.75", 0, 70]
     folder = data(market_prices=[price(MON + timedelta(n), "S", amount) for n, amount in enumerate(quotes)])
-    walk = [(row.accepted, row.good_price) for row in pricing.scrubbed_prices(spark, folder).orderBy("feed_date").collect()]
+    walk = [
+        (row.accepted, row.good_price) for row in pricing.scrubbed_prices(spark, folder).orderBy("feed_date").collect()
+    ]
     assert walk == [(True, 100), (True, 125), (False, 125), (False, 125), (True, 93.75), (False, 93.75)]
 
 
@@ -74,7 +76,10 @@ def test_a_position_falls_back_to_an_older_price_and_before_that_to_cost(spark,
         market_prices=[price(TUE, "S", 10), price(THU, "S", 99)],
         internal_positions=[position(day, "P", "S", 2, cost=3) for day in (MON, TUE, WED, THU)],
     )
-    values = [(row.price_basis, row.market_value_cad) for row in jobs.position_valuation(spark, folder).orderBy("feed_date").collect()]
+    values = [
+        (row.price_basis, row.market_value_cad)
+        for row in jobs.position_valuation(spark, folder).orderBy("feed_date").collect()
+    ]
     assert values == [("COST", 8.1), ("MARKET", 27), ("CARRIED", 27), ("CARRIED", 27)]
 
 
