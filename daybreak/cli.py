@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybreak.errors import RefusedError
 from daybreak.operators import status
 from daybreak.operators.deliveries import MASTERS_FOLDER, Inbox
 from daybreak.plans import tables
@@ -41,14 +42,14 @@ Command = Callable[[Store, argparse.Namespace], DataFrame | None]
 
 def load(store: Store, options: argparse.Namespace) -> DataFrame:
     """judge the deliveries, quarantine faulty lines and load what is accepted"""
-    _load(store, _inbox(store, options, options.date))
+    daily.load(store, _inbox(store, options, options.date))
     return store.read(tables.FEED_VERDICTS, options.date and [options.date])
 
 
 def run(store: Store, options: argparse.Namespace) -> DataFrame:
     """run one day, catching up earlier days that have no NAV"""
     if options.drop or options.lines:
-        _load(store, _inbox(store, options, options.date))
+        daily.load(store, _inbox(store, options, options.date))
     return outputs.read_status(store, daily.run_day(store, options.date, _phases(store, options)))
 
 
@@ -66,7 +67,7 @@ def resume(store: Store, options: argparse.Namespace) -> DataFrame:
 def report(store: Store, options: argparse.Namespace) -> None:
     """rebuild a finished day's pack and status document from the stored results"""
     if options.date not in store.days(tables.STATUS):
-        raise LookupError(f"{options.date} is not finished; run it first")
+        raise RefusedError(f"{options.date} is not finished; run it first")
     daily.report(DaysOfBook(store, [options.date]), store)
     _print_folders(store, [*outputs.PACK.values(), tables.STATUS], [options.date])
 
@@ -108,7 +109,7 @@ def escalations(store: Store, options: argparse.Namespace) -> DataFrame:
 def stream(store: Store, options: argparse.Namespace) -> DataFrame:
     """follow the tables of --data as they grow, keeping a live table in the store"""
     if not options.data:
-        raise ValueError("stream needs --data, the folder whose tables it follows")
+        raise RefusedError("stream needs --data, the folder whose tables it follows")
     return STREAMS[options.name](store.spark, options.data, store.root, Pace(every=options.every))
 
 
@@ -124,7 +125,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("daybreak").setLevel(logging.INFO)
     try:
         rows = options.command(loading.open_store(spark or start_session(), options.data, options.store), options)
-    except (LookupError, ValueError) as refusal:
+    except RefusedError as refusal:
         print(f"daybreak: {refusal}", file=sys.stderr)
         return 2
     if rows is not None:
@@ -173,12 +174,6 @@ def _inbox(store: Store, options: argparse.Namespace, only_day: date | None = No
     return Inbox(lines.where(f"folder IN ('{MASTERS_FOLDER}', '{only_day:%Y%m%d}')") if only_day else lines)
 
 
-def _load(store: Store, inbox: Inbox) -> None:
-    store.publish(tables.QUARANTINE.replace(inbox.faulty_lines()))
-    loading.load_masters(store, inbox)
-    loading.load_feeds(store, inbox)
-
-
 def _phases(store: Store, options: argparse.Namespace) -> daily.Phases:
     assistant = options.assistant or configured_service(store.spark)
     return daily.daily_phases(packs=not options.no_packs, assistant=assistant)

@@ -8,6 +8,7 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybreak.errors import RefusedError
 from daybreak.functions.dates import business_day_before, day_literal
 from daybreak.operators import breaks, cash, evidence, holdings, prices, quality, triage, valuation
 from daybreak.operators.calendar import distinct_days
@@ -84,9 +85,9 @@ class Book:
             return self._find_days()
 
     def require_run_day(self, day: date) -> date:
-        """``day``, or a ValueError if it is no run day."""
+        """``day``, unless it is no run day."""
         if day not in self.days:
-            raise ValueError(f"{day} is not a run day: the internal book was not delivered for it")
+            raise RefusedError(f"{day} is not a run day: the internal book was not delivered for it")
         return day
 
     def feed(self, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from daybreak.sources.tables import read_table
 def feed_line_faults(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the delivered lines that cannot be loaded, each with what is wrong with it."""
     store = Store(spark, store_dir)
-    store.publish(tables.QUARANTINE.replace(Inbox(read_table(spark, data_dir, "feed_lines")).faulty_lines()))
+    loading.quarantine(store, Inbox(read_table(spark, data_dir, "feed_lines")))
     return store.read(tables.QUARANTINE)
 
 

@@ -37,6 +37,11 @@ def open_store(spark: SparkSession, data_dir: str | None, store_dir: str | None
     return store
 
 
+def quarantine(store: Store, inbox: Inbox) -> None:
+    """Keep the lines of ``inbox`` that cannot be loaded, in place of those of an earlier one."""
+    store.publish(tables.QUARANTINE.replace(inbox.faulty_lines()))
+
+
 def load_masters(store: Store, inbox: Inbox) -> int | None:
     """Replace all four masters by their highest acceptable delivery, and return its number."""
     verdicts = _judged(inbox.master_verdicts(), tables.MASTER_VERDICTS)

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from daybreak.errors import RefusedError
 from daybreak.functions.dates import day_literal, is_among
 from daybreak.functions.expressions import text
 from daybreak.operators import calendar, holdings, reports, status
@@ -102,22 +104,26 @@ def packs(book: Book, results: Results, figures: DataFrame, days: list[date]) ->
     def of_days(rows: DataFrame, section: str) -> DataFrame:
         return rows.where(is_among(PACK[section].day_column, days))
 
-    named_holdings = holdings.with_names(of_days(results.holdings, "holdings"), book.client_master, book.pools)
     nav = results.nav if book.prior_nav is None else results.nav.unionByName(book.prior_nav)
-    numbered = {
+    named_holdings = holdings.with_names(of_days(results.holdings, "holdings"), book.client_master, book.pools)
+    builders = {
+        "summary": lambda: reports.pack_summary(figures),
+        "quality": lambda: results.quality,
         "exceptions": lambda: reports.exception_report(of_days(results.exceptions, "exceptions")),
-        "nav": lambda: of_days(reports.nav_report(nav, book.pools), "nav"),
+        "nav": lambda: reports.nav_report(nav, book.pools),
+        "cash": lambda: reports.cash_report(book.cash_checks),
         "holdings": lambda: reports.holdings_report(named_holdings),
         "trades": lambda: reports.trade_blotter(of_days(book.trades, "trades")),
     }
-    plain = {
-        "summary": lambda: of_days(reports.pack_summary(figures), "summary"),
-        "quality": lambda: of_days(results.quality, "quality"),
-        "cash": lambda: of_days(reports.cash_report(book.cash_checks), "cash"),
-    }
-    builders = numbered | plain
-    sections = zip(builders, side_by_side(book.spark, list(builders.values())))
-    return [PACK[name].replace(rows, days, ordered=name in numbered) for name, rows in sections]
+
+    def section(name: str) -> Change:
+        table, rows = PACK[name], of_days(builders[name](), name)
+        numbering = [column for column in ("line_no", "size_rank") if column in rows.columns]
+        if numbering:
+            return table.replace(rows.sortWithinPartitions(table.day_column, *numbering), days, ordered=True)
+        return table.replace(rows, days)
+
+    return side_by_side(book.spark, [partial(section, name) for name in PACK])
 
 
 def exports(book: Book, results: Results) -> list[Change]:
@@ -152,7 +158,7 @@ def dashboard(book: Book, results: Results) -> list[Change]:
     """The data behind each panel of the dashboard, as of the latest day that has a NAV."""
     as_of = calendar.latest_day(results.nav, "nav_date")
     if as_of is None:
-        raise LookupError("the dashboard needs at least one day with a NAV; run a day first")
+        raise RefusedError("the dashboard needs at least one day with a NAV; run a day first")
     latest_nav = results.nav.where(f"nav_date = {day_literal(as_of)}").join(book.pools, "pool_id")
     latest_holdings = results.holdings.where(f"holding_date = {day_literal(as_of)}")
     still_open = results.exceptions.where("status = 'OPEN'")

@@ -46,6 +46,7 @@ def start_local_session(cores: int | None = None, memory: str = "8g") -> SparkSe
         + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""),
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return SparkSession.builder.appName("daybreak").config(map=SETTINGS | local).getOrCreate()

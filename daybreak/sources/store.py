@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from daybreak.errors import RefusedError
 from daybreak.functions.dates import is_among
 from daybreak.session import side_by_side
 from daybreak.sources.files import Files
@@ -118,7 +119,7 @@ class Store:
     def folders(self, table: Table, days: Collection[date] | None = None) -> list[str]:
         """The folders that now make up ``table``, for tools that read the files themselves."""
         parts = self._entry(table)["parts"]
-        wanted = parts if days is None else (day.isoformat() for day in days)
+        wanted = parts if days is None else {day.isoformat() for day in days}
         return [f"{self.root}/{table.name}/{folder}" for part in sorted(wanted) for folder in parts.get(part, [])]
 
     def superseded_folders(self) -> list[str]:
@@ -145,23 +146,20 @@ class Store:
         return reduce(DataFrame.union, (piece.selectExpr(*schema.names) for piece in pieces))
 
     def adopt(self, sources: Mapping[Table, tuple[str | None, str]]) -> None:
-        """Start each absent table from Parquet data given as (path, schema), without copying it.
+        """Start each table that holds nothing yet from Parquet data given as (path, schema).
 
-        Where there is no such data, the table starts empty.
+        The data is not copied. Where there is none, the table starts empty.
         """
-        entries = {
-            table.name: {
-                "schema": StructType.fromDDL(schema).jsonValue(),
-                "adopted": path and self._qualified_if_present(path),
-                "parts": {},
-            }
-            for table, (path, schema) in sources.items()
-            if not self.has(table)
-        }
-        if entries:
-            with self._lock:
-                manifest = self._current()
-                self._commit({**manifest, "tables": {**entries, **manifest["tables"]}})
+        with self._lock:
+            manifest = copy.deepcopy(self._current())
+            for table, (path, schema) in sources.items():
+                if table.name not in manifest["tables"]:
+                    manifest["tables"][table.name] = {"schema": StructType.fromDDL(schema).jsonValue(), "parts": {}}
+                entry = manifest["tables"][table.name]
+                if path and not entry["parts"] and not entry.get("adopted"):
+                    entry["adopted"] = self._qualified_if_present(path)
+            if manifest != self._manifest:
+                self._commit(manifest)
 
     def publish(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Write all ``changes``, then make them and the ``notes`` visible in one step."""
@@ -204,7 +202,7 @@ class Store:
 
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
-            raise LookupError(f"{self.root} has no table {table.name}; run the job that writes it first")
+            raise RefusedError(f"{self.root} has no table {table.name}; run the job that writes it first")
         return self._manifest["tables"][table.name]
 
     def _current(self) -> dict:

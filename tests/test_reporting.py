@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from daybreak.errors import RefusedError
 from daybreak.operators import reports, status
 from daybreak.plans import tables
 from daybreak.plans.reporting import jobs, outputs
@@ -56,7 +57,7 @@ def test_without_breaks_the_totals_are_still_there(spark, data):
 
 
 def test_the_dashboard_refuses_to_show_nothing(spark, data):
-    with pytest.raises(LookupError, match="NAV"):
+    with pytest.raises(RefusedError, match="NAV"):
         jobs.dashboard_refresh(spark, data())
 
 

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
+from daybreak.errors import RefusedError
 from daybreak.sources.exports import read_by_header
 from daybreak.sources.files import Files
 from daybreak.sources.store import Store, Table
@@ -75,6 +76,7 @@ def test_handles_on_one_store_see_each_other(spark, store, rows):
 def test_adopted_data_is_overlaid_but_not_touched(spark, store, rows, tmp_path):
     source = str(tmp_path / "source")
     rows((MON, 1), (TUE, 2), (WED, 3)).write.parquet(source)
+    store.adopt({DAILY: (None, "day DATE, n INT")})
     for _ in range(2):
         store.adopt({DAILY: (source, "day DATE, n INT"), OTHER: (str(tmp_path / "absent"), "day DATE, n INT")})
         store.publish(DAILY.replace(rows((TUE, 20)), [TUE, WED]))
@@ -95,7 +97,7 @@ def test_text_survives_the_round_trip(spark, store, file_format):
 
 
 def test_reading_an_unwritten_table_says_so(store):
-    with pytest.raises(LookupError, match="no table daily"):
+    with pytest.raises(RefusedError, match="no table daily"):
         store.read(DAILY)
 
 
