@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybreak.functions.expressions import exprs, text
 from daybreak.operators.frames import stack
@@ -13,6 +14,7 @@ QUANTILE_ACCURACY = 2_000
 DISTINCT_PRECISION = 14
 # The frequent-items sketch keeps this many counters; a count is off by under 0.03% of all rows.
 TRACKED_SECURITIES = 12_000
+MERGE_GROUPS = 256
 
 
 def impact_quantiles(breaks: DataFrame) -> DataFrame:
@@ -54,13 +56,19 @@ def feed_coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def frequent_securities(breaks: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The securities behind more than about ``share`` of all breaks."""
-    candidates = int(1 / share) + 1
+    """The securities behind more than about ``share`` of all breaks.
+
+    The tasks' sketches are merged in two steps, so that no single task has to take in all of them.
+    """
+    merged = f"approx_top_k_combine(sketch, {TRACKED_SECURITIES})"
     return (
         breaks.where("security_id IS NOT NULL")
-        .agg(
-            *exprs(f"approx_top_k(security_id, {candidates}, {TRACKED_SECURITIES}) AS top", "count(*) AS total_breaks")
-        )
+        .selectExpr("security_id", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
+        .groupBy("merge_group")
+        .agg(*exprs(f"approx_top_k_accumulate(security_id, {TRACKED_SECURITIES}) AS sketch", "count(*) AS breaks"))
+        # Without a key, an empty partition would yield an empty sketch, which Spark cannot merge.
+        .groupBy(F.lit("all"))
+        .agg(*exprs(f"approx_top_k_estimate({merged}, {int(1 / share) + 1}) AS top", "sum(breaks) AS total_breaks"))
         .selectExpr("inline(top) AS (security_id, approx_breaks)", "total_breaks")
         .where(f"approx_breaks > total_breaks * {share}")
     )

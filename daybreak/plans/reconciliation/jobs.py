@@ -24,7 +24,7 @@ def recon_exceptions(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def publish_exceptions(book: Book, store: Store) -> None:
     """Replace the book's days in the exception table."""
-    store.publish(tables.EXCEPTIONS.replace(book.exceptions, book.days, ordered=True))
+    store.publish(tables.EXCEPTIONS.replace(book.exceptions, book.days, rebalance=False))
 
 
 def recon_cash(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def packs(book: Book, results: Results, figures: DataFrame, days: list[date]) ->
         table, rows = PACK[name], of_days(builders[name](), name)
         numbering = [column for column in ("line_no", "size_rank") if column in rows.columns]
         if numbering:
-            return table.replace(rows.sortWithinPartitions(table.day_column, *numbering), days, ordered=True)
+            return table.replace(rows.sortWithinPartitions(table.day_column, *numbering), days, rebalance=False)
         return table.replace(rows, days)
 
     return side_by_side(book.spark, [partial(section, name) for name in PACK])

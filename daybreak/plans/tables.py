@@ -9,7 +9,7 @@ QUARANTINE = Table("quarantine")
 FEED_VERDICTS = Table("feed_verdicts", "feed_date")
 MASTER_VERDICTS = Table("master_verdicts")
 DATE_DIMENSION = Table("date_dimension")
-CURRENT_TRADES = Table("current_trades")
+CURRENT_TRADES = Table("current_trades", "first_month")
 
 # Results of the daily run.
 QUALITY = Table("quality_results", "run_date")

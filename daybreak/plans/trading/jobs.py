@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.functions.dates import day_literal
 from daybreak.operators import cash, rollforward, trades
-from daybreak.operators.calendar import latest_day, on_day
+from daybreak.operators.calendar import distinct_days, latest_day, on_day
 from daybreak.operators.frames import as_doubles
 from daybreak.plans import tables
 from daybreak.plans.book import Book
@@ -51,10 +51,19 @@ def trade_status_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
     if not store.has(tables.CURRENT_TRADES):
         upsert_trades(store, reports.where(f"feed_date < {day_literal(latest)}"))
     upsert_trades(store, on_day(reports, latest))
-    return store.read(tables.CURRENT_TRADES).drop("last_feed_seq")
+    return store.read(tables.CURRENT_TRADES).drop("last_feed_seq", "first_month")
 
 
 def upsert_trades(store: Store, reports: DataFrame) -> None:
-    """Insert new trades into the current-trade table, and replace those that have a later report."""
-    current = store.read(tables.CURRENT_TRADES) if store.has(tables.CURRENT_TRADES) else None
-    store.publish(tables.CURRENT_TRADES.replace(trades.merge_reports(reports, current)))
+    """Insert new trades into the current-trade table, and replace those that have a later report.
+
+    A trade is kept under the month of its first report, and only the months concerned are rewritten.
+    """
+    current, months = None, []
+    if store.has(tables.CURRENT_TRADES):
+        reported = reports.select("trade_id").distinct()
+        known = store.read(tables.CURRENT_TRADES).join(reported, "trade_id", "left_semi").select("first_month")
+        months = distinct_days(known.union(reports.selectExpr("trunc(feed_date, 'month')")), "first_month")
+        current = store.read(tables.CURRENT_TRADES, months).drop("first_month")
+    merged = trades.merge_reports(reports, current).selectExpr("*", "trunc(first_feed_date, 'month') AS first_month")
+    store.publish(tables.CURRENT_TRADES.replace(merged, months, rebalance=False))

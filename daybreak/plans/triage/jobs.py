@@ -24,11 +24,9 @@ _MODEL = "root_cause_model"
 def break_evidence(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write each break with its recent trades and price and rate signals as a nested JSON record."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    records = book.with_evidence(book.exceptions.drop(*OPINION, *PROVENANCE))
+    records = checkpoint(book.with_evidence(book.exceptions.drop(*OPINION, *PROVENANCE)))
     store.publish(tables.EVIDENCE.replace(records, book.days))
-    return store.read(tables.EVIDENCE).selectExpr(
-        "break_id", "run_date", "security_id", "security_name", "currency", *FLAGS, "recent_trades"
-    )
+    return records.select("break_id", "run_date", "security_id", "security_name", "currency", *FLAGS, "recent_trades")
 
 
 def break_triage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

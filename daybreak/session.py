@@ -23,7 +23,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share many stages; these let them share the compiled code too.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -45,6 +47,7 @@ def start_local_session(cores: int | None = None, memory: str = "8g") -> SparkSe
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
         + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""),
         "spark.sql.shuffle.partitions": cores,
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",

@@ -54,13 +54,13 @@ class Table:
     day_column: str | None = None
     format: str = "parquet"
 
-    def replace(self, rows: DataFrame, days: Iterable[date] | None = None, ordered: bool = False) -> "Change":
+    def replace(self, rows: DataFrame, days: Iterable[date] | None = None, rebalance: bool = True) -> "Change":
         """``rows`` take the place of the whole table or, given ``days``, of those and their own.
 
-        One of ``days`` without rows is emptied. Rows that are ``ordered`` by day already are
-        written as they lie, without another shuffle.
+        One of ``days`` without rows is emptied. Where each partition holds only a day or two
+        already, turn ``rebalance`` off to write the rows as they lie, without another shuffle.
         """
-        return Change(self, rows, None if days is None else frozenset(days), ordered)
+        return Change(self, rows, None if days is None else frozenset(days), rebalance)
 
     def append(self, rows: DataFrame) -> "Change":
         """``rows`` join those that are there."""
@@ -78,7 +78,7 @@ class Change:
     table: Table
     rows: DataFrame | None
     days: frozenset[date] | None = None
-    ordered: bool = False
+    rebalance: bool = True
     appends: bool = False
 
 
@@ -178,7 +178,7 @@ class Store:
             return {}
         folder = f"write={uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
-        if table.day_column and not change.ordered:
+        if table.day_column and change.rebalance:
             # Splits large days and merges small ones, so that files come out at a sensible size.
             rows = rows.hint("rebalance", table.day_column)
         writer = rows.write.format(table.format).options(**WRITE_OPTIONS[table.format])

@@ -64,3 +64,7 @@ def test_frequent_securities_among_far_more_than_the_sketch_tracks(spark):
     )
     counts = Counter(breaks.toArrow()["security_id"].to_pylist())
     assert_frequent(sketches.frequent_securities(breaks).collect(), counts)
+
+
+def test_without_breaks_no_security_is_frequent(spark, data):
+    assert approx_frequent_break_securities(spark, data()).collect() == []

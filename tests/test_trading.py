@@ -1,4 +1,5 @@
 import random
+from datetime import date
 from decimal import Decimal
 
 from daybreak.operators import rollforward
@@ -56,3 +57,16 @@ def test_merging_days_twice_or_out_of_order_gives_the_same_trades(store, frame):
         jobs.upsert_trades(store, reports)
     (record,) = store.read(tables.CURRENT_TRADES).collect()
     assert (record.first_feed_date, record.last_feed_date, record.status, record.price) == (MON, TUE, "SETTLED", None)
+
+
+def test_a_merge_rewrites_only_the_months_it_concerns(store, frame):
+    def merge(*reports: tuple) -> None:
+        jobs.upsert_trades(store, frame("trades", [{"feed_date": day, "trade_id": name} for name, day in reports]))
+
+    october, december = date(2025, 10, 1), date(2025, 12, 1)
+    merge(("old", october), ("neighbour", december), ("T", MON))
+    untouched = store.folders(tables.CURRENT_TRADES, [october])
+    merge(("T", december))
+    records = store.read(tables.CURRENT_TRADES).select("trade_id", "first_feed_date", "last_feed_date").collect()
+    assert sorted(records) == [("T", december, MON), ("neighbour", december, december), ("old", october, october)]
+    assert store.folders(tables.CURRENT_TRADES, [october]) == untouched
