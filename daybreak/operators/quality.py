@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from string import Formatter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,11 +56,13 @@ _OUTLIERS = {
     "moved": f"count_if({_MOVED})",
 }
 _DUPLICATES = {
-    "records_checked": "count(*)", "records_failed": "count(*) - count(DISTINCT struct(security_id, price_date))"
+    "records_checked": "count(*)",
+    "records_failed": "count(*) - count(DISTINCT struct(security_id, price_date))",
 }
 # and these three at tallies per security.
 _COMPLETENESS = {
-    "records_checked": "count_if(held > 0 AND security_id IS NOT NULL)", "records_failed": f"count_if({_UNPRICED})"
+    "records_checked": "count_if(held > 0 AND security_id IS NOT NULL)",
+    "records_failed": f"count_if({_UNPRICED})",
 }
 _INTEGRITY = {
     "records_checked": "sum(booked)",
@@ -75,6 +76,16 @@ _FX_COMPLETENESS = {
     "missing_currencies": f"array_join({_UNQUOTED_CURRENCIES}, ', ')",
 }
 
+# What each of them says about its failures, and the measures that it quotes.
+_SENTENCES = {
+    "price_staleness": ("%s made on an earlier day", "records_failed"),
+    "price_outlier": ("%s at or below zero, %s too far from the prior business day", "non_positive", "moved"),
+    "price_duplicate": ("%s repeating a security and price date", "records_failed"),
+    "price_completeness": ("%s held but unpriced, starting with %s", "records_failed", "first_unpriced"),
+    "referential_integrity": ("unlisted security: %s, unlisted pool: %s", "unknown_security", "unknown_pool"),
+    "fx_completeness": ("held but unquoted: %s", "missing_currencies"),
+}
+
 
 def incomplete(feed: str) -> str:
     """The condition that a row of ``feed`` lacks a required value."""
@@ -143,20 +154,15 @@ def check_results(
     )
     on_securities = _findings(
         stack([_with_listing(securities, securities_master), feeds["fx_rates"].select("feed_date", "from_ccy")]),
-        price_completeness=(
-            {**_COMPLETENESS, "first": f"min(IF({_UNPRICED}, security_id, NULL))"},
-            "{records_failed} held but unpriced, starting with {first}",
-        ),
-        referential_integrity=(
-            _INTEGRITY, "{unknown_security} with an unlisted security, {unknown_pool} with an unlisted pool"
-        ),
-        fx_completeness=(_FX_COMPLETENESS, "held but unquoted: {missing_currencies}"),
+        price_completeness={**_COMPLETENESS, "first_unpriced": f"min(IF({_UNPRICED}, security_id, NULL))"},
+        referential_integrity=_INTEGRITY,
+        fx_completeness=_FX_COMPLETENESS,
     )
     on_prices = _findings(
         _with_base_price(feeds["market_prices"]),
-        price_staleness=(_STALENESS, "{records_failed} made on an earlier day"),
-        price_outlier=(_OUTLIERS, "{non_positive} at or below zero, {moved} too far from the prior business day"),
-        price_duplicate=(_DUPLICATES, "{records_failed} repeating a security and price date"),
+        price_staleness=_STALENESS,
+        price_outlier=_OUTLIERS,
+        price_duplicate=_DUPLICATES,
     )
     on_feeds = schema_validation(feeds).selectExpr(
         "*", "'schema_validation' AS check_name", "records_failed || ' incomplete in ' || feed AS finding"
@@ -227,16 +233,22 @@ def _per_day(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     return rows.groupBy(F.expr("feed_date AS run_date")).agg(*exprs(*named))
 
 
-def _findings(rows: DataFrame, **checks: tuple[Mapping[str, str], str]) -> DataFrame:
-    """A row per day and check. Each check is given as its measures and a sentence that quotes them."""
+def _findings(rows: DataFrame, **checks: Mapping[str, str]) -> DataFrame:
+    """A row per day and check, from one aggregation that takes all the checks' measures."""
+
+    def measured(measures: Mapping[str, str]) -> str:
+        return "struct(" + ", ".join(f"{measure} AS {name}" for name, measure in measures.items()) + ")"
 
-    def outcome(check: str, measures: Mapping[str, str], sentence: str) -> str:
-        parts = (f"{text(words)}, {measures.get(name, text(''))}" for words, name, _, _ in Formatter().parse(sentence))
-        counts = (f"{measures[name]} AS {name}" for name in ("records_checked", "records_failed"))
-        return f"struct({text(check)} AS check_name, {', '.join(counts)}, concat({', '.join(parts)}) AS finding)"
+    def outcome(check: str) -> str:
+        sentence, *quoted = _SENTENCES[check]
+        figures = ", ".join(f"{check}.{name}" for name in quoted)
+        return f"""struct({text(check)} AS check_name,
+                          {check}.records_checked AS records_checked,
+                          {check}.records_failed AS records_failed,
+                          format_string({text(sentence)}, {figures}) AS finding)"""
 
-    outcomes = ", ".join(outcome(check, *how) for check, how in checks.items())
-    return _per_day(rows, {"outcomes": f"array({outcomes})"}).selectExpr("run_date", "inline(outcomes)")
+    days = _per_day(rows, {check: measured(measures) for check, measures in checks.items()})
+    return days.selectExpr("run_date", f"inline(array({', '.join(map(outcome, checks))}))")
 
 
 def _counted(rows: DataFrame, counter: str) -> DataFrame:
