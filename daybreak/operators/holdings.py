@@ -17,7 +17,8 @@ from daybreak.policy import HOLDINGS_TIE_OUT_SHARE
 def client_holdings(client_allocations: DataFrame, nav: DataFrame, days: Sequence[date]) -> DataFrame:
     """Every allocation at its pool's unit price on each of ``days``; an unknown pool is worth 0.
 
-    The register meets each pool's price series once and is multiplied by the days afterwards.
+    The register meets each pool's price series once. It is spread out evenly again before it is
+    multiplied by the days, so that a pool with many clients does not keep one task busy.
     ``nav`` has a row for each of its pools on each of the days.
     """
     series = (
@@ -30,6 +31,7 @@ def client_holdings(client_allocations: DataFrame, nav: DataFrame, days: Sequenc
     value = units_value("units_held", "coalesce(unit_price, 0)")
     return (
         lookup(client_allocations, never_broadcast(series), ["pool_id"])
+        .hint("rebalance", "client_id", "pool_id")
         .selectExpr(*kept, each_day)
         .selectExpr("holding_date", *kept, f"{value} AS holding_value_cad")
     )

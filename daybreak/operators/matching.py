@@ -72,7 +72,10 @@ def _disputed_holdings(books: DataFrame) -> DataFrame:
 
 
 def _from_summaries(disputed: DataFrame) -> DataFrame:
-    """Up to three quantities a side are known: the lowest, the highest, and what their XOR leaves."""
+    """The breaks of holdings with up to three rows a side, without going back to the rows.
+
+    Their quantities are the lowest, the highest, and what is left of the XOR of all without those two.
+    """
     for side in _SIDES:
         known = f"array({side}_low, {side}_high, {side}_xor ^ {side}_low ^ {side}_high)"
         disputed = disputed.selectExpr("*", f"explode_outer(slice({known}, 1, {side}_rows)) AS {side}")

@@ -21,11 +21,10 @@ from daybreak.functions.money import (
 from daybreak.functions.series import padded, scan
 from daybreak.operators import fx
 from daybreak.operators.frames import stack
-from daybreak.operators.joins import NARROW_ROW_BYTES, lookup, never_broadcast
+from daybreak.operators.joins import lookup, lookup_by_day, never_broadcast
 from daybreak.operators.prices import price_series, scrub_onto
 from daybreak.policy import BASE_CURRENCY, DEFAULT_RATE
 from daybreak.sources.schemas import RATE
-from daybreak.sources.scratch import checkpoint_counting
 
 POSITIONS_VALUE = total_market_value("quantity", "price", "residue", "rate")
 
@@ -39,9 +38,6 @@ _SAME_DAY_VALUE = total_market_value(
                   ELSE {DEFAULT_RATE} END AS {RATE})""",
 )
 
-# A security's marks for one day: a date and four 64-bit numbers.
-_MARK_BYTES = 36
-
 _POOL_DAY = {"gross": MONEY, "stored_base": MONEY}
 
 
@@ -58,25 +54,22 @@ def value_positions(
     The book is then joined once, and not shuffled at all while those rows are few enough to broadcast.
     """
     series = price_series(daily_prices).join(fx.listings(securities_master), "security_id", "full")
-    marks, securities = checkpoint_counting(
-        scrub_onto(series, days).selectExpr(
-            "* EXCEPT (quotes, good)",
-            "good.day AS good_dates",
-            *(f"{kind}.{part} AS {kind}_{part}s" for kind in ("good", "quotes") for part in ("total", "count")),
-        )
+    daily = {
+        "good_date": "good.day",
+        "good_total": "good.total",
+        "good_count": "good.count",
+        "raw_total": "quotes.total",
+        "raw_count": "quotes.count",
+    }
+    marks = scrub_onto(series, days).selectExpr(
+        "security_id", "currency", "listed", *(f"{entries} AS {name}" for name, entries in daily.items())
     )
-    size = securities * (NARROW_ROW_BYTES + len(days) * _MARK_BYTES)
-    placed = internal.selectExpr("*", f"CAST(array_position({day_array(days)}, feed_date) - 1 AS INT) AS place")
-    good, raw = ((f"get({kind}_totals, place)", f"get({kind}_counts, place)") for kind in ("good", "quotes"))
-    marked = fx.resolve_currency(lookup(placed, marks, ["security_id"], table_bytes=size)).selectExpr(
-        *internal.columns,
-        "currency",
-        "listed",
-        "get(good_dates, place) AS good_date",
-        f"{mean_price(*good)} AS good_price",
-        f"{mean_residue(*good)} AS residue",
-        f"{mean_price(*raw)} AS raw_price",
-        f"{mean_residue(*raw)} AS raw_residue",
+    marked = fx.resolve_currency(lookup_by_day(internal, marks, "security_id", days, list(daily))).selectExpr(
+        "*",
+        f"{mean_price('good_total', 'good_count')} AS good_price",
+        f"{mean_residue('good_total', 'good_count')} AS residue",
+        f"{mean_price('raw_total', 'raw_count')} AS raw_price",
+        f"{mean_residue('raw_total', 'raw_count')} AS raw_residue",
     )
     return fx.with_rate(marked, fx_rates).selectExpr(
         "*",

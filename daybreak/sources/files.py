@@ -13,9 +13,11 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
     def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
         return self._system.isDirectory(self._path(path))
 
     def qualified(self, path: str) -> str:
@@ -29,6 +31,7 @@ class Files:
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

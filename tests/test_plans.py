@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from daybreak.operators import joins
+from daybreak.operators.holdings import client_holdings
 from daybreak.plans.book import Book, DaysOfBook
 from daybreak.plans.controls import jobs as controls
 from daybreak.plans.intake.jobs import feed_gate
@@ -16,7 +17,7 @@ from daybreak.plans.runs import daily
 from daybreak.plans.valuation import jobs as valuation
 from daybreak.sources.scratch import shared_folder
 from tests import line_by_line
-from tests.building import read_data
+from tests.building import MON, read_data
 from tests.comparing import assert_as_stated, assert_same_rows, rows_of
 from tests.sessions import configured
 
@@ -58,6 +59,15 @@ def test_the_daily_run_stays_in_the_jvm_and_never_gathers_rows_in_one_task(spark
         assert not re.findall(r"Python|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", final_plan(frame))
 
 
+def test_a_pool_with_most_of_the_clients_is_valued_by_several_tasks(spark):
+    register = spark.range(50_000).selectExpr(
+        "CAST(id AS STRING) AS client_id", "'P' AS pool_id", "CAST(id AS DECIMAL(19,4)) AS units_held"
+    )
+    nav = spark.sql(f"SELECT DATE'{MON}' AS nav_date, 'P' AS pool_id, CAST(2 AS DECIMAL(34,6)) AS unit_price")
+    tasks = client_holdings(register, nav, [MON]).selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    assert len(tasks.unique()) > 2
+
+
 def test_recent_trades_are_cut_down_before_the_shuffle(spark, data_dirs):
     book = Book.open(spark, data_dirs["awkward"])
     assert re.search(r"WindowGroupLimit .*, 6, Partial", final_plan(book.triage(book.exceptions)))
