@@ -1,6 +1,5 @@
 """Comparing a job's rows with those of its SQL statement, or with any other rows."""
 
-import math
 from pathlib import Path
 
 import duckdb
@@ -13,9 +12,6 @@ from daybreak.statements import statement
 # Columns of free wording, which the SQL statements leave out.
 WORDING = {"detail", "resolution_note", "narrative"}
 
-# Columns that are not rounded, so that two exact routes may differ in a double's last bits.
-UNROUNDED = {"market_value_cad", "scrubbed_value_cad", "fallback_value_cad", "same_day_value_cad"}
-
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -55,10 +51,4 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         for name in columns:
-            assert _same(name, got[name], wanted[name]), f"{name} differs: {got} instead of {wanted}"
-
-
-def _same(column: str, got, wanted) -> bool:
-    if column in UNROUNDED and None not in (got, wanted):
-        return math.isclose(got, wanted, rel_tol=1e-14, abs_tol=1e-13)
-    return got == wanted
+            assert got[name] == wanted[name], f"{name} differs: {got} instead of {wanted}"
