@@ -17,7 +17,8 @@ def stream_triage_updates(
     """Update the stored exceptions from valid analyses, and show where those overrule the rules.
 
     Spark's state holds the standing opinion on each position and day; a batch rewrites only the
-    days on which one changed.
+    days on which one changed. A day that is run after its analyses came starts from the rules again;
+    the job ``triage_merge`` brings it up to date.
     """
     store = Store(spark, store_dir)
     ensure_triaged(Book.open(spark, data_dir), store)

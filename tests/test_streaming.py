@@ -1,6 +1,8 @@
 """However the input is cut into batches and wherever a stream is stopped, the result is the batch result."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -26,8 +28,12 @@ class Arrivals:
 
     def add(self, table: str, rows: list[dict]) -> None:
         self._files += 1
-        Path(table_path(self.folder, table)).mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), f"{table_path(self.folder, table)}/{self._files:04d}.parquet")
+        path = Path(table_path(self.folder, table), f"{self._files:04d}.parquet")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        # A running stream must not see a file before it is complete; it skips hidden ones.
+        hidden = path.with_name(f".{path.name}")
+        pq.write_table(arrow_table(table, rows), hidden)
+        hidden.rename(path)
 
 
 @pytest.fixture
@@ -117,3 +123,22 @@ def test_a_one_sided_break_is_withdrawn_when_the_other_side_comes(spark, arrival
         arrivals.add(book, [position(MON, "P", "S", 1)])
         current = positions.stream_position_recon(spark, arrivals.folder, store.root)
         assert [row.break_type for row in current.collect()] == breaks
+
+
+def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, arrivals, store):
+    def report(trade_id: str) -> None:
+        arrivals.add("trades", [{"feed_date": MON, "trade_id": trade_id, "status": "PENDING"}])
+
+    report("before the start")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(trades.stream_open_trades, spark, arrivals.folder, store.root, Pace(every="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                report("while running")
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert {row.trade_id for row in running.result().collect()} == {"before the start", "while running"}
