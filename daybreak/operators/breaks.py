@@ -65,7 +65,7 @@ def size_breaks(
     The severity follows the exact impact; the impact is then rounded to cents.
     """
     unit_values = with_security_rate(_unit_values(breaks, market_prices, internal), securities_master, fx_rates)
-    impact = market_value("abs(qty_diff)", mean_price("total", "count"), mean_residue("total", "count"), "rate")
+    impact = market_value("abs(qty_diff)", "price", "residue", "rate")
     return (
         lookup(breaks, unit_values, _SECURITY_DAY)
         .selectExpr(*breaks.columns, f"coalesce({impact}, 0) AS impact")
@@ -116,7 +116,7 @@ def break_episodes(breaks: DataFrame, run_days: Sequence[date]) -> DataFrame:
 
 
 def _unit_values(breaks: DataFrame, market_prices: DataFrame, internal: DataFrame) -> DataFrame:
-    """What a unit is worth on a day with a break: its price, else its book cost, as ``total`` over ``count``."""
+    """What a unit is worth on a day with a break: its mean price, else its mean book cost."""
     parts = [
         breaks.selectExpr(*_SECURITY_DAY, "true AS has_break"),
         market_prices.where("price > 0").selectExpr(*_SECURITY_DAY, f"{ticks('price')} AS price"),
@@ -134,4 +134,9 @@ def _unit_values(breaks: DataFrame, market_prices: DataFrame, internal: DataFram
             )
         )
         .where("has_break AND count > 0")
+        .selectExpr(
+            *_SECURITY_DAY,
+            f"{mean_price('total', 'count')} AS price",
+            f"{mean_residue('total', 'count')} AS residue",
+        )
     )
