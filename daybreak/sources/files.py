@@ -11,6 +11,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary: list[str] = []
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -39,11 +40,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, content: str) -> None:
+        """:meth:`create` a UTF-8 file."""
+        self.create(path, content.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
@@ -54,4 +59,10 @@ class Files:
         folder = f"{parent.rstrip('/')}/daybreak-{uuid.uuid4().hex}"
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
+        self._temporary.append(folder)
         return folder
+
+    def remove_temporary_folders(self) -> None:
+        """Remove, ahead of the application's end, the folders that this object made."""
+        while self._temporary:
+            self._system.delete(self._path(self._temporary.pop()), True)
