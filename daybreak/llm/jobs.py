@@ -8,13 +8,29 @@ nulls, repeated rows and empty tables.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybreak.llm import credentials, exact_dedup, licenses, mixing, sharding
+from daybreak.llm import (
+    credentials,
+    exact_dedup,
+    jaccard_join,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    sharding,
+    tokenizing,
+    toxicity,
+)
 from daybreak.llm.columns import fold_ascii
 from daybreak.operators.ranking import number_rows
 from daybreak.sources.tables import table_path
 
 SHARDS = 8
 WEIGHT_CYCLE = 3
+NEIGHBOURS = 10
+QUERY_EVERY = 100
+
+# The fifth of the documents whose labels no model may learn from, so that accuracy can be measured on it.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
 # Phrases that name a license outright, by label.
 BASE_PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
@@ -65,6 +81,53 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A toxicity model for ``docs``, from the folder's labels that are not held out."""
+    return toxicity.fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity ``score``, whether it is ``predicted`` toxic, and whether it was held out."""
+    docs = read_corpus_table(spark, data_dir)
+    return toxicity.score_toxicity(docs, fit_toxicity(spark, docs, data_dir)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {toxicity.THRESHOLD}) AS predicted"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one, with their Euclidean distance as ``score``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors, neighbours=NEIGHBOURS)
+    found = neighbours.search(index, vectors.where(f"vec_id % {QUERY_EVERY} = 0"), NEIGHBOURS)
+    return found.selectExpr("query_id", "rank", "neighbour_id AS vec_id", "distance AS score")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    encoded = tokenizing.encode_texts(read_corpus_table(spark, data_dir), tokenizing.load_transducer(model_path))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where two link if their three-word shingles have a Jaccard index of 0.9 or more."""
+    groups = jaccard_join.group_near_duplicates(read_corpus_table(spark, data_dir), shingle_words=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language with the confidence in it, and whether the fit is so poor as to be rejected."""
+    docs = read_corpus_table(spark, data_dir)
+    model = language.fit_language_model(docs.where(f"NOT {HELD_OUT}"))
+    return language.identify_languages(docs, model).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "nearest_language AS lang_pred",
+        "confidence AS score",
+        "cross_entropy",
+        f"language = '{language.UNDETERMINED}' AS rejected",
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it names a license outright (the base), and the labels of all matched templates."""
     base = [licenses.Template(label, "base", phrase) for label, phrase in BASE_PHRASES.items()]
