@@ -28,13 +28,13 @@ from daybreak.sources.scratch import checkpoint
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
 MAX_CUES = 2_000
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 
 # A cue must be this many times as frequent in toxic texts as in clean ones.
 MIN_LIFT = 4
 
 # One occurrence counts as 1 in a text of this many words, and less, by the root of the length, in longer ones.
-REFERENCE_WORDS = 50
+REFERENCE_WORDS = 200
 
 _L1_PENALTY, _L2_PENALTY, _STEPS = 0.05, 0.01, 1000
 
@@ -128,9 +128,10 @@ class _Stems:
         self.stems = pa.concat_arrays([values.filter(wanted) for values, wanted in stems])
         self._token_of_stem = np.concatenate([token_of_word[wanted] for _, wanted in stems])
 
-    def totals(self) -> np.ndarray:
-        """For each entry of ``stems``, the value of all its occurrences."""
-        return np.bincount(self._token_at, self._value_in_text[self._text_at])[self._token_of_stem]
+    def presence(self) -> np.ndarray:
+        """For each entry of ``stems``, the value of one occurrence in each text that has its token."""
+        texts, tokens = np.divmod(pc.unique(self._text_at << 32 | self._token_at).to_numpy(), 1 << 32)
+        return np.bincount(tokens, self._value_in_text[texts])[self._token_of_stem]
 
     def occurrences(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix of texts by ``cues``, row by row: text numbers, cue numbers and values."""
@@ -156,14 +157,17 @@ def _sample_classes(marks: DataFrame, per_class: int) -> tuple[DataFrame, float]
 
 
 def _select_cues(examples: DataFrame, toxic_per_clean: float, max_cues: int) -> pa.Array:
-    """The stems whose frequency in toxic texts most exceeds what the clean texts would lead one to expect."""
+    """The stems whose presence in toxic texts is most surprising, given the clean ones.
+
+    Counting presence, not occurrences, keeps one text that repeats a harmless word from making it a cue.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic in (False, True):
                 for part in slices(batch["text"].filter(pc.equal(batch["toxic"], toxic))):
                     found = _Stems(part)
-                    totals = pa.table({"stem": found.stems, "value": found.totals()})
+                    totals = pa.table({"stem": found.stems, "value": found.presence()})
                     totals = totals.group_by("stem", use_threads=False).aggregate([("value", "sum")])
                     yield from totals.append_column("toxic", pa.repeat(toxic, len(totals))).to_batches()
 
@@ -175,7 +179,7 @@ def _select_cues(examples: DataFrame, toxic_per_clean: float, max_cues: int) ->
             F.expr(f"sum(IF(toxic, 0, value_sum)) * {toxic_per_clean}D AS expected"),
         )
         .where(f"observed > {MIN_LIFT} * expected")
-        .orderBy(F.expr("round(observed - expected, 6)").desc(), "stem")
+        .orderBy(F.expr("round(observed * ln((observed + 0.5) / (expected + 0.5)), 6)").desc(), "stem")
         .limit(max_cues)
     )
     return pa.array(chosen.toArrow()["stem"].to_pylist(), pa.string())
