@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.dates import day_array
+from daybreak.functions.dates import day_array, day_literal
 from daybreak.functions.expressions import text, texts
 from daybreak.operators.calendar import distinct_days
-from daybreak.operators.joins import estimated_bytes, lookup
+from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
 from daybreak.policy import BASE_CURRENCY, DEFAULT_CURRENCY, DEFAULT_RATE
 from daybreak.sources.schemas import RATE
 
+_CARRIES = f"currency = {text(DEFAULT_CURRENCY)}"
+
 
 def quoted_rates(fx_rates: DataFrame) -> DataFrame:
     """Each currency's rate on the days it was quoted. A later row corrects an earlier one."""
@@ -35,21 +37,19 @@ def with_rate(rows: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
     The day's own quote applies if there is one. Otherwise the default currency carries its latest
     earlier quote, or takes the default rate, and any other currency is taken at par.
+
+    What is joined, and measured for a broadcast, is one row per currency and day, however large the feed.
     """
-    carries = f"currency = {text(DEFAULT_CURRENCY)}"
-    standing = "get(standing, least(datediff(feed_date, first_quoted), size(standing) - 1))"
-    return (
-        lookup(rows, _standing_quotes(fx_rates), ["currency"], table_bytes=estimated_bytes(fx_rates))
-        .selectExpr(*rows.columns, f"{standing} AS quote")
-        .selectExpr(
-            *rows.columns,
-            f"""CASE WHEN {carries} THEN coalesce(quote.rate, CAST({DEFAULT_RATE} AS {RATE}))
-                     WHEN quote.feed_date = feed_date THEN quote.rate
-                     ELSE CAST(1 AS {RATE}) END AS rate""",
-            f"""CASE WHEN quote.feed_date = feed_date THEN 'SAME_DAY'
-                     WHEN {carries} AND quote IS NOT NULL THEN 'CARRIED'
-                     ELSE 'DEFAULT' END AS basis""",
-        )
+    standing = _standing_quotes(fx_rates)
+    count, last_quoted = standing.selectExpr("count(*)", f"max(quote_date) FILTER (WHERE {_CARRIES})").first()
+    rate_date = f"IF({_CARRIES}, least(feed_date, {day_literal(last_quoted)}), feed_date) AS rate_date"
+    dated = rows.selectExpr("*", rate_date)
+    return lookup(dated, standing, ["rate_date", "currency"], table_bytes=count * NARROW_ROW_BYTES).selectExpr(
+        *rows.columns,
+        f"coalesce(rate, CAST(IF({_CARRIES}, {DEFAULT_RATE}, 1) AS {RATE})) AS rate",
+        """CASE WHEN quote_date = feed_date THEN 'SAME_DAY'
+                WHEN quote_date IS NOT NULL THEN 'CARRIED'
+                ELSE 'DEFAULT' END AS basis""",
     )
 
 
@@ -68,18 +68,10 @@ def effective_rates(fx_rates: DataFrame, internal_positions: DataFrame, securiti
 
 
 def _standing_quotes(fx_rates: DataFrame) -> DataFrame:
-    """Per currency, the latest quote as of each calendar day from its first quote to its last.
-
-    That turns an as-of join into an equi-join and an array index.
-    """
-    days_standing = "coalesce(datediff(get(quotes, i + 1).feed_date, quote.feed_date), 1)"
+    """Each quote on every ``rate_date`` that it applies to, up to the last quote. That makes the as-of join equal."""
+    next_quoted = "lead(feed_date) OVER (PARTITION BY currency ORDER BY feed_date)"
     return (
         quoted_rates(fx_rates)
-        .groupBy("currency")
-        .agg(F.expr("sort_array(collect_list(struct(feed_date, rate))) AS quotes"))
-        .selectExpr(
-            "currency",
-            "quotes[0].feed_date AS first_quoted",
-            f"flatten(transform(quotes, (quote, i) -> array_repeat(quote, {days_standing}))) AS standing",
-        )
+        .selectExpr("*", f"coalesce(IF({_CARRIES}, date_sub({next_quoted}, 1), NULL), feed_date) AS until")
+        .selectExpr("explode(sequence(feed_date, until)) AS rate_date", "currency", "rate", "feed_date AS quote_date")
     )
