@@ -1,5 +1,6 @@
 """Business-day arithmetic. Business days are Monday to Friday; there are no holidays."""
 
+from bisect import bisect_left
 from collections.abc import Iterable
 from datetime import date, timedelta
 
@@ -52,6 +53,23 @@ def is_among(day: str, days: Iterable[date]) -> str:
     return f"{day} IN ({listed})" if listed else "false"
 
 
+def days_before(day: str, days: Iterable[date]) -> str:
+    """How many of ``days`` lie before the non-null ``day``. It is looked up by date, not searched for."""
+    days = sorted(days)
+    if not days:
+        return "0"
+    span = (days[-1] - days[0]).days + 1
+    counts = ",".join(str(bisect_left(days, days[0] + timedelta(offset))) for offset in range(span))
+    offset = f"least(greatest(datediff({day}, {day_literal(days[0])}), 0), {span})"
+    return f"get(CAST(split('{counts},{len(days)}', ',') AS ARRAY<INT>), {offset})"
+
+
+def followers_among(day: str, days: Iterable[date]) -> str:
+    """Those of ``days`` whose prior business day is ``day``, as an array."""
+    follows = f"{prior_business_day('later')} = {day} AND {is_among('later', days)}"
+    return f"filter(array(date_add({day}, 1), date_add({day}, 2), date_add({day}, 3)), later -> {follows})"
+
+
 def business_day_before(day: date) -> date:
     """:func:`prior_business_day` of a Python date, for working out what a job has to read."""
     return day - timedelta({0: 3, 6: 2}.get(day.weekday(), 1))

@@ -9,6 +9,8 @@ from datetime import date
 
 from daybreak.functions.dates import day_array
 
+BLOCK_LENGTH = 24
+
 
 def entry_type(fields: Mapping[str, str]) -> str:
     """The type of an entry that holds ``fields`` after its date."""
@@ -24,9 +26,21 @@ def padded(series: str, fields: Mapping[str, str], days: Iterable[date]) -> str:
 
 
 def scan(series: str, state_type: str, step: Callable[[str, str], str]) -> str:
-    """The state after each entry of ``series``, as an array of the same length.
+    """The state after each entry of the column ``series``, as an array of the same length.
+
+    ``step(entry, state)`` gives the next state; the one before the first entry is null.
 
-    ``step(entry, states)`` gives the next state from an entry and the array of the states before it.
+    Spark copies a fold's accumulator at every step, so one that gathered all states would take quadratic
+    time. Instead a first fold finds only the state in which each block of entries starts, and the blocks
+    are then filled in independently.
     """
-    start = f"CAST(array() AS ARRAY<{state_type}>)"
-    return f"aggregate({series}, {start}, (states, entry) -> concat(states, array({step('entry', 'states')})))"
+
+    def block(number: str) -> str:
+        return f"slice({series}, {number} * {BLOCK_LENGTH} + 1, {BLOCK_LENGTH})"
+
+    earlier_blocks = f"array_repeat(0, CAST((size({series}) - 1) DIV {BLOCK_LENGTH} AS INT))"
+    across = f"aggregate({block('(size(starts) - 1)')}, element_at(starts, -1), (state, entry) -> {step('entry', 'state')})"
+    starts = f"aggregate({earlier_blocks}, array(CAST(NULL AS {state_type})), (starts, _) -> concat(starts, array({across})))"
+    extended = f"concat(states, array({step('entry', 'element_at(states, -1)')}))"
+    filled = f"aggregate({block('number')}, array(start), (states, entry) -> {extended})"
+    return f"flatten(transform({starts}, (start, number) -> slice({filled}, 2, {BLOCK_LENGTH})))"

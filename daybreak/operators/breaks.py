@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.dates import day_array
+from daybreak.functions.dates import days_before, is_among
 from daybreak.functions.expressions import exprs
 from daybreak.functions.labels import severity
 from daybreak.functions.money import cents, market_value, mean_price, mean_residue, ticks
@@ -94,10 +94,10 @@ def break_episodes(breaks: DataFrame, run_days: Sequence[date]) -> DataFrame:
     """One row per unbroken series of run days on which a holding shows the same type of break."""
     key = ["pool_id", "security_id", "break_type"]
     return (
-        breaks.groupBy(*key, "run_date")
+        breaks.where(is_among("run_date", run_days))
+        .groupBy(*key, "run_date")
         .agg(F.expr("max(mv_impact_cad) AS impact"))
-        .selectExpr("*", f"array_position({day_array(run_days)}, run_date) AS day_number")
-        .where("day_number > 0")
+        .selectExpr("*", f"{days_before('run_date', run_days)} + 1 AS day_number")
         .selectExpr(
             "*", f"day_number - row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY run_date) AS episode"
         )

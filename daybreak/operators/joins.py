@@ -1,20 +1,14 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.dates import day_array
-from daybreak.sources.scratch import checkpoint_counting
-
 MAX_BROADCAST_BYTES = 128 << 20
-DAYS_PER_SPAN = 3
 
-# A generous size in memory for a row of a few ids and numbers, and for a byte of a Parquet file.
+# A generous size in memory for a row of a few ids and numbers.
 NARROW_ROW_BYTES = 256
-_DECOMPRESSION = 20
 
 
 def lookup(
@@ -38,33 +32,6 @@ def lookup(
     return joined.drop("key_hash")
 
 
-def lookup_by_day(
-    facts: DataFrame, series: DataFrame, key: str, days: Sequence[date], daily: Sequence[str]
-) -> DataFrame:
-    """Give each fact its key's row of ``series``, with the ``daily`` arrays reduced to the fact's ``feed_date``.
-
-    Those arrays hold one number or date for each of ``days``, which is compact enough to broadcast
-    for many keys. Beyond that they are cut into spans of a few days, which spreads a hot key's facts.
-    """
-    series, count = checkpoint_counting(series)
-    size = count * (NARROW_ROW_BYTES + 8 * len(daily) * len(days))
-    span = max(len(days), 1) if size <= MAX_BROADCAST_BYTES else DAYS_PER_SPAN
-    constant = [name for name in series.columns if name not in (key, *daily)]
-    spans = series.selectExpr("*", f"explode(sequence(0, {max(len(days) - 1, 0) // span})) AS span").selectExpr(
-        key, "span", *constant, *(f"slice({name}, span * {span} + 1, {span}) AS {name}" for name in daily)
-    )
-    place = f"CAST(array_position({day_array(days)}, feed_date) - 1 AS INT)"
-    placed = facts.selectExpr("*", f"CAST({place} DIV {span} AS INT) AS span", f"{place} % {span} AS place")
-    return lookup(placed, spans, [key, "span"], table_bytes=size).selectExpr(
-        *facts.columns, *constant, *(f"get({name}, place) AS {name}" for name in daily)
-    )
-
-
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark rows that Spark would take for smaller than they are, as it does after an ``explode``."""
     return rows.hint("merge")
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of ``rows`` in memory, judged from the files behind them without running a job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) * _DECOMPRESSION

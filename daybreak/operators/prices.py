@@ -1,20 +1,18 @@
 """From the raw price feed to prices that a fund can be valued on."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.dates import is_among
 from daybreak.functions.expressions import exprs, text
 from daybreak.functions.money import mean_as_double, mean_moved_implausibly, ticks
-from daybreak.functions.series import entry_type, padded, scan
+from daybreak.functions.series import entry_type, scan
 from daybreak.policy import PREFERRED_PRICE_SOURCE
 
 STALE = "CAST(price_timestamp AS DATE) < feed_date"
 
-_QUOTE = {"total": "BIGINT", "count": "BIGINT"}
+SECURITY_DAY = ["feed_date", "security_id"]
+
+_QUOTE = {"total": "BIGINT", "count": "BIGINT", "wanted": "BOOLEAN"}
 
 
 def daily_prices(market_prices: DataFrame) -> DataFrame:
@@ -24,43 +22,33 @@ def daily_prices(market_prices: DataFrame) -> DataFrame:
     """
     return (
         market_prices.where("security_id IS NOT NULL AND price > 0")
-        .groupBy("feed_date", "security_id")
+        .groupBy(*SECURITY_DAY)
         .agg(*exprs(f"sum({ticks('price')}) AS price_total", "count(*) AS valid_rows"))
     )
 
 
-def price_series(daily: DataFrame) -> DataFrame:
-    """One row per security, with its daily prices in ``quotes``."""
-    quote = "struct(feed_date AS day, price_total AS total, valid_rows AS count)"
-    return daily.groupBy("security_id").agg(F.expr(f"collect_list({quote}) AS quotes"))
-
-
-def scrub(daily: DataFrame) -> DataFrame:
+def scrub(daily: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Walk each security's daily prices in date order, keeping the last plausible one.
 
     The first price is accepted. A later one is accepted unless it moves too far from the last
     accepted one, so a bad tick never becomes the yardstick for the next day. Each row has the day's
     ``quote`` and the ``good`` one in force after it.
-    """
-    in_order = price_series(daily).selectExpr("security_id", "sort_array(quotes) AS quotes")
-    return in_order.selectExpr("security_id", f"inline(arrays_zip(quotes, {_good_quotes('quotes')})) AS (quote, good)")
 
-
-def scrub_onto(series: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The same walk over a :func:`price_series`, left as arrays with one entry for each of ``days``.
-
-    An entry of ``quotes`` holds nulls where there was no price; one of ``good`` is null before the first.
+    There is a row for each daily price or, given ``wanted``, for each security and day that occurs in that.
+    A ``quote`` then holds nulls where the day has no price, and ``good`` is null before the first.
     """
-    others = [name for name in series.columns if name != "quotes"]
-
-    def on_days(entries: str) -> str:
-        wanted = f"filter({entries}, (entry, i) -> {is_among('quotes[i].day', days)})"
-        return f"IF(size(quotes) = {len(days)}, {entries}, {wanted}) AS {entries}"
-
+    if wanted is None:
+        days = daily.selectExpr("*", "true AS wanted")
+    else:
+        asked = wanted.where("security_id IS NOT NULL").select(*SECURITY_DAY).distinct()
+        days = daily.join(asked.selectExpr("*", "true AS wanted"), SECURITY_DAY, "full")
+    quote = "struct(feed_date AS day, price_total AS total, valid_rows AS count, wanted)"
     return (
-        series.selectExpr(*others, f"{padded('quotes', _QUOTE, days)} AS quotes")
-        .selectExpr("*", f"{_good_quotes('quotes')} AS good")
-        .selectExpr(*others, on_days("quotes"), on_days("good"))
+        days.groupBy("security_id")
+        .agg(*exprs(f"sort_array(collect_list({quote})) AS quotes", "any(wanted) AS ever_wanted"))
+        .where("ever_wanted")
+        .selectExpr("security_id", f"inline(arrays_zip(quotes, {_good_quotes('quotes')})) AS (quote, good)")
+        .where("quote.wanted")
     )
 
 
@@ -134,8 +122,7 @@ def overlay_prices(market_prices: DataFrame) -> DataFrame:
 def _good_quotes(quotes: str) -> str:
     """For each entry of a series in date order, the last accepted one so far."""
 
-    def keep_good(quote: str, states: str) -> str:
-        good = f"try_element_at({states}, -1)"
+    def keep_good(quote: str, good: str) -> str:
         jumps = mean_moved_implausibly(f"{quote}.total", f"{quote}.count", f"{good}.total", f"{good}.count")
         return f"IF({quote}.count IS NULL OR {jumps}, {good}, {quote})"
 

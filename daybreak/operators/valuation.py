@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.dates import business_day_before, day_array, is_among, on_prior_business_day, prior_business_day
+from daybreak.functions.dates import followers_among, is_among, on_prior_business_day, prior_business_day
 from daybreak.functions.expressions import exprs, text
 from daybreak.functions.money import (
     MONEY,
@@ -18,13 +19,14 @@ from daybreak.functions.money import (
     mean_residue,
     total_market_value,
 )
-from daybreak.functions.series import padded, scan
+from daybreak.functions.series import entry_type, padded, scan
 from daybreak.operators import fx
 from daybreak.operators.frames import stack
-from daybreak.operators.joins import lookup, lookup_by_day, never_broadcast
-from daybreak.operators.prices import price_series, scrub_onto
+from daybreak.operators.joins import NARROW_ROW_BYTES, lookup, never_broadcast
+from daybreak.operators.prices import SECURITY_DAY, scrub
 from daybreak.policy import BASE_CURRENCY, DEFAULT_RATE
 from daybreak.sources.schemas import RATE
+from daybreak.sources.scratch import checkpoint_counting
 
 POSITIONS_VALUE = total_market_value("quantity", "price", "residue", "rate")
 
@@ -41,30 +43,34 @@ _SAME_DAY_VALUE = total_market_value(
 _POOL_DAY = {"gross": MONEY, "stored_base": MONEY}
 
 
-def value_positions(
-    internal: DataFrame,
-    daily_prices: DataFrame,
-    securities_master: DataFrame,
-    fx_rates: DataFrame,
-    days: Sequence[date],
-) -> DataFrame:
-    """Give each position of ``days`` its scrubbed ``price`` (else its book cost) and its ``rate``.
+class Marks(NamedTuple):
+    """The scrubbed and the raw price, and the listing, of ``count`` pairs of security and day."""
 
-    Prices and currency are first put together in one row per security, with an array entry per day.
-    The book is then joined once, and not shuffled at all while those rows are few enough to broadcast.
-    """
-    series = price_series(daily_prices).join(fx.listings(securities_master), "security_id", "full")
-    daily = {
-        "good_date": "good.day",
-        "good_total": "good.total",
-        "good_count": "good.count",
-        "raw_total": "quotes.total",
-        "raw_count": "quotes.count",
-    }
-    marks = scrub_onto(series, days).selectExpr(
-        "security_id", "currency", "listed", *(f"{entries} AS {name}" for name, entries in daily.items())
+    rows: DataFrame
+    count: int
+
+
+def mark_prices(held: DataFrame, daily_prices: DataFrame, securities_master: DataFrame) -> Marks:
+    """The marks of just those securities and days that occur in ``held``."""
+    marks = scrub(daily_prices, held).selectExpr(
+        "quote.day AS feed_date",
+        "security_id",
+        "good.day AS good_date",
+        "good.total AS good_total",
+        "good.count AS good_count",
+        "quote.total AS raw_total",
+        "quote.count AS raw_count",
     )
-    marked = fx.resolve_currency(lookup_by_day(internal, marks, "security_id", days, list(daily))).selectExpr(
+    return Marks(*checkpoint_counting(marks.join(fx.listings(securities_master), "security_id", "left")))
+
+
+def value_positions(positions: DataFrame, marks: Marks, fx_rates: DataFrame) -> DataFrame:
+    """Give each position its scrubbed ``price`` (else its book cost) and its ``rate``.
+
+    Prices and currency come in one join, which shuffles nothing while the marks are few enough to broadcast.
+    """
+    joined = lookup(positions, marks.rows, SECURITY_DAY, table_bytes=marks.count * NARROW_ROW_BYTES)
+    marked = fx.resolve_currency(joined).selectExpr(
         "*",
         f"{mean_price('good_total', 'good_count')} AS good_price",
         f"{mean_residue('good_total', 'good_count')} AS residue",
@@ -113,7 +119,7 @@ def net_asset_values(
     ]
     stored_base = f"CAST(NULL AS {MONEY})"
     if stored_nav is not None:
-        followers = f"filter({day_array(days)}, day -> {prior_business_day('day')} = nav_date)"
+        followers = followers_among("nav_date", days)
         parts.append(stored_nav.selectExpr(f"explode({followers}) AS feed_date", "pool_id", "nav_cad"))
         stored_base = "max(nav_cad)"
     gross = cents(f"coalesce({POSITIONS_VALUE}, 0) + coalesce(max_by(closing_cash, feed_seq), 0)")
@@ -127,7 +133,7 @@ def net_asset_values(
     return (
         pools.join(never_broadcast(series), "pool_id", "left")
         .selectExpr("pool_id", "mgmt_fee_bps", f"{padded('days', _POOL_DAY, days)} AS days")
-        .selectExpr("pool_id", f"inline(arrays_zip(days, {_fee_chain('days', days)})) AS (entry, nav_cad)")
+        .selectExpr("pool_id", f"inline(arrays_zip(days, {_fee_chain('days')})) AS (entry, nav_cad)")
         .selectExpr(
             "entry.day AS nav_date",
             "pool_id",
@@ -203,7 +209,7 @@ def same_day_values(
         f"{mean_residue('price_total', 'valid_rows')} AS raw_residue",
     )
     return (
-        fx.with_security_rate(lookup(internal, raw, ["feed_date", "security_id"]), securities_master, fx_rates)
+        fx.with_security_rate(lookup(internal, raw, SECURITY_DAY), securities_master, fx_rates)
         .where("listed")
         .groupBy("feed_date", "pool_id")
         .agg(F.expr(f"{cents(_SAME_DAY_VALUE)} AS positions_value_cad"))
@@ -229,15 +235,15 @@ def cross_check(valued: DataFrame) -> DataFrame:
     )
 
 
-def _fee_chain(series: str, days: Sequence[date]) -> str:
-    """The NAV of each entry in a pool's ``series``, which has exactly one for each of ``days``."""
-    places = {day: place for place, day in enumerate(sorted(days))}
-    prior_places = ",".join(str(places.get(business_day_before(day), -1)) for day in places) or "-1"
+def _fee_chain(series: str) -> str:
+    """The NAV of each entry in a pool's ``series``."""
 
-    def net_of_fee(entry: str, navs: str) -> str:
+    def net_of_fee(entry: str, before: str) -> str:
+        prior_day = prior_business_day(f"{entry}.day")
+        # A weekend day passes on the NAV that its own fee accrued on, which is Monday's base too.
+        prior_nav = f"CASE {prior_day} WHEN {before}.day THEN {before}.nav WHEN {before}.prior_day THEN {before}.base END"
         gross = f"coalesce({entry}.gross, 0)"
-        prior_nav = f"get({navs}, get(CAST(split('{prior_places}', ',') AS ARRAY<INT>), size({navs})))"
-        fee = daily_fee(f"coalesce({prior_nav}, {entry}.stored_base, {gross})", "mgmt_fee_bps")
-        return cents(f"{gross} - {fee}")
+        nav = cents(f"{gross} - " + daily_fee(f"coalesce({prior_nav}, {entry}.stored_base, {gross})", "mgmt_fee_bps"))
+        return f"named_struct('day', {entry}.day, 'nav', {nav}, 'prior_day', {prior_day}, 'base', {prior_nav})"
 
-    return scan(series, MONEY, net_of_fee)
+    return scan(series, entry_type({"nav": MONEY, "prior_day": "DATE", "base": MONEY}), net_of_fee) + ".nav"

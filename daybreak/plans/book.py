@@ -159,9 +159,8 @@ class Book:
     @cached_property
     def valued_positions(self) -> DataFrame:
         """The internal book with a price and a rate on every row."""
-        return valuation.value_positions(
-            self.internal_positions, self.price_history, self.securities_master, self.fx_rates, self.days
-        )
+        marks = valuation.mark_prices(self.internal_positions, self.price_history, self.securities_master)
+        return valuation.value_positions(self.internal_positions, marks, self.fx_rates)
 
     @cached_property
     def pool_values(self) -> DataFrame:
