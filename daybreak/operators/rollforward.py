@@ -2,20 +2,25 @@
 
 A purchase adds to a holding and moves its weighted-average cost; anything else takes away from it,
 down to zero at most, and leaves the cost alone.
+
+Any run of trades turns a quantity q into ``shift + max(q, floor)``, where the floor is the most that its
+sales would take from an empty holding. So blocks of trades are reduced to those two numbers
+independently, even within one holding, and only the blocks are chained.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import date
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daybreak.functions.dates import day_array, day_literal
+from daybreak.functions.dates import day_array, day_literal, days_before
 from daybreak.functions.expressions import exprs
 from daybreak.operators.calendar import on_day
 from daybreak.operators.frames import stack
+from daybreak.operators.joins import never_broadcast
 from daybreak.policy import QUANTITY_TOLERANCE
+from daybreak.sources.scratch import checkpoint
 
 HOLDING = ["pool_id", "security_id"]
 
@@ -23,67 +28,31 @@ HOLDING = ["pool_id", "security_id"]
 TRADES_PER_BLOCK = 100_000
 
 _OPENING, _PURCHASE, _SALE = range(3)
+_BLOCK = [*HOLDING, "feed_date", "block"]
+_IN_BLOCK = f"OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY feed_seq ROWS UNBOUNDED PRECEDING)"
+_IN_HOLDING = f"OVER (PARTITION BY {', '.join(HOLDING)} ORDER BY feed_date, block)"
+_AMOUNT = "DECIMAL(24,4)"
 
 
 def roll_positions(internal: DataFrame, trades: DataFrame, days: Sequence[date]) -> DataFrame:
     """Quantity and average cost of each holding on each of ``days`` on which something is held.
 
-    The cost is rounded after every purchase, so a holding's trades can only be applied one after
-    another. They stream past in sorted order, in constant memory, and only the state at each
-    day's end is kept.
+    The cost is rounded after every purchase, so purchases can only be applied one after another. They alone
+    go through Python, in constant memory, in chains that end wherever the holding is sold out.
     """
-    spells = (
-        _movements(internal, trades, days)
-        .repartition(*HOLDING)
-        .sortWithinPartitions(*HOLDING, "feed_date", "feed_seq")
-        .select(*HOLDING, "feed_date", "kind", "quantity", "price")
-        .mapInArrow(
-            _cost_walker(days),
-            "pool_id STRING, security_id STRING, first_day INT, day_count INT, "
-            "quantity DECIMAL(24,4), cost_basis_local DECIMAL(24,4)",
-        )
-    )
-    return spells.selectExpr(
-        f"explode(slice({day_array(days)}, first_day + 1, day_count)) AS position_date",
-        *HOLDING,
-        "quantity",
-        "cost_basis_local",
+    moves = _running_totals(_movements(internal, trades, days))
+    blocks = checkpoint(_blocks(moves))
+    costs = _purchase_chains(moves, blocks).mapInArrow(
+        _cost_walker(), f"pool_id STRING, security_id STRING, feed_date DATE, block BIGINT, cost {_AMOUNT}"
     )
+    states = stack([blocks.selectExpr(*_BLOCK, "quantity", "until", "opening_cost AS cost"), costs])
+    latest_cost = f"coalesce(last(cost, true) {_IN_HOLDING}, 0) AS cost_basis_local"
+    return _on_each_day(states.selectExpr("*", latest_cost), days, "quantity", "cost_basis_local")
 
 
 def roll_quantities(internal: DataFrame, trades: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The quantities of :func:`roll_positions`, with even one holding's trades split among tasks.
-
-    Any run of trades turns a quantity q into ``max(q + shift, floor)``, where the floor is the most
-    that is added after one of its sales. Blocks of trades are reduced to those two numbers
-    independently, and only the blocks are chained.
-    """
-    block = [*HOLDING, "feed_date", "block"]
-    to_block_end = f"OVER (PARTITION BY {', '.join(block)} ORDER BY feed_seq DESC ROWS UNBOUNDED PRECEDING)"
-    blocks = (
-        _movements(internal, trades, days)
-        .selectExpr(
-            "*", f"feed_seq DIV {TRADES_PER_BLOCK} AS block", f"IF(kind = {_SALE}, -quantity, quantity) AS delta"
-        )
-        .selectExpr("*", f"sum(delta) {to_block_end} - delta AS added_after")
-        .groupBy(*block)
-        .agg(*exprs("sum(delta) AS shift", f"max(IF(kind = {_SALE}, added_after, NULL)) AS floor"))
-    )
-    in_order = f"OVER (PARTITION BY {', '.join(HOLDING)} ORDER BY feed_date, block)"
-    return (
-        blocks.selectExpr("*", f"CAST(sum(shift) {in_order} AS DECIMAL(30,4)) AS unfloored")
-        .selectExpr(
-            "*",
-            f"CAST(unfloored + greatest(max(floor - unfloored) {in_order}, 0) AS DECIMAL(24,4)) AS quantity",
-            f"lead(feed_date, 1, {day_literal(date.max)}) {in_order} AS until",
-        )
-        .where("quantity > 0 AND feed_date < until")
-        .selectExpr(
-            f"explode(filter({day_array(days)}, day -> day >= feed_date AND day < until)) AS position_date",
-            *HOLDING,
-            "quantity",
-        )
-    )
+    """The quantities of :func:`roll_positions`, which need no sequential pass over the trades at all."""
+    return _on_each_day(_blocks(_running_totals(_movements(internal, trades, days))), days, "quantity")
 
 
 def unexplained_positions(internal: DataFrame, rolled: DataFrame) -> DataFrame:
@@ -123,12 +92,83 @@ def _movements(internal: DataFrame, trades: DataFrame, days: Sequence[date]) ->
     return stack([opening, settled]).dropna(subset=HOLDING)
 
 
-def _cost_walker(days: Sequence[date]):
-    """The task that turns sorted movements into spells of days with one quantity and cost.
+def _running_totals(movements: DataFrame) -> DataFrame:
+    """Each movement with its ``block``, and that block's ``shift`` and ``floor`` up to and including it."""
+    block, delta = f"feed_seq DIV {TRADES_PER_BLOCK} AS block", f"IF(kind = {_SALE}, -quantity, quantity) AS delta"
+    return (
+        movements.selectExpr("*", block, delta)
+        .selectExpr("*", f"sum(delta) {_IN_BLOCK} AS shift")
+        .selectExpr("*", f"max(IF(kind = {_SALE}, -shift, NULL)) {_IN_BLOCK} AS floor")
+    )
+
+
+def _blocks(moves: DataFrame) -> DataFrame:
+    """Per block: the quantity ``before`` it, and the ``quantity`` from its end ``until`` the next block's day.
+
+    ``restart_seq`` is a purchase in the block that finds nothing held, if there is one. It owes nothing to
+    the cost before it, and so starts a new ``chain``.
+    """
+    on_floor = f"FILTER (WHERE kind = {_PURCHASE} AND floor = delta - shift)"
+    restart = "CASE WHEN before <= emptying_floor THEN emptied_seq WHEN before = 0 AND buys_first THEN first_seq END"
+    return (
+        moves.groupBy(*_BLOCK)
+        .agg(
+            *exprs(
+                "sum(delta) AS shift",
+                "max(floor) AS floor",
+                f"max(floor) {on_floor} AS emptying_floor",
+                f"max(feed_seq) {on_floor} AS emptied_seq",
+                "min(feed_seq) AS first_seq",
+                f"min_by(kind, feed_seq) = {_PURCHASE} AS buys_first",
+                f"any(kind = {_PURCHASE}) AS buys",
+                f"max(price) FILTER (WHERE kind = {_OPENING}) AS opening_cost",
+            )
+        )
+        .selectExpr("*", f"CAST(sum(shift) {_IN_HOLDING} AS DECIMAL(30,4)) AS unfloored")
+        .selectExpr(
+            "*",
+            f"CAST(unfloored + greatest(max(floor + shift - unfloored) {_IN_HOLDING}, 0) AS {_AMOUNT}) AS quantity",
+            f"lead(feed_date, 1, {day_literal(date.max)}) {_IN_HOLDING} AS until",
+        )
+        .selectExpr("*", f"lag(quantity, 1, 0) {_IN_HOLDING} AS before")
+        .selectExpr(*_BLOCK, "before", "quantity", "until", "buys", "opening_cost", f"{restart} AS restart_seq")
+        .selectExpr(
+            "*", f"count(restart_seq) {_IN_HOLDING} AS chain", f"first(opening_cost) {_IN_HOLDING} AS first_cost"
+        )
+    )
+
+
+def _purchase_chains(moves: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The purchases that a block's closing cost depends on, with the quantity ``held`` before each, chain by chain."""
+    return (
+        moves.where(f"kind = {_PURCHASE}")
+        .join(never_broadcast(blocks.where("buys").drop("quantity")), _BLOCK)
+        .where("restart_seq IS NULL OR feed_seq >= restart_seq")
+        .repartition(*HOLDING, "chain")
+        .sortWithinPartitions(*HOLDING, "feed_date", "feed_seq")
+        .selectExpr(
+            *_BLOCK,
+            "chain",
+            "coalesce(first_cost, 0) AS first_cost",
+            f"CAST(shift - delta + greatest(before, floor) AS {_AMOUNT}) AS held",
+            "quantity",
+            "price",
+        )
+    )
+
+
+def _on_each_day(states: DataFrame, days: Sequence[date], *columns: str) -> DataFrame:
+    first, end = days_before("feed_date", days), days_before("until", days)
+    return states.where("quantity > 0 AND feed_date < until").selectExpr(
+        f"explode(slice({day_array(days)}, {first} + 1, {end} - {first})) AS position_date", *HOLDING, *columns
+    )
+
+
+def _cost_walker():
+    """The task that turns sorted purchases into the cost at the end of each block.
 
     A closure, so executors need not import this package.
     """
-    calendar = np.array(sorted(days), "datetime64[D]")
 
     def values(column: pa.Array) -> list:
         return column.to_numpy(zero_copy_only=False).tolist()
@@ -136,46 +176,31 @@ def _cost_walker(days: Sequence[date]):
     def to_ticks(decimals: pa.Array) -> list[int]:
         return [int.from_bytes(raw, "little", signed=True) for raw in values(decimals.view(pa.binary(16)))]
 
-    def to_decimals(ticks: Sequence[int]) -> pa.Array:
-        raw = [count.to_bytes(16, "little", signed=True) for count in ticks]
-        return pa.array(raw, pa.binary(16)).view(pa.decimal128(24, 4))
-
-    def as_batch(spells: list[tuple]) -> pa.RecordBatch:
-        pools, securities, firsts, counts, quantities, costs = zip(*spells)
-        columns = [pools, securities, np.int32(firsts), np.int32(counts), to_decimals(quantities), to_decimals(costs)]
-        return pa.record_batch(columns, [*HOLDING, "first_day", "day_count", "quantity", "cost_basis_local"])
+    def as_batch(costs: dict[tuple, int]) -> pa.RecordBatch:
+        raw = pa.array([cost.to_bytes(16, "little", signed=True) for cost in costs.values()], pa.binary(16))
+        return pa.record_batch([*zip(*costs), raw.view(pa.decimal128(24, 4))], [*_BLOCK, "cost"])
 
     def average(paid: int, quantity: int) -> int:
-        size = (2 * abs(paid) + abs(quantity)) // (2 * abs(quantity))
+        size = (2 * abs(paid) + abs(quantity)) // (2 * abs(quantity)) if quantity else 0
         return size if (paid < 0) == (quantity < 0) else -size
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holding, since, quantity, cost = None, 0, 0, 0
+        block, cost = (), 0
         for batch in batches:
-            spells = []
-            for key, day, kind, amount, price in zip(
-                zip(values(batch["pool_id"]), values(batch["security_id"])),
-                calendar.searchsorted(batch["feed_date"].to_numpy(zero_copy_only=False)).tolist(),
-                values(batch["kind"]),
-                to_ticks(batch["quantity"]),
-                to_ticks(batch["price"]),
+            finished = {}
+            for place, first_cost, held, bought, price in zip(
+                zip(*(values(batch[name]) for name in _BLOCK)),
+                *(to_ticks(batch[name]) for name in ("first_cost", "held", "quantity", "price")),
             ):
-                until = day if key == holding else len(calendar)
-                if quantity > 0 and until > since:
-                    spells.append((*holding, since, until - since, quantity, cost))
-                if key != holding:
-                    holding, quantity, cost = key, 0, 0
-                since = day
-                if kind == _SALE:
-                    quantity = max(0, quantity - amount)
-                elif kind == _PURCHASE:
-                    paid, quantity = quantity * cost + amount * price, quantity + amount
-                    cost = average(paid, quantity) if quantity else 0
-                else:
-                    quantity, cost = amount, price
-            if spells:
-                yield as_batch(spells)
-        if quantity > 0:
-            yield as_batch([(*holding, since, len(calendar) - since, quantity, cost)])
+                if block and place != block:
+                    finished[block] = cost
+                # A holding's later chains start with nothing held, so the cost before them has no weight.
+                if place[: len(HOLDING)] != block[: len(HOLDING)]:
+                    cost = first_cost
+                block, cost = place, average(held * cost + bought * price, held + bought)
+            if finished:
+                yield as_batch(finished)
+        if block:
+            yield as_batch({block: cost})
 
     return walk
