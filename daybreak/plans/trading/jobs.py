@@ -1,16 +1,21 @@
 """Jobs on trade reports, and on the positions and cash that follow from them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybreak.functions.dates import day_literal
+from daybreak.functions.dates import is_among
 from daybreak.operators import cash, rollforward, trades
-from daybreak.operators.calendar import distinct_days, latest_day, on_day
+from daybreak.operators.calendar import distinct_days
 from daybreak.operators.frames import as_doubles
 from daybreak.plans import tables
 from daybreak.plans.book import Book
 from daybreak.sources.store import Store
 from daybreak.sources.tables import read_table
 
+_MERGED_DAYS = "merged_trade_days"
+
 
 def position_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening book rolled through the settled trades: quantity and average cost for every day."""
@@ -45,16 +50,25 @@ def trades_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_status_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge the latest day's reports into the current-trade table, building it first if it is absent."""
+    """Merge each day with reports that the current-trade table has not seen, and then the latest day.
+
+    A day is known by its number of reports and its highest sequence number, so one that has grown is merged again.
+    """
     reports, store = read_table(spark, data_dir, "trades"), Store(spark, store_dir)
-    latest = latest_day(reports)
-    if not store.has(tables.CURRENT_TRADES):
-        upsert_trades(store, reports.where(f"feed_date < {day_literal(latest)}"))
-    upsert_trades(store, on_day(reports, latest))
+    extents = {day: extent for day, *extent in reports.groupBy("feed_date").agg(F.count("*"), F.max("feed_seq")).collect()}
+
+    def merge(days: list[date]) -> None:
+        merged = store.note(_MERGED_DAYS, {}) | {day.isoformat(): extents[day] for day in days}
+        upsert_trades(store, reports.where(is_among("feed_date", days)), {_MERGED_DAYS: merged})
+
+    days, seen = sorted(extents), store.note(_MERGED_DAYS, {})
+    if behind := [day for day in days[:-1] if seen.get(day.isoformat()) != extents[day]]:
+        merge(behind)
+    merge(days[-1:])
     return store.read(tables.CURRENT_TRADES).drop("last_feed_seq", "first_month")
 
 
-def upsert_trades(store: Store, reports: DataFrame) -> None:
+def upsert_trades(store: Store, reports: DataFrame, notes: dict | None = None) -> None:
     """Insert new trades into the current-trade table, and replace those that have a later report.
 
     A trade is kept under the month of its first report, and only the months concerned are rewritten.
@@ -66,4 +80,4 @@ def upsert_trades(store: Store, reports: DataFrame) -> None:
         months = distinct_days(known.union(reports.selectExpr("trunc(feed_date, 'month')")), "first_month")
         current = store.read(tables.CURRENT_TRADES, months).drop("first_month")
     merged = trades.merge_reports(reports, current).selectExpr("*", "trunc(first_feed_date, 'month') AS first_month")
-    store.publish(tables.CURRENT_TRADES.replace(merged, months, rebalance=False))
+    store.publish(tables.CURRENT_TRADES.replace(merged, months, rebalance=False), notes=notes)

@@ -1,6 +1,6 @@
 import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from daybreak.operators import rollforward
 from daybreak.plans import tables
@@ -28,26 +28,51 @@ def test_purchases_average_the_cost_and_sales_stop_at_zero(spark, data):
     assert rolled == [(MON, 10, 1), (WED, 25, Decimal("1.6667")), (FRI, 1, 7)]
 
 
-def test_quantities_from_blocks_equal_those_from_the_walk(spark, frame, monkeypatch):
-    monkeypatch.setattr(rollforward, "TRADES_PER_BLOCK", 37)
-    draw, days = random.Random(1), [MON, TUE, THU, FRI]
-    opening = frame("internal_positions", [position(MON, "P", "A", -40), position(MON, "P", "B", 40)])
-    reports = [
-        trade(
-            draw.choice([TUE, WED, THU, FRI]),
-            "P",
-            draw.choice("AAABCDEF"),
-            draw.choice(["BUY", "SELL"]),
-            draw.randint(-5, 30),
-            1,
-        )
-        for _ in range(3000)
-    ]
+def test_blocks_and_chains_give_what_one_trade_after_another_gives(spark, frame, monkeypatch):
+    monkeypatch.setattr(rollforward, "TRADES_PER_BLOCK", 370)
+    draw, days, names = random.Random(1), [MON, TUE, THU, FRI], ["A"] * 30 + [f"S{number}" for number in range(60)]
+    held = {name: (draw.randint(-40, 40), Decimal(3)) for name in names[::2]}
+    opening = frame("internal_positions", [position(MON, "P", name, *state) for name, state in held.items()])
+    sides, reports = ["BUY", "SELL"], []
+    for day in draw.choices([TUE, WED, THU, FRI], k=3000):
+        reports.append(trade(day, "P", draw.choice(names), draw.choice(sides), draw.randint(-5, 30), draw.randint(1, 9)))
+    expected = []
+    for day in (MON, TUE, WED, THU, FRI):
+        for report in (report for report in reports if report["feed_date"] == day):
+            (quantity, cost), traded = held.get(report["security_id"], (0, Decimal(0))), report["quantity"]
+            after = quantity + traded if report["side"] == "BUY" else max(quantity - traded, 0)
+            if report["side"] == "BUY":
+                cost = (quantity * cost + traded * report["price"]) / after if after else Decimal(0)
+            held[report["security_id"]] = after, cost.quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        expected += [(day, "P", name, *state) for name, state in sorted(held.items()) if state[0] > 0 and day in days]
+
     trades = frame("trades", reports)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        walked = rollforward.roll_positions(opening, trades, days).drop("cost_basis_local").collect()
-    assert len(walked) > 10
-    assert sorted(rollforward.roll_quantities(opening, trades, days).collect()) == sorted(walked)
+        assert sorted(rollforward.roll_positions(opening, trades, days).collect()) == expected
+    assert sorted(rollforward.roll_quantities(opening, trades, days).collect()) == [row[:-1] for row in expected]
+
+
+def test_only_purchases_are_walked_and_a_sold_out_holding_by_several_tasks(spark, frame, monkeypatch):
+    monkeypatch.setattr(rollforward, "TRADES_PER_BLOCK", 10)
+    opening = frame("internal_positions", [position(MON, "P", name, 5, 1) for name in ("hot", "untraded", "sold")])
+    cycle = [*[trade(TUE, "P", "hot", "BUY", 1, 2)] * 29, trade(TUE, "P", "hot", "SELL", 99, 2)]
+    trades = frame("trades", [*cycle * 40, trade(TUE, "P", "sold", "SELL", 3, 2)])
+    moves = rollforward._running_totals(rollforward._movements(opening, trades, [MON, TUE]))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chains = rollforward._purchase_chains(moves, rollforward._blocks(moves))
+        walked = chains.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {(row.security_id, row.quantity) for row in walked} == {("hot", 1)}
+    assert len({row.task for row in walked}) > 4
+
+
+def test_days_that_came_since_the_last_merge_are_not_skipped(spark, data, store):
+    def current(*days) -> list[str]:
+        reports = [{"feed_date": day, "trade_id": f"T{number}"} for number, day in enumerate(days)]
+        return sorted(row.trade_id for row in jobs.trade_status_upsert(spark, data(trades=reports), store.root).collect())
+
+    assert current() == []
+    assert current(MON, TUE) == ["T0", "T1"]
+    assert current(MON, TUE, WED, THU, MON) == ["T0", "T1", "T2", "T3", "T4"]
 
 
 def test_merging_days_twice_or_out_of_order_gives_the_same_trades(store, frame):

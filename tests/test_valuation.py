@@ -1,8 +1,10 @@
 """Hand-worked cases of pricing and valuation."""
 
+import random
 from datetime import timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
+from daybreak.functions.dates import business_day_before
 from daybreak.plans.pricing import jobs as pricing
 from daybreak.plans.valuation import jobs
 from tests.building import FRI, MON, NEXT_MON, SAT, THU, TUE, WED, cash, pool, position, price, rate, security
@@ -22,6 +24,27 @@ def test_a_move_of_exactly_a_quarter_between_thirds_is_accepted(spark, data):
     assert all(row.accepted for row in pricing.scrubbed_prices(spark, data(market_prices=quotes)).collect())
 
 
+def test_the_scrub_and_the_fee_chain_carry_their_state_through_years_of_days(spark, data):
+    draw = random.Random(0)
+    days = [MON + timedelta(offset) for offset in range(1000) if draw.random() < 0.95]
+    quotes = {day: draw.randint(80, 130) for day in days[5:] if draw.random() < 0.8}
+    good, navs = None, {}
+    for day in days:
+        if day in quotes and (good is None or 4 * abs(quotes[day] - good) <= good):
+            good = quotes[day]
+        gross = Decimal(good or 7)
+        fee = navs.get(business_day_before(day), gross) / 10
+        navs[day] = gross - fee.quantize(Decimal("0.01"), ROUND_HALF_UP)
+    folder = data(
+        pools=[pool("P", fee_bps=365_000)],
+        securities_master=[security("S")],
+        internal_positions=[position(day, "P", "S", 1, cost=7) for day in days],
+        market_prices=[price(day, "S", amount) for day, amount in quotes.items()],
+    )
+    found = {row.nav_date: row.nav_cad for row in jobs.nav_by_pool(spark, folder).collect()}
+    assert found == {day: float(nav) for day, nav in navs.items()}
+
+
 def test_only_the_dollar_is_carried_across_gaps(spark, data):
     folder = data(
         securities_master=[security("S", "EUR")],
