@@ -2,34 +2,48 @@
 
 An *assistant* is a picklable function that takes the instructions and a JSON request and returns the
 model's reply as text. It runs on the executors, so it should pick up its credentials there.
+
+A *channel* carries one round of questions to an assistant, or to recorded replies in its place. It takes
+the instructions, the breaks with their ``evidence`` and the round's number from 1. For each break that it
+can ask about, it returns the ``response``, which ``attempt`` that was, and whether it ``may_retry``.
 """
 
 import json
 import logging
+import re
+import time
 from collections.abc import Callable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybreak.operators.analyses import validate
+from daybreak.functions.expressions import exprs
+from daybreak.operators.analyses import POSITION_DAY, validate
 from daybreak.operators.evidence import FLAGS
+from daybreak.operators.frames import stack
+from daybreak.operators.joins import lookup
 from daybreak.operators.triage import OPINION, apply_opinions
-from daybreak.policy import OWNER_TEAMS, PRIORITIES, ROOT_CAUSES
-from daybreak.sources.scratch import checkpoint
+from daybreak.sources.chat_service import REPLY_SCHEMA
+from daybreak.sources.scratch import checkpoint, checkpoint_counting
 
 Assistant = Callable[[str, str], str]
+Channel = Callable[[str, DataFrame, int], DataFrame]
+
+PARALLEL_CALLS = 16
 
 INSTRUCTIONS = f"""\
 The request lists disagreements between a fund manager's book and its custodian's on one day, each
-with the evidence at hand. Answer with one JSON object and nothing else:
-{{"analyses": [{{"break_id": ..., "root_cause": ..., "owner_team": ..., "priority": ..., "resolution_note": ...}}]}}
-root_cause is one of: {", ".join(ROOT_CAUSES)}.
-owner_team is one of: {", ".join(OWNER_TEAMS)}.
-priority is one of: {", ".join(PRIORITIES)}, the most urgent first; it normally follows the severity.
-resolution_note tells that team, in a sentence or two, what to check first.
+with the evidence at hand. Answer with one JSON object that fits this schema, and nothing else:
+{json.dumps(REPLY_SCHEMA)}
+Priorities are listed with the most urgent first; the priority normally follows the severity.
+resolution_note tells the owner team, in a sentence or two, what to check first.
 Judge from the evidence alone, and answer UNKNOWN where it supports nothing else."""
 
+_CODE_FENCE = r"(?s)\A```[^\n]*\n(.*\n)```(?:\r?\n)?(?!.)"
+_ASK_AGAIN = "verdict <> 'VALID' AND may_retry"
+
 SENT_FIELDS = (
     "break_id",
     "pool_id",
@@ -45,46 +59,120 @@ SENT_FIELDS = (
 )
 
 
-def consult(triaged: DataFrame, assistant: Assistant, breaks_per_call: int = 25, parallel_calls: int = 16) -> DataFrame:
-    """Let ``assistant`` overrule the rules on exceptions that carry their evidence.
+def consult(triaged: DataFrame, channel: Channel) -> DataFrame:
+    """Let the replies from ``channel`` overrule the rules on open exceptions that carry their evidence.
+
+    An attempt fails if the call does, or if the reply leaves the break out or does not fit the schema; a code
+    fence around it is forgiven. A break that runs out of attempts keeps the rules' triage. Adds ``attempts``
+    and the ``outcome``: ANSWERED, RETRIED, FAILED or, without an attempt, SKIPPED. Replies are checkpointed,
+    so that later steps neither pay for them again nor see different ones.
+    """
+    evidence = f"to_json(struct({', '.join(SENT_FIELDS)})) AS evidence"
+    pending = requests = triaged.where("status = 'OPEN'").selectExpr("break_id", *POSITION_DAY, evidence)
+    rounds, unanswered = [], True
+    while unanswered:
+        replies = _validated(channel(INSTRUCTIONS, pending, len(rounds) + 1))
+        replies, unanswered = checkpoint_counting(replies, _ASK_AGAIN)
+        rounds.append(replies.where(f"NOT ({_ASK_AGAIN})"))
+        pending = requests.join(replies.where(_ASK_AGAIN), "break_id", "left_semi")
+
+    opinion = f"IF(verdict = 'VALID', struct({', '.join(OPINION)}, CAST(NULL AS BIGINT) AS analysis_id), NULL)"
+    last_words = stack(rounds).selectExpr("break_id", "attempt", f"{opinion} AS opinion")
+    consulted = triaged.join(last_words, "break_id", "left").selectExpr(
+        "* EXCEPT (attempt)",
+        "coalesce(attempt, 0) AS attempts",
+        """CASE WHEN attempt IS NULL THEN 'SKIPPED' WHEN opinion IS NULL THEN 'FAILED'
+                WHEN attempt = 1 THEN 'ANSWERED' ELSE 'RETRIED' END AS outcome""",
+    )
+    return apply_opinions(consulted)
+
+
+def attempt_counts(consulted: DataFrame, *keys: str) -> DataFrame:
+    """The breaks, attempts, failed attempts and fallbacks to the rules in each group of :func:`consult`'s rows."""
+    answered = "count_if(outcome IN ('ANSWERED', 'RETRIED'))"
+    return consulted.groupBy(*keys).agg(
+        *exprs(
+            "count(*) AS breaks",
+            "sum(attempts) AS attempts",
+            f"sum(attempts) - {answered} AS failed_attempts",
+            f"count_if(status = 'OPEN') - {answered} AS fallbacks",
+        )
+    )
+
+
+def calling(
+    assistant: Assistant,
+    parallel_calls: int = PARALLEL_CALLS,
+    breaks_per_call: int = 25,
+    max_attempts: int = 3,
+    first_pause_seconds: float = 1.0,
+) -> Channel:
+    """The channel to a live ``assistant``. The pause before each further round is twice the one before."""
+
+    def ask(instructions: str, requests: DataFrame, attempt: int) -> DataFrame:
+        if attempt > 1:
+            time.sleep(first_pause_seconds * 2 ** (attempt - 2))
+        return (
+            requests.select("run_date", "break_id", "evidence")
+            .repartition(parallel_calls, "break_id")
+            .sortWithinPartitions("run_date", "break_id")
+            .mapInArrow(_caller(assistant, instructions, breaks_per_call), "break_id STRING, response STRING")
+            .selectExpr("*", f"{attempt}L AS attempt", f"{attempt < max_attempts} AS may_retry")
+        )
+
+    return ask
+
 
-    Every open break is sent, in requests of a bounded size. It keeps its rule-based triage if the
-    call fails, the reply leaves it out, or the reply does not fit the triage schema. The replies
-    are checkpointed, so that later steps neither pay for them again nor see different ones.
+def replaying(analyses: DataFrame) -> Channel:
+    """The channel to recorded ``analyses``: each attempt gets the next one on the break's position and day.
+
+    A position may have any number of recordings, so the second round does not take them one by one. It goes
+    straight to the one that ends the attempts, and counts those in between as failed.
     """
-    requests = (
-        triaged.where("status = 'OPEN'")
-        .selectExpr("run_date", "break_id", f"to_json(struct({', '.join(SENT_FIELDS)})) AS evidence")
-        .repartition(parallel_calls, "break_id")
-        .sortWithinPartitions("run_date", "break_id")
+    recordings = analyses.dropna(subset=POSITION_DAY).selectExpr(
+        *POSITION_DAY, "response", "struct(received_at, analysis_id, response) AS recording"
     )
-    replies = checkpoint(requests.mapInArrow(_caller(assistant, breaks_per_call), "break_id STRING, response STRING"))
-    opinions = (
-        validate(replies)
-        .where("verdict = 'VALID'")
-        .selectExpr("break_id", f"struct({', '.join(OPINION)}, CAST(NULL AS BIGINT) AS analysis_id) AS opinion")
+    ends = _validated(recordings).groupBy(*POSITION_DAY).agg(
+        *exprs(
+            "min(recording).response AS first_response",
+            "coalesce(min(recording) FILTER (WHERE verdict = 'VALID'), max(recording)) AS last",
+        )
     )
-    return apply_opinions(triaged.join(opinions, "break_id", "left"))
+    ends = checkpoint(ends)
+    last_ones = ends.selectExpr(*POSITION_DAY, "struct(last.received_at, last.analysis_id) AS last")
+    played = lookup(analyses, last_ones, POSITION_DAY, "inner").where("struct(received_at, analysis_id) <= last")
+    scripts = checkpoint(ends.join(played.groupBy(*POSITION_DAY).count(), POSITION_DAY))
+
+    def ask(instructions: str, requests: DataFrame, number: int) -> DataFrame:
+        response, attempt = ("first_response", "1L") if number == 1 else ("last.response", "count")
+        return lookup(requests, scripts, POSITION_DAY, "inner").selectExpr(
+            "break_id", f"{response} AS response", f"{attempt} AS attempt", f"{attempt} < count AS may_retry"
+        )
+
+    return ask
+
+
+def _validated(replies: DataFrame) -> DataFrame:
+    return validate(replies.withColumn("response", F.regexp_replace("response", _CODE_FENCE, "$1")))
 
 
-def _caller(assistant: Assistant, breaks_per_call: int):
+def _caller(assistant: Assistant, instructions: str, breaks_per_call: int):
     """The task that sends a partition's breaks. A closure, so executors need not import this package."""
 
-    def ask(evidence: dict[str, str]) -> dict[str, str]:
+    def ask(evidence: dict[str, str]) -> list[str | None]:
         request = '{"breaks": [' + ", ".join(evidence.values()) + "]}"
         try:
-            analyses = json.loads(assistant(INSTRUCTIONS, request))["analyses"]
-            by_break = {str(item.get("break_id")): item for item in analyses if isinstance(item, dict)}
+            analyses = json.loads(re.sub(_CODE_FENCE, r"\1", assistant(instructions, request)))["analyses"]
+            by_break = {str(item.get("break_id")): json.dumps(item) for item in analyses if isinstance(item, dict)}
         except Exception as error:
-            logging.getLogger("daybreak").warning("%d breaks stay with the rules: %r", len(evidence), error)
-            return {}
-        return {break_id: json.dumps(by_break[break_id]) for break_id in evidence if break_id in by_break}
+            logging.getLogger("daybreak").warning("the call about %d breaks failed: %r", len(evidence), error)
+            by_break = {}
+        return [by_break.get(break_id) for break_id in evidence]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, day in groupby(rows, key=lambda row: row["run_date"]):
             while evidence := {row["break_id"]: row["evidence"] for row in islice(day, breaks_per_call)}:
-                if replies := ask(evidence):
-                    yield pa.record_batch({"break_id": list(replies), "response": list(replies.values())})
+                yield pa.record_batch({"break_id": list(evidence), "response": pa.array(ask(evidence), pa.string())})
 
     return send

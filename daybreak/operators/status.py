@@ -19,6 +19,7 @@ ESCALATION_RULES = (
     ("HIGH_BREAK", "Reconciliation team lead", "breaks_high", "> 0"),
     ("LOW_DQ_SCORE", "Data Management", "dq_score", f"< {WATCH_SCORE}"),
 )
+FAILED_STEP_OWNER = "Pipeline owner"
 
 
 def quality_by_day(check_results: DataFrame) -> DataFrame:
@@ -104,6 +105,35 @@ def escalations(status: DataFrame) -> DataFrame:
     return fired.drop("fires")
 
 
+def failed_steps(step_log: DataFrame) -> DataFrame:
+    """One escalation per step, date and delivery that has failed, with its latest failure.
+
+    It has ``recovered`` if that step and date succeeded with a higher delivery, or later with the same one.
+    """
+    failed = "FILTER (WHERE outcome = 'FAILED')"
+    attempts = step_log.groupBy("step", "first_day", "delivery").agg(
+        *exprs(
+            f"max(struct(started_at, reason, error)) {failed} AS failure",
+            "max(struct(delivery, started_at)) FILTER (WHERE outcome = 'OK') AS success",
+        )
+    )
+    recovered = "max(success) OVER (PARTITION BY step, first_day) > struct(delivery, failure.started_at AS started_at)"
+    return (
+        attempts.selectExpr("*", f"({recovered}) IS TRUE AS recovered")
+        .where("failure IS NOT NULL")
+        .selectExpr(
+            "first_day AS run_date",
+            "delivery",
+            "step AS step_name",
+            "failure.reason",
+            f"{text(FAILED_STEP_OWNER)} AS escalate_to",
+            "'immediately' AS due",
+            "recovered",
+            "failure.error AS detail",
+        )
+    )
+
+
 def weekly_rollup(status: DataFrame, week_end: date | None = None) -> DataFrame:
     """The five business days up to ``week_end``; without one, every week up to its Friday."""
     if week_end is None:

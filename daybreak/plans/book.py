@@ -9,9 +9,10 @@ from functools import cache, cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.errors import RefusedError
-from daybreak.functions.dates import business_day_before, day_literal
+from daybreak.functions.dates import business_day_before, day_literal, is_among
 from daybreak.operators import breaks, cash, evidence, holdings, prices, quality, triage, valuation
 from daybreak.operators.calendar import distinct_days
+from daybreak.operators.frames import stack
 from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
 from daybreak.plans import tables
 from daybreak.session import side_by_side
@@ -200,6 +201,57 @@ class Book:
         return Results(checks, exceptions, nav, self.holdings(nav))
 
 
+class Period(Book):
+    """Some days of a whole book. Only prices, recent trades and the fee chain reach back before them.
+
+    A NAV that ``store`` holds is read from there and not worked out again.
+    """
+
+    def __init__(self, whole: Book, days: Iterable[date], store: Store | None = None):
+        days = sorted(days)
+        super().__init__(whole.spark, whole.table, lambda: days)
+        self._whole, self._store = whole, store
+        self._valued = store.days(tables.NAV) if store else set()
+        self._prior_days = set(map(business_day_before, days)).difference(days)
+        self._so_far = f"feed_date <= {day_literal(max(days, default=None))}"
+
+    def feed(self, name: str) -> DataFrame:
+        return self.table(name).where(is_among("feed_date", self.days))
+
+    def feed_with_prior_days(self, name: str) -> DataFrame:
+        return self.table(name).where(is_among("feed_date", [*self.days, *self._prior_days]))
+
+    @cached_property
+    def price_history(self) -> DataFrame:
+        return prices.daily_prices(self.table("market_prices").where(self._so_far))
+
+    @cached_property
+    def trade_history(self) -> DataFrame:
+        return self.table("trades").where(self._so_far)
+
+    @cached_property
+    def prior_nav(self) -> DataFrame | None:
+        prior_days = self._prior_days.intersection(self._whole.days)
+        unvalued, chain = set(self._whole.days) - self._valued, set()
+        links = prior_days & unvalued
+        while links:
+            chain |= links
+            links = unvalued.intersection(map(business_day_before, links))
+        parts = [Period(self._whole, days, self._store).nav for days in (chain, prior_days - chain) if days]
+        return checkpoint(stack(parts).where(is_among("nav_date", prior_days))) if parts else None
+
+    @cached_property
+    def pool_values(self) -> DataFrame:
+        return self.nav if self._is_valued() else super().pool_values
+
+    @cached_property
+    def nav(self) -> DataFrame:
+        return self._store.read(tables.NAV, self.days) if self._is_valued() else super().nav
+
+    def _is_valued(self) -> bool:
+        return bool(self.days) and self._valued.issuperset(self.days)
+
+
 class DaysOfBook(Book):
     """Some days of the book in a store, at a cost that does not grow with the history before them.
 

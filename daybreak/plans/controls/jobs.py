@@ -11,7 +11,8 @@ from daybreak.functions.expressions import text
 from daybreak.operators import controls, holdings, prices, trades, valuation
 from daybreak.operators.calendar import latest_day, on_day
 from daybreak.operators.frames import as_doubles, stack
-from daybreak.plans.book import Book
+from daybreak.plans import tables
+from daybreak.plans.book import Book, Period
 from daybreak.session import side_by_side
 from daybreak.sources.store import Store, Table
 
@@ -48,14 +49,14 @@ def unsettled_trade_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unsettled_trades(Book.open(spark, data_dir)).rows
 
 
-def client_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pool's clients, ranked by the value of their holding on the latest day."""
-    return as_doubles(_client_concentration(Book.open(spark, data_dir)).rows)
+def client_concentration(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each pool's clients, ranked by the value of their holding on the latest day, as stored if it is."""
+    return as_doubles(_client_concentration(Book.open(spark, data_dir), Store(spark, store_dir)).rows)
 
 
-def break_severity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exception's severity, worked out again from its stored impact."""
-    return as_doubles(_severity_check(Book.open(spark, data_dir)).rows)
+def break_severity_check(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every stored exception's severity, worked out again from its impact. Days not stored are reconciled afresh."""
+    return as_doubles(_severity_check(Book.open(spark, data_dir), Store(spark, store_dir)).rows)
 
 
 def run_control_checks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -71,8 +72,9 @@ def pool_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_controls(book: Book, store: Store) -> DataFrame:
     """Replace all seven controls' rows in ``store`` together, and count them from there."""
-    found = side_by_side(book.spark, [partial(control, book) for control in CONTROLS.values()])
-    findings = dict(zip(CONTROLS, found))
+    checks = {name: partial(control, book) for name, control in FEED_CONTROLS.items()}
+    checks |= {name: partial(control, book, store) for name, control in RESULT_CONTROLS.items()}
+    findings = dict(zip(checks, side_by_side(book.spark, list(checks.values()))))
     store.publish(*(control_table(name).replace(finding.rows) for name, finding in findings.items()))
     return stack(
         store.read(control_table(name)).selectExpr(
@@ -118,20 +120,27 @@ def _unsettled_trades(book: Book) -> Finding:
     return Finding(day, trades.overdue(on_day(book.trades, day)))
 
 
-def _client_concentration(book: Book) -> Finding:
-    return Finding(max(book.days, default=None), holdings.concentration(book.holdings(book.nav, book.days[-1:])))
+def _client_concentration(book: Book, store: Store) -> Finding:
+    day = max(book.days, default=None)
+    if day in store.days(tables.HOLDINGS):
+        return Finding(day, holdings.concentration(store.read(tables.HOLDINGS, [day])))
+    return Finding(day, holdings.concentration(book.holdings(book.nav, book.days[-1:])))
 
 
-def _severity_check(book: Book) -> Finding:
-    return Finding(None, controls.severity_check(book.exceptions))
+def _severity_check(book: Book, store: Store) -> Finding:
+    if not store.has(tables.EXCEPTIONS):
+        return Finding(None, controls.severity_check(book.exceptions))
+    exceptions = store.read(tables.EXCEPTIONS)
+    if unstored := set(book.days) - store.days(tables.EXCEPTIONS):
+        exceptions = exceptions.unionByName(Period(book, unstored).exceptions)
+    return Finding(None, controls.severity_check(exceptions))
 
 
-CONTROLS = {
+FEED_CONTROLS = {
     "position_breaks_latest": _position_breaks,
     "price_gaps": _price_gaps,
     "duplicate_prices": _duplicate_prices,
     "pool_market_value": _pool_market_value,
     "unsettled_trade_aging": _unsettled_trades,
-    "client_concentration": _client_concentration,
-    "break_severity_check": _severity_check,
 }
+RESULT_CONTROLS = {"client_concentration": _client_concentration, "break_severity_check": _severity_check}

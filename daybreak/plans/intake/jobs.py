@@ -13,6 +13,11 @@ from daybreak.sources.store import Store
 from daybreak.sources.tables import read_table
 
 
+def dated_deliveries(spark: SparkSession, data_dir: str) -> Inbox:
+    """The data folder's delivered lines, without those of the masters."""
+    return Inbox(read_table(spark, data_dir, "feed_lines").where(f"folder <> '{MASTERS_FOLDER}'"))
+
+
 def feed_line_faults(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the delivered lines that cannot be loaded, each with what is wrong with it."""
     store = Store(spark, store_dir)
@@ -22,7 +27,7 @@ def feed_line_faults(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each day's delivery as a whole, without loading anything."""
-    return Inbox(read_table(spark, data_dir, "feed_lines")).feed_verdicts()
+    return dated_deliveries(spark, data_dir).feed_verdicts()
 
 
 def load_reference_data(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -39,7 +44,7 @@ def load_reference_data(spark: SparkSession, data_dir: str, store_dir: str | Non
 def load_feed_days(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Land the accepted deliveries in the six feed tables, and return their control totals."""
     store = loading.open_store(spark, data_dir, store_dir)
-    loading.load_feeds(store, Inbox(read_table(spark, data_dir, "feed_lines")))
+    loading.load_feeds(store, dated_deliveries(spark, data_dir))
     return loading.feed_totals(store)
 
 

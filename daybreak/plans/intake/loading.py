@@ -1,13 +1,15 @@
 """Publishing accepted deliveries to a store."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybreak.functions.expressions import exprs, text
-from daybreak.operators.deliveries import MASTERS_FOLDER, Inbox, latest_accepted
+from daybreak.operators.calendar import distinct_days
+from daybreak.operators.deliveries import MASTERS_FOLDER, Accepted, Inbox, judge_feeds, latest_accepted
 from daybreak.operators.frames import stack
 from daybreak.plans import tables
 from daybreak.sources.schemas import FEEDS, MASTERS, ddl
@@ -27,7 +29,11 @@ CONTROL_COLUMNS = {
     "cash_ledger": "closing_cash",
 }
 
+# Notes in the store: the deliveries that it holds, the first free feed_seq, and the range that each date uses.
 LOADED_DELIVERIES = "loaded_deliveries"
+LOADED_MASTERS = "loaded_masters"
+NEXT_FEED_SEQ = "next_feed_seq"
+FEED_SEQ_RANGES = "feed_seq_ranges"
 
 
 def open_store(spark: SparkSession, data_dir: str | None, store_dir: str | None = None) -> Store:
@@ -43,42 +49,76 @@ def quarantine(store: Store, inbox: Inbox) -> None:
 
 
 def load_masters(store: Store, inbox: Inbox) -> int | None:
-    """Replace all four masters by their highest acceptable delivery, and return its number."""
-    verdicts = _judged(inbox.master_verdicts(), tables.MASTER_VERDICTS)
+    """Replace all four masters by their highest acceptable delivery, and return its number.
+
+    It is skipped if the store holds a higher one.
+    """
+    verdicts = judged(inbox.master_verdicts(), tables.MASTER_VERDICTS)
+    held = store.note(LOADED_MASTERS)
     delivery = verdicts.where("verdict = 'ACCEPTED'").selectExpr("max(delivery)").collect()[0][0]
+    if delivery is not None and _is_older(delivery, held, "the masters"):
+        delivery = None
     editions = [] if delivery is None else MASTERS
     store.publish(
         tables.MASTER_VERDICTS.replace(verdicts),
         *(tables.INPUTS[name].replace(inbox.rows(name, {MASTERS_FOLDER: delivery})) for name in editions),
+        notes={LOADED_MASTERS: held if delivery is None else delivery},
     )
     return delivery
 
 
 def load_feeds(store: Store, inbox: Inbox) -> dict[date, int]:
-    """Replace each date that has an accepted delivery in all six feeds; returns what was loaded."""
-    accepted, changes, notes = plan_feed_load(store, inbox)
+    """Replace each date that has an accepted delivery in all six feeds; returns what was loaded.
+
+    A delivery is skipped, and its verdict marked ``superseded``, if its date holds a higher one already.
+    """
+    verdicts = judged(judge_feeds(inbox.tallies()), tables.FEED_VERDICTS)
+    held = store.note(LOADED_DELIVERIES, {})
+    accepted = {
+        day: found
+        for day, found in latest_accepted(verdicts).items()
+        if not _is_older(found.delivery, held.get(day.isoformat()), day.isoformat())
+    }
+    loaded = {day: found.delivery for day, found in accepted.items()}
+    notes = {LOADED_DELIVERIES: held | {day.isoformat(): delivery for day, delivery in loaded.items()}}
+    changes = [record_verdicts(store, verdicts, notes[LOADED_DELIVERIES])]
+    if loaded:
+        notes |= _reserve_feed_seqs(store, accepted)
+        shifts = {day.isoformat(): notes[FEED_SEQ_RANGES][day.isoformat()][-1] for day in loaded}
+        feed_seq = F.expr(f"feed_seq + {_by_date('feed_date', shifts)}")
+        rows = {feed: inbox.rows(feed, by_folder(loaded)).withColumn("feed_seq", feed_seq) for feed in FEEDS}
+        changes += [tables.INPUTS[feed].replace(rows[feed], loaded) for feed in FEEDS] + reopen(store, min(loaded))
     store.publish(*changes, notes=notes)
-    return accepted
+    return loaded
+
+
+def judged(verdicts: DataFrame, report: Table) -> DataFrame:
+    """Work ``verdicts`` out once, and warn of any rejection."""
+    verdicts, rejected = checkpoint_counting(verdicts, "verdict <> 'ACCEPTED'")
+    if rejected:
+        log.warning("rejected deliveries: %d; the table %s says why", rejected, report.name)
+    return verdicts
 
 
-def plan_feed_load(
-    store: Store, inbox: Inbox, also_replace: Collection[date] = ()
-) -> tuple[dict[date, int], list[Change], dict]:
-    """The deliveries to load, with the changes and notes that load them.
+def record_verdicts(store: Store, verdicts: DataFrame, held: Mapping[str, int | None]) -> Change:
+    """Keep the latest verdict on every dated delivery, and whether the store holds a higher delivery."""
+    verdicts = verdicts.drop("line_ids")
+    if store.has(tables.FEED_VERDICTS):
+        earlier = store.read(tables.FEED_VERDICTS, distinct_days(verdicts)).select(*verdicts.columns)
+        verdicts = verdicts.unionByName(earlier.join(verdicts, ["feed_date", "delivery"], "left_anti"))
+    superseded = f"(delivery < {_by_date('feed_date', held)}) IS TRUE AS superseded"
+    return tables.FEED_VERDICTS.replace(verdicts.selectExpr("*", superseded), days=())
 
-    A date in ``also_replace`` is emptied if none of its deliveries is accepted. Every day from the
-    earliest replaced one onward counts as unfinished again, since prices, rates and fees carry over.
-    """
-    verdicts = _judged(inbox.feed_verdicts(), tables.FEED_VERDICTS)
-    accepted = dict(latest_accepted(verdicts).collect())
-    days = {*accepted, *also_replace}
-    folders = {day.isoformat().replace("-", ""): delivery for day, delivery in accepted.items()}
-    changes = [tables.FEED_VERDICTS.replace(verdicts, days)]
-    if days:
-        changes += [tables.INPUTS[feed].replace(inbox.rows(feed, folders), days) for feed in FEEDS]
-        changes += [_withdraw_from(store, tables.STATUS, min(days)), *withdraw_carried(store, min(days))]
-    loaded = store.note(LOADED_DELIVERIES, {}) | {day.isoformat(): accepted.get(day) for day in days}
-    return accepted, changes, {LOADED_DELIVERIES: loaded}
+
+def by_folder(deliveries: Mapping[date, int]) -> dict[str, int]:
+    """Deliveries by the name of their date's folder."""
+    return {day.isoformat().replace("-", ""): delivery for day, delivery in deliveries.items()}
+
+
+def reopen(store: Store, day: date) -> list[Change]:
+    """Make every day from ``day`` on unfinished and unvalued, since prices, rates and fees carry over."""
+    results = (tables.STATUS, tables.NAV, tables.HOLDINGS)
+    return [*(_withdraw_from(store, table, day) for table in results), *withdraw_carried(store, day)]
 
 
 def withdraw_carried(store: Store, day: date) -> list[Change]:
@@ -86,6 +126,11 @@ def withdraw_carried(store: Store, day: date) -> list[Change]:
     return [_withdraw_from(store, table, day) for table in (tables.CARRIED_PRICES, tables.CARRIED_TRADES)]
 
 
+def delivery_held(store: Store, day: str) -> str:
+    """The number of the delivery that the store holds for ``day``; null if none was loaded."""
+    return _by_date(day, store.note(LOADED_DELIVERIES, {}))
+
+
 def feed_totals(store: Store) -> DataFrame:
     """Row count and control total of each stored feed and day, with the delivery that it came from."""
     amounts = stack(
@@ -96,7 +141,7 @@ def feed_totals(store: Store) -> DataFrame:
     )
     return amounts.groupBy("feed", "feed_date").agg(
         *exprs(
-            f"{_delivery_of('feed_date', store.note(LOADED_DELIVERIES, {}))} AS delivery",
+            f"{delivery_held(store, 'feed_date')} AS delivery",
             "count(*) AS row_count",
             "coalesce(sum(amount), 0) AS control_total",
         )
@@ -107,13 +152,30 @@ def _withdraw_from(store: Store, table: Table, first: date) -> Change:
     return table.withdraw(day for day in store.days(table) if day >= first)
 
 
-def _delivery_of(day: str, loaded: Mapping[str, int | None]) -> str:
-    pairs = [f"DATE'{iso_date}', {number}" for iso_date, number in loaded.items() if number is not None]
+def _by_date(day: str, numbers: Mapping[str, int | None]) -> str:
+    pairs = [f"DATE'{iso_date}', {number}" for iso_date, number in numbers.items() if number is not None]
     return f"try_element_at(map({', '.join(pairs)}), {day})" if pairs else "CAST(NULL AS INT)"
 
 
-def _judged(verdicts: DataFrame, report: Table) -> DataFrame:
-    verdicts, rejected = checkpoint_counting(verdicts, "verdict <> 'ACCEPTED'")
-    if rejected:
-        log.warning("rejected deliveries: %d; the table %s says why", rejected, report.name)
-    return verdicts
+def _is_older(delivery: int, held: int | None, what: str) -> bool:
+    if older := held is not None and delivery < held:
+        log.warning("skipped delivery %d of %s: the store holds delivery %d", delivery, what, held)
+    return older
+
+
+def _reserve_feed_seqs(store: Store, accepted: Mapping[date, Accepted]) -> dict:
+    """Notes that give each date a shift from its line ids to sequence numbers that no other date uses.
+
+    A date keeps its range while its lines fit in, so loading twice gives the same rows.
+    """
+    ranges, free = dict(store.note(FEED_SEQ_RANGES, {})), store.note(NEXT_FEED_SEQ)
+    if free is None:
+        in_use = stack(store.read(tables.INPUTS[feed]).select("feed_seq") for feed in FEEDS)
+        reserved = [last + shift for _, last, shift in ranges.values()]
+        free = max([in_use.selectExpr("coalesce(max(feed_seq), 0)").first()[0], *reserved]) + 1
+    for day, (_, _, first, last) in accepted.items():
+        own = ranges.get(day.isoformat())
+        if not (own and own[0] <= first and last <= own[1]):
+            ranges[day.isoformat()] = [first, last, free - first]
+            free += last - first + 1
+    return {FEED_SEQ_RANGES: ranges, NEXT_FEED_SEQ: free}

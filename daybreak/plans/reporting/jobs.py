@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybreak.operators import calendar, holdings, measures, reports, status
 from daybreak.operators.frames import as_doubles
 from daybreak.operators.triage import OPINION, PROVENANCE, untriaged
 from daybreak.plans import tables
-from daybreak.plans.book import Book
+from daybreak.plans.book import Book, Period
 from daybreak.plans.reporting import outputs
 from daybreak.policy import BREAK_TYPES, SEVERITIES
 from daybreak.sources.exports import read_by_header
@@ -21,14 +22,14 @@ from daybreak.sources.tables import read_table
 def run_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish each run day's status document: quality score, break counts and total NAV."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    store.publish(outputs.status_documents(_figures(book), book.days))
+    store.publish(tables.STATUS.rebuild(outputs.status_documents(_figures(book)), book.days))
     return as_doubles(outputs.read_status(store, book.days))
 
 
 def run_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the status documents and log them, marking days that need attention or have none."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    store.publish(outputs.status_documents(_figures(book), book.days))
+    store.publish(tables.STATUS.rebuild(outputs.status_documents(_figures(book)), book.days))
     return as_doubles(outputs.log_runs(store))
 
 
@@ -37,23 +38,30 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.run_totals(_figures(Book.open(spark, data_dir), with_nav=False))
 
 
-def escalations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same-day escalations owed for high-severity breaks and poor data. Nothing is sent."""
-    return status.escalations(_figures(Book.open(spark, data_dir), with_nav=False))
+def escalations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish the same-day escalations owed for high-severity breaks and poor data. Nothing is sent."""
+    owed = status.escalations(_figures(Book.open(spark, data_dir), with_nav=False))
+    return outputs.published(Store(spark, store_dir), tables.ESCALATIONS, owed)
 
 
 def rollup_weekly(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, week_end: date | None = None
 ) -> DataFrame:
     """Publish the roll-up of the week that ends on ``week_end``, or of every week."""
-    return as_doubles(outputs.roll_up_weeks(Store(spark, store_dir), _figures(Book.open(spark, data_dir)), week_end))
+    book, store = Book.open(spark, data_dir), Store(spark, store_dir)
+    if week_end:
+        book = Period(book, (day for day in book.days if 0 <= (week_end - day).days < 7), store)
+    return as_doubles(outputs.roll_up_weeks(store, _figures(book), week_end))
 
 
 def rollup_monthly(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, month: date | None = None
 ) -> DataFrame:
     """Publish the roll-up of the month that ``month`` lies in, or of every month."""
-    return as_doubles(outputs.roll_up_months(Store(spark, store_dir), _figures(Book.open(spark, data_dir)), month))
+    book, store = Book.open(spark, data_dir), Store(spark, store_dir)
+    if month:
+        book = Period(book, (day for day in book.days if day.replace(day=1) == month.replace(day=1)), store)
+    return as_doubles(outputs.roll_up_months(store, _figures(book), month))
 
 
 def daily_ops_pack(
@@ -61,10 +69,11 @@ def daily_ops_pack(
 ) -> DataFrame:
     """Publish the seven-section pack of ``day``, or of every run day, and return the summaries."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    days = book.days if day is None else [book.require_run_day(day)]
+    if day:
+        book = Period(book, [book.require_run_day(day)], store)
     results = book.results()
-    store.publish(*outputs.packs(book, results, outputs.day_figures(book, results), days))
-    return as_doubles(store.read(outputs.PACK["summary"], days))
+    store.publish(*outputs.packs(book, results, outputs.day_figures(book, results), book.days))
+    return as_doubles(store.read(outputs.PACK["summary"], book.days))
 
 
 def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +110,10 @@ def top_breaks_daily(spark: SparkSession, data_dir: str, count: int = reports.DA
 
 def top_breaks(spark: SparkSession, data_dir: str, count: int = reports.PERIOD_TOP_BREAKS) -> DataFrame:
     """The largest breaks of the whole period, with security name, cause and owner."""
-    book = Book.open(spark, data_dir)
+    whole = Book.open(spark, data_dir)
+    # Ids begin with the date, so the days of the winners are known without them. Only those days are numbered.
+    leaders = whole.breaks.orderBy(F.desc("mv_impact_cad"), "run_date").limit(count)
+    book = Period(whole, calendar.distinct_days(leaders, "run_date"))
     top = book.triage(*checkpoint_counting(reports.largest_overall(book.exceptions, count)))
     return as_doubles(reports.top_breaks_report(top, book.securities_master))
 

@@ -44,7 +44,7 @@ EXPORT_CONTROLS = {
     "dim_security": "length(name)",
     "dim_date": "is_business_day",
 }
-EXPORTS = {name: Table(f"bi/{name}", format="csv") for name in EXPORT_CONTROLS}
+EXPORTS = {name: Table(f"bi/{name}", format="csv", fixed_path=True) for name in EXPORT_CONTROLS}
 
 DASHBOARD = {
     name: Table(f"dashboard/{name}")
@@ -61,10 +61,15 @@ DASHBOARD = {
 }
 
 
-def status_documents(figures: DataFrame, days: Iterable[date]) -> Change:
-    """One JSON document per day, for schedulers and alerting tools to read."""
-    documents = status.day_status(figures).selectExpr("run_date AS date", "*")
-    return tables.STATUS.replace(documents, days)
+def published(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace ``table`` by ``rows``, and return it from the store."""
+    store.publish(table.replace(rows))
+    return store.read(table)
+
+
+def status_documents(figures: DataFrame) -> DataFrame:
+    """The rows of the status table: one JSON document per day, for schedulers and alerting tools to read."""
+    return status.day_status(figures).selectExpr("run_date AS date", "*")
 
 
 def read_status(store: Store, days: Iterable[date] | None = None) -> DataFrame:
@@ -74,8 +79,12 @@ def read_status(store: Store, days: Iterable[date] | None = None) -> DataFrame:
 
 def log_runs(store: Store) -> DataFrame:
     """Rebuild the run log from the status documents, and return it."""
-    store.publish(tables.RUN_LOG.replace(status.run_log(read_status(store))))
-    return store.read(tables.RUN_LOG)
+    return published(store, tables.RUN_LOG, status.run_log(read_status(store)))
+
+
+def escalate_failed_steps(store: Store) -> DataFrame:
+    """Rebuild the escalations of failed steps from the step log alone, and return them."""
+    return published(store, tables.FAILED_STEPS, status.failed_steps(store.read(tables.STEP_LOG)))
 
 
 def roll_up_weeks(store: Store, figures: DataFrame, week_end: date | None = None) -> DataFrame:

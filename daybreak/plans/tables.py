@@ -17,6 +17,7 @@ EXCEPTIONS = Table("exceptions", "run_date")
 NAV = Table("nav", "nav_date")
 HOLDINGS = Table("client_holdings", "holding_date")
 EVIDENCE = Table("break_evidence", "run_date", "json")
+ASSISTANT_CALLS = Table("assistant_calls", "run_date")
 MODEL_ACCURACY = Table("root_cause_model_accuracy")
 
 # All that later days need of the price and trade history up to a date.
@@ -24,9 +25,12 @@ CARRIED_PRICES = Table("carried_prices", "carried_through")
 CARRIED_TRADES = Table("carried_trades", "carried_through")
 
 # A day counts as finished once it has a status document.
-STATUS = Table("status", "run_date", "json")
+STATUS = Table("status", "run_date", "json", fixed_path=True)
 RUN_LOG = Table("run_log")
 STEP_LOG = Table("step_log")
+ESCALATIONS = Table("escalations", format="csv", fixed_path=True)
+CHECK_ALERTS = Table("check_alerts", format="csv", fixed_path=True)
+FAILED_STEPS = Table("failed_steps", format="csv", fixed_path=True)
 
 WEEKLY_ROLLUPS = Table("rollups/weekly", "week_end", "csv")
 MONTHLY_ROLLUPS = Table("rollups/monthly", "month_start", "csv")

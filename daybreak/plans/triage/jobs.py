@@ -1,23 +1,32 @@
 """Jobs that triage the exceptions: by rules, from outside analyses, or with a model."""
 
+import logging
 import uuid
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.functions.dates import day_literal, is_among
 from daybreak.operators import analyses, learning
-from daybreak.operators.assistant import Assistant, consult
+from daybreak.operators.assistant import PARALLEL_CALLS, Assistant, Channel, attempt_counts, calling, consult, replaying
+from daybreak.operators.calendar import distinct_days
 from daybreak.operators.evidence import FLAGS
 from daybreak.operators.triage import OPINION, PROVENANCE, apply_rules
 from daybreak.plans import tables
 from daybreak.plans.book import Book
 from daybreak.plans.reconciliation.jobs import publish_exceptions
-from daybreak.sources.chat_service import configured_service
+from daybreak.sources.chat_service import PARALLEL_CALLS_SETTING, configured_service
 from daybreak.sources.scratch import checkpoint
-from daybreak.sources.store import Store
+from daybreak.sources.store import Change, Store, Table
 from daybreak.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+# Table.replace for some days of a table, or Table.rebuild for all of it.
+Replacement = Callable[[Table, DataFrame, list[date]], Change]
+
 _MODEL = "root_cause_model"
 
 
@@ -25,7 +34,7 @@ def break_evidence(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Write each break with its recent trades and price and rate signals as a nested JSON record."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
     records = checkpoint(book.with_evidence(book.exceptions.drop(*OPINION, *PROVENANCE)))
-    store.publish(tables.EVIDENCE.replace(records, book.days))
+    store.publish(tables.EVIDENCE.rebuild(records, book.days))
     return records.select("break_id", "run_date", "security_id", "security_name", "currency", *FLAGS, "recent_trades")
 
 
@@ -72,11 +81,20 @@ def assisted_triage(
     nothing is sent anywhere and every break keeps the rules' triage, as its ``mode`` shows.
     """
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    exceptions = triaged(book, book.exceptions, assistant or configured_service(spark))
-    store.publish(tables.EXCEPTIONS.replace(exceptions, book.days))
+    publish_triaged(book, store, assistant or configured_service(spark), Table.rebuild)
     return store.read(tables.EXCEPTIONS).selectExpr("break_id", "run_date", "mode", *OPINION, "status")
 
 
+def replay_assistant_calls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Triage as :func:`assisted_triage` does, with the recorded analyses answering in the model's place.
+
+    Returns the breaks, attempts and failed attempts by day, outcome and final root cause.
+    """
+    book = Book.open(spark, data_dir)
+    consulted = _publish_consulted(book, Store(spark, store_dir), replaying(book.break_analyses), Table.rebuild)
+    return attempt_counts(consulted, "run_date", "outcome", "root_cause").drop("fallbacks")
+
+
 def learned_root_cause(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, held_out_days: int = 10
 ) -> DataFrame:
@@ -106,21 +124,37 @@ def saved_model(store: Store) -> PipelineModel | None:
     return saved_as and PipelineModel.load(f"{store.root}/{saved_as}")
 
 
-def triaged(book: Book, exceptions: DataFrame, assistant: Assistant | None = None) -> DataFrame:
-    """``exceptions`` triaged by the rules and then, if there is one, by the assistant."""
+def publish_triaged(
+    book: Book, store: Store, assistant: Assistant | None = None, change: Replacement = Table.replace
+) -> None:
+    """Store the book's exceptions, triaged by the rules and then, if there is one, by the assistant."""
     if assistant is None:
-        return book.triage(exceptions)
-    by_rules = checkpoint(apply_rules(book.with_evidence(exceptions)))
-    return consult(by_rules, assistant).selectExpr(*exceptions.columns)
+        store.publish(change(tables.EXCEPTIONS, book.triage(book.exceptions), book.days))
+    else:
+        parallel_calls = int(book.spark.conf.get(PARALLEL_CALLS_SETTING, str(PARALLEL_CALLS)))
+        _publish_consulted(book, store, calling(assistant, parallel_calls), change)
 
 
-def ensure_triaged(book: Book, store: Store) -> None:
-    """Make sure that the store has exceptions, and that each open one has at least the rules' triage."""
+def ensure_triaged(book: Book, store: Store, days: Collection[date] | None = None) -> None:
+    """Make sure that the store has exceptions, and that the open ones, of ``days`` if given, have some triage."""
     if not store.has(tables.EXCEPTIONS):
-        store.publish(tables.EXCEPTIONS.replace(book.triage(book.exceptions), book.days))
+        publish_triaged(book, store)
         return
-    stored = store.read(tables.EXCEPTIONS)
-    waiting = stored.where("mode IS NULL")
-    if not waiting.isEmpty():
-        completed = book.triage(waiting).unionByName(stored.where("mode IS NOT NULL"))
-        store.publish(tables.EXCEPTIONS.replace(completed, store.days(tables.EXCEPTIONS)))
+    waits = "status = 'OPEN' AND mode IS NULL"
+    if due := distinct_days(store.read(tables.EXCEPTIONS, days).where(waits), "run_date"):
+        stored = store.read(tables.EXCEPTIONS, due)
+        completed = book.triage(stored.where(waits)).unionByName(stored.where(f"({waits}) IS NOT TRUE"))
+        store.publish(tables.EXCEPTIONS.replace(completed, due))
+
+
+def _publish_consulted(book: Book, store: Store, channel: Channel, change: Replacement) -> DataFrame:
+    """Store the exceptions together with each day's attempts, failures and fallbacks, and return them."""
+    by_rules = checkpoint(apply_rules(book.with_evidence(book.exceptions)))
+    consulted = checkpoint(consult(by_rules, channel).select(*book.exceptions.columns, "attempts", "outcome"))
+    store.publish(
+        change(tables.EXCEPTIONS, consulted.select(*book.exceptions.columns), book.days),
+        change(tables.ASSISTANT_CALLS, attempt_counts(consulted, "run_date"), book.days),
+    )
+    if failed := consulted.where("outcome = 'FAILED'").count():
+        log.warning("%d breaks stay with the rules; the table %s has the counts", failed, tables.ASSISTANT_CALLS.name)
+    return consulted

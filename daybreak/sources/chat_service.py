@@ -7,14 +7,36 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from daybreak.policy import OWNER_TEAMS, PRIORITIES, ROOT_CAUSES
+
 URL_SETTING = "spark.daybreak.assistant.url"
 MODEL_SETTING = "spark.daybreak.assistant.model"
+PARALLEL_CALLS_SETTING = "spark.daybreak.assistant.parallelCalls"
 # Read on the executors, so that the key is in no setting, plan or event log.
 KEY_VARIABLE = "DAYBREAK_ASSISTANT_KEY"
 
 TIMEOUT_SECONDS = 120
 
 
+def _exactly(**properties: dict) -> dict:
+    return {"type": "object", "properties": properties, "required": list(properties), "additionalProperties": False}
+
+
+# The JSON Schema that a reply has to fit.
+REPLY_SCHEMA = _exactly(
+    analyses={
+        "type": "array",
+        "items": _exactly(
+            break_id={"type": "string"},
+            root_cause={"type": "string", "enum": list(ROOT_CAUSES)},
+            owner_team={"type": "string", "enum": list(OWNER_TEAMS)},
+            priority={"type": "string", "enum": list(PRIORITIES)},
+            resolution_note={"type": "string"},
+        ),
+    }
+)
+
+
 def configured_service(spark: SparkSession) -> Callable[[str, str], str] | None:
     """The assistant that the session's settings name; None if they name none."""
     url = spark.conf.get(URL_SETTING, None)
@@ -22,11 +44,12 @@ def configured_service(spark: SparkSession) -> Callable[[str, str], str] | None:
 
 
 def chat_service(url: str, model: str) -> Callable[[str, str], str]:
-    """An assistant that posts each request to ``url``."""
+    """An assistant that posts each request to ``url``, and binds the reply to ``REPLY_SCHEMA``."""
+    reply_format = {"type": "json_schema", "json_schema": {"name": "analyses", "strict": True, "schema": REPLY_SCHEMA}}
 
     def ask(instructions: str, request: str) -> str:
         messages = [{"role": "system", "content": instructions}, {"role": "user", "content": request}]
-        body = json.dumps({"model": model, "messages": messages}).encode()
+        body = json.dumps({"model": model, "messages": messages, "response_format": reply_format}).encode()
         call = urllib.request.Request(url, body, {"Content-Type": "application/json"})
         if key := os.environ.get(KEY_VARIABLE):
             call.add_unredirected_header("Authorization", f"Bearer {key}")

@@ -54,6 +54,12 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a new name, which must be free."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"cannot move {path} to {target}")
+
     def temporary_folder(self, parent: str) -> str:
         """Make a new folder in ``parent`` that goes away when the application ends."""
         folder = f"{parent.rstrip('/')}/daybreak-{uuid.uuid4().hex}"

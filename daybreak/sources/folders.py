@@ -7,17 +7,13 @@ number, and a large file may be cut into numbered pieces. One record is one line
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybreak.functions.expressions import text, translate
+from daybreak.functions.expressions import exprs, text, translate
 from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
-from daybreak.operators.ranking import slice_offsets
 from daybreak.sources.scratch import checkpoint_counting, scratch_folder
 
 # Other names under which a table's file may be delivered.
 FILE_ALIASES = {"clients": "client_master"}
 
-# A line's id is its piece times this, plus its line number in that piece.
-LINES_PER_PIECE = 10**12
-
 _PATH = text(r"/([0-9]{8}|reference)(?:/([0-9]{1,6}))?/(\w+)(?:\.([0-9]{1,6}))?\.csv(?:\.gz)?$")
 
 
@@ -25,7 +21,8 @@ def read_drop_folder(spark: SparkSession, *paths: str) -> DataFrame:
     """The lines of the files under ``paths``, shaped like the ``feed_lines`` table.
 
     The text is copied once, so the lines that get loaded are the ones that were judged even if a
-    sender replaces a file meanwhile. Large files are read, and numbered, in parallel.
+    sender replaces a file meanwhile. Large files are read, and numbered, in parallel. Line ids
+    count from 1 through all the pieces of a delivered file.
     """
     folder, delivery, table, piece = (f"nullif(regexp_extract(path, {_PATH}, {n}), '')" for n in (1, 2, 3, 4))
     lines = (
@@ -42,13 +39,18 @@ def read_drop_folder(spark: SparkSession, *paths: str) -> DataFrame:
     copy = f"{scratch_folder(spark)}/lines"
     lines.write.parquet(copy)
     lines = spark.read.schema(lines.schema).parquet(copy)
-    slices = slice_offsets(lines, "path").selectExpr(
-        "*",
-        f"{folder} AS folder",
-        f"coalesce(CAST({delivery} AS INT), 1) AS delivery",
-        f"coalesce(CAST({piece} AS INT), 0) AS piece",
+    earlier = "sum(size) OVER (PARTITION BY folder, delivery, file_name ORDER BY piece, path, slice) - size"
+    slices, count = checkpoint_counting(
+        lines.groupBy("path", "slice", "file_name")
+        .agg(*exprs("count(*) AS size", "min(place) AS first_place"))
+        .selectExpr(
+            "*",
+            f"{folder} AS folder",
+            f"coalesce(CAST({delivery} AS INT), 1) AS delivery",
+            f"coalesce(CAST({piece} AS INT), 0) AS piece",
+        )
+        .selectExpr("path", "slice", "folder", "delivery", "piece", f"{earlier} - first_place + 1 AS shift")
     )
-    slices, count = checkpoint_counting(slices)
     return lookup(lines, slices, ["path", "slice"], "inner", table_bytes=count * NARROW_ROW_BYTES).selectExpr(
-        f"piece * {LINES_PER_PIECE} + place + shift AS line_id", "folder", "delivery", "file_name", "piece", "line_text"
+        "place + shift AS line_id", "folder", "delivery", "file_name", "piece", "line_text"
     )

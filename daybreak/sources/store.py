@@ -5,6 +5,8 @@ a time, and overwriting a date with no rows leaves the old rows in place. So eve
 new folder, ``TABLE/write=ID/DAY_COLUMN=DATE/``, and becomes visible only when a numbered manifest
 naming it appears. A job that dies half way has changed nothing, a job may read the table that it
 replaces, and nothing is ever deleted. One application writes to a store at a time.
+
+Outside tools know nothing of manifests, so a table meant for them keeps its rows in ``TABLE/current``.
 """
 
 import copy
@@ -44,15 +46,23 @@ READ_OPTIONS = {
 }
 
 _WHOLE = "all"
+_CURRENT = "current"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``day_column`` it is partitioned, and replaceable, by that date."""
+    """A stored table. With a ``day_column`` it is partitioned, and replaceable, by that date.
+
+    With ``fixed_path`` its folder ``current`` holds its rows and no others. New folders are moved in and the
+    old ones out, so a frame read from such a table is good only until the table's next change.
+    Files are sorted by ``order``, which lets a filter on those columns skip most of each.
+    """
 
     name: str
     day_column: str | None = None
     format: str = "parquet"
+    fixed_path: bool = False
+    order: tuple[str, ...] = ()
 
     def replace(self, rows: DataFrame, days: Iterable[date] | None = None, rebalance: bool = True) -> "Change":
         """``rows`` take the place of the whole table or, given ``days``, of those and their own.
@@ -60,7 +70,11 @@ class Table:
         One of ``days`` without rows is emptied. Where each partition holds only a day or two
         already, turn ``rebalance`` off to write the rows as they lie, without another shuffle.
         """
-        return Change(self, rows, None if days is None else frozenset(days), rebalance)
+        return Change(self, rows, frozenset(days or ()), rebalance, whole=days is None)
+
+    def rebuild(self, rows: DataFrame, days: Iterable[date], rebalance: bool = True) -> "Change":
+        """As :meth:`replace` for ``days``, and every other day that the table had is withdrawn."""
+        return Change(self, rows, frozenset(days), rebalance, whole=True)
 
     def append(self, rows: DataFrame) -> "Change":
         """``rows`` join those that are there."""
@@ -77,9 +91,10 @@ class Change:
 
     table: Table
     rows: DataFrame | None
-    days: frozenset[date] | None = None
+    days: frozenset[date] = frozenset()
     rebalance: bool = True
     appends: bool = False
+    whole: bool = False
 
 
 class Store:
@@ -122,6 +137,15 @@ class Store:
         wanted = parts if days is None else {day.isoformat() for day in days}
         return [f"{self.root}/{table.name}/{folder}" for part in sorted(wanted) for folder in parts.get(part, [])]
 
+    def fixed_path(self, table: Table) -> str:
+        """Where outside tools find the rows of a table that has a fixed path."""
+        return f"{self.root}/{table.name}/{_CURRENT}"
+
+    def publications(self, table: Table) -> dict[date, str]:
+        """For each day with rows, an id of the :meth:`publish` call that last wrote some."""
+        parts = self._current()["tables"].get(table.name, {}).get("parts", {})
+        return {date.fromisoformat(part): folders[-1].partition("-")[0] for part, folders in parts.items() if folders}
+
     def superseded_folders(self) -> list[str]:
         """The writes that no table uses any more, for a retention policy to remove while no job runs."""
         unused = []
@@ -137,9 +161,9 @@ class Store:
         schema = StructType.fromJson(entry["schema"])
         folders, pieces = self.folders(table, days), []
         if folders:
-            with_write_id = StructType([*schema, StructField("write", StringType())])
+            as_stored = schema if table.fixed_path else StructType([*schema, StructField("write", StringType())])
             options = {"basePath": f"{self.root}/{table.name}", **READ_OPTIONS[table.format]}
-            pieces.append(self.spark.read.load(folders, table.format, with_write_id, **options))
+            pieces.append(self.spark.read.load(folders, table.format, as_stored, **options))
         if entry.get("adopted"):
             pieces.append(self._adopted(table).where("true" if days is None else is_among(table.day_column, days)))
         pieces = pieces or [self.spark.read.schema(schema).parquet()]
@@ -163,24 +187,52 @@ class Store:
 
     def publish(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Write all ``changes``, then make them and the ``notes`` visible in one step."""
-        written = side_by_side(self.spark, [partial(self._write, change) for change in changes])
+        publication = uuid.uuid4().hex
+        writes = [partial(self._write, change, f"write={publication}-{place}") for place, change in enumerate(changes)]
+        written = side_by_side(self.spark, writes)
         with self._lock:
             manifest = copy.deepcopy(self._current())
             for change, parts in zip(changes, written):
-                _record(manifest["tables"], change, parts)
+                _record(manifest["tables"], change, self._move_in(change.table, parts))
             manifest["notes"].update(notes or {})
             self._commit(manifest)
-
-    def _write(self, change: Change) -> dict[str, str]:
+            for table in {change.table for change in changes}:
+                self._move_out_dropped_days(table)
+
+    def _move_in(self, table: Table, parts: Mapping[str, str]) -> Mapping[str, str]:
+        """Put newly written folders at the table's fixed path, if it has one; returns where they are."""
+        if not table.fixed_path:
+            return parts
+        top = f"{self.root}/{table.name}"
+        places = {part: re.sub("^[^/]+", _CURRENT, folder) for part, folder in parts.items()}
+        for part, place in places.items():
+            if self._files.exists(f"{top}/{place}"):
+                self._move_out(table, f"{top}/{place}")
+            self._files.move(f"{top}/{parts[part]}", f"{top}/{place}")
+        return places
+
+    def _move_out_dropped_days(self, table: Table) -> None:
+        """Clear a table's fixed path of the days that the manifest no longer names."""
+        if table.fixed_path and table.day_column and self.has(table):
+            shown = {f"{self.fixed_path(table)}/{name}" for name in self._files.names(self.fixed_path(table))}
+            for folder in shown.difference(self.folders(table)):
+                self._move_out(table, folder)
+
+    def _move_out(self, table: Table, folder: str) -> None:
+        """Keep a folder that is no longer current among the table's superseded writes."""
+        self._files.move(folder, f"{self.root}/{table.name}/write={uuid.uuid4().hex}/{folder.rpartition('/')[2]}")
+
+    def _write(self, change: Change, folder: str) -> dict[str, str]:
         """Write a change's rows to a new folder; returns the folder of each day that got rows."""
         table, rows = change.table, change.rows
         if rows is None:
             return {}
-        folder = f"write={uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         if table.day_column and change.rebalance:
             # Splits large days and merges small ones, so that files come out at a sensible size.
             rows = rows.hint("rebalance", table.day_column)
+        if table.order:
+            rows = rows.sortWithinPartitions(*table.order)
         writer = rows.write.format(table.format).options(**WRITE_OPTIONS[table.format])
         if not table.day_column:
             writer.save(path)
@@ -228,12 +280,12 @@ class Store:
 def _record(tables: dict, change: Change, written: Mapping[str, str]) -> None:
     """Enter a change, whose rows lie in the ``written`` folders, into a manifest's tables."""
     name = change.table.name
-    days = [day.isoformat() for day in change.days or ()]
+    days = [day.isoformat() for day in change.days]
     if change.rows is None:
         for day in days:
             tables.get(name, {}).get("parts", {}).pop(day, None)
         return
-    if change.days is None and not change.appends:
+    if change.whole:
         tables.pop(name, None)
     entry = tables.setdefault(name, {"parts": {}})
     entry["schema"] = change.rows.schema.jsonValue()

@@ -1,14 +1,28 @@
 """Landing feed deliveries while they arrive."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybreak.operators import deliveries
 from daybreak.operators.calendar import distinct_days
-from daybreak.operators.deliveries import FOLDER_DATE, Inbox
+from daybreak.operators.deliveries import FOLDER_DATE, PIECE, Inbox
+from daybreak.operators.frames import stack
+from daybreak.operators.joins import lookup
+from daybreak.plans import tables
 from daybreak.plans.intake import loading
-from daybreak.sources.store import Table
-from daybreak.streaming.runner import Pace, Update, follow, read_stream
+from daybreak.sources.schemas import FEEDS
+from daybreak.sources.scratch import checkpoint
+from daybreak.sources.store import Store, Table
+from daybreak.streaming.runner import Pace, Update, follow, gather, read_stream
 
 LINES_SEEN = Table("live/lines_seen", "folder_date")
+PIECE_TALLIES = Table("live/piece_tallies", "feed_date")
+
+# Per date, the delivery that this stream has landed and its number of data lines.
+_LANDED = "live/landed"
 
 
 def stream_feed_landing(
@@ -16,18 +30,64 @@ def stream_feed_landing(
 ) -> DataFrame:
     """Keep each date of the six feeds at its highest accepted delivery, and return the control totals.
 
-    A delivery has no end marker and may span batches, so a date is judged again, on all its lines
-    so far, whenever more of them come. If they spoil the delivery that was published, the date
-    falls back to an earlier accepted one, or to nothing.
+    A delivery has no end marker and may span batches, so a tally is kept of each piece, to which a batch
+    adds its own lines. While a date's winning delivery stays the same, its new rows are appended. If later
+    lines spoil it, the date falls back to an earlier accepted one, or to nothing. Line ids, which must not
+    repeat in the stream, serve as ``feed_seq``.
     """
     store = loading.open_store(spark, None, store_dir)
     lines = read_stream(spark, data_dir, "feed_lines", pace).selectExpr("*", f"{FOLDER_DATE} AS folder_date")
+    follow(lines.where("folder_date IS NOT NULL"), store, "feed_landing", partial(_land, store), pace)
+    return loading.feed_totals(store)
 
-    def land(batch: DataFrame) -> Update:
-        days = distinct_days(batch, "folder_date")
-        so_far = store.read(LINES_SEEN, days).unionByName(batch) if store.has(LINES_SEEN) else batch
-        _, changes, notes = loading.plan_feed_load(store, Inbox(so_far.drop("folder_date")), also_replace=days)
-        return Update([LINES_SEEN.append(batch), *changes], notes)
 
-    follow(lines.where("folder_date IS NOT NULL"), store, "feed_landing", land, pace)
-    return loading.feed_totals(store)
+def _land(store: Store, batch: DataFrame) -> Update:
+    days = distinct_days(batch, "folder_date")
+    inbox, tallies, reread = _tally(store, batch, days)
+    verdicts = loading.judged(deliveries.judge_feeds(tallies), tables.FEED_VERDICTS)
+    accepted = {day: [found.delivery, found.data_lines] for day, found in deliveries.latest_accepted(verdicts).items()}
+
+    landed, held, ranges = (
+        dict(store.note(name, {})) for name in (_LANDED, loading.LOADED_DELIVERIES, loading.FEED_SEQ_RANGES)
+    )
+    grown, replaced = {}, {}
+    for day in days:
+        key = day.isoformat()
+        before, now = landed.get(key, [None, 0]), accepted.get(day, [None, 0])
+        if now != before:
+            # A date with a range of its own was last loaded by a batch job, so its rows are not the stream's.
+            grows = ranges.pop(key, None) is None and now[0] == before[0] and day not in reread
+            (grown if grows else replaced)[day] = held[key] = now[0]
+            landed[key] = now
+
+    changes = [PIECE_TALLIES.replace(tallies, days), loading.record_verdicts(store, verdicts, held)]
+    changes += gather(store, LINES_SEEN, batch, days)
+    for feed in FEEDS if grown else ():
+        changes += gather(store, tables.INPUTS[feed], inbox.rows(feed, loading.by_folder(grown)), grown)
+    if replaced:
+        winners = {day: delivery for day, delivery in replaced.items() if delivery is not None}
+        if begun := store.days(LINES_SEEN).intersection(winners):
+            inbox = Inbox(store.read(LINES_SEEN, begun).unionByName(batch).drop("folder_date"))
+        folders = loading.by_folder(winners)
+        changes += [tables.INPUTS[feed].replace(inbox.rows(feed, folders), replaced) for feed in FEEDS]
+    changes += loading.reopen(store, min([*grown, *replaced], default=date.max))
+    notes = {_LANDED: landed, loading.LOADED_DELIVERIES: held, loading.FEED_SEQ_RANGES: ranges}
+    return Update(changes, notes | {loading.NEXT_FEED_SEQ: None})
+
+
+def _tally(store: Store, batch: DataFrame, days: list[date]) -> tuple[Inbox, DataFrame, list[date]]:
+    """The batch's lines under their headers, the days' new tallies, and the days whose old lines were read again.
+
+    That is needed only for a piece whose real header arrives after some of its other lines.
+    """
+    lines, standing, reread = [batch], [], []
+    if not store.days(PIECE_TALLIES).isdisjoint(days):
+        firsts = batch.where("line_text <> ''").groupBy(*PIECE).agg(F.min("line_id").alias("first_id"))
+        known = store.read(PIECE_TALLIES, days).join(firsts, PIECE, "left")
+        known = checkpoint(known.withColumn("displaced", F.expr("(first_id < header_id) IS TRUE")))
+        standing = [known.where("NOT displaced")]
+        lines.append(deliveries.header_lines(*standing))
+        if reread := distinct_days(known.where("displaced")):
+            lines.append(lookup(store.read(LINES_SEEN, reread), known.where("displaced"), PIECE, "left_semi"))
+    inbox = Inbox(stack(lines).drop("folder_date"))
+    return inbox, checkpoint(deliveries.add_up_tallies(*standing, inbox.tallies())), reread

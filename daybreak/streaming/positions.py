@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.operators.breaks import traced_breaks
-from daybreak.operators.calendar import distinct_days
+from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
 from daybreak.operators.matching import HOLDING_DAY
+from daybreak.sources.scratch import checkpoint
 from daybreak.sources.store import Store, Table
-from daybreak.streaming.runner import Pace, Update, follow, read_stream
+from daybreak.streaming.runner import Pace, Update, follow, gather, read_stream
 
-POSITIONS_SEEN = Table("live/positions_seen", "feed_date")
+BUCKETS = 4096
+
+POSITIONS_SEEN = Table("live/positions_seen", "feed_date", order=("feed_date", "bucket"))
 CURRENT_BREAKS = Table("live/current_breaks", "run_date")
 
+_HOLDING = f"struct({', '.join(HOLDING_DAY)}) AS holding"
+
 
 def stream_position_recon(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
@@ -18,19 +23,32 @@ def stream_position_recon(
     """Keep the current breaks between the books: raised at once, withdrawn when the other side comes.
 
     A stream-to-stream outer join could only report an unpaired row after a deadline, and never take
-    it back. So the rows are kept by day, and each batch matches again just the days that it touches.
+    it back. So the rows are kept by day, sorted by a bucket of their holding. Each batch reads back the buckets
+    that it touches, and matches again just its own holdings.
     """
     store = Store(spark, store_dir)
 
     def book(side: str) -> DataFrame:
         rows = read_stream(spark, data_dir, f"{side}_positions", pace)
-        return rows.selectExpr("feed_seq", *HOLDING_DAY, "quantity", f"'{side}' AS side")
+        bucket = f"pmod(hash(pool_id, security_id), {BUCKETS}) AS bucket"
+        return rows.selectExpr("feed_seq", *HOLDING_DAY, "quantity", f"'{side}' AS side", bucket)
+
+    def match(rows: DataFrame) -> DataFrame:
+        return traced_breaks(rows.where("side = 'internal'"), rows.where("side = 'custodian'"))
 
     def match_again(batch: DataFrame) -> Update:
-        days = distinct_days(batch)
-        rows = store.read(POSITIONS_SEEN, days).unionByName(batch) if store.has(POSITIONS_SEEN) else batch
-        breaks = traced_breaks(rows.where("side = 'internal'"), rows.where("side = 'custodian'"))
-        return Update([POSITIONS_SEEN.append(batch), CURRENT_BREAKS.replace(breaks, days)])
+        days, buckets, count = batch.selectExpr("collect_set(feed_date)", "collect_set(bucket)", "count(*)").first()
+        if store.days(POSITIONS_SEEN).isdisjoint(days):
+            breaks = match(batch)
+        else:
+            touched, size = batch.selectExpr(_HOLDING).distinct(), count * NARROW_ROW_BYTES
+            seen = store.read(POSITIONS_SEEN, days).where(f"bucket IN ({', '.join(map(str, buckets))})")
+            seen = lookup(seen.selectExpr("*", _HOLDING), touched, ["holding"], "left_semi", size).drop("holding")
+            current = store.read(CURRENT_BREAKS, days)
+            keyed = current.selectExpr("*", "run_date AS feed_date").selectExpr("*", _HOLDING)
+            untouched = lookup(keyed, touched, ["holding"], "left_anti", size).select(*current.columns)
+            breaks = match(checkpoint(seen.unionByName(batch))).unionByName(untouched)
+        return Update([*gather(store, POSITIONS_SEEN, batch, days), CURRENT_BREAKS.replace(breaks, days)])
 
     follow(book("internal").union(book("custodian")), store, "position_recon", match_again, pace)
     return store.read(CURRENT_BREAKS)

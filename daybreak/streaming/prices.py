@@ -13,7 +13,7 @@ from daybreak.operators.prices import STALE, daily_prices, last_good_prices
 from daybreak.operators.quality import incomplete
 from daybreak.sources.scratch import checkpoint
 from daybreak.sources.store import Store, Table
-from daybreak.streaming.runner import Pace, Update, follow, read_stream
+from daybreak.streaming.runner import Pace, Update, follow, gather, read_stream
 
 PRICE_QUALITY = Table("live/price_quality")
 LAST_GOOD_PRICES = Table("live/last_good_prices")
@@ -46,7 +46,7 @@ def stream_last_good_price(
         to_eve = daily.where(f"feed_date < {day_literal(max([*arrived, *known], default=None))}")
         return Update(
             [
-                PRICE_SHARES.append(shares),
+                *gather(store, PRICE_SHARES, shares, arrived),
                 WALK_TO_EVE.replace(last_good_prices(to_eve, earlier)),
                 LAST_GOOD_PRICES.replace(last_good_prices(daily, earlier)),
             ]

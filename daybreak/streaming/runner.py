@@ -1,16 +1,19 @@
 """Feeding micro-batches into a store exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.sources import schemas
 from daybreak.sources.files import Files
 from daybreak.sources.scratch import checkpoint
-from daybreak.sources.store import Change, Store
+from daybreak.sources.store import Change, Store, Table
 from daybreak.sources.tables import table_path
 
+MAX_FOLDERS_PER_DAY = 32
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,6 +44,14 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> D
     return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(path)
 
 
+def gather(store: Store, table: Table, rows: DataFrame, days: Iterable[date]) -> list[Change]:
+    """Append a batch's ``rows`` of ``days``. Each batch adds a folder, so a day with too many is compacted too."""
+    known = store.days(table).intersection(days)
+    crowded = [day for day in known if len(store.folders(table, [day])) >= MAX_FOLDERS_PER_DAY]
+    compaction = [table.replace(store.read(table, crowded), crowded)] if crowded else []
+    return [*compaction, table.append(rows)]
+
+
 def follow(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], Update], pace: Pace, stateful: bool = False
 ) -> None:

@@ -1,31 +1,40 @@
 """Applying outside analyses while they arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from daybreak.operators.analyses import merge_opinions, standing_opinions
+from daybreak.operators.analyses import POSITION_DAY, merge_opinions, standing_opinions
 from daybreak.operators.calendar import distinct_days
 from daybreak.plans.book import Book
 from daybreak.plans.tables import EXCEPTIONS
 from daybreak.plans.triage.jobs import ensure_triaged
-from daybreak.sources.store import Store
+from daybreak.sources.store import Change, Store, Table
 from daybreak.streaming.runner import Pace, Update, follow, read_stream
 
+STANDING_OPINIONS = Table("live/standing_opinions", "run_date")
+
 
 def stream_triage_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Update the stored exceptions from valid analyses, and show where those overrule the rules.
 
-    Spark's state holds the standing opinion on each position and day; a batch rewrites only the
-    days on which one changed. A day that is run after its analyses came starts from the rules again;
-    the job ``triage_merge`` brings it up to date.
+    Spark's state holds the standing opinion on each position and day, and a table holds them by day. They
+    are applied to the days on which one changed, and to those whose exceptions were written since, so it
+    does not matter whether an analysis comes before or after its day is run.
     """
     store = Store(spark, store_dir)
     ensure_triaged(Book.open(spark, data_dir), store)
+    if rewritten := _rewritten_days(store):
+        store.publish(*_apply(store, store.read(STANDING_OPINIONS, rewritten), rewritten))
 
-    def overrule(opinions: DataFrame) -> Update:
-        days = store.days(EXCEPTIONS).intersection(distinct_days(opinions, "run_date"))
-        return Update([EXCEPTIONS.replace(merge_opinions(store.read(EXCEPTIONS, days), opinions), days)])
+    def overrule(changed: DataFrame) -> Update:
+        days = _rewritten_days(store).union(distinct_days(changed, "run_date"))
+        ensure_triaged(Book.open(spark, data_dir), store, days)
+        if store.has(STANDING_OPINIONS):
+            changed = store.read(STANDING_OPINIONS, days).join(changed, POSITION_DAY, "left_anti").unionByName(changed)
+        return Update(_apply(store, changed, days))
 
     opinions = standing_opinions(read_stream(spark, data_dir, "break_analyses", pace))
     follow(opinions, store, "triage_updates", overrule, pace, stateful=True)
@@ -42,3 +51,15 @@ def stream_triage_updates(
             "root_cause <> rule_root_cause AS overruled",
         )
     )
+
+
+def _rewritten_days(store: Store) -> set[date]:
+    """The days with opinions whose exceptions were last published without them."""
+    exceptions = store.publications(EXCEPTIONS)
+    return {day for day, own in store.publications(STANDING_OPINIONS).items() if exceptions.get(day, own) != own}
+
+
+def _apply(store: Store, opinions: DataFrame, days: set[date]) -> list[Change]:
+    stored = days & store.days(EXCEPTIONS)
+    overruled = merge_opinions(store.read(EXCEPTIONS, stored), opinions)
+    return [STANDING_OPINIONS.replace(opinions, days), EXCEPTIONS.replace(overruled, stored)]

@@ -19,6 +19,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of a sample data set, by its name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda name: str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -117,11 +117,20 @@ def verdicts(lines: list[dict]) -> list[dict]:
 def load_feeds(tables: dict[str, list[dict]]) -> tuple[dict[str, list[dict]], dict[date, int]]:
     """The tables after loading, and the delivery used for each date."""
     tables, used = dict(tables), {}
-    for (folder, number), delivery in sorted(deliveries(tables["feed_lines"]).items()):
-        if set(delivery.rows) == set(FEEDS) and not delivery.faults:
-            used[day := folder_date(folder)] = number
-            for feed in FEEDS:
-                tables[feed] = [row for row in tables.get(feed, []) if row["feed_date"] != day] + delivery.rows[feed]
+    highest = {
+        folder: (number, delivery)
+        for (folder, number), delivery in sorted(deliveries(tables["feed_lines"]).items())
+        if set(delivery.rows) == set(FEEDS) and not delivery.faults
+    }
+    free = 1 + max((row["feed_seq"] for feed in FEEDS for row in tables.get(feed, [])), default=0)
+    for folder, (number, delivery) in highest.items():
+        used[day := folder_date(folder)] = number
+        own = [line for line in tables["feed_lines"] if (line["folder"], line["delivery"]) == (folder, number)]
+        ids = [line["line_id"] for line in own if line["line_text"]]
+        shift, free = free - min(ids), free + max(ids) - min(ids) + 1
+        for feed in FEEDS:
+            landed = [row | {"feed_seq": row["feed_seq"] + shift} for row in delivery.rows[feed]]
+            tables[feed] = [row for row in tables.get(feed, []) if row["feed_date"] != day] + landed
     return tables, used
 
 

@@ -9,7 +9,7 @@ import pytest
 from daybreak.operators.deliveries import Inbox
 from daybreak.plans import tables
 from daybreak.plans.intake import jobs
-from daybreak.sources.folders import LINES_PER_PIECE, read_drop_folder
+from daybreak.sources.folders import read_drop_folder
 from daybreak.sources.schemas import FEEDS, MASTERS
 from tests import line_by_line
 from tests.building import MON, TUE, arrow_table, file_lines, position, price, read_data, whole_delivery
@@ -119,6 +119,7 @@ def test_loading_feeds_twice_gives_the_rows_of_the_slow_loader(spark, data_dir,
     assert_same_rows(rows_of(totals), line_by_line.feed_totals(expected, used))
     for feed in FEEDS:
         assert_same_rows(rows_of(store.read(tables.INPUTS[feed])), expected[feed])
+        assert len({row["feed_seq"] for row in expected[feed]}) == len(expected[feed])
 
 
 def test_an_empty_file_clears_its_day_and_a_rejected_delivery_changes_nothing(spark, data, store):
@@ -172,6 +173,7 @@ def test_a_drop_folder_is_read_in_line_order_across_splits(spark, tmp_path):
     (tmp_path / "feeds/20260105/trades.csv").write_text("\ufeff" + "\r\n".join(texts))
     (tmp_path / "feeds/20260105/trades.csv.tmp").write_text("unfinished")
     (tmp_path / "feeds/20260105/2/trades.3.csv.gz").write_bytes(gzip.compress(b"trade_id\n"))
+    (tmp_path / "feeds/20260105/2/trades.10.csv").write_text("trade_id\n")
     (tmp_path / "reference/clients.csv").write_text("client_id\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
         lines = sorted(
@@ -179,6 +181,7 @@ def test_a_drop_folder_is_read_in_line_order_across_splits(spark, tmp_path):
         )
     assert lines == [
         *(("20260105", 1, "trades.csv", 0, number, text) for number, text in enumerate(texts, 1)),
-        ("20260105", 2, "trades.csv", 3, 3 * LINES_PER_PIECE + 1, "trade_id"),
+        ("20260105", 2, "trades.csv", 3, 1, "trade_id"),
+        ("20260105", 2, "trades.csv", 10, 2, "trade_id"),
         ("reference", 1, "client_master.csv", 0, 1, "client_id"),
     ]

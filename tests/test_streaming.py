@@ -1,20 +1,25 @@
 """However the input is cut into batches and wherever a stream is stopped, the result is the batch result."""
 
+import json
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybreak.operators.deliveries import Inbox
+from daybreak.plans import tables
+from daybreak.plans.reconciliation.jobs import recon_exceptions
 from daybreak.sources.store import Store
 from daybreak.sources.tables import table_path
-from daybreak.streaming import landing, positions, prices, trades, triage
+from daybreak.streaming import landing, positions, prices, runner, trades, triage
 from daybreak.streaming.runner import Pace
 from tests import line_by_line
-from tests.building import MON, arrow_table, file_lines, position, read_data, whole_delivery
+from tests.building import MON, TUE, arrow_table, file_lines, position, read_data, whole_delivery
 from tests.comparing import assert_as_stated, assert_same_rows, rows_of
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -125,6 +130,52 @@ def test_a_one_sided_break_is_withdrawn_when_the_other_side_comes(spark, arrival
         assert [row.break_type for row in current.collect()] == breaks
 
 
+def test_many_small_batches_of_one_day_match_only_their_own_holdings(spark, arrivals, store, monkeypatch):
+    traced, matched = positions.traced_breaks, []
+
+    def counting(internal, custodian):
+        matched.append(internal.union(custodian).count())
+        return traced(internal, custodian)
+
+    monkeypatch.setattr(positions, "traced_breaks", counting)
+    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_DAY", 8)
+    for batch in range(20):
+        for book, name in (("internal_positions", f"S{batch}"), ("custodian_positions", f"S{batch - 1}")):
+            arrivals.add(book, [position(MON, None, name, 1) | {"feed_seq": batch}])
+    breaks = positions.stream_position_recon(spark, arrivals.folder, store.root, FILE_BY_FILE)
+    assert sorted(row.security_id for row in breaks.collect()) == ["S-1", "S19"]
+    assert matched == [2] + [3] * 19
+    assert len(store.folders(positions.POSITIONS_SEEN)) <= 8
+
+
+def test_a_growing_delivery_has_only_its_new_lines_judged_and_written(spark, arrivals, store, monkeypatch):
+    judged = []
+    monkeypatch.setattr(landing, "Inbox", lambda lines: judged.append(lines.count()) or Inbox(lines))
+    arrivals.add("feed_lines", whole_delivery("20260105", 1, trades=["quantity", *["1"] * 100]))
+    landing.stream_feed_landing(spark, arrivals.folder, store.root)
+    (first_write,) = store.folders(tables.INPUTS["trades"])
+    for line_id in (201, 202):
+        arrivals.add("feed_lines", [file_lines("20260105", 1, "trades.csv", "1")[0] | {"line_id": line_id}])
+    (totals,) = landing.stream_feed_landing(spark, arrivals.folder, store.root, FILE_BY_FILE).collect()
+    assert (totals.row_count, judged) == (102, [106, 7, 7])
+    assert store.folders(tables.INPUTS["trades"])[0] == first_write
+
+
+def test_analyses_reach_days_that_are_run_or_rerun_after_they_came(spark, data, store):
+    # The analyst's reply is made up for the test.
+    reply = json.dumps({"root_cause": "UNKNOWN", "owner_team": "Custody", "priority": "P1", "resolution_note": "Look."})
+    about = {"received_at": datetime(2026, 1, 7), "pool_id": "P", "security_id": "S", "response": reply}
+    book = [position(day, "P", "S", 1) for day in (MON, TUE)]
+    folder = data(internal_positions=book, break_analyses=[about | {"run_date": day} for day in (MON, TUE)])
+    recon_exceptions(spark, data(internal_positions=book[:1]), store.root)
+    assert triage.stream_triage_updates(spark, folder, store.root).count() == 1
+    recon_exceptions(spark, folder, store.root)
+    assert_as_stated(triage.stream_triage_updates(spark, folder, store.root), folder, "stream_triage_updates")
+    applied = store.folders(tables.EXCEPTIONS)
+    assert triage.stream_triage_updates(spark, folder, store.root).count() == 2
+    assert store.folders(tables.EXCEPTIONS) == applied
+
+
 def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, arrivals, store):
     def report(trade_id: str) -> None:
         arrivals.add("trades", [{"feed_date": MON, "trade_id": trade_id, "status": "PENDING"}])
