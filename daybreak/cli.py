@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.errors import RefusedError
-from daybreak.operators import status
+from daybreak.operators import quality, status
 from daybreak.operators.deliveries import MASTERS_FOLDER, Inbox
 from daybreak.plans import tables
-from daybreak.plans.book import Book, DaysOfBook, Results
+from daybreak.plans.book import Book, DaysOfBook
 from daybreak.plans.controls.jobs import run_controls
 from daybreak.plans.intake import loading
 from daybreak.plans.reporting import outputs
@@ -64,6 +64,11 @@ def resume(store: Store, options: argparse.Namespace) -> DataFrame:
     return outputs.read_status(store, daily.resume(store, _phases(store, options)))
 
 
+def apply(store: Store, options: argparse.Namespace) -> DataFrame:
+    """load late or corrected deliveries, redo the days that they affect, and export again"""
+    return outputs.read_status(store, daily.apply_deliveries(store, _inbox(store, options), _phases(store, options)))
+
+
 def report(store: Store, options: argparse.Namespace) -> None:
     """rebuild a finished day's pack and status document from the stored results"""
     if options.date not in store.days(tables.STATUS):
@@ -81,13 +86,13 @@ def rollup(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def export(store: Store, options: argparse.Namespace) -> None:
     """export the BI model's tables as CSV"""
-    store.publish(*outputs.exports(Book.loaded(store), Results.stored(store)))
+    daily.export(store)
     _print_folders(store, outputs.EXPORTS.values())
 
 
 def dashboard(store: Store, options: argparse.Namespace) -> DataFrame:
     """refresh the data behind the dashboard"""
-    store.publish(*outputs.dashboard(Book.loaded(store), Results.stored(store)))
+    daily.refresh_dashboard(store)
     return store.read(outputs.DASHBOARD["headline"]).select("narrative")
 
 
@@ -102,8 +107,24 @@ def run_log(store: Store, options: argparse.Namespace) -> DataFrame:
 
 
 def escalations(store: Store, options: argparse.Namespace) -> DataFrame:
-    """list the escalations that the finished days call for"""
-    return status.escalations(outputs.read_status(store))
+    """publish the escalations that the finished days call for"""
+    owed = outputs.published(store, tables.ESCALATIONS, status.escalations(outputs.read_status(store)))
+    _print_folders(store, [tables.ESCALATIONS])
+    return owed
+
+
+def check_alerts(store: Store, options: argparse.Namespace) -> DataFrame:
+    """publish the days on which a quality check of high severity failed"""
+    alerts = outputs.published(store, tables.CHECK_ALERTS, quality.high_check_alerts(store.read(tables.QUALITY)))
+    _print_folders(store, [tables.CHECK_ALERTS])
+    return alerts
+
+
+def failed_steps(store: Store, options: argparse.Namespace) -> DataFrame:
+    """publish an escalation for every failed step in the step log"""
+    failures = outputs.escalate_failed_steps(store)
+    _print_folders(store, [tables.FAILED_STEPS])
+    return failures
 
 
 def stream(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -144,16 +165,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    running = (load, run, run_all, resume, stream)
-    reporting = (report, rollup, export, dashboard, controls, run_log, escalations, superseded)
-    of = {command: add(command) for command in running + reporting}
-    for command in (load, run, run_all):
-        source = of[command].add_mutually_exclusive_group(required=command is load)
+    running = (load, run, run_all, resume, apply, stream)
+    reporting = (report, rollup, export, dashboard, controls, run_log, superseded)
+    alerting = (escalations, check_alerts, failed_steps)
+    of = {command: add(command) for command in running + reporting + alerting}
+    for command in (load, run, run_all, apply):
+        source = of[command].add_mutually_exclusive_group(required=command in (load, apply))
         source.add_argument("--drop", nargs="+", metavar="FOLDER", help="load the CSV files under these folders")
         source.add_argument("--lines", metavar="FOLDER", help="load the feed_lines table of this data folder")
     for command in (load, run, report):
         of[command].add_argument("--date", type=date.fromisoformat, required=command is not load, metavar="YYYY-MM-DD")
-    for command in (run, run_all, resume):
+    for command in (run, run_all, resume, apply):
         of[command].add_argument("--no-packs", action="store_true", help="publish status documents only")
         of[command].add_argument(
             "--assistant", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="ask a language model to triage"

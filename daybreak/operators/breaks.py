@@ -12,7 +12,7 @@ from daybreak.functions.labels import severity
 from daybreak.functions.money import cents, market_value, mean_price, mean_residue, ticks
 from daybreak.operators.frames import stack
 from daybreak.operators.fx import with_security_rate
-from daybreak.operators.joins import lookup
+from daybreak.operators.joins import lookup, never_broadcast
 from daybreak.operators.matching import BREAK_TYPE, HOLDING_DAY, disagreements
 from daybreak.operators.ranking import number_rows
 
@@ -115,6 +115,37 @@ def break_episodes(breaks: DataFrame, run_days: Sequence[date]) -> DataFrame:
     )
 
 
+def offsetting_pairs(exceptions: DataFrame) -> DataFrame:
+    """Pairs of pools whose breaks in one security on one day net to equal and opposite quantities.
+
+    Shortfalls and surpluses of one quantity are each numbered in pool order, and pair off by number, so a
+    break is in one pair at most however many pools are off by the same amount.
+    """
+    position = ["run_date", "security_id", "pool_id"]
+    named = exceptions.dropna(subset=position)
+    nets = (
+        named.groupBy(*position)
+        .agg(F.expr("sum(qty_diff) AS net"))
+        .where("net <> 0")
+        .selectExpr("*", "struct(run_date, security_id, net) AS side")
+    )
+    pairs = (
+        number_rows(nets, "side", ["pool_id"], "number")
+        .groupBy("run_date", "security_id", F.expr("abs(net) AS quantity"), "number")
+        .agg(
+            F.expr("max(pool_id) FILTER (WHERE net > 0) AS book_pool_id"),
+            F.expr("max(pool_id) FILTER (WHERE net < 0) AS custodian_pool_id"),
+        )
+        .dropna()
+        .selectExpr("*", "explode(array(book_pool_id, custodian_pool_id)) AS pool_id")
+    )
+    return (
+        lookup(named, never_broadcast(pairs), position, "inner")
+        .groupBy("run_date", "security_id", "book_pool_id", "custodian_pool_id", "quantity")
+        .agg(*exprs("sort_array(collect_list(break_id)) AS break_ids", "sum(mv_impact_cad) AS mv_impact_cad"))
+    )
+
+
 def _unit_values(breaks: DataFrame, market_prices: DataFrame, internal: DataFrame) -> DataFrame:
     """What a unit is worth on a day with a break: its mean price, else its mean book cost."""
     parts = [

@@ -15,7 +15,7 @@ from daybreak.operators.fx import listings
 from daybreak.operators.joins import lookup
 from daybreak.operators.prices import STALE
 from daybreak.operators.ranking import first_rows
-from daybreak.policy import BASE_CURRENCY
+from daybreak.policy import BASE_CURRENCY, HEALTHY_SCORE
 
 # The checks, with how serious a failure of each is.
 CHECK_SEVERITIES = {
@@ -206,6 +206,24 @@ def scorecard(results: DataFrame) -> DataFrame:
     )
 
 
+def high_check_alerts(results: DataFrame) -> DataFrame:
+    """Each failing check of high severity, and whether the day's score alone would hide it."""
+    return (
+        scorecard(results)
+        .selectExpr("run_date", "overall_score", "inline(by_check)")
+        .where("severity = 'HIGH' AND records_failed > 0")
+        .selectExpr(
+            "run_date",
+            "check_name",
+            "records_checked",
+            "records_failed",
+            "pass_rate",
+            "overall_score AS dq_score",
+            f"overall_score >= {HEALTHY_SCORE} AS looks_healthy",
+        )
+    )
+
+
 def failed_records(feeds: Mapping[str, DataFrame], securities_master: DataFrame, pools: DataFrame) -> DataFrame:
     """One row per feed row and row-level check that it fails, to trace a score to its records."""
     tagged = {feed: rows.selectExpr(f"{text(feed)} AS feed", "*") for feed, rows in feeds.items()}

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.functions.money import mean_as_double
-from daybreak.operators import fx, prices, securities
+from daybreak.operators import attribution, fx, prices, securities
+from daybreak.operators.frames import as_doubles
 from daybreak.plans.book import Book
 from daybreak.sources.tables import read_table
 
@@ -20,6 +21,15 @@ def scrubbed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.scrubbed_prices(Book.open(spark, data_dir).price_history)
 
 
+def frozen_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which the scrub keeps rejecting a price, as after an unbooked split, and the value at stake."""
+    book = Book.open(spark, data_dir)
+    episodes = attribution.frozen_prices(
+        book.price_history, book.internal_positions, book.securities_master, book.fx_rates
+    )
+    return as_doubles(episodes)
+
+
 def price_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's prices laid over those of fallback sources."""
     return prices.overlay_prices(read_table(spark, data_dir, "market_prices"))

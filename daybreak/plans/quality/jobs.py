@@ -12,7 +12,7 @@ from daybreak.sources.tables import read_table
 def dq_results(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the seven checks on every run day and store their counts and pass rates."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    store.publish(tables.QUALITY.replace(book.quality, book.days))
+    store.publish(tables.QUALITY.rebuild(book.quality, book.days))
     return store.read(tables.QUALITY, book.days)
 
 
@@ -21,6 +21,11 @@ def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.scorecard(Book.open(spark, data_dir).quality)
 
 
+def high_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a check of high severity fails, even if the day's score looks healthy."""
+    return quality.high_check_alerts(Book.open(spark, data_dir).quality)
+
+
 def dq_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that lack a required value, per feed and day."""
     return quality.schema_validation(Book.open(spark, data_dir).feeds())

@@ -23,8 +23,8 @@ def recon_exceptions(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def publish_exceptions(book: Book, store: Store) -> None:
-    """Replace the book's days in the exception table."""
-    store.publish(tables.EXCEPTIONS.replace(book.exceptions, book.days, rebalance=False))
+    """Replace the whole exception table by the breaks of a book that has all the days."""
+    store.publish(tables.EXCEPTIONS.rebuild(book.exceptions, book.days, rebalance=False))
 
 
 def recon_cash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,11 @@ def break_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(breaks.break_episodes(book.breaks, book.days))
 
 
+def offsetting_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaks that cancel out between two pools, as when the custodian books a holding under the wrong one."""
+    return as_doubles(breaks.offsetting_pairs(Book.open(spark, data_dir).exceptions))
+
+
 def approx_break_impact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of break impact per day and type."""
     return sketches.impact_quantiles(Book.open(spark, data_dir).breaks)

@@ -46,6 +46,9 @@ def test_a_working_week(spark, drop, tmp_path, capsys):
     assert "client_concentration" in daybreak("controls")
     assert "ATTENTION" in daybreak("run-log")
     assert daybreak("escalations").count("HIGH_BREAK") == 1
+    assert "run_date" in daybreak("check-alerts")
+    assert "failed_steps/current" in daybreak("failed-steps")
+    assert "1200000.00" in daybreak("apply", "--drop", f"{drop}/20260106", "--no-packs")
     assert "/exceptions/write=" in daybreak("superseded")
 
 

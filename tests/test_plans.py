@@ -1,9 +1,11 @@
 """What the physical plans must look like for the jobs to hold up on large, skewed data."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from daybreak.operators import joins
 from daybreak.operators.holdings import client_holdings
@@ -13,11 +15,14 @@ from daybreak.plans.intake.jobs import feed_gate
 from daybreak.plans.intake.loading import open_store
 from daybreak.plans.quality import jobs as quality
 from daybreak.plans.reconciliation import jobs as reconciliation
+from daybreak.plans.reporting.jobs import daily_ops_pack
 from daybreak.plans.runs import daily
+from daybreak.plans.triage.jobs import break_evidence
 from daybreak.plans.valuation import jobs as valuation
 from daybreak.sources.scratch import shared_folder
+from daybreak.sources.tables import read_table, table_path
 from tests import line_by_line
-from tests.building import MON, read_data
+from tests.building import MON, TUE, pool, position, read_data
 from tests.comparing import assert_as_stated, assert_same_rows, rows_of
 from tests.sessions import configured
 
@@ -34,6 +39,25 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of all frames that get checkpointed or written, which a job's result no longer shows."""
+    seen, frames = [], type(spark.range(0))
+    checkpoint, save = frames.checkpoint, DataFrameWriter.save
+
+    def noting(action, frame_of):
+        def act(target, *arguments):
+            seen.append(frame_of(target)._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments)
+
+        return act
+
+    monkeypatch.setattr(frames, "checkpoint", noting(checkpoint, lambda frame: frame))
+    monkeypatch.setattr(DataFrameWriter, "save", noting(save, lambda writer: writer._df))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield seen
+
+
 def test_lookup_splits_a_hot_key_where_a_plain_join_would_not(spark):
     facts = spark.range(0, 300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS payload")
     table = spark.range(300_000).selectExpr("id DIV 2 AS key").groupBy("key").count()
@@ -53,10 +77,36 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, data_dirs, mo
         assert_same_rows(rows_of(feed_gate(spark, folder)), line_by_line.verdicts(read_data(folder)["feed_lines"]))
 
 
-def test_the_daily_run_stays_in_the_jvm_and_never_gathers_rows_in_one_task(spark, data_dirs):
+def test_the_daily_run_stays_in_the_jvm_and_never_gathers_rows_in_one_task(spark, data_dirs, plans):
     book = Book.open(spark, data_dirs["awkward"])
-    for frame in (book.quality, book.breaks, book.triage(book.exceptions), book.holdings(book.nav), book.cash_checks):
-        assert not re.findall(r"Python|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", final_plan(frame))
+    frames = (book.quality, book.breaks, book.triage(book.exceptions), book.holdings(book.nav), book.cash_checks)
+    assert len(plans) >= 3
+    for plan in [*plans, *map(final_plan, frames)]:
+        assert not re.findall(r"Python|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_a_large_rate_feed_does_not_shuffle_the_book_by_currency(spark, data_dirs, tmp_path, plans):
+    for table in Path(data_dirs["awkward"]).glob("*.parquet"):
+        if table.stem != "fx_rates":
+            (tmp_path / table.name).symlink_to(table)
+    rates = read_table(spark, data_dirs["awkward"], "fx_rates")
+    earlier = rates.selectExpr("*", f"explode(sequence(1, {1_500_000 // rates.count()})) AS copy")
+    superseded = earlier.selectExpr("-abs(xxhash64(feed_seq, copy)) AS feed_seq", *rates.columns[1:])
+    rates.union(superseded).write.parquet(table_path(tmp_path, "fx_rates"))
+    assert sum(file.stat().st_size for file in tmp_path.glob("fx_rates.parquet/*")) > 10 << 20
+
+    for job in (valuation.nav_by_pool, reconciliation.recon_cash, reconciliation.recon_positions, break_evidence):
+        plans.clear()
+        result = job(spark, str(tmp_path))
+        assert set(re.findall(r"(\w+Join) \[[^]]*currency", "".join([*plans, final_plan(result)]))) == {"BroadcastHashJoin"}
+        assert_as_stated(result, data_dirs["awkward"], job.__name__)
+
+
+def test_one_days_pack_reads_one_day_of_the_custodians_book(spark, data, plans):
+    folder = data(pools=[pool("P")], internal_positions=[position(day, "P", "S", 1) for day in (MON, TUE)])
+    daily_ops_pack(spark, folder, day=TUE)
+    scans = re.findall(r"FileScan .*custodian_positions.*", "".join(plans))
+    assert scans and all(f"EqualTo(feed_date,{TUE})" in scan for scan in scans)
 
 
 def test_a_pool_with_most_of_the_clients_is_valued_by_several_tasks(spark):
