@@ -128,8 +128,9 @@ def _viterbi(readings: np.ndarray, channel: np.ndarray, lengths: np.ndarray, mod
 
         # A lattice ends with a word, in one final state.
         final = at + 1 == end
-        cost[final] += _advance(history[final], np.full(final.sum(), SPACE, np.uint32), model)[1]
-        history[final] = 0
+        if final.any():
+            cost[final] += _advance(history[final], np.full(final.sum(), SPACE, np.uint32), model)[1]
+            history[final] = 0
         best = _cheapest_of_each(hash_rows(np.column_stack([at.astype(np.uint32), history])), cost)
         position, end, history, cost = at[best] + 1, end[best], history[best], cost[best]
         steps.append((parent[best], at[best], reading[best], np.flatnonzero(final[best])))
