@@ -39,8 +39,9 @@ def scan(series: str, state_type: str, step: Callable[[str, str], str]) -> str:
         return f"slice({series}, {number} * {BLOCK_LENGTH} + 1, {BLOCK_LENGTH})"
 
     earlier_blocks = f"array_repeat(0, CAST((size({series}) - 1) DIV {BLOCK_LENGTH} AS INT))"
-    across = f"aggregate({block('(size(starts) - 1)')}, element_at(starts, -1), (state, entry) -> {step('entry', 'state')})"
-    starts = f"aggregate({earlier_blocks}, array(CAST(NULL AS {state_type})), (starts, _) -> concat(starts, array({across})))"
+    next_block, first_start = block("(size(starts) - 1)"), f"array(CAST(NULL AS {state_type}))"
+    across = f"aggregate({next_block}, element_at(starts, -1), (state, entry) -> {step('entry', 'state')})"
+    starts = f"aggregate({earlier_blocks}, {first_start}, (starts, _) -> concat(starts, array({across})))"
     extended = f"concat(states, array({step('entry', 'element_at(states, -1)')}))"
     filled = f"aggregate({block('number')}, array(start), (states, entry) -> {extended})"
     return f"flatten(transform({starts}, (start, number) -> slice({filled}, 2, {BLOCK_LENGTH})))"

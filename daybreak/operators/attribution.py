@@ -34,9 +34,8 @@ def nav_moves(
     held = internal.select(*SECURITY_DAY)
     marks = valuation.mark_prices(held.union(held.withColumn("feed_date", next_days)), daily_prices, securities_master)
     valued = valuation.value_positions(internal, marks, fx_rates)
-    earlier = valued.where("price IS NOT NULL").selectExpr(
-        *internal.columns, "quantity AS old_quantity", "price AS old_price", "residue AS old_residue", "rate AS old_rate"
-    )
+    old_terms = (f"{name} AS old_{name}" for name in ("quantity", "price", "residue", "rate"))
+    earlier = valued.where("price IS NOT NULL").selectExpr(*internal.columns, *old_terms)
     revalued = valuation.value_positions(earlier.drop("quantity").withColumn("feed_date", next_days), marks, fx_rates)
     cash = cash_ledger.selectExpr(
         "feed_date",

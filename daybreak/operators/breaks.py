@@ -14,9 +14,9 @@ from daybreak.operators.frames import stack
 from daybreak.operators.fx import with_security_rate
 from daybreak.operators.joins import lookup, never_broadcast
 from daybreak.operators.matching import BREAK_TYPE, HOLDING_DAY, disagreements
+from daybreak.operators.prices import SECURITY_DAY
 from daybreak.operators.ranking import number_rows
 
-_SECURITY_DAY = ["feed_date", "security_id"]
 _NUMBERING_ORDER = ("pool_id", "security_id", "break_type", "internal_qty", "custodian_qty", "copy")
 
 
@@ -67,7 +67,7 @@ def size_breaks(
     unit_values = with_security_rate(_unit_values(breaks, market_prices, internal), securities_master, fx_rates)
     impact = market_value("abs(qty_diff)", "price", "residue", "rate")
     return (
-        lookup(breaks, unit_values, _SECURITY_DAY)
+        lookup(breaks, unit_values, SECURITY_DAY)
         .selectExpr(*breaks.columns, f"coalesce({impact}, 0) AS impact")
         .selectExpr(
             "feed_date AS run_date",
@@ -149,14 +149,14 @@ def offsetting_pairs(exceptions: DataFrame) -> DataFrame:
 def _unit_values(breaks: DataFrame, market_prices: DataFrame, internal: DataFrame) -> DataFrame:
     """What a unit is worth on a day with a break: its mean price, else its mean book cost."""
     parts = [
-        breaks.selectExpr(*_SECURITY_DAY, "true AS has_break"),
-        market_prices.where("price > 0").selectExpr(*_SECURITY_DAY, f"{ticks('price')} AS price"),
-        internal.selectExpr(*_SECURITY_DAY, f"{ticks('cost_basis_local')} AS cost"),
+        breaks.selectExpr(*SECURITY_DAY, "true AS has_break"),
+        market_prices.where("price > 0").selectExpr(*SECURITY_DAY, f"{ticks('price')} AS price"),
+        internal.selectExpr(*SECURITY_DAY, f"{ticks('cost_basis_local')} AS cost"),
     ]
     return (
         stack(parts)
         .where("security_id IS NOT NULL")
-        .groupBy(*_SECURITY_DAY)
+        .groupBy(*SECURITY_DAY)
         .agg(
             *exprs(
                 "any(has_break) AS has_break",
@@ -166,7 +166,7 @@ def _unit_values(breaks: DataFrame, market_prices: DataFrame, internal: DataFram
         )
         .where("has_break AND count > 0")
         .selectExpr(
-            *_SECURITY_DAY,
+            *SECURITY_DAY,
             f"{mean_price('total', 'count')} AS price",
             f"{mean_residue('total', 'count')} AS residue",
         )

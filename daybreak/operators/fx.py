@@ -68,7 +68,7 @@ def effective_rates(fx_rates: DataFrame, internal_positions: DataFrame, securiti
 
 
 def _standing_quotes(fx_rates: DataFrame) -> DataFrame:
-    """Each quote on every ``rate_date`` that it applies to, up to the last quote. That makes the as-of join equal."""
+    """Each quote on every ``rate_date`` that it applies to, up to the last quote, so that an equi-join will do."""
     next_quoted = "lead(feed_date) OVER (PARTITION BY currency ORDER BY feed_date)"
     return (
         quoted_rates(fx_rates)

@@ -27,9 +27,11 @@ def lookup(
         if table_bytes <= MAX_BROADCAST_BYTES:
             return facts.join(F.broadcast(table), list(keys), how)
         table = never_broadcast(table)
-    key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
-    joined = facts.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    name = "key_hash"
+    while name in (*facts.columns, *table.columns):
+        name += "_"
+    key_hash = f"xxhash64({', '.join(keys)}) AS {name}"
+    return facts.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [name, *keys], how).drop(name)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -20,14 +20,14 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str], name
     """
     whereabouts = ["spark_partition_id() AS slice", "monotonically_increasing_id() AS place"]
     sliced = checkpoint(rows.orderBy(group, *order).selectExpr("*", *whereabouts))
-    offsets = slice_offsets(sliced, group)
+    offsets = _slice_offsets(sliced, group)
     if isinstance(rows.schema[group].dataType, DateType):
         # Sorted groups are contiguous, so there is at most one offset per slice plus one per day.
         offsets = F.broadcast(offsets)
     return sliced.join(offsets, [group, "slice"]).selectExpr(*rows.columns, f"place + shift AS {name}")
 
 
-def slice_offsets(sliced: DataFrame, group: str) -> DataFrame:
+def _slice_offsets(sliced: DataFrame, group: str) -> DataFrame:
     """Per group and ``slice``, the ``shift`` that turns its consecutive ``place`` values into positions."""
     so_far = f"sum(size) OVER (PARTITION BY {group} ORDER BY slice)"
     return (

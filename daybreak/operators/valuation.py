@@ -241,7 +241,8 @@ def _fee_chain(series: str) -> str:
     def net_of_fee(entry: str, before: str) -> str:
         prior_day = prior_business_day(f"{entry}.day")
         # A weekend day passes on the NAV that its own fee accrued on, which is Monday's base too.
-        prior_nav = f"CASE {prior_day} WHEN {before}.day THEN {before}.nav WHEN {before}.prior_day THEN {before}.base END"
+        prior_nav = f"""CASE {prior_day} WHEN {before}.day THEN {before}.nav
+                                         WHEN {before}.prior_day THEN {before}.base END"""
         gross = f"coalesce({entry}.gross, 0)"
         nav = cents(f"{gross} - " + daily_fee(f"coalesce({prior_nav}, {entry}.stored_base, {gross})", "mgmt_fee_bps"))
         return f"named_struct('day', {entry}.day, 'nav', {nav}, 'prior_day', {prior_day}, 'base', {prior_nav})"

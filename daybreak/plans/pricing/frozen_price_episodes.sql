@@ -1,6 +1,7 @@
 -- uses: price_walk, valued_positions
 WITH exposure AS (
-    SELECT feed_date, security_id, sum((quantity * 10000)::HUGEINT * rate_ticks) AS units FROM valued_positions GROUP BY ALL
+    SELECT feed_date, security_id, sum((quantity * 10000)::HUGEINT * rate_ticks) AS units
+    FROM valued_positions GROUP BY ALL
 ), walked AS (
     SELECT *, step = max(step) OVER (PARTITION BY security_id) AS is_latest,
            coalesce(units, 0) * (good.total * n - total * good.n) AS whole,

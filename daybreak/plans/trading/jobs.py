@@ -55,7 +55,8 @@ def trade_status_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
     A day is known by its number of reports and its highest sequence number, so one that has grown is merged again.
     """
     reports, store = read_table(spark, data_dir, "trades"), Store(spark, store_dir)
-    extents = {day: extent for day, *extent in reports.groupBy("feed_date").agg(F.count("*"), F.max("feed_seq")).collect()}
+    per_day = reports.groupBy("feed_date").agg(F.count("*"), F.max("feed_seq"))
+    extents = {day: extent for day, *extent in per_day.collect()}
 
     def merge(days: list[date]) -> None:
         merged = store.note(_MERGED_DAYS, {}) | {day.isoformat(): extents[day] for day in days}

@@ -98,7 +98,8 @@ def test_a_large_rate_feed_does_not_shuffle_the_book_by_currency(spark, data_dir
     for job in (valuation.nav_by_pool, reconciliation.recon_cash, reconciliation.recon_positions, break_evidence):
         plans.clear()
         result = job(spark, str(tmp_path))
-        assert set(re.findall(r"(\w+Join) \[[^]]*currency", "".join([*plans, final_plan(result)]))) == {"BroadcastHashJoin"}
+        on_currency = re.findall(r"(\w+Join) \[[^]]*currency", "".join([*plans, final_plan(result)]))
+        assert set(on_currency) == {"BroadcastHashJoin"}
         assert_as_stated(result, data_dirs["awkward"], job.__name__)
 
 

@@ -33,9 +33,10 @@ def test_blocks_and_chains_give_what_one_trade_after_another_gives(spark, frame,
     draw, days, names = random.Random(1), [MON, TUE, THU, FRI], ["A"] * 30 + [f"S{number}" for number in range(60)]
     held = {name: (draw.randint(-40, 40), Decimal(3)) for name in names[::2]}
     opening = frame("internal_positions", [position(MON, "P", name, *state) for name, state in held.items()])
-    sides, reports = ["BUY", "SELL"], []
-    for day in draw.choices([TUE, WED, THU, FRI], k=3000):
-        reports.append(trade(day, "P", draw.choice(names), draw.choice(sides), draw.randint(-5, 30), draw.randint(1, 9)))
+    reports = [
+        trade(day, "P", draw.choice(names), draw.choice(["BUY", "SELL"]), draw.randint(-5, 30), draw.randint(1, 9))
+        for day in draw.choices([TUE, WED, THU, FRI], k=3000)
+    ]
     expected = []
     for day in (MON, TUE, WED, THU, FRI):
         for report in (report for report in reports if report["feed_date"] == day):
@@ -68,7 +69,8 @@ def test_only_purchases_are_walked_and_a_sold_out_holding_by_several_tasks(spark
 def test_days_that_came_since_the_last_merge_are_not_skipped(spark, data, store):
     def current(*days) -> list[str]:
         reports = [{"feed_date": day, "trade_id": f"T{number}"} for number, day in enumerate(days)]
-        return sorted(row.trade_id for row in jobs.trade_status_upsert(spark, data(trades=reports), store.root).collect())
+        merged = jobs.trade_status_upsert(spark, data(trades=reports), store.root)
+        return sorted(row.trade_id for row in merged.collect())
 
     assert current() == []
     assert current(MON, TUE) == ["T0", "T1"]
