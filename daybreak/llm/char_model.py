@@ -5,9 +5,10 @@ the n-grams of all training texts and derives the continuation counts and contex
 model is a few sorted arrays of n-gram hashes, small enough to broadcast.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -118,8 +119,8 @@ def count_ngrams(examples: DataFrame) -> DataFrame:
 def estimate_models(counts: DataFrame, max_ngrams: int = MAX_NGRAMS) -> dict[str, CharModel]:
     """One model for each label in the result of :func:`count_ngrams`.
 
-    All models together hold at most ``max_ngrams`` entries. If there are more, the rarest n-grams still
-    count in every total, but hand their share to the next lower order.
+    All models together hold at most ``max_ngrams`` entries, shared evenly among labels and orders. If there
+    are more, the rarest n-grams still count in every total, but hand their share to the next lower order.
     """
     continuations = (
         counts.selectExpr("label", f"explode(transform(sequence(2, {ORDER}), n -> right(gram, n))) AS longer")
@@ -136,14 +137,25 @@ def estimate_models(counts: DataFrame, max_ngrams: int = MAX_NGRAMS) -> dict[str
         )
     )
     spectrum = Counter({row[:3]: row[3] for row in ngrams.groupBy("label", "length", "magnitude").count().collect()})
-    least = 0
-    while sum(number for (_, _, magnitude), number in spectrum.items() if magnitude >= least) > max_ngrams:
-        least += 1
-    kept = ngrams.where(F.col("magnitude") >= least).drop("magnitude").toArrow().sort_by("gram")
+    fitting = F.concat_ws("/", "label", "length", "magnitude").isin(_bands_that_fit(spectrum, max_ngrams))
+    kept = ngrams.where(fitting).drop("magnitude").toArrow().sort_by("gram")
     labels = sorted(kept["label"].unique().to_pylist())
     return {label: _model(label, kept.filter(pc.equal(kept["label"], label)), spectrum) for label in labels}
 
 
+def _bands_that_fit(spectrum: Counter, room: int) -> list[str]:
+    """The highest magnitudes of each label and order, as label/length/magnitude. Small tables pass on unused room."""
+    tables = defaultdict(dict)
+    for (label, length, magnitude), number in sorted(spectrum.items(), reverse=True):
+        tables[label, length][f"{label}/{length}/{magnitude}"] = number
+    bands = []
+    for done, table in enumerate(sorted(tables.values(), key=lambda table: sum(table.values()))):
+        quota = room // (len(tables) - done)
+        taken = [band for band, so_far in zip(table, accumulate(table.values())) if so_far <= quota]
+        bands, room = bands + taken, room - sum(table[band] for band in taken)
+    return bands
+
+
 def _model(label: str, ngrams: pa.Table, spectrum: Counter) -> CharModel:
     levels = []
     for length in range(1, ORDER + 1):

@@ -34,9 +34,13 @@ def textbook_probability(counts: Counter, gram: str) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
+def count(spark, examples: list[tuple[str, str]]):
+    return char_model.count_ngrams(spark.createDataFrame(examples, "label string, text string"))
+
+
 @pytest.fixture(scope="module")
 def counts(spark):
-    return char_model.count_ngrams(spark.createDataFrame([("all", text) for text in TEXTS], "label string, text string"))
+    return count(spark, [("all", text) for text in TEXTS])
 
 
 def test_counts_and_probabilities_equal_the_textbook_definition(counts):
@@ -54,6 +58,14 @@ def test_a_model_cut_to_size_is_still_a_distribution(counts):
         assert np.exp(-model.costs(grams)).sum() == pytest.approx(1)
 
 
+def test_a_large_language_does_not_crowd_out_a_small_one(spark):
+    counts = count(spark, [("large", prose(20_000, 0)), ("small", "ein kleiner text")])
+    whole, cut = (char_model.estimate_models(counts, limit) for limit in (100_000, 400))
+    grams = as_codes(ngrams("kein text " + prose(20, 1)))
+    assert cut["small"].costs(grams).tolist() == whole["small"].costs(grams).tolist()
+    assert cut["large"].costs(grams).tolist() != whole["large"].costs(grams).tolist()
+
+
 def test_chunk_boundaries_lose_no_ngram(monkeypatch):
     monkeypatch.setattr(char_model, "CHUNK_CHARACTERS", 50)
     found = [[] for _ in TEXTS]
