@@ -66,9 +66,8 @@ def find_copies(
 def drop_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows that :func:`find_copies` keeps, with all their columns unchanged."""
     others = [name for name in docs.columns if name != text_column]
-    packed = docs.select(
-        F.struct(*map(column, others)).alias("row"), column(id_column).alias("doc_id"), column(text_column).alias("text")
-    )
+    row = F.struct(*map(column, others)).alias("row")
+    packed = docs.select(row, column(id_column).alias("doc_id"), column(text_column).alias("text"))
     restored = [(F.col("row")[name] if name in others else F.col("text")).alias(name) for name in docs.columns]
     return find_copies(packed).where("kept").select(*restored)
 

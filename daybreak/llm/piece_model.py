@@ -60,7 +60,8 @@ def parse_model(content: bytes) -> PieceModel:
 
 
 def _piece(fields: dict) -> Piece:
-    return Piece(fields[_TEXT].decode(), struct.unpack("<f", fields.get(_SCORE, bytes(4)))[0], fields.get(_KIND, NORMAL))
+    (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
+    return Piece(fields[_TEXT].decode(), score, fields.get(_KIND, NORMAL))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

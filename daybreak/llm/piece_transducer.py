@@ -62,7 +62,8 @@ class PieceTransducer:
             texts = pc.replace_substring_regex(texts, pattern, replacement)
         spans, first_spans = self._cut(texts)
         distinct = spans.dictionary_encode()
-        batches = (distinct.dictionary[start:][:_SPANS_AT_ONCE] for start in range(0, len(distinct.dictionary), _SPANS_AT_ONCE))
+        starts = range(0, len(distinct.dictionary), _SPANS_AT_ONCE)
+        batches = (distinct.dictionary.slice(start, _SPANS_AT_ONCE) for start in starts)
         solved = pa.chunked_array([self._shortest_paths(batch.to_pylist()) for batch in batches], pa.list_(pa.int32()))
         per_span = solved.combine_chunks().take(distinct.indices)
         return pa.ListArray.from_arrays(per_span.offsets.take(first_spans), per_span.values)

@@ -53,7 +53,8 @@ def test_base_spans_equal_a_plain_search(spark, tmp_path):
         spans = [("assign", match) for match in re.finditer(assign, text) if len(match[2]) >= 6]
         spans += [("access", match) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
         spans += [("hex", match) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
-        return [f"{kind}:{match.start()}:{match.end()}" for kind, match in sorted(spans, key=lambda span: span[1].start())]
+        spans.sort(key=lambda span: span[1].start())
+        return [f"{kind}:{match.start()}:{match.end()}" for kind, match in spans]
 
     draw = random.Random(0)
     bits = ["ToKen", "ſecret", "api_key", "=", "=", ": ", '"', " ", "\n", "🙂", "AKIA", "12345678", "abcdef012345", "a"]

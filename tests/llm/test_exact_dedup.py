@@ -20,7 +20,8 @@ def test_groups_equal_those_of_a_dictionary_over_many_passes(spark):
 
 def test_long_texts_are_compared_to_their_last_byte(spark):
     body = "word " * 200_000
-    found = by_id(find_copies(documents(spark, enumerate([body + "a", body + "b", body.upper() + "A"])), keep_text=False))
+    docs = documents(spark, enumerate([body + "a", body + "b", body.upper() + "A"]))
+    found = by_id(find_copies(docs, keep_text=False))
     assert [found[number].keep_id for number in range(3)] == [2, 1, 2]
 
 
@@ -34,5 +35,7 @@ def test_exactly_one_row_stays_of_nulls_ties_and_repeats(spark):
     ])
     left = drop_copies(docs)
     assert left.columns == docs.columns
-    assert sorted((row.text, row.kept) for row in left.collect()) == [(text, "kept") for text in ("", "other", "same", "x")]
+    assert sorted((row.text, row.kept) for row in left.collect()) == [
+        (text, "kept") for text in ("", "other", "same", "x")
+    ]
     assert keeps_clashing_columns(found)

@@ -35,7 +35,10 @@ def drifting_families() -> list[str]:
 
 def brute_force_links(texts: list[str], width: int, percent: int) -> dict[tuple[int, int], float]:
     split = [re.findall(r"[^\x20\x09-\x0D]+", text) for text in texts]
-    sets = [{tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {()} for words in split]
+    sets = [
+        {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1)) if words}
+        for words in split
+    ]
     return {
         (first, second): len(left & right) / len(left | right)
         for (first, left), (second, right) in combinations(enumerate(sets), 2)
@@ -59,9 +62,9 @@ def test_similar_sets_share_a_key_and_pass_the_hamming_bound(width, percent):
         band = similarity.bands(len(small))[0][0]
         allowed = [dict(similarity.bands(len(hashes)))[band] for hashes in (small, large)]
         keys = [set(similarity.block_keys(hashes, band, most)) for hashes, most in zip((small, large), allowed)]
-        hamming = (int.from_bytes(similarity.bits(small, band)) ^ int.from_bytes(similarity.bits(large, band))).bit_count()
+        bits = [int.from_bytes(similarity.bits(hashes, band)) for hashes in (small, large)]
         assert keys[0] & keys[1]
-        assert hamming <= len(set(small) ^ set(large)) <= min(allowed)
+        assert (bits[0] ^ bits[1]).bit_count() <= len(set(small) ^ set(large)) <= min(allowed)
 
 
 @pytest.mark.parametrize(("width", "percent", "tile_side", "proposals"), [(3, 90, 512, 4), (5, 80, 4, 1)])
@@ -107,9 +110,10 @@ def test_the_threshold_itself_links_and_odd_rows_have_their_place(spark):
     docs = with_clashing_columns(documents(spark, rows), "n_shingles")
     groups = group_near_duplicates(docs, shingle_words=3, threshold=0.9).collect()
     assert Counter((row.doc_id, row.component_id) for row in groups) == Counter([
-        (1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (9, 7), (9, 7), (None, 7), (20, 20), (21, 20), (22, 22)
+        (1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (9, 7), (9, 7), (None, 7),
+        (20, 20), (21, 20), (22, 22),
     ])
-    assert {row.doc_id: row.n_shingles for row in groups if row.doc_id in (1, 2, 4, 6, 7)} == {1: 10, 2: 9, 4: 0, 6: 0, 7: 1}
+    assert {row.doc_id: row.n_shingles for row in groups}.items() >= {1: 10, 2: 9, 4: 0, 6: 0, 7: 1}.items()
 
 
 def test_one_row_of_each_group_stays(spark):

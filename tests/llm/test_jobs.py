@@ -39,6 +39,7 @@ def test_a_job_returns_what_its_statement_says(spark, sample_dir, job):
 
 
 def test_the_shard_manifest_measures_utf8(spark, tmp_path):
-    manifest = by_id(jobs.shard_manifest(spark, data_folder(tmp_path, documents=documents(spark, [(1, "né"), (2, None)]))))
+    folder = data_folder(tmp_path, documents=documents(spark, [(1, "né"), (2, None)]))
+    manifest = by_id(jobs.shard_manifest(spark, folder))
     assert manifest[1][1:4] == (4, zlib.crc32("né".encode()), "rows")
     assert manifest[2][1:4] == (1, 0, "rows")

@@ -22,7 +22,7 @@ def test_probing_retrieves_exactly_the_codes_in_the_radius(radius):
     query = random.integers(2**64, dtype=np.uint64)
     flipped = random.random((3000, CODE_BITS)) < random.random((3000, 1)) ** 2
     codes = np.packbits(flipped, axis=1).view(np.uint64).ravel() ^ query
-    assert SubstringTables(codes).within(query, radius).tolist() == np.flatnonzero(flipped.sum(axis=1) <= radius).tolist()
+    assert np.array_equal(SubstringTables(codes).within(query, radius), np.flatnonzero(flipped.sum(axis=1) <= radius))
 
 
 def test_the_learned_rotation_fits_the_signs_better_than_a_random_one():

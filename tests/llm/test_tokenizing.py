@@ -55,10 +55,11 @@ def test_a_unigram_model_takes_the_likeliest_path(content, library):
 
     # The same vocabulary with made-up log-probabilities, marked as a unigram model with byte fallback.
     draw = random.Random(0)
-    unigram = b"".join(
-        field(1, field(1, piece.text.encode()) + struct.pack("<BfBB", 21, draw.randrange(-16384, -4096) / 1024, 24, piece.kind))
+    entries = (
+        field(1, piece.text.encode()) + struct.pack("<BfBB", 21, draw.randrange(-16384, -4096) / 1024, 24, piece.kind)
         for piece in piece_model.parse_model(content).pieces
-    ) + field(2, b"\x18\x01\x98\x02\x01")
+    )
+    unigram = b"".join(field(1, entry) for entry in entries) + field(2, b"\x18\x01\x98\x02\x01")
     texts = AWKWARD + glued_pieces(library, 3000)
     encoded = PieceTransducer(piece_model.parse_model(unigram)).encode(pa.array(texts))
     assert encoded.to_pylist() == SentencePieceProcessor(model_proto=unigram).encode(texts)

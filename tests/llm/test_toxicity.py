@@ -83,7 +83,9 @@ def test_odd_texts(spark, model):
     assert scored[0].score == scored[1].score == min(row.score for row in scored) > 0
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
-    assert [(row.doc_id, row.score) for row in kept.collect()] == [(number, "score") for number in (0, 1, 3, None, None)]
+    assert [(row.doc_id, row.score) for row in kept.collect()] == [
+        (number, "score") for number in (0, 1, 3, None, None)
+    ]
     assert keeps_clashing_columns(scored)
 
 
