@@ -34,7 +34,7 @@ STEM_LENGTHS = range(3, 9)
 MIN_LIFT = 4
 
 # One occurrence counts as 1 in a text of this many words, and less, by the root of the length, in longer ones.
-REFERENCE_WORDS = 200
+TYPICAL_WORDS = 200
 
 _L1_PENALTY, _L2_PENALTY, _STEPS = 0.05, 0.01, 1000
 
@@ -117,7 +117,7 @@ class _Stems:
         tokens = split.flatten().dictionary_encode()
         self._token_at, self._text_at = tokens.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()
         self._distinct_tokens = len(tokens.dictionary)
-        self._value_in_text = np.sqrt(2 * REFERENCE_WORDS / (split.value_lengths().to_numpy() + REFERENCE_WORDS))
+        self._value_in_text = np.sqrt(2 * TYPICAL_WORDS / (split.value_lengths().to_numpy() + TYPICAL_WORDS))
 
         parts = pc.split_pattern_regex(tokens.dictionary, r"[^\pL\pM]+")
         words, token_of_word = parts.flatten(), pc.list_parent_indices(parts).to_numpy()

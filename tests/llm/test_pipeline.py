@@ -9,6 +9,7 @@ TOXIC = {number: f"{prose(30, number)} idiot {prose(5, -number)} moron" for numb
 CLEAN = {number: prose(100, number) for number in range(60)} | {60: prose(50_000, 60), 61: None}
 COPIES = {70: CLEAN[1].upper(), 71: ""}
 NEAR_COPIES = {80: f"{CLEAN[2]} thing", 81: f"there {CLEAN[2]} thing"}
+NO_ID = 1000
 
 
 def labels(spark, rows):
@@ -18,17 +19,18 @@ def labels(spark, rows):
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     texts = TOXIC | CLEAN | COPIES | NEAR_COPIES
     rows = [(number, text, None, ["a", "b", None][number % 3]) for number, text in texts.items()]
-    docs = original = with_clashing_columns(documents(spark, rows + rows[40:42]), "score", "kept", "size", "copies")
+    rows += [*rows[40:42], (None, prose(100, 999), None, "b")]
+    docs = original = with_clashing_columns(documents(spark, rows), "score", "kept", "size", "copies")
     folder = data_folder(tmp_path, labels=labels(spark, [(number, int(number in TOXIC)) for number in texts]))
     ids = []
     with Workspace(spark) as work:
         for _, stage in corpus_pipeline.STAGES:
             assert docs.dtypes == original.dtypes
             docs = work.stage(stage(spark, docs, folder))
-            ids.append(sorted(row.doc_id for row in docs.select("doc_id").collect()))
+            ids.append(sorted(row.doc_id for row in docs.select("doc_id").fillna(NO_ID).collect()))
         assert docs.where("NOT round_trip").isEmpty()
 
-    assert set(ids[0]) == texts.keys() - TOXIC.keys()
+    assert set(ids[0]) == {NO_ID, *texts} - TOXIC.keys()
     assert ids[1] == sorted(set(ids[0]) - {1, 61})
     assert ids[2] == sorted(set(ids[1]) - NEAR_COPIES.keys())
     # Source "a" holds the long text, so the other two are repeated up to their cap.
