@@ -3,8 +3,8 @@
 An *assistant* is a picklable function that takes the instructions and a JSON request and returns the
 model's reply as text. It runs on the executors, so it should pick up its credentials there.
 
-A *channel* carries one round of questions to an assistant, or to recorded replies in its place. It takes
-the instructions, the breaks with their ``evidence`` and the round's number from 1. For each break that it
+A *channel* carries one turn of questions to an assistant, or to recorded replies in its place. It takes
+the instructions, the breaks with their ``evidence`` and the turn's number from 1. For each break that it
 can ask about, it returns the ``response``, which ``attempt`` that was, and whether it ``may_retry``.
 """
 
@@ -69,15 +69,15 @@ def consult(triaged: DataFrame, channel: Channel) -> DataFrame:
     """
     evidence = f"to_json(struct({', '.join(SENT_FIELDS)})) AS evidence"
     pending = requests = triaged.where("status = 'OPEN'").selectExpr("break_id", *POSITION_DAY, evidence)
-    rounds, unanswered = [], True
+    turns, unanswered = [], True
     while unanswered:
-        replies = _validated(channel(INSTRUCTIONS, pending, len(rounds) + 1))
+        replies = _validated(channel(INSTRUCTIONS, pending, len(turns) + 1))
         replies, unanswered = checkpoint_counting(replies, _ASK_AGAIN)
-        rounds.append(replies.where(f"NOT ({_ASK_AGAIN})"))
+        turns.append(replies.where(f"NOT ({_ASK_AGAIN})"))
         pending = requests.join(replies.where(_ASK_AGAIN), "break_id", "left_semi")
 
     opinion = f"IF(verdict = 'VALID', struct({', '.join(OPINION)}, CAST(NULL AS BIGINT) AS analysis_id), NULL)"
-    last_words = stack(rounds).selectExpr("break_id", "attempt", f"{opinion} AS opinion")
+    last_words = stack(turns).selectExpr("break_id", "attempt", f"{opinion} AS opinion")
     consulted = triaged.join(last_words, "break_id", "left").selectExpr(
         "* EXCEPT (attempt)",
         "coalesce(attempt, 0) AS attempts",
@@ -107,7 +107,7 @@ def calling(
     max_attempts: int = 3,
     first_pause_seconds: float = 1.0,
 ) -> Channel:
-    """The channel to a live ``assistant``. The pause before each further round is twice the one before."""
+    """The channel to a live ``assistant``. The pause before each further turn is twice the one before."""
 
     def ask(instructions: str, requests: DataFrame, attempt: int) -> DataFrame:
         if attempt > 1:
@@ -126,7 +126,7 @@ def calling(
 def replaying(analyses: DataFrame) -> Channel:
     """The channel to recorded ``analyses``: each attempt gets the next one on the break's position and day.
 
-    A position may have any number of recordings, so the second round does not take them one by one. It goes
+    A position may have any number of recordings, so the second turn does not take them one by one. It goes
     straight to the one that ends the attempts, and counts those in between as failed.
     """
     recordings = analyses.dropna(subset=POSITION_DAY).selectExpr(
