@@ -35,6 +35,7 @@ TILE_SIDE = 512
 FIRST_PROPOSALS, PROPOSAL_GROWTH = 4, 16
 
 _ALL_PROPOSALS = 2**31
+_LINKED = "jaccard IS NOT NULL"
 
 
 def group_near_duplicates(
@@ -93,7 +94,8 @@ def drop_near_duplicates(
     worded = docs.where(has_words).withColumn(digest, _digest(column(text_column)))
     distinct = first_rows(worded, [digest], [column(id_column).asc_nulls_last()], 1, position)
     followers = groups.where("NOT leads").select(F.col("text_digest").alias(digest)).distinct()
-    return distinct.join(followers, digest, "left_anti").select(*map(column, docs.columns)).union(docs.where(~has_words))
+    leaders = distinct.join(followers, digest, "left_anti").select(*map(column, docs.columns))
+    return leaders.union(docs.where(~has_words))
 
 
 def link_near_duplicates(
@@ -125,7 +127,7 @@ def link_near_duplicates(
 
 
 class _Join:
-    """The tables of one join: a narrow copy of all ``rows``, the ``nodes`` that may have partners, and their buckets."""
+    """One join: a narrow copy of all ``rows``, the ``nodes`` that may have partners, and their buckets."""
 
     def __init__(
         self, work: Workspace, docs: DataFrame, similarity: Similarity, tile_side: int, id_column: str, text_column: str
@@ -147,13 +149,14 @@ class _Join:
     def components(self) -> DataFrame:
         """The connected components of the nodes, found without testing pairs that are known to be connected."""
         tested = self._verify(_central_neighbours(self._members))
-        labels = tested.where("jaccard IS NOT NULL").selectExpr("node", "partner AS component")
+        labels = tested.where(_LINKED).selectExpr("node", "partner AS component")
         members, proposals = self._members, FIRST_PROPOSALS
         while True:
             tiles = self._compare(members.join(labels, "node", "left"), proposals)
-            untested = _pairs_of(tiles).join(tested, ["low", "high"], "left_anti")
-            tested = tested.select("low", "high", "jaccard").unionByName(self._verify(untested))
-            labels = connected_components(tested.where("jaccard IS NOT NULL"), self._work)
+            verified = self._verify(_pairs_of(tiles).join(tested, ["low", "high"], "left_anti"))
+            tested = tested.select(*verified.columns).union(verified)
+            if proposals == FIRST_PROPOSALS or verified.where(_LINKED).count():
+                labels = connected_components(tested.where(_LINKED), self._work)
             open_buckets = tiles.where("held_back").select("key").distinct()
             if open_buckets.isEmpty():
                 return labels
@@ -163,7 +166,7 @@ class _Join:
     def all_links(self) -> DataFrame:
         """Every pair of similar nodes."""
         tiles = self._compare(self._members.withColumn("component", F.col("node")), _ALL_PROPOSALS)
-        return self._verify(_pairs_of(tiles)).where("jaccard IS NOT NULL")
+        return self._verify(_pairs_of(tiles)).where(_LINKED)
 
     def _compare(self, members: DataFrame, proposals: int) -> DataFrame:
         """Per tile: its bucket's ``key``, the ``pairs`` that its nodes propose, and whether any were ``held_back``."""
@@ -206,11 +209,11 @@ def _digest(text: Column) -> Column:
 
 def _sketched(texts: DataFrame, similarity: Similarity, with_bits: bool) -> DataFrame:
     def sketch(text: bytes) -> tuple[int, list[tuple]]:
-        hashes = similarity.hashes(text)
-        return len(hashes), [
-            (band, most, similarity.block_keys(hashes, band, most), similarity.bits(hashes, band) if with_bits else None)
-            for band, most in similarity.bands(len(hashes))
-        ]
+        hashes, sketches = similarity.hashes(text), []
+        for band, differences in similarity.bands(len(hashes)):
+            bits = similarity.bits(hashes, band) if with_bits else None
+            sketches.append((band, differences, similarity.block_keys(hashes, band, differences), bits))
+        return len(hashes), sketches
 
     fields = "n_shingles long, sketches array<struct<band: int, differences: long, keys: array<long>, bits: binary>>"
     return annotate(texts, F.col("text"), lambda part: list(zip(*map(sketch, part.to_pylist()))), fields)
@@ -226,13 +229,15 @@ def _suspects(sketches: DataFrame) -> DataFrame:
         .groupBy("entry")
         .agg(F.count("*").alias("own_blocks"))
     )
-    counted = sketches.select("entry", "digest", "sketch.differences").join(never_broadcast(own_blocks), "entry", "left")
+    allowed = sketches.select("entry", "digest", "sketch.differences")
+    counted = allowed.join(never_broadcast(own_blocks), "entry", "left")
     return counted.where("coalesce(own_blocks, 0) <= differences").select("digest").distinct()
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """Those of each node's rarest blocks that another node has too, and its number of ``own_blocks``."""
-    keys = nodes.selectExpr("node", "inline(sketches)").selectExpr("node", "band", "differences", "explode(keys) AS key")
+    sketches = nodes.selectExpr("node", "inline(sketches)")
+    keys = sketches.selectExpr("node", "band", "differences", "explode(keys) AS key")
     shared = keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = lookup(never_broadcast(keys), never_broadcast(shared), ["key"]).selectExpr(
         "*",
