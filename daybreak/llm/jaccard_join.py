@@ -35,6 +35,7 @@ TILE_SIDE = 512
 FIRST_PROPOSALS, PROPOSAL_GROWTH = 4, 16
 
 _ALL_PROPOSALS = 2**31
+_BITMAP_WORDS = 1 << 21
 _LINKED = "jaccard IS NOT NULL"
 
 
@@ -141,7 +142,7 @@ class _Join:
             .selectExpr("*", "monotonically_increasing_id() AS entry")
         )
         self.rows = sketches.where("coalesce(place, 0) = 0").select("id", "digest", "n_shingles")
-        suspects = lookup(texts.drop("id"), work.stage(_suspects(sketches)), ["digest"], "left_semi")
+        suspects = _with_digest_among(texts.drop("id"), work.stage(_suspects(sketches)))
         nodes = _sketched(suspects.dropDuplicates(["digest"]), similarity, with_bits=True)
         self.nodes = work.stage(nodes.withColumn("node", F.monotonically_increasing_id()))
         self._members = work.stage(_bucket_members(self.nodes))
@@ -234,6 +235,18 @@ def _suspects(sketches: DataFrame) -> DataFrame:
     return counted.where("coalesce(own_blocks, 0) <= differences").select("digest").distinct()
 
 
+def _with_digest_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi-join in which a bitmap of the wanted digests spares most other texts the shuffle.
+
+    The bitmap has a fixed size, so it can be broadcast. As it fills up, it merely lets more texts through.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(digest), 6), {_BITMAP_WORDS}) AS word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(digest) & 63))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    likely = texts.select("*", word).join(F.broadcast(bitmap), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
+    return lookup(likely.select(*texts.columns), wanted, ["digest"], "left_semi")
+
+
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """Those of each node's rarest blocks that another node has too, and its number of ``own_blocks``."""
     sketches = nodes.selectExpr("node", "inline(sketches)")
