@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded slice of rows at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -34,7 +35,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in root.rglob("*.py"):
                 archive.write(module, module.relative_to(root.parent))
-        path = f"{scratch_folder(spark)}/daybreak-modules.zip"
+        # Spark refuses a second file of the same name, which two threads starting together would add.
+        path = f"{scratch_folder(spark)}/daybreak-{uuid.uuid4().hex}.zip"
         files = Files(spark, path)
         files.create(path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(path))
