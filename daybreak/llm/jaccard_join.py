@@ -23,6 +23,7 @@ from daybreak.llm.components import connected_components
 from daybreak.llm.parity_sketch import Similarity
 from daybreak.llm.tasks import annotate
 from daybreak.llm.workspace import Workspace
+from daybreak.operators.frames import stack
 from daybreak.operators.joins import lookup, never_broadcast
 from daybreak.operators.ranking import first_rows
 from daybreak.sources.scratch import checkpoint
@@ -34,6 +35,9 @@ TILE_SIDE = 512
 # In each tile a node first proposes its closest few partners. Buckets that stay open get this many times more.
 FIRST_PROPOSALS, PROPOSAL_GROWTH = 4, 16
 
+# Counting all blocks is the largest shuffle. Bands share no blocks, so they take turns to use the executors' disks.
+BAND_TURNS = 3
+
 _ALL_PROPOSALS = 2**31
 _BITMAP_WORDS = 1 << 21
 _LINKED = "jaccard IS NOT NULL"
@@ -136,13 +140,16 @@ class _Join:
         self._work, self._similarity, self._tile_side = work, similarity, tile_side
         text = F.coalesce(column(text_column), F.lit("")).cast("binary")
         texts = docs.select(column(id_column).alias("id"), text.alias("text"), _digest(text).alias("digest"))
-        sketches = work.stage(
-            _sketched(texts, similarity, with_bits=False)
-            .selectExpr("id", "digest", "n_shingles", "posexplode_outer(sketches) AS (place, sketch)")
-            .selectExpr("*", "monotonically_increasing_id() AS entry")
-        )
-        self.rows = sketches.where("coalesce(place, 0) = 0").select("id", "digest", "n_shingles")
-        suspects = _with_digest_among(texts.drop("id"), work.stage(_suspects(sketches)))
+        with Workspace(docs.sparkSession) as passing:
+            sketches = passing.stage(
+                _sketched(texts, similarity, with_bits=False)
+                .selectExpr("id", "digest", "n_shingles", "posexplode_outer(sketches) AS (place, sketch)")
+                .selectExpr("*", "monotonically_increasing_id() AS entry")
+            )
+            self.rows = work.stage(sketches.where("coalesce(place, 0) = 0").select("id", "digest", "n_shingles"))
+            turns = (sketches.where(f"sketch.band % {BAND_TURNS} = {turn}") for turn in range(BAND_TURNS))
+            digests = stack([work.stage(_suspects(bands)) for bands in turns])
+        suspects = _with_digest_among(texts.drop("id"), digests)
         nodes = _sketched(suspects.dropDuplicates(["digest"]), similarity, with_bits=True)
         self.nodes = work.stage(nodes.withColumn("node", F.monotonically_increasing_id()))
         self._members = work.stage(_bucket_members(self.nodes))
