@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.llm.columns import WORD, column, unused_name
+from daybreak.llm.columns import WORD, column
 from daybreak.llm.components import connected_components
 from daybreak.llm.parity_sketch import Similarity
 from daybreak.llm.tasks import annotate
@@ -90,17 +90,24 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each component, the one with the smallest id, with all its columns unchanged."""
+    """Exactly one row of each component, the one with the smallest id, with all its columns unchanged.
+
+    Rows that are alone in their component, texts without words among them, pass by the shuffle.
+    """
     groups = group_near_duplicates(
         docs, shingle_words=shingle_words, threshold=threshold, id_column=id_column, text_column=text_column
     )
-    digest, position = unused_name(docs, "digest"), unused_name(docs, "position")
-    has_words = F.coalesce(column(text_column).rlike(WORD), F.lit(False))
-    worded = docs.where(has_words).withColumn(digest, _digest(column(text_column)))
-    distinct = first_rows(worded, [digest], [column(id_column).asc_nulls_last()], 1, position)
-    followers = groups.where("NOT leads").select(F.col("text_digest").alias(digest)).distinct()
-    leaders = distinct.join(followers, digest, "left_anti").select(*map(column, docs.columns))
-    return leaders.union(docs.where(~has_words))
+    grouped = groups.where("component_size > 1").selectExpr("text_digest AS digest", "leads")
+    packed = docs.select(
+        F.struct(*map(column, docs.columns)).alias("row"),
+        column(id_column).alias("id"),
+        _digest(column(text_column)).alias("digest"),
+        F.coalesce(column(text_column).rlike(WORD), F.lit(False)).alias("has_words"),
+    )
+    marked, contested = _mark_likely(packed, grouped), F.col("likely") & F.col("has_words")
+    distinct = first_rows(marked.where(contested), ["digest"], [F.asc_nulls_last("id")], 1, "position")
+    leaders = distinct.join(grouped.where("NOT leads").select("digest").distinct(), "digest", "left_anti")
+    return marked.where(~contested).select("row.*").union(leaders.select("row.*"))
 
 
 def link_near_duplicates(
@@ -243,15 +250,21 @@ def _suspects(sketches: DataFrame) -> DataFrame:
 
 
 def _with_digest_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """A semi-join in which a bitmap of the wanted digests spares most other texts the shuffle.
+    """A semi-join that spares most other texts the shuffle."""
+    return lookup(_mark_likely(texts, wanted).where("likely").drop("likely"), wanted, ["digest"], "left_semi")
+
+
+def _mark_likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``likely``, which a bitmap makes true for every wanted ``digest`` and for few others.
 
-    The bitmap has a fixed size, so it can be broadcast. As it fills up, it merely lets more texts through.
+    The bitmap has a fixed size, so it can be broadcast. As it fills up, it merely marks more rows.
     """
     word = F.expr(f"pmod(shiftright(xxhash64(digest), 6), {_BITMAP_WORDS}) AS word")
     bit = F.expr("shiftleft(1L, int(xxhash64(digest) & 63))")
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    likely = texts.select("*", word).join(F.broadcast(bitmap), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
-    return lookup(likely.select(*texts.columns), wanted, ["digest"], "left_semi")
+    likely = bit.bitwiseAND(F.coalesce("bits", F.lit(0))) != 0
+    looked_up = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    return looked_up.select(*rows.columns, likely.alias("likely"))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

@@ -125,6 +125,15 @@ def test_one_row_of_each_group_stays(spark):
     assert keeps_clashing_columns(left)
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 1 << 21])
+def test_the_same_rows_stay_however_full_the_bitmap_is(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(jaccard_join, "_BITMAP_WORDS", bitmap_words)
+    texts = drifting_families() + ["", "", " ", " ", "\n", "\n"]
+    left = drop_near_duplicates(documents(spark, enumerate(texts))).collect()
+    leaders = set(smallest_reachable(len(texts), brute_force_links(texts, 5, 80)))
+    assert sorted(row.doc_id for row in left) == sorted(leaders)
+
+
 def test_components_of_shuffled_paths(spark):
     nodes = random.Random(0).sample(range(60), 60)
     links = [sorted(pair, reverse=True) for path in (nodes[:45], nodes[45:]) for pair in zip(path, path[1:])]
