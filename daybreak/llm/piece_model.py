@@ -1,11 +1,12 @@
 """Reading a SentencePiece ``.model`` file, which is a protocol buffer."""
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 SPACE_MARK = "▁"
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 # Field numbers and values from sentencepiece_model.proto.
 _PIECE, _TRAINER, _NORMALISER = 1, 2, 3
@@ -30,35 +31,50 @@ class PieceModel:
 
     pieces: tuple[Piece, ...]
     merges: bool
+    byte_fallback: bool
+    character_map: bytes
     leading_space: bool
     squeeze_spaces: bool
     unknown_surface: bytes
 
+    def symbol_pattern(self, space: str = SPACE_MARK) -> re.Pattern | None:
+        """Finds the longest user-defined piece in UTF-8 whose spaces are written ``space``; None if there are none."""
+        symbols = [piece.text.replace(SPACE_MARK, space) for piece in self.pieces if piece.kind == USER_DEFINED]
+        return re.compile("|".join(map(re.escape, sorted(symbols, reverse=True))).encode()) if symbols else None
+
 
 def parse_model(content: bytes) -> PieceModel:
-    """Unigram and BPE models with byte fallback are supported. Others raise ``ValueError``, not wrong ids."""
+    """Unigram and BPE models are supported. The few settings that are not raise ``ValueError``, not wrong ids."""
     fields = list(_fields(content))
     pieces = tuple(_piece(dict(_fields(value))) for number, value in fields if number == _PIECE)
-    trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALISER))
+    trainer, normaliser = (_settings(fields, number) for number in (_TRAINER, _NORMALISER))
     algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
+    symbols = [piece.text for piece in pieces if piece.kind == USER_DEFINED]
     obstacles = {
         "a word or character vocabulary": algorithm not in (_UNIGRAM, _BPE),
-        "no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "a character map": normaliser.get(_CHARACTER_MAP),
         "unusual marking of spaces": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_MARK_SPACES, True),
-        "user-defined or unused pieces": any(piece.kind not in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in pieces),
+        "unused pieces": any(piece.kind == UNUSED for piece in pieces),
+        "user-defined pieces in a unigram vocabulary": symbols and algorithm == _UNIGRAM,
+        "an unmarked space in a user-defined piece": any(" " in symbol for symbol in symbols),
     }
     if found := [name for name, present in obstacles.items() if present]:
         raise ValueError(f"cannot use a model with {' and '.join(found)}")
     return PieceModel(
         pieces,
         merges=algorithm == _BPE,
+        byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
         leading_space=bool(normaliser.get(_LEADING_SPACE, True)),
         squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()),
     )
 
 
+def _settings(fields: list[tuple], wanted: int) -> dict:
+    """The fields of a nested message. If it occurs several times, later values replace earlier ones."""
+    return dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+
+
 def _piece(fields: dict) -> Piece:
     (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
     return Piece(fields[_TEXT].decode(), score, fields.get(_KIND, NORMAL))

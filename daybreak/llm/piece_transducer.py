@@ -1,8 +1,9 @@
 """A SentencePiece model as a weighted finite-state transducer from text to piece ids.
 
-It is a cascade of three machines. The *normaliser* rewrites spaces. The *lexicon* is a trie that writes
-a piece's id and returns to its root; a character that is no piece takes a fallback arc, which writes its
-UTF-8 bytes. For BPE models, the :class:`MergeAcceptor` then rules out all sequences but BPE's own.
+It is a cascade of three machines. The :class:`Normaliser` rewrites characters and spaces. The *lexicon* is
+a trie that writes a piece's id and returns to its root; a character that is no piece takes a fallback arc,
+which writes its UTF-8 bytes, or ``<unk>`` if the model has no byte pieces. For BPE models, the
+:class:`MergeAcceptor` then rules out all sequences but BPE's own.
 
 Composing an input with the cascade gives a lattice over the input's positions, and the encoding is its
 shortest path in the tropical semiring (minimum and plus). Many inputs are composed side by side.
@@ -17,7 +18,8 @@ import pyarrow.compute as pc
 
 from daybreak.llm.arrays import code_points, offsets_of, text_of
 from daybreak.llm.merge_acceptor import MergeAcceptor
-from daybreak.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel
+from daybreak.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, Piece, PieceModel
+from daybreak.llm.piece_normaliser import Normaliser
 
 # What SentencePiece charges for an unknown character on top of its least likely piece.
 _FALLBACK_PENALTY = 10.0
@@ -32,18 +34,24 @@ class PieceTransducer:
     """Encodes and decodes with the same results as the SentencePiece library."""
 
     def __init__(self, model: PieceModel):
-        self._normaliser = [(r"\A +| +\z", ""), ("  +", " ")] * model.squeeze_spaces + [(SPACE_MARK, " ")]
-        self._normaliser += [(r"(?s)\A(.)", r" \1")] * model.leading_space
+        self._normaliser = Normaliser(model)
         self._leading_space = model.leading_space
 
         # The fallback arc has the id after the last piece. Decoding uses that place for ids out of range.
         self._fallback = len(model.pieces)
         surfaces = [_surface(piece, model) for piece in model.pieces]
         self._surfaces = pa.array([*surfaces, model.unknown_surface], pa.binary())
-        byte_ids = {surfaces[number][0]: number for number, piece in enumerate(model.pieces) if piece.kind == BYTE}
-        self._byte_ids = np.array([byte_ids[byte] for byte in range(256)])
 
-        ids = {surfaces[number].decode(): number for number, piece in enumerate(model.pieces) if piece.kind == NORMAL}
+        def of_kind(kind: int) -> dict[bytes, int]:
+            return {surfaces[number]: number for number, piece in enumerate(model.pieces) if piece.kind == kind}
+
+        self._unknown = of_kind(UNKNOWN)[model.unknown_surface]
+        byte_ids = [number for _, number in sorted(of_kind(BYTE).items())]
+        self._byte_ids = np.array(byte_ids if model.byte_fallback else [self._unknown] * 256)
+        self._byte_fallback = model.byte_fallback
+        self._symbols, self._symbol_ids = model.symbol_pattern(" "), of_kind(USER_DEFINED)
+
+        ids = {surface.decode(): number for surface, number in of_kind(NORMAL).items()}
         scores = np.array([piece.score for piece in model.pieces])
         scores = np.append(scores, scores[list(ids.values())].min() - _FALLBACK_PENALTY)
         self._acceptor = MergeAcceptor(ids, scores) if model.merges else None
@@ -58,15 +66,14 @@ class PieceTransducer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each of the non-null ``texts``."""
-        for pattern, replacement in self._normaliser:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        spans, first_spans = self._cut(texts)
+        spans, first_spans = self._cut(self._normaliser.apply(texts))
         distinct = spans.dictionary_encode()
         starts = range(0, len(distinct.dictionary), _SPANS_AT_ONCE)
         batches = (distinct.dictionary.slice(start, _SPANS_AT_ONCE) for start in starts)
         solved = pa.chunked_array([self._shortest_paths(batch.to_pylist()) for batch in batches], pa.list_(pa.int32()))
-        per_span = solved.combine_chunks().take(distinct.indices)
-        return pa.ListArray.from_arrays(per_span.offsets.take(first_spans), per_span.values)
+        per_span = self._with_symbols(distinct.dictionary, solved.combine_chunks()).take(distinct.indices)
+        encoded = pa.ListArray.from_arrays(per_span.offsets.take(first_spans), per_span.values)
+        return encoded if self._byte_fallback else _without_repeats_of(self._unknown, encoded)
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         """The bytes that each non-null list of ids stands for. A null or unknown id reads like ``<unk>``."""
@@ -86,10 +93,21 @@ class PieceTransducer:
         is_cut = np.ones(len(content) + 1, bool)
         is_cut[1:-1] = self._may_cut.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         is_cut[bounds] = True
+        for offset, text in zip(bounds, encoded if self._symbols else ()):
+            for symbol in self._symbols.finditer(text):
+                start, end = offset + symbol.start(), offset + symbol.end()
+                is_cut[start:end], is_cut[[start, end]] = False, True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         spans = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         return spans, np.searchsorted(cuts, bounds)
 
+    def _with_symbols(self, spans: pa.Array, paths: pa.ListArray) -> pa.ListArray:
+        """A span that is a user-defined piece has that piece's arc as its only path."""
+        if not self._symbols:
+            return paths
+        found = pc.index_in(spans.cast(pa.binary()), pa.array(list(self._symbol_ids), pa.binary()))
+        return pc.coalesce(pa.array([[number] for number in self._symbol_ids.values()], paths.type).take(found), paths)
+
     def _compose(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The lattice's arcs as start, end and piece, shortest first: the lexicon is run from every position."""
         start = np.flatnonzero(codes != _END_OF_INPUT)
@@ -140,8 +158,17 @@ class PieceTransducer:
         return pa.ListArray.from_arrays(offsets_of(lengths)[bounds].astype(np.int32), ids.astype(np.int32))
 
 
+def _without_repeats_of(piece: int, encoded: pa.ListArray) -> pa.ListArray:
+    """Each list with its runs of ``piece`` shortened to one."""
+    ids, rows = encoded.flatten().to_numpy(), pc.list_parent_indices(encoded).to_numpy()
+    kept = np.ones(len(ids), bool)
+    kept[1:] = (ids[1:] != piece) | (ids[:-1] != piece) | (rows[1:] != rows[:-1])
+    offsets = offsets_of(np.bincount(rows[kept], minlength=len(encoded)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[kept])
+
+
 def _surface(piece: Piece, model: PieceModel) -> bytes:
-    if piece.kind == NORMAL:
+    if piece.kind in (NORMAL, USER_DEFINED):
         return piece.text.replace(SPACE_MARK, " ").encode()
     if piece.kind == BYTE:
         return bytes.fromhex(piece.text.removeprefix("<0x").removesuffix(">"))

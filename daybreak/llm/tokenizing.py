@@ -35,9 +35,10 @@ def load_transducer(model_path: str | None = None) -> PieceTransducer:
 def encode_texts(docs: DataFrame, transducer: PieceTransducer, *, text_column: str = "text") -> DataFrame:
     """Add every whole text's ``token_ids``, their number ``n_tokens``, and ``round_trip``.
 
-    ``round_trip`` tells whether the ids decode to the very same text. Only the normaliser can prevent that:
-    it reads U+2581 as a space, and some models squeeze spaces. A null text counts as empty and has no
-    ids. Repeated rows get equal results, and an empty table gives an empty result. Nothing is shuffled.
+    ``round_trip`` tells whether the ids decode to the very same text. The normaliser can prevent that:
+    it reads U+2581 as a space, and some models squeeze spaces or map characters. So can ``<unk>``, in a
+    model without byte fallback. A null text counts as empty and has no ids. Repeated rows get equal
+    results, and an empty table gives an empty result. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(transducer)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from daybreak.llm import jobs, piece_model
 from daybreak.llm.piece_transducer import PieceTransducer
@@ -19,6 +19,9 @@ AWKWARD = [
     "日本語のテキスト", "🙂👩‍👩‍👧\U0010ffff", "nul\0byte", "12,345.678", "naïve café", "é", "﻿ ",
 ]
 
+# Spaces, and characters that NFKC drops, expands or joins to their neighbours.
+REWRITTEN = [" ", " ", "▁", "\t", "\n", "\x01", "\u3000", "¨", "ﬁ", "㍿", "Ａ", "e", "\u0301", "\u0323", "ｶ", "ﾞ", "ᄀ", "ᅡ"]
+
 
 @pytest.fixture(scope="module")
 def content():
@@ -30,6 +33,25 @@ def library(content):
     return SentencePieceProcessor(model_proto=content)
 
 
+def field(number: int, value: bytes) -> bytes:
+    return bytes([number << 3 | 2, len(value)]) + value
+
+
+def entry(text: str, score: float, kind: int) -> bytes:
+    return field(1, field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
+
+
+def assert_same_ids(model: bytes, texts: list[str]) -> None:
+    encoded = PieceTransducer(piece_model.parse_model(model)).encode(pa.array(texts)).to_pylist()
+    expected = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert [text for text, ids, right in zip(texts, encoded, expected, strict=True) if ids != right][:5] == []
+
+
+def jumbles(parts: list[str], count: int) -> list[str]:
+    draw = random.Random(0)
+    return ["".join(draw.choices(parts, k=draw.randint(0, 8))) for _ in range(count)]
+
+
 def glued_pieces(library, count: int) -> list[str]:
     draw = random.Random(0)
     runs = ([draw.randrange(259, draw.choice([1000, 32000])) for _ in range(6)] for _ in range(count))
@@ -50,21 +72,36 @@ def test_any_text_gets_the_librarys_ids(library, texts):
 
 
 def test_a_unigram_model_takes_the_likeliest_path(content, library):
-    def field(number: int, value: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(value)]) + value
-
     # The same vocabulary with made-up log-probabilities, marked as a unigram model with byte fallback.
     draw = random.Random(0)
-    entries = (
-        field(1, piece.text.encode()) + struct.pack("<BfBB", 21, draw.randrange(-16384, -4096) / 1024, 24, piece.kind)
-        for piece in piece_model.parse_model(content).pieces
-    )
-    unigram = b"".join(field(1, entry) for entry in entries) + field(2, b"\x18\x01\x98\x02\x01")
-    texts = AWKWARD + glued_pieces(library, 3000)
-    encoded = PieceTransducer(piece_model.parse_model(unigram)).encode(pa.array(texts))
-    assert encoded.to_pylist() == SentencePieceProcessor(model_proto=unigram).encode(texts)
-    with pytest.raises(ValueError, match="character map"):
-        piece_model.parse_model(unigram + field(3, field(2, b"rules")))
+    pieces = piece_model.parse_model(content).pieces
+    unigram = b"".join(entry(piece.text, draw.randrange(-16384, -4096) / 1024, piece.kind) for piece in pieces)
+    unigram += field(2, b"\x18\x01\x98\x02\x01")
+    assert_same_ids(unigram, AWKWARD + glued_pieces(library, 3000))
+    with pytest.raises(ValueError, match="user-defined"):
+        piece_model.parse_model(unigram + entry("<sep>", 0, piece_model.USER_DEFINED))
+
+
+@pytest.mark.parametrize(("rules", "squeeze", "lead"), [("nmt_nfkc", 1, 1), ("nmt_nfkc", 0, 1), ("nfkc_cf", 1, 0)])
+def test_a_character_map_and_its_rules_for_spaces(content, rules, squeeze, lead):
+    normaliser = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    model = content + normaliser + field(3, bytes([24, lead, 32, squeeze, 40, 1]))
+    alphabet = ["".join(map(chr, range(start, start + 64))) for start in range(0, 0x3400, 64)]
+    assert_same_ids(model, AWKWARD + alphabet + jumbles(REWRITTEN, 4000))
+
+
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc"])
+def test_user_defined_pieces_are_neither_rewritten_nor_merged(content, rules):
+    symbols = ["<sep>", "<sep>x", "\n", "\n\n", "ﬁ!", "▁<b>", "\u0301x", "hethe"]
+    model = content + b"".join(entry(symbol, 0, piece_model.USER_DEFINED) for symbol in symbols)
+    model += SentencePieceNormalizer(rule_name=rules).serialized_model_proto() + field(3, bytes([24, 1, 40, 1]))
+    assert_same_ids(model, AWKWARD + jumbles([*REWRITTEN, *symbols, "<b>", "<sep", "x", "!", "the", "t"], 6000))
+
+
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_piece(content):
+    pieces = [piece for piece in piece_model.parse_model(content).pieces if piece.kind != piece_model.BYTE]
+    model = b"".join(entry(piece.text, piece.score, piece.kind) for piece in pieces) + field(2, b"\x18\x02")
+    assert_same_ids(model + field(3, bytes([24, 0])), AWKWARD + jumbles(["\n", "\U0010ffff", " ", "a", "the"], 2000))
 
 
 def test_odd_rows_make_the_round_trip(spark):
