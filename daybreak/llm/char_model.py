@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.llm.arrays import code_points, is_letter, offsets_of, shifted
-from daybreak.llm.tasks import ship_library, slices
+from daybreak.llm.tasks import prepare_workers, slices
 from daybreak.sources.scratch import checkpoint
 
 ORDER = 4
@@ -111,7 +111,7 @@ def count_ngrams(examples: DataFrame) -> DataFrame:
                         columns = {"label": pa.repeat(label, len(words)), "gram": words, "count": np.bincount(stream)}
                         yield pa.record_batch(columns)
 
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     counted = examples.select("label", "text").mapInArrow(count, "label string, gram string, count long")
     return counted.groupBy("label", "gram").agg(F.sum("count").alias("count"))
 

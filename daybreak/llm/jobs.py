@@ -89,7 +89,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicit
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity ``score``, whether it is ``predicted`` toxic, and whether it was held out."""
     docs = read_corpus_table(spark, data_dir)
-    return toxicity.score_toxicity(docs, fit_toxicity(spark, docs, data_dir)).selectExpr(
+    return toxicity.score_toxicity(docs, fit_toxicity(spark, docs, data_dir), with_restored=False).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {toxicity.THRESHOLD}) AS predicted"
     )
 

@@ -20,11 +20,23 @@ from daybreak.sources.files import Files
 from daybreak.sources.scratch import scratch_folder
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the Python workers this library, and limit their batches to ``BATCH_BYTES`` unless the session sets a limit.
+
+    Spark's own limit is 64 MB, and every running task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors where it is not installed."""
     if spark.sparkContext in _shipped_to:
         return
@@ -60,7 +72,7 @@ def annotate(
 
     Only ``value`` travels to Python, and nothing is shuffled.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -70,6 +82,8 @@ def annotate(
                 results = zip(compute(part), arrow_fields, strict=True)
                 arrays = [pa.array(result, field.type) for result, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+                # Arrow would keep what it has freed, where NumPy cannot use it, for the life of the worker.
+                pa.default_memory_pool().release_unused()
 
     # The function is deterministic. Saying otherwise stops Spark from running it twice under a filter.
     return with_fields(rows, F.arrow_udf(annotations, schema).asNondeterministic()(value), schema.names)

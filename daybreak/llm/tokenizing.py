@@ -16,8 +16,8 @@ from daybreak.llm.tasks import annotate
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Larger slices repeat more of their words, each of which is encoded once.
-_SLICE_BYTES = 6 << 20
+# Larger slices repeat more of their words, each of which is encoded once, but take more memory.
+_SLICE_BYTES = 3 << 20
 
 
 def load_transducer(model_path: str | None = None) -> PieceTransducer:

@@ -91,22 +91,25 @@ def fit_toxicity_model(
     return ToxicityModel(spelling, cues.filter(weights > 0), weights[weights > 0], bias - sampling_bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
-    """Add each whole text's ``restored_text`` (in lower case) and its ``score`` from 0 to 1.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, with_restored: bool = True, text_column: str = "text"
+) -> DataFrame:
+    """Add each whole text's ``score`` from 0 to 1 and, if ``with_restored``, its ``restored_text`` in lower case.
 
     Only the text matters, so repeated rows get equal results. A null or empty text is restored to the
     empty text and gets the lowest score that the model gives. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(
-        docs, text_or_empty(text_column), lambda texts: shared.value.judge(texts), "restored_text string, score double"
-    )
+    text = text_or_empty(text_column)
+    if with_restored:
+        return annotate(docs, text, lambda texts: shared.value.judge(texts), "restored_text string, score double")
+    return annotate(docs, text, lambda texts: shared.value.judge(texts)[1:], "score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
     """The rows that score below ``THRESHOLD``, with all their columns unchanged."""
     packed = docs.select(F.struct(*map(column, docs.columns)).alias("row"), column(text_column).alias("text"))
-    return score_toxicity(packed, model).where(F.col("score") < THRESHOLD).select("row.*")
+    return score_toxicity(packed, model, with_restored=False).where(F.col("score") < THRESHOLD).select("row.*")
 
 
 class _Stems:
