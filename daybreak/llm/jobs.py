@@ -1,14 +1,17 @@
 """The corpus operators as jobs: each takes a session and a data folder and returns a report.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic) and
-``embeddings`` (vec_id, embedding) as Parquet tables. The operators' docstrings say what becomes of
-nulls, repeated rows and empty tables.
+``embeddings`` (vec_id, embedding, label) as Parquet tables. The operators' docstrings say what becomes
+of nulls, repeated rows and empty tables.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.llm import (
+    clustering,
     credentials,
     exact_dedup,
     jaccard_join,
@@ -16,11 +19,15 @@ from daybreak.llm import (
     licenses,
     mixing,
     neighbours,
+    packing,
     sharding,
     tokenizing,
     toxicity,
+    vector_codes,
 )
 from daybreak.llm.columns import fold_ascii
+from daybreak.llm.workspace import Workspace
+from daybreak.operators.joins import lookup
 from daybreak.operators.ranking import number_rows
 from daybreak.sources.tables import table_path
 
@@ -28,6 +35,9 @@ SHARDS = 8
 WEIGHT_CYCLE = 3
 NEIGHBOURS = 10
 QUERY_EVERY = 100
+END_OF_DOCUMENT = 1
+CLUSTERS = 16
+DIMENSIONS = 64
 
 # The fifth of the documents whose labels no model may learn from, so that accuracy can be measured on it.
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
@@ -160,3 +170,46 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*BASE_SECRET_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code in hex, its squared error, that of its label, and the codebooks' digest."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    quantiser = vector_codes.fit_quantiser(vectors)
+    # Inside a struct, null labels match each other.
+    coded = vector_codes.compress(vectors, quantiser).selectExpr("vec_id", "code", "error", "struct(label) AS label")
+    coded = Workspace(spark).stage(coded)
+    per_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, quantiser.codebooks.flat)).encode()).hexdigest()
+    return lookup(coded, per_label, ["label"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.pack_documents(read_corpus_table(spark, data_dir), END_OF_DOCUMENT, tokenizer_path)
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster and squared distance, their sums per cluster and overall, and its centroid's digest."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    fitted = clustering.fit_clusters(vectors, CLUSTERS, DIMENSIONS)
+    assigned = clustering.assign_clusters(vectors, fitted).select("vec_id", "cluster", "distance")
+    assigned = Workspace(spark).stage(assigned)
+    # One row per cluster, for the window and both broadcasts.
+    summaries = (
+        assigned.groupBy("cluster")
+        .agg(F.sum("distance").alias("cluster_inertia"))
+        .join(F.broadcast(fitted.table(spark)), "cluster")
+        .selectExpr(
+            "cluster",
+            "cluster_inertia",
+            "sum(cluster_inertia) OVER () AS inertia",
+            "sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256",
+        )
+    )
+    return assigned.join(F.broadcast(summaries), "cluster").select(*assigned.columns, *summaries.columns[1:])

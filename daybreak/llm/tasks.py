@@ -65,6 +65,19 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
         yield values
 
 
+def gathered(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` joined into larger ones, each of which ends as soon as it has ``min_bytes``."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            joined, waiting, size = pa.concat_batches(waiting), [], 0
+            yield joined
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def annotate(
     rows: DataFrame, value: Column, compute: Callable[[pa.Array], Sequence], fields: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:

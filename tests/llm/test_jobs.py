@@ -10,6 +10,7 @@ from tests.llm.corpora import by_id, data_folder, documents
 JOBS = [
     jobs.source_mix, jobs.exact_copies, jobs.shard_manifest, jobs.toxicity_scores, jobs.nearest_embeddings,
     jobs.piece_encoding, jobs.near_duplicate_groups, jobs.language_predictions, jobs.license_report, jobs.secret_report,
+    jobs.embedding_codes, jobs.packed_pieces, jobs.embedding_clusters,
 ]
 
 
@@ -19,7 +20,7 @@ def empty_dir(spark, tmp_path_factory):
         tmp_path_factory.mktemp("empty"),
         documents=documents(spark, []),
         labels=spark.createDataFrame([], "doc_id long, toxic int"),
-        embeddings=spark.createDataFrame([], "vec_id long, embedding array<float>"),
+        embeddings=spark.createDataFrame([], "vec_id long, embedding array<float>, label int"),
     )
 
 
