@@ -65,8 +65,9 @@ def resume(store: Store, options: argparse.Namespace) -> DataFrame:
 
 
 def apply(store: Store, options: argparse.Namespace) -> DataFrame:
-    """load late or corrected deliveries, redo the days that they affect, and export again"""
-    return outputs.read_status(store, daily.apply_deliveries(store, _inbox(store, options), _phases(store, options)))
+    """load late or corrected deliveries, redo the days that they affect, and export those"""
+    redone = daily.apply_deliveries(store, _inbox(store, options), _phases(store, options))
+    return outputs.read_status(store, redone or None)
 
 
 def report(store: Store, options: argparse.Namespace) -> None:
@@ -85,7 +86,7 @@ def rollup(store: Store, options: argparse.Namespace) -> DataFrame:
 
 
 def export(store: Store, options: argparse.Namespace) -> None:
-    """export the BI model's tables as CSV"""
+    """bring the CSV exports of the BI model up to date"""
     daily.export(store)
     _print_folders(store, outputs.EXPORTS.values())
 
@@ -203,4 +204,5 @@ def _phases(store: Store, options: argparse.Namespace) -> daily.Phases:
 
 def _print_folders(store: Store, written: Iterable[Table], days: list[date] | None = None) -> None:
     for table in written:
-        print(table.name, *store.folders(table, days))
+        folders = [store.fixed_path(table)] if table.fixed_path and not days else store.folders(table, days)
+        print(table.name, *folders)

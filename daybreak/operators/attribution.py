@@ -20,7 +20,7 @@ def nav_moves(
     internal: DataFrame,
     daily_prices: DataFrame,
     securities_master: DataFrame,
-    fx_rates: DataFrame,
+    rates: fx.Rates,
     cash_ledger: DataFrame,
     pools: DataFrame,
     days: Sequence[date],
@@ -33,10 +33,10 @@ def nav_moves(
     next_days = F.expr(f"explode({followers_among('feed_date', days)})")
     held = internal.select(*SECURITY_DAY)
     marks = valuation.mark_prices(held.union(held.withColumn("feed_date", next_days)), daily_prices, securities_master)
-    valued = valuation.value_positions(internal, marks, fx_rates)
+    valued = valuation.value_positions(internal, marks, rates)
     old_terms = (f"{name} AS old_{name}" for name in ("quantity", "price", "residue", "rate"))
     earlier = valued.where("price IS NOT NULL").selectExpr(*internal.columns, *old_terms)
-    revalued = valuation.value_positions(earlier.drop("quantity").withColumn("feed_date", next_days), marks, fx_rates)
+    revalued = valuation.value_positions(earlier.drop("quantity").withColumn("feed_date", next_days), marks, rates)
     cash = cash_ledger.selectExpr(
         "feed_date",
         "pool_id",
@@ -76,7 +76,7 @@ def nav_moves(
 
 
 def frozen_prices(
-    daily_prices: DataFrame, internal: DataFrame, securities_master: DataFrame, fx_rates: DataFrame
+    daily_prices: DataFrame, internal: DataFrame, securities_master: DataFrame, rates: fx.Rates
 ) -> DataFrame:
     """One row per unbroken series of a security's rejected prices, held or not.
 
@@ -93,7 +93,7 @@ def frozen_prices(
         return total_market_value("quantity", mean_price(*mean), mean_residue(*mean), "rate")
 
     gaps = (
-        fx.with_security_rate(held, securities_master, fx_rates)
+        fx.with_security_rate(held, securities_master, rates)
         .groupBy(*SECURITY_DAY)
         .agg(F.expr(f"{_difference(worth_at('good'), worth_at('quote'))} AS gap"))
     )

@@ -11,7 +11,7 @@ from daybreak.functions.expressions import exprs
 from daybreak.functions.labels import severity
 from daybreak.functions.money import cents, market_value, mean_price, mean_residue, ticks
 from daybreak.operators.frames import stack
-from daybreak.operators.fx import with_security_rate
+from daybreak.operators.fx import Rates, with_security_rate
 from daybreak.operators.joins import lookup, never_broadcast
 from daybreak.operators.matching import BREAK_TYPE, HOLDING_DAY, disagreements
 from daybreak.operators.prices import SECURITY_DAY
@@ -58,13 +58,13 @@ def size_breaks(
     internal: DataFrame,
     market_prices: DataFrame,
     securities_master: DataFrame,
-    fx_rates: DataFrame,
+    rates: Rates,
 ) -> DataFrame:
     """Put a value in the base currency on each break, so that the large ones are worked first.
 
     The severity follows the exact impact; the impact is then rounded to cents.
     """
-    unit_values = with_security_rate(_unit_values(breaks, market_prices, internal), securities_master, fx_rates)
+    unit_values = with_security_rate(_unit_values(breaks, market_prices, internal), securities_master, rates)
     impact = market_value("abs(qty_diff)", "price", "residue", "rate")
     return (
         lookup(breaks, unit_values, SECURITY_DAY)

@@ -11,16 +11,16 @@ from daybreak.functions.dates import day_array, prior_business_day
 from daybreak.functions.expressions import exprs
 from daybreak.functions.money import cents, converted, daily_fee
 from daybreak.operators.frames import stack
-from daybreak.operators.fx import with_security_rate
+from daybreak.operators.fx import Rates, with_security_rate
 from daybreak.operators.joins import lookup
 from daybreak.operators.valuation import POSITIONS_VALUE
 
 
-def trade_proceeds(trades: DataFrame, securities_master: DataFrame, fx_rates: DataFrame) -> DataFrame:
+def trade_proceeds(trades: DataFrame, securities_master: DataFrame, rates: Rates) -> DataFrame:
     """The cash that each settled trade brings in, in the base currency; negative unless a sale."""
     settled = trades.where("status = 'SETTLED' AND pool_id IS NOT NULL")
     proceeds = converted("IF(side = 'SELL', quantity, -quantity)", "price", "rate")
-    return with_security_rate(settled, securities_master, fx_rates).selectExpr(
+    return with_security_rate(settled, securities_master, rates).selectExpr(
         "feed_date", "pool_id", f"{proceeds} AS proceeds"
     )
 

@@ -10,7 +10,7 @@ from daybreak.functions.expressions import exprs, text
 from daybreak.functions.money import mean_moved_implausibly, ticks
 from daybreak.operators import fx
 from daybreak.operators.frames import stack
-from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
+from daybreak.operators.joins import lookup
 from daybreak.operators.prices import STALE
 from daybreak.operators.ranking import first_rows
 from daybreak.policy import BASE_CURRENCY, RECENT_TRADES
@@ -23,7 +23,7 @@ def with_evidence(
     breaks: DataFrame,
     trades: DataFrame,
     market_prices: DataFrame,
-    fx_rates: DataFrame,
+    rates: fx.Rates,
     securities_master: DataFrame,
     trade_details: Sequence[str] = TRADE_DETAILS,
 ) -> DataFrame:
@@ -34,9 +34,9 @@ def with_evidence(
     """
     signals = _security_days(breaks, trades, market_prices, trade_details)
     signals = signals.join(fx.listings(securities_master, "name"), "security_id", "left")
-    quoted = fx_rates.selectExpr("feed_date AS run_date", "from_ccy AS currency", "true AS quoted").distinct()
+    quoted = rates.rows.where("mentioned").selectExpr("rate_date AS run_date", "currency", "true AS quoted")
     known = fx.resolve_currency(lookup(breaks, signals, ["run_date", "security_id"]))
-    return lookup(known, quoted, ["run_date", "currency"], table_bytes=quoted.count() * NARROW_ROW_BYTES).selectExpr(
+    return lookup(known, quoted, ["run_date", "currency"], table_bytes=rates.size_bytes).selectExpr(
         *breaks.columns,
         "IF(listed, name, security_id) AS security_name",
         "currency",

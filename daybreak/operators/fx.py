@@ -1,25 +1,55 @@
 """Exchange rates to the base currency."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.dates import day_array, day_literal
+from daybreak.functions.dates import day_array
 from daybreak.functions.expressions import text, texts
 from daybreak.operators.calendar import distinct_days
 from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
 from daybreak.policy import BASE_CURRENCY, DEFAULT_CURRENCY, DEFAULT_RATE
 from daybreak.sources.schemas import RATE
+from daybreak.sources.scratch import checkpoint_measuring
 
 _CARRIES = f"currency = {text(DEFAULT_CURRENCY)}"
 
 
-def quoted_rates(fx_rates: DataFrame) -> DataFrame:
-    """Each currency's rate on the days it was quoted. A later row corrects an earlier one."""
-    return (
-        fx_rates.where(f"to_ccy = {text(BASE_CURRENCY)} AND from_ccy IS NOT NULL AND rate IS NOT NULL")
+class Rates(NamedTuple):
+    """The rate feed reduced to one row per ``currency`` and ``rate_date``, however large it is; see :func:`rate_table`.
+
+    ``last_carried`` is the default currency's last day in it, as SQL.
+    """
+
+    rows: DataFrame
+    size_bytes: int
+    last_carried: str
+
+
+def rate_table(fx_rates: DataFrame) -> Rates:
+    """Each currency's ``rate`` and its ``quote_date`` on every day that the feed mentions the currency.
+
+    A later row corrects an earlier one. The default currency also has rows for the days in between, with its latest
+    quote, so that an equi-join will do. The table is worked out once, and measured for a broadcast on the way.
+    """
+    usable = f"to_ccy = {text(BASE_CURRENCY)} AND rate IS NOT NULL"
+    by_day = "OVER (PARTITION BY currency ORDER BY feed_date)"
+    standing = (
+        fx_rates.where("from_ccy IS NOT NULL")
         .groupBy("feed_date", F.expr("from_ccy AS currency"))
-        .agg(F.expr("max_by(rate, feed_seq) AS rate"))
+        .agg(F.expr(f"max_by(rate, feed_seq) FILTER (WHERE {usable}) AS rate"))
+        .selectExpr("*", "IF(rate IS NULL, NULL, struct(rate, feed_date AS quote_date)) AS own")
+        .selectExpr(
+            "*",
+            f"IF({_CARRIES}, last(own, true) {by_day}, own) AS quote",
+            f"coalesce(IF({_CARRIES}, date_sub(lead(feed_date) {by_day}, 1), NULL), feed_date) AS until",
+        )
+        .selectExpr("explode(sequence(feed_date, until)) AS rate_date", "currency", "quote.*", "feed_date")
+        .selectExpr("* EXCEPT (feed_date)", "rate_date = feed_date AS mentioned")
     )
+    rows, count, last = checkpoint_measuring(standing, "count(*)", f"string(max(IF({_CARRIES}, rate_date, NULL)))")
+    return Rates(rows, count * NARROW_ROW_BYTES, f"DATE'{last}'" if last else "NULL")
 
 
 def listings(securities_master: DataFrame, *columns: str) -> DataFrame:
@@ -32,19 +62,14 @@ def resolve_currency(rows: DataFrame) -> DataFrame:
     return rows.withColumn("currency", F.expr(f"IF(listed, currency, {text(DEFAULT_CURRENCY)})"))
 
 
-def with_rate(rows: DataFrame, fx_rates: DataFrame) -> DataFrame:
+def with_rate(rows: DataFrame, rates: Rates) -> DataFrame:
     """Add the ``rate`` that applies to each row's ``currency`` and ``feed_date``, and its ``basis``.
 
     The day's own quote applies if there is one. Otherwise the default currency carries its latest
     earlier quote, or takes the default rate, and any other currency is taken at par.
-
-    What is joined, and measured for a broadcast, is one row per currency and day, however large the feed.
     """
-    standing = _standing_quotes(fx_rates)
-    count, last_quoted = standing.selectExpr("count(*)", f"max(quote_date) FILTER (WHERE {_CARRIES})").first()
-    rate_date = f"IF({_CARRIES}, least(feed_date, {day_literal(last_quoted)}), feed_date) AS rate_date"
-    dated = rows.selectExpr("*", rate_date)
-    return lookup(dated, standing, ["rate_date", "currency"], table_bytes=count * NARROW_ROW_BYTES).selectExpr(
+    dated = rows.selectExpr("*", f"IF({_CARRIES}, least(feed_date, {rates.last_carried}), feed_date) AS rate_date")
+    return lookup(dated, rates.rows, ["rate_date", "currency"], table_bytes=rates.size_bytes).selectExpr(
         *rows.columns,
         f"coalesce(rate, CAST(IF({_CARRIES}, {DEFAULT_RATE}, 1) AS {RATE})) AS rate",
         """CASE WHEN quote_date = feed_date THEN 'SAME_DAY'
@@ -53,9 +78,9 @@ def with_rate(rows: DataFrame, fx_rates: DataFrame) -> DataFrame:
     )
 
 
-def with_security_rate(rows: DataFrame, securities_master: DataFrame, fx_rates: DataFrame) -> DataFrame:
+def with_security_rate(rows: DataFrame, securities_master: DataFrame, rates: Rates) -> DataFrame:
     """Add the ``currency`` of each row's security and its ``rate`` on the row's ``feed_date``."""
-    return with_rate(resolve_currency(lookup(rows, listings(securities_master), ["security_id"])), fx_rates)
+    return with_rate(resolve_currency(lookup(rows, listings(securities_master), ["security_id"])), rates)
 
 
 def effective_rates(fx_rates: DataFrame, internal_positions: DataFrame, securities_master: DataFrame) -> DataFrame:
@@ -64,7 +89,7 @@ def effective_rates(fx_rates: DataFrame, internal_positions: DataFrame, securiti
     always = fx_rates.sparkSession.sql(f"SELECT explode(array({texts([BASE_CURRENCY, DEFAULT_CURRENCY])}))")
     currencies = securities_master.select("currency").dropna().union(always).distinct()
     wanted = currencies.selectExpr(f"explode({day_array(days)}) AS feed_date", "currency")
-    return with_rate(wanted, fx_rates)
+    return with_rate(wanted, rate_table(fx_rates))
 
 
 def _standing_quotes(fx_rates: DataFrame) -> DataFrame:

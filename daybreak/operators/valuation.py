@@ -64,7 +64,7 @@ def mark_prices(held: DataFrame, daily_prices: DataFrame, securities_master: Dat
     return Marks(*checkpoint_counting(marks.join(fx.listings(securities_master), "security_id", "left")))
 
 
-def value_positions(positions: DataFrame, marks: Marks, fx_rates: DataFrame) -> DataFrame:
+def value_positions(positions: DataFrame, marks: Marks, rates: fx.Rates) -> DataFrame:
     """Give each position its scrubbed ``price`` (else its book cost) and its ``rate``.
 
     Prices and currency come in one join, which shuffles nothing while the marks are few enough to broadcast.
@@ -77,7 +77,7 @@ def value_positions(positions: DataFrame, marks: Marks, fx_rates: DataFrame) ->
         f"{mean_price('raw_total', 'raw_count')} AS raw_price",
         f"{mean_residue('raw_total', 'raw_count')} AS raw_residue",
     )
-    return fx.with_rate(marked, fx_rates).selectExpr(
+    return fx.with_rate(marked, rates).selectExpr(
         "*",
         "coalesce(good_price, cost_basis_local) AS price",
         """CASE WHEN good_date IS NULL THEN 'COST'
@@ -199,7 +199,7 @@ def unit_price_trend(nav: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def same_day_values(
-    internal: DataFrame, daily_prices: DataFrame, securities_master: DataFrame, fx_rates: DataFrame
+    internal: DataFrame, daily_prices: DataFrame, securities_master: DataFrame, rates: fx.Rates
 ) -> DataFrame:
     """Each pool's listed positions at the day's own unscrubbed prices: a second opinion on the NAV."""
     raw = daily_prices.selectExpr(
@@ -209,7 +209,7 @@ def same_day_values(
         f"{mean_residue('price_total', 'valid_rows')} AS raw_residue",
     )
     return (
-        fx.with_security_rate(lookup(internal, raw, SECURITY_DAY), securities_master, fx_rates)
+        fx.with_security_rate(lookup(internal, raw, SECURITY_DAY), securities_master, rates)
         .where("listed")
         .groupBy("feed_date", "pool_id")
         .agg(F.expr(f"{cents(_SAME_DAY_VALUE)} AS positions_value_cad"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.errors import RefusedError
 from daybreak.functions.dates import business_day_before, day_literal, is_among
-from daybreak.operators import breaks, cash, evidence, holdings, prices, quality, triage, valuation
+from daybreak.operators import breaks, cash, evidence, fx, holdings, prices, quality, triage, valuation
 from daybreak.operators.calendar import distinct_days
 from daybreak.operators.frames import stack
 from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
@@ -65,7 +65,8 @@ class Book:
         self.spark = spark
         self.table = cache(read)
         self._find_days = cache(find_days)
-        self._lock = threading.Lock()
+        self._reduce_rates = cache(lambda: fx.rate_table(self.fx_rates))
+        self._days_lock, self._rates_lock = threading.Lock(), threading.Lock()
 
     @staticmethod
     def open(spark: SparkSession, data_dir: str) -> "Book":
@@ -82,9 +83,15 @@ class Book:
     @property
     def days(self) -> list[date]:
         """The run days, oldest first: those on which the internal book was delivered."""
-        with self._lock:
+        with self._days_lock:
             return self._find_days()
 
+    @property
+    def rates(self) -> fx.Rates:
+        """The exchange rates, reduced once for all the steps that run side by side."""
+        with self._rates_lock:
+            return self._reduce_rates()
+
     def require_run_day(self, day: date) -> date:
         """``day``, unless it is no run day."""
         if day not in self.days:
@@ -133,7 +140,7 @@ class Book:
     def breaks(self) -> DataFrame:
         """The position breaks with their impact and severity."""
         return breaks.size_breaks(
-            self.quantity_breaks, self.internal_positions, self.market_prices, self.securities_master, self.fx_rates
+            self.quantity_breaks, self.internal_positions, self.market_prices, self.securities_master, self.rates
         )
 
     @cached_property
@@ -149,9 +156,7 @@ class Book:
         if count is not None:
             concerned, size = exceptions.select("security_id"), count * NARROW_ROW_BYTES
             sources = [lookup(rows, concerned, ["security_id"], "left_semi", table_bytes=size) for rows in sources]
-        return evidence.with_evidence(
-            exceptions, *sources, self.fx_rates, self.securities_master, trade_details
-        )
+        return evidence.with_evidence(exceptions, *sources, self.rates, self.securities_master, trade_details)
 
     def triage(self, exceptions: DataFrame, count: int | None = None) -> DataFrame:
         """``exceptions`` with their triage fields filled in by the rules."""
@@ -161,7 +166,7 @@ class Book:
     def valued_positions(self) -> DataFrame:
         """The internal book with a price and a rate on every row."""
         marks = valuation.mark_prices(self.internal_positions, self.price_history, self.securities_master)
-        return valuation.value_positions(self.internal_positions, marks, self.fx_rates)
+        return valuation.value_positions(self.internal_positions, marks, self.rates)
 
     @cached_property
     def pool_values(self) -> DataFrame:
@@ -182,7 +187,7 @@ class Book:
     @cached_property
     def trade_proceeds(self) -> DataFrame:
         """The cash that each settled trade moves."""
-        return cash.trade_proceeds(self.trades, self.securities_master, self.fx_rates)
+        return cash.trade_proceeds(self.trades, self.securities_master, self.rates)
 
     @cached_property
     def cash_checks(self) -> DataFrame:
@@ -274,6 +279,15 @@ class DaysOfBook(Book):
     def feed_with_prior_days(self, name: str) -> DataFrame:
         return self._read_days(name, *self.days, *self._prior_days)
 
+    @cached_property
+    def quantity_breaks(self) -> DataFrame:
+        """Books that are stored in buckets are matched where they lie. The match ends in a checkpoint."""
+        with (
+            self.store.read_in_buckets(tables.INPUTS["internal_positions"], self.days) as internal,
+            self.store.read_in_buckets(tables.INPUTS["custodian_positions"], self.days) as custodian,
+        ):
+            return breaks.quantity_breaks(internal, custodian)
+
     @cached_property
     def price_history(self) -> DataFrame:
         return self._with_carried(prices.daily_prices(self._since_carried("market_prices")), tables.CARRIED_PRICES)

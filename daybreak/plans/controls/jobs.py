@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.functions.dates import day_literal
 from daybreak.functions.expressions import text
-from daybreak.operators import controls, holdings, prices, trades, valuation
+from daybreak.operators import controls, fx, holdings, prices, trades, valuation
 from daybreak.operators.calendar import latest_day, on_day
 from daybreak.operators.frames import as_doubles, stack
 from daybreak.plans import tables
@@ -110,7 +110,8 @@ def _duplicate_prices(book: Book) -> Finding:
 
 
 def _pool_market_value(book: Book) -> Finding:
-    day, internal, quotes, rates = _latest_run_day(book, "internal_positions", "market_prices", "fx_rates")
+    day, internal, quotes, fx_rates = _latest_run_day(book, "internal_positions", "market_prices", "fx_rates")
+    rates = fx.rate_table(fx_rates)
     values = valuation.same_day_values(internal, prices.daily_prices(quotes), book.securities_master, rates)
     return Finding(day, values.drop("feed_date"))
 

@@ -52,7 +52,7 @@ def business_calendar(spark: SparkSession, data_dir: str, store_dir: str | None
     """Rebuild the date dimension."""
     store = Store(spark, store_dir)
     dates = calendar.date_dimension(read_table(spark, data_dir, "internal_positions"))
-    store.publish(tables.DATE_DIMENSION.replace(dates))
+    store.publish(tables.DATE_DIMENSION.replace(dates), notes={loading.CALENDAR_SPAN: None})
     return store.read(tables.DATE_DIMENSION)
 
 

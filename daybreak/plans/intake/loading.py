@@ -1,18 +1,22 @@
 """Publishing accepted deliveries to a store."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybreak.errors import RefusedError
 from daybreak.functions.expressions import exprs, text
-from daybreak.operators.calendar import distinct_days
+from daybreak.operators.calendar import date_dimension, days_frame, distinct_days
 from daybreak.operators.deliveries import MASTERS_FOLDER, Accepted, Inbox, judge_feeds, latest_accepted
 from daybreak.operators.frames import stack
 from daybreak.plans import tables
-from daybreak.sources.schemas import FEEDS, MASTERS, ddl
+from daybreak.sources.buckets import Buckets
+from daybreak.sources.schemas import FEEDS, MASTERS, TABLES, ddl
 from daybreak.sources.scratch import checkpoint_counting
 from daybreak.sources.store import Change, Store, Table
 from daybreak.sources.tables import table_path
@@ -34,6 +38,22 @@ LOADED_DELIVERIES = "loaded_deliveries"
 LOADED_MASTERS = "loaded_masters"
 NEXT_FEED_SEQ = "next_feed_seq"
 FEED_SEQ_RANGES = "feed_seq_ranges"
+# The hash of each date's lines, the number of buckets that the books are kept in, and the date dimension's ends.
+LOADED_DIGESTS = "loaded_digests"
+BOOK_BUCKETS = "book_buckets"
+CALENDAR_SPAN = "calendar_span"
+
+BOOKS = ("internal_positions", "custodian_positions")
+_HOLDING = ("pool_id", "security_id")
+
+
+class FeedLoad(NamedTuple):
+    """A load that is written but not yet published: the verdicts, the delivery per date, and what to publish."""
+
+    verdicts: DataFrame
+    loaded: dict[date, int]
+    changes: list[Change]
+    notes: dict
 
 
 def open_store(spark: SparkSession, data_dir: str | None, store_dir: str | None = None) -> Store:
@@ -67,29 +87,57 @@ def load_masters(store: Store, inbox: Inbox) -> int | None:
     return delivery
 
 
-def load_feeds(store: Store, inbox: Inbox) -> dict[date, int]:
+def load_feeds(store: Store, inbox: Inbox, reload: bool = False) -> dict[date, int]:
     """Replace each date that has an accepted delivery in all six feeds; returns what was loaded.
 
     A delivery is skipped, and its verdict marked ``superseded``, if its date holds a higher one already.
+    Unless told to ``reload``, so is the very delivery that the date holds, which leaves its results standing.
     """
+    load = prepare_feed_load(store, inbox, reload)
+    store.publish(*load.changes, notes=load.notes)
+    return load.loaded
+
+
+def prepare_feed_load(store: Store, inbox: Inbox, reload: bool = False) -> FeedLoad:
+    """:func:`load_feeds` up to the point of publishing, for a caller that has more to publish in the same step."""
     verdicts = judged(judge_feeds(inbox.tallies()), tables.FEED_VERDICTS)
-    held = store.note(LOADED_DELIVERIES, {})
-    accepted = {
-        day: found
-        for day, found in latest_accepted(verdicts).items()
-        if not _is_older(found.delivery, held.get(day.isoformat()), day.isoformat())
+    held, digests, ranges = (store.note(name, {}) for name in (LOADED_DELIVERIES, LOADED_DIGESTS, FEED_SEQ_RANGES))
+
+    def is_news(day: str, found: Accepted) -> bool:
+        repeated = day in ranges and (held.get(day), digests.get(day)) == (found.delivery, found.digest)
+        return (reload or not repeated) and not _is_older(found.delivery, held.get(day), day)
+
+    accepted = {day: found for day, found in latest_accepted(verdicts).items() if is_news(day.isoformat(), found)}
+    notes = {
+        LOADED_DELIVERIES: held | {day.isoformat(): found.delivery for day, found in accepted.items()},
+        LOADED_DIGESTS: digests | {day.isoformat(): found.digest for day, found in accepted.items()},
     }
-    loaded = {day: found.delivery for day, found in accepted.items()}
-    notes = {LOADED_DELIVERIES: held | {day.isoformat(): delivery for day, delivery in loaded.items()}}
     changes = [record_verdicts(store, verdicts, notes[LOADED_DELIVERIES])]
-    if loaded:
+    if accepted:
         notes |= _reserve_feed_seqs(store, accepted)
-        shifts = {day.isoformat(): notes[FEED_SEQ_RANGES][day.isoformat()][-1] for day in loaded}
-        feed_seq = F.expr(f"feed_seq + {_by_date('feed_date', shifts)}")
-        rows = {feed: inbox.rows(feed, by_folder(loaded)).withColumn("feed_seq", feed_seq) for feed in FEEDS}
-        changes += [tables.INPUTS[feed].replace(rows[feed], loaded) for feed in FEEDS] + reopen(store, min(loaded))
-    store.publish(*changes, notes=notes)
-    return loaded
+        changes += _write_feeds(store, inbox, accepted, notes[FEED_SEQ_RANGES]) + reopen(store, min(accepted))
+    return FeedLoad(verdicts, {day: found.delivery for day, found in accepted.items()}, changes, notes)
+
+
+def bucket_books(store: Store, count: int) -> None:
+    """Rewrite both books in ``count`` buckets by holding, and load them so from now on.
+
+    A load has to shuffle its rows anyway. Doing that by holding lets every later reconciliation of those days
+    match the books without a shuffle, in ``count`` tasks.
+    """
+    rows = stack(store.read(tables.INPUTS[book]).withColumn("table_name", F.lit(book)) for book in BOOKS)
+    columns = {tables.INPUTS[book]: list(TABLES[book]) for book in BOOKS}
+    changes, _ = store.write_together(rows, columns, (), Buckets(count, _HOLDING))
+    rebuilt = (replace(change, whole=True, days=frozenset(store.days(change.table))) for change in changes)
+    store.publish(*rebuilt, notes={BOOK_BUCKETS: count})
+
+
+def refresh_calendar(store: Store, run_days: list[date]) -> None:
+    """Make the date dimension span ``run_days``, unless it does already."""
+    ends = run_days[:1] + run_days[-1:]
+    if (span := [day.isoformat() for day in ends]) != store.note(CALENDAR_SPAN):
+        dates = date_dimension(days_frame(store.spark, ends, "feed_date"))
+        store.publish(tables.DATE_DIMENSION.replace(dates), notes={CALENDAR_SPAN: span})
 
 
 def judged(verdicts: DataFrame, report: Table) -> DataFrame:
@@ -102,7 +150,7 @@ def judged(verdicts: DataFrame, report: Table) -> DataFrame:
 
 def record_verdicts(store: Store, verdicts: DataFrame, held: Mapping[str, int | None]) -> Change:
     """Keep the latest verdict on every dated delivery, and whether the store holds a higher delivery."""
-    verdicts = verdicts.drop("line_ids")
+    verdicts = verdicts.drop("contents")
     if store.has(tables.FEED_VERDICTS):
         earlier = store.read(tables.FEED_VERDICTS, distinct_days(verdicts)).select(*verdicts.columns)
         verdicts = verdicts.unionByName(earlier.join(verdicts, ["feed_date", "delivery"], "left_anti"))
@@ -131,10 +179,10 @@ def delivery_held(store: Store, day: str) -> str:
     return _by_date(day, store.note(LOADED_DELIVERIES, {}))
 
 
-def feed_totals(store: Store) -> DataFrame:
+def feed_totals(store: Store, days: Collection[date] | None = None) -> DataFrame:
     """Row count and control total of each stored feed and day, with the delivery that it came from."""
     amounts = stack(
-        store.read(tables.INPUTS[feed]).selectExpr(
+        store.read(tables.INPUTS[feed], days).selectExpr(
             f"{text(feed)} AS feed", "feed_date", f"CAST({column} AS DECIMAL(28,6)) AS amount"
         )
         for feed, column in CONTROL_COLUMNS.items()
@@ -148,6 +196,19 @@ def feed_totals(store: Store) -> DataFrame:
     )
 
 
+def _write_feeds(store: Store, inbox: Inbox, accepted: Mapping[date, Accepted], ranges: Mapping) -> list[Change]:
+    """Parse the accepted lines once for all six feeds, and make sure that as many rows land as were judged."""
+    shifts = {day.isoformat(): ranges[day.isoformat()][-1] for day in accepted}
+    rows = inbox.rows_of_all(FEEDS, by_folder({day: found.delivery for day, found in accepted.items()}))
+    rows = rows.withColumn("feed_seq", F.expr(f"feed_seq + {_by_date('feed_date', shifts)}"))
+    columns, buckets = {tables.INPUTS[feed]: list(TABLES[feed]) for feed in FEEDS}, store.note(BOOK_BUCKETS)
+    changes, landed = store.write_together(rows, columns, accepted, buckets and Buckets(buckets, _HOLDING))
+    if sum(landed.values()) != sum(found.data_lines for found in accepted.values()):
+        raise RefusedError("the delivered lines changed while they were being loaded; no day was replaced")
+    log.info("landed rows: %s", ", ".join(f"{feed} {landed[feed]}" for feed in FEEDS))
+    return changes
+
+
 def _withdraw_from(store: Store, table: Table, first: date) -> Change:
     return table.withdraw(day for day in store.days(table) if day >= first)
 

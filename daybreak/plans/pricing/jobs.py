@@ -25,7 +25,7 @@ def frozen_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which the scrub keeps rejecting a price, as after an unbooked split, and the value at stake."""
     book = Book.open(spark, data_dir)
     episodes = attribution.frozen_prices(
-        book.price_history, book.internal_positions, book.securities_master, book.fx_rates
+        book.price_history, book.internal_positions, book.securities_master, book.rates
     )
     return as_doubles(episodes)
 

@@ -6,7 +6,8 @@ from daybreak.operators import breaks, sketches
 from daybreak.operators.frames import as_doubles
 from daybreak.operators.triage import OPINION, PROVENANCE
 from daybreak.plans import tables
-from daybreak.plans.book import Book
+from daybreak.plans.book import Book, DaysOfBook
+from daybreak.plans.intake import loading
 from daybreak.sources.store import Store
 
 
@@ -15,6 +16,21 @@ def recon_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(Book.open(spark, data_dir).breaks.drop("copy"))
 
 
+def recon_bucketed_books(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """:func:`recon_positions` on a store that keeps both books in buckets, where matching them needs no shuffle.
+
+    A store that has no buckets yet is given some first: one per core, unless their number is stated.
+    """
+    store = loading.open_store(spark, data_dir, store_dir)
+    wanted = buckets or store.note(loading.BOOK_BUCKETS) or spark.sparkContext.defaultParallelism
+    if wanted != store.note(loading.BOOK_BUCKETS):
+        loading.bucket_books(store, wanted)
+    days = {day for book in loading.BOOKS for day in store.days_with_rows(tables.INPUTS[book])}
+    return as_doubles(DaysOfBook(store, days).breaks.drop("copy"))
+
+
 def recon_exceptions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store every break as an open, untriaged exception. A day that now has none is cleared."""
     store = Store(spark, store_dir)

@@ -162,7 +162,7 @@ def exception_summary(spark: SparkSession, data_dir: str, store_dir: str | None
 def bi_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export the BI model's nine tables as CSV, and return control totals read from the files."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    store.publish(*outputs.exports(book, book.results()))
+    outputs.export_whole(store, book, book.results())
     return outputs.export_totals(store)
 
 

@@ -35,3 +35,16 @@ FAILED_STEPS = Table("failed_steps", format="csv", fixed_path=True)
 WEEKLY_ROLLUPS = Table("rollups/weekly", "week_end", "csv")
 MONTHLY_ROLLUPS = Table("rollups/monthly", "month_start", "csv")
 EXCEPTION_EXPORT = Table("exception_export", format="csv")
+
+# The BI model: five fact tables and four dimensions, by the names that exports and SQL know them by.
+BI_MODEL = {
+    "fact_nav": NAV,
+    "fact_client_holding": HOLDINGS,
+    "recon_exception": EXCEPTIONS,
+    "dq_result": QUALITY,
+    "fact_trade": INPUTS["trades"],
+    "dim_pool": INPUTS["pools"],
+    "dim_client": INPUTS["client_master"],
+    "dim_security": INPUTS["securities_master"],
+    "dim_date": DATE_DIMENSION,
+}

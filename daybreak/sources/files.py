@@ -56,10 +56,19 @@ class Files:
 
     def move(self, path: str, target: str) -> None:
         """Give a file or folder a new name, which must be free."""
-        self._system.mkdirs(self._path(target).getParent())
-        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+        place = self._path(target)
+        self._system.mkdirs(place.getParent())
+        if self._system.exists(place) or not self._system.rename(self._path(path), place):
             raise OSError(f"cannot move {path} to {target}")
 
+    def move_rest(self, folder: str, target: str) -> None:
+        """:meth:`move` a folder of files, or just those that an earlier attempt did not bring to ``target``."""
+        if not self.exists(target):
+            self.move(folder, target)
+            return
+        for name in set(self.names(folder)).difference(self.names(target)):
+            self.move(f"{folder}/{name}", f"{target}/{name}")
+
     def temporary_folder(self, parent: str) -> str:
         """Make a new folder in ``parent`` that goes away when the application ends."""
         folder = f"{parent.rstrip('/')}/daybreak-{uuid.uuid4().hex}"

@@ -2,8 +2,9 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from daybreak.functions.expressions import exprs
 from daybreak.sources.files import Files
 
 
@@ -30,7 +31,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measuring(rows: DataFrame, *measures: str) -> tuple:
+    """:func:`checkpoint`, followed by the value of each aggregate in ``measures``, as observed on the way."""
+    observation = Observation()
+    named = (measure.alias(str(place)) for place, measure in enumerate(exprs(*measures)))
+    kept = checkpoint(rows.observe(observation, *named))
+    values = observation.get
+    return kept, *(values[str(place)] for place in range(len(measures)))
+
+
 def checkpoint_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """:func:`checkpoint`, and the number of rows that meet ``condition``."""
-    kept = checkpoint(rows)
-    return kept, kept.where(condition).count()
+    return checkpoint_measuring(rows, f"count(IF({condition}, 1, NULL))")

@@ -7,6 +7,7 @@ naming it appears. A job that dies half way has changed nothing, a job may read
 replaces, and nothing is ever deleted. One application writes to a store at a time.
 
 Outside tools know nothing of manifests, so a table meant for them keeps its rows in ``TABLE/current``.
+They are moved there after the manifest appears; see :mod:`~daybreak.sources.handover`.
 """
 
 import copy
@@ -14,19 +15,24 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial, reduce
-from typing import Any
+from typing import Any, NamedTuple
+from weakref import WeakValueDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from daybreak.errors import RefusedError
 from daybreak.functions.dates import is_among
+from daybreak.functions.expressions import exprs, text
 from daybreak.session import side_by_side
+from daybreak.sources.buckets import Buckets
 from daybreak.sources.files import Files
+from daybreak.sources.handover import CURRENT, hand_over
 from daybreak.sources.scratch import scratch_folder
 
 # CSV as spreadsheets and BI tools read it: inner quotes doubled, outer spaces and line breaks kept.
@@ -46,7 +52,7 @@ READ_OPTIONS = {
 }
 
 _WHOLE = "all"
-_CURRENT = "current"
+_ADOPTED = "adopted"
 
 
 @dataclass(frozen=True)
@@ -85,9 +91,16 @@ class Table:
         return Change(self, None, frozenset(days))
 
 
+class Written(NamedTuple):
+    """A new folder of a table, and its buckets if they are even enough to be read as such."""
+
+    folder: str
+    buckets: Buckets | None = None
+
+
 @dataclass(frozen=True)
 class Change:
-    """What :meth:`Store.publish` is to do to one table; made by the methods of :class:`Table`."""
+    """What :meth:`Store.publish` is to do to one table; made by :class:`Table` or :meth:`Store.write_together`."""
 
     table: Table
     rows: DataFrame | None
@@ -95,35 +108,45 @@ class Change:
     rebalance: bool = True
     appends: bool = False
     whole: bool = False
+    written: Mapping[str, Written] | None = None
 
 
-class Store:
-    """The tables under ``root``. Without a root they last as long as the application."""
+class StoreReader:
+    """The tables under ``root`` as of one manifest. It writes nothing, so any application may use one."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        root = str(root) if root else scratch_folder(spark)
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._files = Files(spark, root)
-        self.root = self._files.qualified(root)
-        self._lock = threading.RLock()
+        self._files = Files(spark, str(root))
+        self.root = self._files.qualified(str(root))
         names = self._files.names(f"{self.root}/_manifests")
         self._version = max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
         self._manifest = self._read_manifest() if self._version else {"tables": {}, "notes": {}}
 
+    def catch_up(self) -> None:
+        """Move on to the latest manifest."""
+        known = self._version
+        while self._files.exists(self._manifest_path(self._version + 1)):
+            self._version += 1
+        if self._version != known:
+            self._manifest = self._read_manifest()
+
+    def exists(self) -> bool:
+        """Whether the store has any table."""
+        return bool(self._current()["tables"])
+
     def has(self, table: Table) -> bool:
         """Whether ``table`` was ever written or adopted."""
         return table.name in self._current()["tables"]
 
     def days(self, table: Table) -> set[date]:
         """The days that were written to ``table``, with or without rows."""
-        parts = self._current()["tables"].get(table.name, {}).get("parts", {})
-        return set(map(date.fromisoformat, parts))
+        return set(map(date.fromisoformat, _parts(self._current(), table)))
 
     def days_with_rows(self, table: Table) -> list[date]:
         """The days on which ``table`` has rows, oldest first. Only adopted data has to be read for this."""
         entry = self._entry(table)
         days = {date.fromisoformat(part) for part, folders in entry["parts"].items() if folders}
-        if entry.get("adopted"):
+        if entry.get(_ADOPTED):
             days.update(row[0] for row in self._adopted(table).select(table.day_column).distinct().collect())
         return sorted(days)
 
@@ -139,21 +162,24 @@ class Store:
 
     def fixed_path(self, table: Table) -> str:
         """Where outside tools find the rows of a table that has a fixed path."""
-        return f"{self.root}/{table.name}/{_CURRENT}"
+        return f"{self.root}/{table.name}/{CURRENT}"
 
     def publications(self, table: Table) -> dict[date, str]:
-        """For each day with rows, an id of the :meth:`publish` call that last wrote some."""
-        parts = self._current()["tables"].get(table.name, {}).get("parts", {})
+        """For each day with rows, an id of the :meth:`Store.publish` call that last wrote some."""
+        parts = _parts(self._current(), table)
         return {date.fromisoformat(part): folders[-1].partition("-")[0] for part, folders in parts.items() if folders}
 
-    def superseded_folders(self) -> list[str]:
-        """The writes that no table uses any more, for a retention policy to remove while no job runs."""
-        unused = []
-        for name, entry in self._current()["tables"].items():
-            in_use = {folder.partition("/")[0] for folders in entry["parts"].values() for folder in folders}
-            writes = (folder for folder in self._files.names(f"{self.root}/{name}") if folder.startswith("write="))
-            unused += [f"{self.root}/{name}/{folder}" for folder in writes if folder not in in_use]
-        return sorted(unused)
+    def stamp(self, table: Table) -> dict:
+        """A value, fit for a note, that changes whenever a table without a fixed path does."""
+        entry = self._current()["tables"].get(table.name, {"parts": {}})
+        latest = {part: folders and folders[-1].partition("/")[0] for part, folders in entry["parts"].items()}
+        return latest | {_ADOPTED: entry.get(_ADOPTED)}
+
+    def days_changed(self, table: Table, stamp: Mapping | None) -> set[date] | None:
+        """The days written or withdrawn since ``table`` had this :meth:`stamp`; None if all of it may have changed."""
+        now, then = self.stamp(table), stamp or {}
+        parts = {part for part in (*now, *then) if now.get(part) != then.get(part)}
+        return None if stamp is None or parts & {_WHOLE, _ADOPTED} else set(map(date.fromisoformat, parts))
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """``table`` as it is now, or some days of it. Later changes do not affect the result."""
@@ -164,69 +190,145 @@ class Store:
             as_stored = schema if table.fixed_path else StructType([*schema, StructField("write", StringType())])
             options = {"basePath": f"{self.root}/{table.name}", **READ_OPTIONS[table.format]}
             pieces.append(self.spark.read.load(folders, table.format, as_stored, **options))
-        if entry.get("adopted"):
+        if entry.get(_ADOPTED) and (days is None or not self.days(table).issuperset(days)):
             pieces.append(self._adopted(table).where("true" if days is None else is_among(table.day_column, days)))
         pieces = pieces or [self.spark.read.schema(schema).parquet()]
         return reduce(DataFrame.union, (piece.selectExpr(*schema.names) for piece in pieces))
 
+    def read_in_buckets(self, table: Table, days: Collection[date]) -> AbstractContextManager[DataFrame]:
+        """:meth:`read` for the length of a ``with`` block. If all ``days`` have the same buckets, Spark knows them."""
+        entry = self._entry(table)
+        folders = {day.isoformat(): folder for day in days for folder in self.folders(table, [day])}
+        layout, *others = [entry.get("buckets", {}).get(part) for part in folders] or [None]
+        needs_adopted = entry.get(_ADOPTED) and not self.days(table).issuperset(days)
+        if not layout or needs_adopted or any(other != layout for other in others):
+            return nullcontext(self.read(table, days))
+        schema = StructType.fromJson(entry["schema"])
+        return Buckets(*layout).table(self.spark, schema, table.day_column, f"{self.root}/{table.name}", folders)
+
+    def _adopted(self, table: Table) -> DataFrame:
+        """The table's adopted rows, less the days that have been replaced since."""
+        entry = self._entry(table)
+        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(entry[_ADOPTED])
+        return rows.where(f"NOT {is_among(table.day_column, self.days(table))}")
+
+    def _entry(self, table: Table) -> dict:
+        if not self.has(table):
+            raise RefusedError(f"{self.root} has no table {table.name}; run the job that writes it first")
+        return self._manifest["tables"][table.name]
+
+    def _current(self) -> dict:
+        return self._manifest
+
+    def _read_manifest(self) -> dict:
+        return json.loads(self._files.read_text(self._manifest_path(self._version)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:09d}.json"
+
+
+@dataclass(eq=False)
+class Writers:
+    """What all of an application's handles on one store share: a lock, and whom to tell of a new manifest."""
+
+    lock: threading.RLock = field(default_factory=threading.RLock)
+    listeners: list[Callable[[], None]] = field(default_factory=list)
+
+    @staticmethod
+    def of(root: str) -> "Writers":
+        """Those of the store at the qualified path ``root``."""
+        with _writers_lock:
+            return _writers.setdefault(root, Writers())
+
+
+_writers: WeakValueDictionary[str, Writers] = WeakValueDictionary()
+_writers_lock = threading.Lock()
+
+
+class Store(StoreReader):
+    """The latest tables under ``root``, to read and change. Without a root they last as long as the application."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        super().__init__(spark, root or scratch_folder(spark))
+        self._writers = Writers.of(self.root)
+        self._handed_over = 0
+        self._current()
+
+    def superseded_folders(self) -> list[str]:
+        """The writes that no table uses any more, for a retention policy to remove while no job runs."""
+        unused = []
+        for name, entry in self._current()["tables"].items():
+            in_use = {folder.partition("/")[0] for folders in entry["parts"].values() for folder in folders}
+            writes = (folder for folder in self._files.names(f"{self.root}/{name}") if folder.startswith("write="))
+            unused += [f"{self.root}/{name}/{folder}" for folder in writes if folder not in in_use]
+        return sorted(unused)
+
     def adopt(self, sources: Mapping[Table, tuple[str | None, str]]) -> None:
         """Start each table that holds nothing yet from Parquet data given as (path, schema).
 
         The data is not copied. Where there is none, the table starts empty.
         """
-        with self._lock:
-            manifest = copy.deepcopy(self._current())
+
+        def enter(manifest: dict) -> None:
             for table, (path, schema) in sources.items():
                 if table.name not in manifest["tables"]:
                     manifest["tables"][table.name] = {"schema": StructType.fromDDL(schema).jsonValue(), "parts": {}}
                 entry = manifest["tables"][table.name]
-                if path and not entry["parts"] and not entry.get("adopted"):
-                    entry["adopted"] = self._qualified_if_present(path)
-            if manifest != self._manifest:
-                self._commit(manifest)
+                if path and not entry["parts"] and not entry.get(_ADOPTED):
+                    entry[_ADOPTED] = self._qualified_if_present(path)
+
+        self._commit(enter)
 
     def publish(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Write all ``changes``, then make them and the ``notes`` visible in one step."""
         publication = uuid.uuid4().hex
         writes = [partial(self._write, change, f"write={publication}-{place}") for place, change in enumerate(changes)]
         written = side_by_side(self.spark, writes)
-        with self._lock:
-            manifest = copy.deepcopy(self._current())
+
+        def enter(manifest: dict) -> None:
             for change, parts in zip(changes, written):
-                _record(manifest["tables"], change, self._move_in(change.table, parts))
+                _record(manifest["tables"], change, parts)
+            for table in {change.table for change in changes if change.table.fixed_path}:
+                _plan_handover(manifest, table, _parts(self._manifest, table))
             manifest["notes"].update(notes or {})
-            self._commit(manifest)
-            for table in {change.table for change in changes}:
-                self._move_out_dropped_days(table)
-
-    def _move_in(self, table: Table, parts: Mapping[str, str]) -> Mapping[str, str]:
-        """Put newly written folders at the table's fixed path, if it has one; returns where they are."""
-        if not table.fixed_path:
-            return parts
-        top = f"{self.root}/{table.name}"
-        places = {part: re.sub("^[^/]+", _CURRENT, folder) for part, folder in parts.items()}
-        for part, place in places.items():
-            if self._files.exists(f"{top}/{place}"):
-                self._move_out(table, f"{top}/{place}")
-            self._files.move(f"{top}/{parts[part]}", f"{top}/{place}")
-        return places
-
-    def _move_out_dropped_days(self, table: Table) -> None:
-        """Clear a table's fixed path of the days that the manifest no longer names."""
-        if table.fixed_path and table.day_column and self.has(table):
-            shown = {f"{self.fixed_path(table)}/{name}" for name in self._files.names(self.fixed_path(table))}
-            for folder in shown.difference(self.folders(table)):
-                self._move_out(table, folder)
-
-    def _move_out(self, table: Table, folder: str) -> None:
-        """Keep a folder that is no longer current among the table's superseded writes."""
-        self._files.move(folder, f"{self.root}/{table.name}/write={uuid.uuid4().hex}/{folder.rpartition('/')[2]}")
-
-    def _write(self, change: Change, folder: str) -> dict[str, str]:
+
+        self._commit(enter)
+
+    def write_together(
+        self, rows: DataFrame, tables: Mapping[Table, Sequence[str]], days: Iterable[date], buckets: Buckets | None
+    ) -> tuple[list[Change], dict[str, int]]:
+        """Write several Parquet ``tables``, given with their columns, in one pass over ``rows``.
+
+        ``rows`` has the columns of all of them, and a ``table_name``. Returns the changes that replace ``days`` in
+        each, still to be published, and the number of rows that each table got, as observed during the write.
+        """
+        first, folder = next(iter(tables)), f"write={uuid.uuid4().hex}-0"
+        path, partitions = f"{self.root}/{first.name}/{folder}-all", ["table_name", first.day_column]
+        counts, counted = (f"count_if(table_name = {text(t.name)}) AS `{t.name}`" for t in tables), Observation()
+        gathered = buckets.gather(rows, partitions) if buckets else rows.hint("rebalance", *partitions)
+        observed = gathered.observe(counted, *exprs(*counts))
+        if buckets:
+            buckets.write(observed, partitions, path)
+        else:
+            observed.write.format("parquet").partitionBy(*partitions).save(path)
+
+        changes, sizes = [], counted.get
+        for table, columns in tables.items():
+            own, written = f"{self.root}/{table.name}/{folder}", {}
+            if sizes[table.name]:
+                self._files.move(f"{path}/table_name={table.name}", own)
+                written = self._day_folders(table, folder)
+            if written and buckets and set(buckets.columns).issubset(columns):
+                even = written.keys() - buckets.skewed_days(self.spark, own)
+                written |= {part: Written(written[part].folder, buckets) for part in even}
+            changes.append(Change(table, rows.select(*columns), frozenset(days), written=written))
+        return changes, sizes
+
+    def _write(self, change: Change, folder: str) -> Mapping[str, Written]:
         """Write a change's rows to a new folder; returns the folder of each day that got rows."""
         table, rows = change.table, change.rows
-        if rows is None:
-            return {}
+        if rows is None or change.written is not None:
+            return change.written or {}
         path = f"{self.root}/{table.name}/{folder}"
         if table.day_column and change.rebalance:
             # Splits large days and merges small ones, so that files come out at a sensible size.
@@ -236,48 +338,55 @@ class Store:
         writer = rows.write.format(table.format).options(**WRITE_OPTIONS[table.format])
         if not table.day_column:
             writer.save(path)
-            return {_WHOLE: folder}
+            return {_WHOLE: Written(folder)}
         writer.partitionBy(table.day_column).save(path)
+        written = self._day_folders(table, folder)
+        if table.fixed_path and table.format == "csv":
+            # A header alone tells outside tools that a day has no rows, and is not just missing.
+            header = ",".join(name for name in rows.columns if name != table.day_column)
+            for part in {day.isoformat() for day in change.days}.difference(written):
+                written[part] = Written(f"{folder}/{table.day_column}={part}")
+                self._files.create_text(f"{path}/{table.day_column}={part}/header.csv", f"{header}\n")
+        return written
+
+    def _day_folders(self, table: Table, folder: str) -> dict[str, Written]:
         prefix = f"{table.day_column}="
-        names = [name for name in self._files.names(path) if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
-
-    def _adopted(self, table: Table) -> DataFrame:
-        """The table's adopted rows, less the days that have been replaced since."""
-        entry = self._entry(table)
-        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(entry["adopted"])
-        return rows.where(f"NOT {is_among(table.day_column, self.days(table))}")
+        names = [name for name in self._files.names(f"{self.root}/{table.name}/{folder}") if name.startswith(prefix)]
+        return {name.removeprefix(prefix): Written(f"{folder}/{name}") for name in names}
 
     def _qualified_if_present(self, path: str) -> str | None:
         files = Files(self.spark, path)
         return files.qualified(path) if files.exists(path) else None
 
-    def _entry(self, table: Table) -> dict:
-        if not self.has(table):
-            raise RefusedError(f"{self.root} has no table {table.name}; run the job that writes it first")
-        return self._manifest["tables"][table.name]
-
     def _current(self) -> dict:
-        with self._lock:
-            known = self._version
-            while self._files.exists(self._manifest_path(self._version + 1)):
-                self._version += 1
-            if self._version != known:
-                self._manifest = self._read_manifest()
+        """The latest manifest, once the fixed paths agree with it."""
+        with self._writers.lock:
+            self.catch_up()
+            if self._handed_over < self._version and "handover" in self._manifest:
+                hand_over(self._files, self.root, self._manifest_path(self._version), **self._manifest["handover"])
+            self._handed_over = self._version
             return self._manifest
 
-    def _commit(self, manifest: dict) -> None:
-        self._files.create_text(self._manifest_path(self._version + 1), json.dumps(manifest))
-        self._version, self._manifest = self._version + 1, manifest
+    def _commit(self, edit: Callable[[dict], None]) -> None:
+        """Make the next manifest, unless ``edit`` leaves a copy of the latest one as it is."""
+        with self._writers.lock:
+            unedited = {name: content for name, content in self._current().items() if name != "handover"}
+            edit(manifest := copy.deepcopy(unedited))
+            if manifest == unedited:
+                return
+            content = json.dumps(manifest)
+            self._files.create_text(self._manifest_path(self._version + 1), content)
+            self._version, self._manifest = self._version + 1, json.loads(content)
+            self._current()
+        for listener in list(self._writers.listeners):
+            listener()
 
-    def _read_manifest(self) -> dict:
-        return json.loads(self._files.read_text(self._manifest_path(self._version)))
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:09d}.json"
+def _parts(manifest: dict, table: Table) -> dict[str, list[str]]:
+    return manifest["tables"].get(table.name, {}).get("parts", {})
 
 
-def _record(tables: dict, change: Change, written: Mapping[str, str]) -> None:
+def _record(tables: dict, change: Change, written: Mapping[str, Written]) -> None:
     """Enter a change, whose rows lie in the ``written`` folders, into a manifest's tables."""
     name = change.table.name
     days = [day.isoformat() for day in change.days]
@@ -291,5 +400,22 @@ def _record(tables: dict, change: Change, written: Mapping[str, str]) -> None:
     entry["schema"] = change.rows.schema.jsonValue()
     if not change.appends:
         entry["parts"].update({part: [] for part in (*days, *written)})
-    for part, folder in written.items():
+    for part, (folder, buckets) in written.items():
         entry["parts"].setdefault(part, []).append(folder)
+        if buckets or "buckets" in entry:
+            entry.setdefault("buckets", {})[part] = buckets
+
+
+def _plan_handover(manifest: dict, table: Table, shown: Mapping[str, list[str]]) -> None:
+    """Name a table's new folders by their places at its fixed path, and list the moves that make that true."""
+    parts, arriving = _parts(manifest, table), {}
+    kept = {folder for folders in parts.values() for folder in folders}
+    leaving = [f"{table.name}/{place}" for places in shown.values() for place in places if place not in kept]
+    for part, folders in parts.items():
+        parts[part] = [re.sub("^[^/]+", CURRENT, folder) for folder in folders]
+        moves = ((folder, place) for folder, place in zip(folders, parts[part]) if folder != place)
+        arriving |= {f"{table.name}/{folder}": f"{table.name}/{place}" for folder, place in moves}
+    if leaving or arriving:
+        handover = manifest.setdefault("handover", {"leaving": [], "arriving": {}})
+        handover["leaving"] += leaving
+        handover["arriving"] |= arriving

@@ -33,7 +33,7 @@ def stream_feed_landing(
     A delivery has no end marker and may span batches, so a tally is kept of each piece, to which a batch
     adds its own lines. While a date's winning delivery stays the same, its new rows are appended. If later
     lines spoil it, the date falls back to an earlier accepted one, or to nothing. Line ids, which must not
-    repeat in the stream, serve as ``feed_seq``.
+    repeat in the stream, serve as ``feed_seq``. A higher delivery that another job has loaded is left alone.
     """
     store = loading.open_store(spark, None, store_dir)
     lines = read_stream(spark, data_dir, "feed_lines", pace).selectExpr("*", f"{FOLDER_DATE} AS folder_date")
@@ -54,8 +54,9 @@ def _land(store: Store, batch: DataFrame) -> Update:
     for day in days:
         key = day.isoformat()
         before, now = landed.get(key, [None, 0]), accepted.get(day, [None, 0])
-        if now != before:
-            # A date with a range of its own was last loaded by a batch job, so its rows are not the stream's.
+        # A date with a range of its own was last loaded by another job, so its rows are not this stream's.
+        outranked = key in ranges and (now[0] is None or now[0] < held[key])
+        if now != before and not outranked:
             grows = ranges.pop(key, None) is None and now[0] == before[0] and day not in reread
             (grown if grows else replaced)[day] = held[key] = now[0]
             landed[key] = now

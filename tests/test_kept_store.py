@@ -93,10 +93,29 @@ def test_the_fixed_paths_hold_exactly_the_current_rows(spark, kept, frame, tmp_p
     assert late == [(MON, 1, 8910, 8910), (TUE, 2, 910.9, 910.9)]
     documents = [json.loads(file.read_text()) for file in tmp_path.glob("store/status/current/*/*.json")]
     assert sorted(document["date"] for document in documents) == ["2026-01-05", "2026-01-06"]
-    exports = tmp_path.glob("store/bi/fact_nav/current/*.csv")
+    exports = tmp_path.glob("store/bi/fact_nav/current/*/*.csv")
     navs = [line["nav_cad"] for file in exports for line in csv.DictReader(file.read_text().splitlines())]
     assert sorted(navs) == ["8910.00", "910.90"]
 
+    def exported() -> dict:
+        return {file: file.stat().st_ino for file in tmp_path.glob("store/bi/*/current/**/*.csv")}
+
+    before = exported()
+    assert deliver(sending(TUE, 3, 200)) == [late[0], (TUE, 3, 1910.9, 1910.9)]
+    rewritten = {file.parent.relative_to(tmp_path / "store/bi") for file, _ in exported().items() - before.items()}
+    assert sorted(map(str, rewritten)) == [
+        f"{name}/current/export_day={TUE}"
+        for name in ("dq_result", "fact_client_holding", "fact_nav", "fact_trade", "recon_exception")
+    ]
+    before = exported()
+    assert deliver(sending(TUE, 3, 200)) == [late[0], (TUE, 3, 1910.9, 1910.9)]
+    assert exported() == before
+
+
+def test_only_the_very_same_delivery_is_skipped(kept, load):
+    assert [load(sending(MON, 1, quantity)) for quantity in (100, 100, 101)] == [{MON: 1}, {}, {MON: 1}]
+    assert kept.read(tables.INPUTS["internal_positions"]).first().quantity == 101
+
 
 def test_the_severity_control_catches_a_tampered_row(spark, data, store):
     book = [position(day, "P", "S", 1, cost=1) for day in (MON, TUE)]

@@ -1,28 +1,33 @@
 """What the physical plans must look like for the jobs to hold up on large, skewed data."""
 
 import re
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from daybreak.errors import RefusedError
 from daybreak.operators import joins
+from daybreak.operators.deliveries import Inbox
 from daybreak.operators.holdings import client_holdings
+from daybreak.plans import tables
 from daybreak.plans.book import Book, DaysOfBook
 from daybreak.plans.controls import jobs as controls
 from daybreak.plans.intake.jobs import feed_gate
-from daybreak.plans.intake.loading import open_store
+from daybreak.plans.intake.loading import bucket_books, load_feeds, open_store
 from daybreak.plans.quality import jobs as quality
 from daybreak.plans.reconciliation import jobs as reconciliation
 from daybreak.plans.reporting.jobs import daily_ops_pack
 from daybreak.plans.runs import daily
 from daybreak.plans.triage.jobs import break_evidence
 from daybreak.plans.valuation import jobs as valuation
-from daybreak.sources.scratch import shared_folder
+from daybreak.sources import buckets
+from daybreak.sources.scratch import checkpoint_counting, shared_folder
 from daybreak.sources.tables import read_table, table_path
 from tests import line_by_line
-from tests.building import MON, TUE, pool, position, read_data
+from tests.building import MON, TUE, pool, position, read_data, whole_delivery
 from tests.comparing import assert_as_stated, assert_same_rows, rows_of
 from tests.sessions import configured
 
@@ -39,6 +44,17 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def jobs_run_by(spark, action) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @pytest.fixture
 def plans(spark, monkeypatch):
     """The plans of all frames that get checkpointed or written, which a job's result no longer shows."""
@@ -141,6 +157,59 @@ def test_the_next_day_reads_no_history_that_was_carried_over(spark, data_dirs, t
             assert f"EqualTo(feed_date,{latest})" in final_plan(history)
 
 
+def test_six_feeds_are_landed_by_one_scan_that_also_counts_them(spark, data_dirs, tmp_path, plans, caplog):
+    inbox = Inbox(read_table(spark, data_dirs["ordinary"], "feed_lines"))
+    inbox.faulty_lines()
+    plans.clear()
+    with caplog.at_level("INFO", "daybreak"):
+        load_feeds(store := open_store(spark, None, tmp_path), inbox)
+    assert len(re.findall(r"FileScan .*feed_lines", "".join(plans))) == 1
+    assert f"trades {store.read(tables.INPUTS['trades']).count()}," in caplog.text
+
+
+def test_lines_that_change_between_judging_and_landing_replace_no_day(spark, frame, tmp_path):
+    lines = whole_delivery("20260105", 1, cash_ledger=["pool_id", "P", "Q"])
+    inbox, store = Inbox(frame("feed_lines", lines)), open_store(spark, None, tmp_path)
+    inbox.faulty_lines()
+    inbox._lines = frame("feed_lines", lines[:-1])
+    with pytest.raises(RefusedError, match="changed while"):
+        load_feeds(store, inbox)
+    assert store.days(tables.INPUTS["cash_ledger"]) == set()
+
+
+def test_no_job_runs_only_to_count_rows(spark, data_dirs):
+    assert checkpoint_counting(spark.range(10), "id > 6")[1] == 3
+    assert checkpoint_counting(spark.range(10).where("id < 0").groupBy("id").count())[1] == 0
+    assert jobs_run_by(spark, lambda: checkpoint_counting(spark.range(10))) == 1
+    assert jobs_run_by(spark, lambda: valuation.nav_by_pool(spark, data_dirs["ordinary"]).collect()) <= 20
+
+
+def test_bucketed_books_are_matched_without_a_shuffle_unless_a_bucket_is_crowded(
+    spark, data, frame, tmp_path, plans, monkeypatch
+):
+    def matched(*days) -> tuple[list, bool]:
+        plans.clear()
+        found = DaysOfBook(store, days).quantity_breaks.select("feed_date", "security_id", "qty_diff").distinct()
+        return sorted(found.collect()), "Exchange" in plans[0]
+
+    def deliver(delivery: int, *more: str) -> None:
+        book = ["pool_id,security_id,quantity", *(f"P,S{number},1" for number in range(200)), ",,1"]
+        lines = whole_delivery("20260106", delivery, internal_positions=[*book, *more], custodian_positions=book)
+        load_feeds(store, Inbox(frame("feed_lines", lines)))
+
+    agreed = [position(MON, "P", f"S{number}", 1) for number in range(20)]
+    store = open_store(spark, data(internal_positions=agreed, custodian_positions=agreed[1:]), tmp_path)
+    assert matched(MON) == ([(MON, "S0", 1)], True)
+    bucket_books(store, 4)
+    deliver(1, "P,S7,3")
+    assert matched(MON, TUE) == ([(MON, "S0", 1), (TUE, "S7", 2)], False)
+
+    monkeypatch.setattr(buckets, "SKEWED_BUCKET_BYTES", 10_000)
+    deliver(2, "P,S8,5", *["P,S9,1"] * 20_000)
+    assert matched(TUE) == ([(TUE, "S8", 4)], True)
+    assert [table for table in spark.catalog.listTables() if not table.isTemporary] == []
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_is_not_given_a_local_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

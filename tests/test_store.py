@@ -115,3 +115,12 @@ def test_columns_are_found_by_header_name(spark, tmp_path):
     assert read_by_header(spark, [str(path)], ["break_type", "severity"]).collect() == [("X", "high")]
     with pytest.raises(ValueError, match="status"):
         read_by_header(spark, [str(path)], ["status"])
+
+
+def test_a_stamp_tells_which_days_have_changed_since(store, rows):
+    store.publish(DAILY.replace(rows((MON, 1), (TUE, 2), (WED, 3))), WHOLE.replace(rows()))
+    stamp, whole = store.stamp(DAILY), store.stamp(WHOLE)
+    assert store.days_changed(DAILY, stamp) == store.days_changed(WHOLE, whole) == set()
+    store.publish(DAILY.replace(rows(), [TUE]), DAILY.withdraw([WED]), WHOLE.replace(rows()))
+    assert store.days_changed(DAILY, stamp) == {TUE, WED}
+    assert store.days_changed(WHOLE, whole) is store.days_changed(DAILY, None) is None

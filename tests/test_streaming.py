@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from daybreak.operators.deliveries import Inbox
 from daybreak.plans import tables
+from daybreak.plans.intake import loading
 from daybreak.plans.reconciliation.jobs import recon_exceptions
 from daybreak.sources.store import Store
 from daybreak.sources.tables import table_path
@@ -105,6 +106,18 @@ def test_landing_ends_at_the_highest_accepted_deliveries(spark, data_dirs, arriv
     assert_same_rows(rows_of(result), line_by_line.feed_totals(*line_by_line.load_feeds(given)))
 
 
+def test_landing_leaves_a_higher_delivery_of_a_batch_load_alone(spark, arrivals, store, frame):
+    def sending(delivery: int) -> list[dict]:
+        lines = whole_delivery("20260105", delivery, trades=["quantity", str(delivery)])
+        return [line | {"line_id": 100 * delivery + number} for number, line in enumerate(lines)]
+
+    loading.load_feeds(loading.open_store(spark, None, store.root), Inbox(frame("feed_lines", sending(2))))
+    for streamed, held in ((1, 2), (3, 3)):
+        arrivals.add("feed_lines", sending(streamed))
+        totals = landing.stream_feed_landing(spark, arrivals.folder, store.root)
+        assert totals.collect() == [("trades", MON, held, 1, held)]
+
+
 def test_a_delivery_that_later_lines_spoil_is_taken_back(spark, arrivals, store):
     def landed() -> list[tuple]:
         return [
