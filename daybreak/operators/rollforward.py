@@ -4,55 +4,72 @@ A purchase adds to a holding and moves its weighted-average cost; anything else
 down to zero at most, and leaves the cost alone.
 
 Any run of trades turns a quantity q into ``shift + max(q, floor)``, where the floor is the most that its
-sales would take from an empty holding. So blocks of trades are reduced to those two numbers
-independently, even within one holding, and only the blocks are chained.
+sales would take from an empty holding. So slices of trades are reduced to those two numbers
+independently, even within one holding, and only the slices are chained.
+
+The cost is rounded after every purchase, so it has no such short form, and is folded trade by trade.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybreak.functions.dates import day_array, day_literal, days_before
 from daybreak.functions.expressions import exprs
+from daybreak.functions.money import divide_rounded, from_ticks
+from daybreak.functions.series import entry_type, scan
 from daybreak.operators.calendar import on_day
 from daybreak.operators.frames import stack
-from daybreak.operators.joins import never_broadcast
+from daybreak.operators.joins import NARROW_ROW_BYTES, lookup, never_broadcast
 from daybreak.policy import QUANTITY_TOLERANCE
-from daybreak.sources.scratch import checkpoint
+from daybreak.sources.scratch import checkpoint_counting, checkpoint_measuring, scratch_folder
 
 HOLDING = ["pool_id", "security_id"]
 
-# Sequence numbers are unique within a day, so a block of them holds at most this many trades.
+# Sequence numbers are unique within a day, so a slice of them holds at most this many trades. A block, which is
+# folded as one array, holds fewer than twice as many.
 TRADES_PER_BLOCK = 100_000
 
 _OPENING, _PURCHASE, _SALE = range(3)
-_BLOCK = [*HOLDING, "feed_date", "block"]
-_IN_BLOCK = f"OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY feed_seq ROWS UNBOUNDED PRECEDING)"
-_IN_HOLDING = f"OVER (PARTITION BY {', '.join(HOLDING)} ORDER BY feed_date, block)"
+_SLICE = [*HOLDING, "feed_date", "slice"]
+_CHAIN = [*HOLDING, "chain"]
+_IN_SLICE = f"OVER (PARTITION BY {', '.join(_SLICE)} ORDER BY feed_seq ROWS UNBOUNDED PRECEDING)"
+_IN_HOLDING = f"OVER (PARTITION BY {', '.join(HOLDING)} ORDER BY feed_date, slice)"
+_IN_CHAIN = f"OVER (PARTITION BY {', '.join(_CHAIN)} ORDER BY feed_date, slice)"
 _AMOUNT = "DECIMAL(24,4)"
 
+# The fold counts in whole ten-thousandths, whose products Spark never rounds.
+_TICKS = "DECIMAL(24,0)"
+_STATE = entry_type({"quantity": _TICKS, "cost": _TICKS})
+_MOVES_IN_ORDER = f"""sort_array(collect_list(struct(feed_date AS day, feed_seq, kind,
+    CAST(quantity * 10000 AS {_TICKS}) AS quantity, CAST(price * 10000 AS BIGINT) AS price))) AS moves"""
+
 
 def roll_positions(internal: DataFrame, trades: DataFrame, days: Sequence[date]) -> DataFrame:
     """Quantity and average cost of each holding on each of ``days`` on which something is held.
 
-    The cost is rounded after every purchase, so purchases can only be applied one after another. They alone
-    go through Python, in constant memory, in chains that end wherever the holding is sold out.
+    An ordinary holding's trades are one block, so they are shuffled once and folded. Those of a crowded holding
+    are cut into blocks of bounded size, and the cost is carried from each to the next.
     """
-    moves = _running_totals(_movements(internal, trades, days))
-    blocks = checkpoint(_blocks(moves))
-    costs = _purchase_chains(moves, blocks).mapInArrow(
-        _cost_walker(), f"pool_id STRING, security_id STRING, feed_date DATE, block BIGINT, cost {_AMOUNT}"
-    )
-    states = stack([blocks.selectExpr(*_BLOCK, "quantity", "until", "opening_cost AS cost"), costs])
-    latest_cost = f"coalesce(last(cost, true) {_IN_HOLDING}, 0) AS cost_basis_local"
-    return _on_each_day(states.selectExpr("*", latest_cost), days, "quantity", "cost_basis_local")
+    moves = _movements(internal, trades, days)
+    sizes = _settled(trades, days).groupBy(*HOLDING).count()
+    crowded, count = checkpoint_counting(sizes.where(f"count > {TRADES_PER_BLOCK}"))
+    closes = []
+    if count:
+        many, moves = (lookup(moves, crowded, HOLDING, how, count * NARROW_ROW_BYTES) for how in ("semi", "anti"))
+        closes.append(_fold_in_turn(*_crowded_blocks(many)))
+    from_nothing = ["0 AS before", "0 AS carried_cost", f"{day_literal(date.max)} AS block_end"]
+    closes.append(_fold(moves.groupBy(*HOLDING).agg(*exprs(_MOVES_IN_ORDER, *from_nothing)), HOLDING))
+    amounts = f"{from_ticks('quantity', _AMOUNT)} AS quantity", f"{from_ticks('cost', _AMOUNT)} AS cost_basis_local"
+    states = stack(closes).selectExpr(*HOLDING, "feed_date", "until", *amounts)
+    return _on_each_day(states, days, "quantity", "cost_basis_local")
 
 
 def roll_quantities(internal: DataFrame, trades: DataFrame, days: Sequence[date]) -> DataFrame:
     """The quantities of :func:`roll_positions`, which need no sequential pass over the trades at all."""
-    return _on_each_day(_blocks(_running_totals(_movements(internal, trades, days))), days, "quantity")
+    return _on_each_day(_slices(_movements(internal, trades, days)), days, "quantity")
 
 
 def unexplained_positions(internal: DataFrame, rolled: DataFrame) -> DataFrame:
@@ -69,59 +86,53 @@ def unexplained_positions(internal: DataFrame, rolled: DataFrame) -> DataFrame:
     )
 
 
-def _movements(internal: DataFrame, trades: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each holding's opening balance on the first of ``days``, and its settled trades since."""
+def _settled(trades: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The trades that move a holding after the first of ``days``."""
     first, last = min(days, default=None), max(days, default=None)
+    kind = f"IF(side = 'BUY', {_PURCHASE}, {_SALE})"
+    return (
+        trades.where(f"feed_date > {day_literal(first)} AND feed_date <= {day_literal(last)} AND status = 'SETTLED'")
+        .dropna(subset=[*HOLDING, "quantity", "price"])
+        .selectExpr(*HOLDING, "feed_date", "feed_seq", f"{kind} AS kind", "quantity", "price")
+    )
+
+
+def _movements(internal: DataFrame, trades: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each holding's opening balance on the first of ``days`` and its settled trades since, each in a ``slice``."""
     opening = (
-        on_day(internal, first)
+        on_day(internal, min(days, default=None))
+        .dropna(subset=HOLDING)
         .groupBy(*HOLDING, "feed_date")
         .agg(
             *exprs(
+                "max(feed_seq) AS feed_seq",
                 f"{_OPENING} AS kind",
                 "coalesce(max_by(quantity, feed_seq), 0) AS quantity",
                 "coalesce(max_by(cost_basis_local, feed_seq), 0) AS price",
             )
         )
     )
-    kind = f"IF(side = 'BUY', {_PURCHASE}, {_SALE})"
-    settled = (
-        trades.where(f"feed_date > {day_literal(first)} AND feed_date <= {day_literal(last)}")
-        .where("status = 'SETTLED' AND quantity IS NOT NULL AND price IS NOT NULL")
-        .selectExpr(*HOLDING, "feed_date", "feed_seq", f"{kind} AS kind", "quantity", "price")
-    )
-    return stack([opening, settled]).dropna(subset=HOLDING)
-
-
-def _running_totals(movements: DataFrame) -> DataFrame:
-    """Each movement with its ``block``, and that block's ``shift`` and ``floor`` up to and including it."""
-    block, delta = f"feed_seq DIV {TRADES_PER_BLOCK} AS block", f"IF(kind = {_SALE}, -quantity, quantity) AS delta"
-    return (
-        movements.selectExpr("*", block, delta)
-        .selectExpr("*", f"sum(delta) {_IN_BLOCK} AS shift")
-        .selectExpr("*", f"max(IF(kind = {_SALE}, -shift, NULL)) {_IN_BLOCK} AS floor")
-    )
+    moves = stack([opening, _settled(trades, days)])
+    return moves.selectExpr("*", f"feed_seq - pmod(feed_seq, {TRADES_PER_BLOCK}) AS slice")
 
 
-def _blocks(moves: DataFrame) -> DataFrame:
-    """Per block: the quantity ``before`` it, and the ``quantity`` from its end ``until`` the next block's day.
+def _slices(moves: DataFrame) -> DataFrame:
+    """Per slice: its ``size``, the quantity ``before`` it, and the ``quantity`` from its end ``until`` the next one.
 
-    ``restart_seq`` is a purchase in the block that finds nothing held, if there is one. It owes nothing to
-    the cost before it, and so starts a new ``chain``.
+    A purchase that finds nothing held owes nothing to the cost before it, so its slice starts a new ``chain``.
     """
-    on_floor = f"FILTER (WHERE kind = {_PURCHASE} AND floor = delta - shift)"
-    restart = "CASE WHEN before <= emptying_floor THEN emptied_seq WHEN before = 0 AND buys_first THEN first_seq END"
     return (
-        moves.groupBy(*_BLOCK)
+        moves.selectExpr("*", f"IF(kind = {_SALE}, -quantity, quantity) AS delta")
+        .selectExpr("*", f"sum(delta) {_IN_SLICE} AS shift")
+        .selectExpr("*", f"max(IF(kind = {_SALE}, -shift, NULL)) {_IN_SLICE} AS floor")
+        .groupBy(*_SLICE)
         .agg(
             *exprs(
+                "count(*) AS size",
                 "sum(delta) AS shift",
                 "max(floor) AS floor",
-                f"max(floor) {on_floor} AS emptying_floor",
-                f"max(feed_seq) {on_floor} AS emptied_seq",
-                "min(feed_seq) AS first_seq",
+                f"max(floor) FILTER (WHERE kind = {_PURCHASE} AND floor = delta - shift) AS emptying_floor",
                 f"min_by(kind, feed_seq) = {_PURCHASE} AS buys_first",
-                f"any(kind = {_PURCHASE}) AS buys",
-                f"max(price) FILTER (WHERE kind = {_OPENING}) AS opening_cost",
             )
         )
         .selectExpr("*", f"CAST(sum(shift) {_IN_HOLDING} AS DECIMAL(30,4)) AS unfloored")
@@ -131,76 +142,82 @@ def _blocks(moves: DataFrame) -> DataFrame:
             f"lead(feed_date, 1, {day_literal(date.max)}) {_IN_HOLDING} AS until",
         )
         .selectExpr("*", f"lag(quantity, 1, 0) {_IN_HOLDING} AS before")
-        .selectExpr(*_BLOCK, "before", "quantity", "until", "buys", "opening_cost", f"{restart} AS restart_seq")
         .selectExpr(
-            "*", f"count(restart_seq) {_IN_HOLDING} AS chain", f"first(opening_cost) {_IN_HOLDING} AS first_cost"
+            *_SLICE,
+            "size",
+            "before",
+            "quantity",
+            "until",
+            f"count_if(before <= emptying_floor OR before = 0 AND buys_first) {_IN_HOLDING} AS chain",
         )
     )
 
 
-def _purchase_chains(moves: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The purchases that a block's closing cost depends on, with the quantity ``held`` before each, chain by chain."""
+def _crowded_blocks(moves: DataFrame) -> tuple[DataFrame, int]:
+    """Each chain's slices gathered into blocks, numbered by ``turn`` from 0, and the turns of the longest chain."""
+    turn = f"(sum(size) {_IN_CHAIN} - size) DIV {TRADES_PER_BLOCK} AS turn"
+    slices = _slices(moves).selectExpr(*_SLICE, "chain", "before", "until", turn)
+    slices, last_turn = checkpoint_measuring(slices, "max(turn)")
+    before = f"CAST(min_by(before, struct(feed_date, slice)) * 10000 AS {_TICKS}) AS before"
+    blocks = moves.join(never_broadcast(slices), _SLICE).groupBy(*_CHAIN, "turn")
+    return blocks.agg(*exprs(_MOVES_IN_ORDER, before, "max(until) AS block_end")), last_turn + 1
+
+
+def _fold_in_turn(blocks: DataFrame, turns: int) -> DataFrame:
+    """:func:`_fold` the first block of every chain, then the second from the cost that the first ended with, and so on.
+
+    A turn reads only its own blocks and writes its result, so a lost executor costs one turn at most.
+    """
+    spark, folder = blocks.sparkSession, scratch_folder(blocks.sparkSession)
+    blocks.write.parquet(f"{folder}/blocks", partitionBy="turn")
+    for turn in range(turns):
+        due = spark.read.schema(blocks.drop("turn").schema).parquet(f"{folder}/blocks/turn={turn}")
+        if turn:
+            ends = spark.read.parquet(f"{folder}/closes/turn={turn - 1}").where("ends_block")
+            due = never_broadcast(due).join(ends.selectExpr(*_CHAIN, "cost AS carried_cost"), _CHAIN)
+        else:
+            due = due.withColumn("carried_cost", F.lit(0))
+        _fold(due, _CHAIN).write.parquet(f"{folder}/closes/turn={turn}")
+    return spark.read.parquet(f"{folder}/closes")
+
+
+def _fold(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Quantity and cost in ticks at the end of each day in each block, which stand ``until`` the next such day.
+
+    A block starts from the quantity ``before`` it and its ``carried_cost``.
+    """
+    day_ends = "filter(sequence(1, size(moves)), n -> NOT moves[n - 1].day <=> get(moves, n).day)"
+    start = "coalesce(get(day_ends, n - 1), 0)"
+    opening = f"CAST(struct(NULL, before, carried_cost) AS {_STATE})"
+
+    def close_day(moves: str, state: str) -> str:
+        return f"aggregate({moves}, coalesce({state}, {opening}), (held, move) -> {_after_move()})"
+
     return (
-        moves.where(f"kind = {_PURCHASE}")
-        .join(never_broadcast(blocks.where("buys").drop("quantity")), _BLOCK)
-        .where("restart_seq IS NULL OR feed_seq >= restart_seq")
-        .repartition(*HOLDING, "chain")
-        .sortWithinPartitions(*HOLDING, "feed_date", "feed_seq")
+        blocks.selectExpr("*", f"{day_ends} AS day_ends")
+        .selectExpr("*", f"transform(day_ends, (last, n) -> slice(moves, {start} + 1, last - {start})) AS by_day")
+        .selectExpr(*keys, "block_end", f"{scan('by_day', _STATE, close_day)} AS closes")
         .selectExpr(
-            *_BLOCK,
-            "chain",
-            "coalesce(first_cost, 0) AS first_cost",
-            f"CAST(shift - delta + greatest(before, floor) AS {_AMOUNT}) AS held",
-            "quantity",
-            "price",
+            *keys,
+            """inline(transform(closes, (close, n) -> struct(
+                close.day AS feed_date, close.quantity AS quantity, close.cost AS cost,
+                coalesce(get(closes, n + 1).day, block_end) AS until, n + 1 = size(closes) AS ends_block)))""",
         )
     )
 
 
+def _after_move() -> str:
+    """The state that ``move`` makes of the state ``held``."""
+    bought = "held.quantity + move.quantity"
+    average = divide_rounded("held.quantity * held.cost + move.quantity * move.price", bought, 0)
+    quantity = f"IF(move.kind = {_SALE}, greatest(held.quantity - move.quantity, 0), {bought})"
+    cost = f"""CASE WHEN move.kind = {_SALE} THEN held.cost WHEN move.kind = {_OPENING} THEN move.price
+                    WHEN {bought} = 0 THEN 0 ELSE {average} END"""
+    return f"CAST(struct(move.day, {quantity}, {cost}) AS {_STATE})"
+
+
 def _on_each_day(states: DataFrame, days: Sequence[date], *columns: str) -> DataFrame:
     first, end = days_before("feed_date", days), days_before("until", days)
     return states.where("quantity > 0 AND feed_date < until").selectExpr(
         f"explode(slice({day_array(days)}, {first} + 1, {end} - {first})) AS position_date", *HOLDING, *columns
     )
-
-
-def _cost_walker():
-    """The task that turns sorted purchases into the cost at the end of each block.
-
-    A closure, so executors need not import this package.
-    """
-
-    def values(column: pa.Array) -> list:
-        return column.to_numpy(zero_copy_only=False).tolist()
-
-    def to_ticks(decimals: pa.Array) -> list[int]:
-        return [int.from_bytes(raw, "little", signed=True) for raw in values(decimals.view(pa.binary(16)))]
-
-    def as_batch(costs: dict[tuple, int]) -> pa.RecordBatch:
-        raw = pa.array([cost.to_bytes(16, "little", signed=True) for cost in costs.values()], pa.binary(16))
-        return pa.record_batch([*zip(*costs), raw.view(pa.decimal128(24, 4))], [*_BLOCK, "cost"])
-
-    def average(paid: int, quantity: int) -> int:
-        size = (2 * abs(paid) + abs(quantity)) // (2 * abs(quantity)) if quantity else 0
-        return size if (paid < 0) == (quantity < 0) else -size
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, cost = (), 0
-        for batch in batches:
-            finished = {}
-            for place, first_cost, held, bought, price in zip(
-                zip(*(values(batch[name]) for name in _BLOCK)),
-                *(to_ticks(batch[name]) for name in ("first_cost", "held", "quantity", "price")),
-            ):
-                if block and place != block:
-                    finished[block] = cost
-                # A holding's later chains start with nothing held, so the cost before them has no weight.
-                if place[: len(HOLDING)] != block[: len(HOLDING)]:
-                    cost = first_cost
-                block, cost = place, average(held * cost + bought * price, held + bought)
-            if finished:
-                yield as_batch(finished)
-        if block:
-            yield as_batch({block: cost})
-
-    return walk

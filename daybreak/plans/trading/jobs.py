@@ -1,5 +1,6 @@
 """Jobs on trade reports, and on the positions and cash that follow from them."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from daybreak.functions.dates import is_among
 from daybreak.operators import cash, rollforward, trades
 from daybreak.operators.calendar import distinct_days
 from daybreak.operators.frames import as_doubles
+from daybreak.operators.joins import lookup
 from daybreak.plans import tables
 from daybreak.plans.book import Book
+from daybreak.sources.scratch import checkpoint
 from daybreak.sources.store import Store
 from daybreak.sources.tables import read_table
 
@@ -52,33 +55,49 @@ def trades_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_status_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge each day with reports that the current-trade table has not seen, and then the latest day.
 
-    A day is known by its number of reports and its highest sequence number, so one that has grown is merged again.
+    A day is known by a hash of all its reports, in any order. If it has changed since it was merged, the trades
+    whose record came from it are built again from all their reports. A day that is not in the data stays merged.
     """
     reports, store = read_table(spark, data_dir, "trades"), Store(spark, store_dir)
-    per_day = reports.groupBy("feed_date").agg(F.count("*"), F.max("feed_seq"))
-    extents = {day: extent for day, *extent in per_day.collect()}
+    # Spark's hashes skip nulls, whereas JSON says which column each value is in.
+    digests = dict(reports.groupBy("feed_date").agg(F.expr("bit_xor(xxhash64(to_json(struct(*))))")).collect())
 
     def merge(days: list[date]) -> None:
-        merged = store.note(_MERGED_DAYS, {}) | {day.isoformat(): extents[day] for day in days}
-        upsert_trades(store, reports.where(is_among("feed_date", days)), {_MERGED_DAYS: merged})
-
-    days, seen = sorted(extents), store.note(_MERGED_DAYS, {})
-    if behind := [day for day in days[:-1] if seen.get(day.isoformat()) != extents[day]]:
+        seen = store.note(_MERGED_DAYS, {})
+        corrected = [day for day in days if seen.get(day.isoformat(), digests[day]) != digests[day]]
+        due, stale = reports.where(is_among("feed_date", days)), None
+        if corrected:
+            stale = _trades_resting_on(store, corrected)
+            due = due.unionByName(lookup(reports, stale, ["trade_id"], "left_semi"))
+        upsert_trades(store, due, {_MERGED_DAYS: seen | {day.isoformat(): digests[day] for day in days}}, stale)
+
+    days, merged = sorted(digests), store.note(_MERGED_DAYS, {})
+    if behind := [day for day in days[:-1] if merged.get(day.isoformat()) != digests[day]]:
         merge(behind)
     merge(days[-1:])
     return store.read(tables.CURRENT_TRADES).drop("last_feed_seq", "first_month")
 
 
-def upsert_trades(store: Store, reports: DataFrame, notes: dict | None = None) -> None:
+def upsert_trades(store: Store, reports: DataFrame, notes: dict | None = None, stale: DataFrame | None = None) -> None:
     """Insert new trades into the current-trade table, and replace those that have a later report.
 
-    A trade is kept under the month of its first report, and only the months concerned are rewritten.
+    The records of the ``stale`` trade ids are dropped first. A trade is kept under the month of its first
+    report, and only the months concerned are rewritten.
     """
     current, months = None, []
     if store.has(tables.CURRENT_TRADES):
-        reported = reports.select("trade_id").distinct()
-        known = store.read(tables.CURRENT_TRADES).join(reported, "trade_id", "left_semi").select("first_month")
-        months = distinct_days(known.union(reports.selectExpr("trunc(feed_date, 'month')")), "first_month")
+        concerned = reports.select("trade_id") if stale is None else reports.select("trade_id").union(stale)
+        known = store.read(tables.CURRENT_TRADES).join(concerned.distinct(), "trade_id", "left_semi")
+        reported = reports.selectExpr("trunc(feed_date, 'month')")
+        months = distinct_days(known.select("first_month").union(reported), "first_month")
         current = store.read(tables.CURRENT_TRADES, months).drop("first_month")
+        if stale is not None:
+            current = current.join(stale, "trade_id", "left_anti")
     merged = trades.merge_reports(reports, current).selectExpr("*", "trunc(first_feed_date, 'month') AS first_month")
     store.publish(tables.CURRENT_TRADES.replace(merged, months, rebalance=False), notes=notes)
+
+
+def _trades_resting_on(store: Store, days: Collection[date]) -> DataFrame:
+    """The ids of the trades that were first or last reported on one of ``days``."""
+    either_end = f"{is_among('first_feed_date', days)} OR {is_among('last_feed_date', days)}"
+    return checkpoint(store.read(tables.CURRENT_TRADES).where(either_end).select("trade_id"))

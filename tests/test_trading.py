@@ -1,11 +1,15 @@
 import random
+import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from daybreak.operators import rollforward
 from daybreak.plans import tables
 from daybreak.plans.trading import jobs
 from tests.building import FRI, MON, THU, TUE, WED, position, trade
+from tests.comparing import assert_as_stated
 from tests.sessions import configured
 
 
@@ -28,13 +32,14 @@ def test_purchases_average_the_cost_and_sales_stop_at_zero(spark, data):
     assert rolled == [(MON, 10, 1), (WED, 25, Decimal("1.6667")), (FRI, 1, 7)]
 
 
-def test_blocks_and_chains_give_what_one_trade_after_another_gives(spark, frame, monkeypatch):
-    monkeypatch.setattr(rollforward, "TRADES_PER_BLOCK", 370)
+@pytest.mark.parametrize("block, sides", [(40, ["BUY", "SELL", "SELL"]), (370, ["BUY", "SELL"]), (370, ["BUY"])])
+def test_blocks_and_chains_give_what_one_trade_after_another_gives(spark, frame, monkeypatch, block, sides):
+    monkeypatch.setattr(rollforward, "TRADES_PER_BLOCK", block)
     draw, days, names = random.Random(1), [MON, TUE, THU, FRI], ["A"] * 30 + [f"S{number}" for number in range(60)]
     held = {name: (draw.randint(-40, 40), Decimal(3)) for name in names[::2]}
     opening = frame("internal_positions", [position(MON, "P", name, *state) for name, state in held.items()])
     reports = [
-        trade(day, "P", draw.choice(names), draw.choice(["BUY", "SELL"]), draw.randint(-5, 30), draw.randint(1, 9))
+        trade(day, "P", draw.choice(names), draw.choice(sides), draw.randint(-5, 30), draw.randint(1, 9))
         for day in draw.choices([TUE, WED, THU, FRI], k=3000)
     ]
     expected = []
@@ -48,22 +53,46 @@ def test_blocks_and_chains_give_what_one_trade_after_another_gives(spark, frame,
         expected += [(day, "P", name, *state) for name, state in sorted(held.items()) if state[0] > 0 and day in days]
 
     trades = frame("trades", reports)
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        assert sorted(rollforward.roll_positions(opening, trades, days).collect()) == expected
+    assert sorted(rollforward.roll_positions(opening, trades, days).collect()) == expected
     assert sorted(rollforward.roll_quantities(opening, trades, days).collect()) == [row[:-1] for row in expected]
 
 
-def test_only_purchases_are_walked_and_a_sold_out_holding_by_several_tasks(spark, frame, monkeypatch):
+def test_a_crowded_holding_that_is_sold_out_now_and_then_is_folded_by_several_tasks_in_few_turns(
+    spark, frame, monkeypatch
+):
     monkeypatch.setattr(rollforward, "TRADES_PER_BLOCK", 10)
-    opening = frame("internal_positions", [position(MON, "P", name, 5, 1) for name in ("hot", "untraded", "sold")])
+    opening = frame("internal_positions", [position(MON, "P", "hot", 5, 1)])
     cycle = [*[trade(TUE, "P", "hot", "BUY", 1, 2)] * 29, trade(TUE, "P", "hot", "SELL", 99, 2)]
-    trades = frame("trades", [*cycle * 40, trade(TUE, "P", "sold", "SELL", 3, 2)])
-    moves = rollforward._running_totals(rollforward._movements(opening, trades, [MON, TUE]))
+    moves = rollforward._movements(opening, frame("trades", cycle * 40), [MON, TUE])
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        chains = rollforward._purchase_chains(moves, rollforward._blocks(moves))
-        walked = chains.selectExpr("*", "spark_partition_id() AS task").collect()
-    assert {(row.security_id, row.quantity) for row in walked} == {("hot", 1)}
-    assert len({row.task for row in walked}) > 4
+        blocks, turns = rollforward._crowded_blocks(moves)
+        sizes, tasks = zip(*blocks.selectExpr("size(moves)", "spark_partition_id()").collect())
+    assert sum(sizes) == 1201 and max(sizes) < 20
+    assert turns == 3 and len(set(tasks)) > 4
+
+
+def test_the_cost_is_folded_in_the_jvm_and_exactly_however_large_the_amounts(spark, frame):
+    most, tick = Decimal("999999999999999.9999"), Decimal("0.0001")
+    opening = frame("internal_positions", [position(MON, "P", name, most, 0) for name in ("tie", "below")])
+    bought = {"tie": most, "below": most - tick}
+    trades = frame("trades", [trade(TUE, "P", name, "BUY", units, 10**6 - tick) for name, units in bought.items()])
+    rolled = rollforward.roll_positions(opening, trades, [MON, TUE]).where(f"position_date = '{TUE}'")
+    assert sorted(row[2:] for row in rolled.collect()) == [
+        ("below", 2 * most - tick, 500_000 - tick), ("tie", 2 * most, 500_000)
+    ]
+    assert not re.search("Python|Pandas|InArrow", rolled._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_day_that_is_corrected_in_place_gives_the_fresh_table(spark, data, store):
+    def report(day, name, status="SETTLED", pool="P", security=None) -> dict:
+        return trade(day, pool, security, "BUY", 1, 5, status, trade_id=name)
+
+    untouched = [report(MON, "falls back", "PENDING"), report(FRI, "starts later"), report(FRI, "other")]
+    first = [report(TUE, "fails"), report(WED, "falls back"), report(WED, "starts later"), report(WED, "vanishes")]
+    second = [report(TUE, "fails", "FAILED"), report(WED, "new"), report(WED, "new"), report(WED, None)]
+    for reports in ([*first, report(THU, "shifts")], [*second, report(THU, "shifts", pool=None, security="P")]):
+        folder = data(trades=untouched + reports)
+        assert_as_stated(jobs.trade_status_upsert(spark, folder, store.root), folder, "trade_status_upsert")
 
 
 def test_days_that_came_since_the_last_merge_are_not_skipped(spark, data, store):
