@@ -24,6 +24,7 @@ from daybreak.sources.folders import read_drop_folder
 from daybreak.sources.store import Store, Table
 from daybreak.sources.tables import read_table
 from daybreak.streaming import landing, positions, prices, trades, triage
+from daybreak.streaming.inbox import DELIVERIES, watch_inbox
 from daybreak.streaming.runner import Pace
 
 SHOWN_ROWS = 60
@@ -135,6 +136,17 @@ def stream(store: Store, options: argparse.Namespace) -> DataFrame:
     return STREAMS[options.name](store.spark, options.data, store.root, Pace(every=options.every))
 
 
+def watch(store: Store, options: argparse.Namespace) -> DataFrame:
+    """land each delivery in a drop folder once its end marker shows that it is complete"""
+    watch_inbox(store.spark, options.drop, store.root, Pace(every=options.every))
+    return store.read(DELIVERIES).drop("path", "verdict")
+
+
+def bucket_books(store: Store, options: argparse.Namespace) -> None:
+    """keep both books in buckets, so that matching them needs no shuffle"""
+    loading.bucket_books(store, options.buckets)
+
+
 def superseded(store: Store, options: argparse.Namespace) -> None:
     """list the folders in the store that no table uses any more"""
     print(*store.superseded_folders(), sep="\n")
@@ -166,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    running = (load, run, run_all, resume, apply, stream)
+    running = (load, run, run_all, resume, apply, stream, watch, bucket_books)
     reporting = (report, rollup, export, dashboard, controls, run_log, superseded)
     alerting = (escalations, check_alerts, failed_steps)
     of = {command: add(command) for command in running + reporting + alerting}
@@ -185,7 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--week", type=date.fromisoformat, metavar="YYYY-MM-DD", help="the week's last day")
     period.add_argument("--month", type=lambda month: date.fromisoformat(f"{month}-01"), metavar="YYYY-MM")
     of[stream].add_argument("name", choices=STREAMS)
-    of[stream].add_argument("--every", metavar="'30 seconds'", help="keep running, and look for new files this often")
+    of[watch].add_argument("--drop", required=True, metavar="FOLDER", help="the folder that deliveries arrive in")
+    for command in (stream, watch):
+        of[command].add_argument("--every", metavar="'30 seconds'", help="keep running, and look this often for more")
+    of[bucket_books].add_argument("buckets", type=int, help="how many; at least the cluster's cores")
     return parser
 
 

@@ -154,8 +154,12 @@ def record_verdicts(store: Store, verdicts: DataFrame, held: Mapping[str, int |
     if store.has(tables.FEED_VERDICTS):
         earlier = store.read(tables.FEED_VERDICTS, distinct_days(verdicts)).select(*verdicts.columns)
         verdicts = verdicts.unionByName(earlier.join(verdicts, ["feed_date", "delivery"], "left_anti"))
-    superseded = f"(delivery < {_by_date('feed_date', held)}) IS TRUE AS superseded"
-    return tables.FEED_VERDICTS.replace(verdicts.selectExpr("*", superseded), days=())
+    return tables.FEED_VERDICTS.replace(verdicts.selectExpr("*", f"{is_superseded(held)} AS superseded"), days=())
+
+
+def is_superseded(held: Mapping[str, int | None]) -> str:
+    """Whether a row's ``feed_date`` holds a higher delivery than its ``delivery``."""
+    return f"(delivery < {_by_date('feed_date', held)}) IS TRUE"
 
 
 def by_folder(deliveries: Mapping[date, int]) -> dict[str, int]:

@@ -3,18 +3,40 @@
 Files are found at any depth as ``FOLDER/[DELIVERY/]TABLE[.PIECE].csv[.gz]``, where FOLDER is a date
 as yyyyMMdd or ``reference``. A folder that is sent again goes into a sub-folder with a higher
 number, and a large file may be cut into numbered pieces. One record is one line.
+
+Where a drop folder is watched, a sender ends a delivery by adding ``delivery.end``, which lists the
+names of its files, one to a line.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.functions.expressions import exprs, text, translate
 from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
+from daybreak.sources.files import Files
+from daybreak.sources.schemas import FEEDS
 from daybreak.sources.scratch import checkpoint_counting, scratch_folder
 
 # Other names under which a table's file may be delivered.
 FILE_ALIASES = {"clients": "client_master"}
+END_MARKER = "delivery.end"
+
+# FOLDER/[DELIVERY], with a group for each. A name of eight digits is a date, never a delivery.
+DELIVERY_FOLDER = r"/([0-9]{8}|reference)(?:/(?![0-9]{8}/)(-?[0-9]{1,10}))?"
+
+_FILE = r"(\w+)(?:\.([0-9]{1,6}))?\.csv(?:\.gz)?"
+_PATH = text(f"{DELIVERY_FOLDER}/{_FILE}$")
+
 
-_PATH = text(r"/([0-9]{8}|reference)(?:/([0-9]{1,6}))?/(\w+)(?:\.([0-9]{1,6}))?\.csv(?:\.gz)?$")
+def completed_feed_files(files: Files, folder: str) -> list[str] | None:
+    """The feed files that a delivery's end marker lists; None while it, or any file in its list, is still to come."""
+    if not files.exists(f"{folder}/{END_MARKER}"):
+        return None
+    listed = {name.strip("\ufeff \t") for name in files.read_text(f"{folder}/{END_MARKER}").splitlines()} - {""}
+    if not listed.issubset(files.names(folder)):
+        return None
+    return [f"{folder}/{name}" for name in sorted(listed) if re.fullmatch(_FILE, name) and name.split(".")[0] in FEEDS]
 
 
 def read_drop_folder(spark: SparkSession, *paths: str) -> DataFrame:

@@ -23,6 +23,13 @@ class Pace:
     files_per_batch: int | None = None
     every: str | None = None
 
+    @property
+    def limit(self) -> tuple[str, int]:
+        """The option that holds a file source to this pace."""
+        if self.files_per_batch:
+            return "maxFilesPerTrigger", self.files_per_batch
+        return "maxBytesPerTrigger", self.bytes_per_batch
+
 
 @dataclass(frozen=True)
 class Update:
@@ -38,10 +45,15 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> D
     if not Files(spark, path).is_folder(path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schemas.ddl(table))
-    if pace.files_per_batch:
-        return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
-    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(path)
+    return spark.readStream.schema(schemas.ddl(table)).option(*pace.limit).parquet(path)
+
+
+def file_arrivals(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
+    """The ``path`` of each file that appears under ``folder``, as a stream. No file is opened."""
+    # A file that is moved in keeps its date, and by default Spark ignores those a week older than the newest.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "ignoreMissingFiles": "true"}
+    listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return spark.readStream.option(*pace.limit).load(str(folder), "binaryFile", listing, **options).select("path")
 
 
 def gather(store: Store, table: Table, rows: DataFrame, days: Iterable[date]) -> list[Change]:
