@@ -6,6 +6,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,11 @@ from daybreak.plans.controls.jobs import run_controls
 from daybreak.plans.intake import loading
 from daybreak.plans.reporting import outputs
 from daybreak.plans.runs import daily
+from daybreak.plans.warehouse.catalog import Catalog
 from daybreak.session import start_session
 from daybreak.sources.chat_service import configured_service
 from daybreak.sources.folders import read_drop_folder
-from daybreak.sources.store import Store, Table
+from daybreak.sources.store import Store, StoreReader, Table
 from daybreak.sources.tables import read_table
 from daybreak.streaming import landing, positions, prices, trades, triage
 from daybreak.streaming.inbox import DELIVERIES, watch_inbox
@@ -147,6 +149,13 @@ def bucket_books(store: Store, options: argparse.Namespace) -> None:
     loading.bucket_books(store, options.buckets)
 
 
+def sql(store: StoreReader, options: argparse.Namespace) -> None:
+    """run SQL queries on the stored tables, by name; safe while another job writes"""
+    queries = options.file.read_text(encoding="utf-8") if options.file else options.queries
+    for rows in Catalog(store.spark, store.root).script(queries, dict(options.set)):
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
 def superseded(store: Store, options: argparse.Namespace) -> None:
     """list the folders in the store that no table uses any more"""
     print(*store.superseded_folders(), sep="\n")
@@ -157,8 +166,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daybreak").setLevel(logging.INFO)
+    spark = spark or start_session()
     try:
-        rows = options.command(loading.open_store(spark or start_session(), options.data, options.store), options)
+        if options.command is sql:
+            rows = sql(StoreReader(spark, options.store), options)
+        else:
+            rows = options.command(loading.open_store(spark, options.data, options.store), options)
     except RefusedError as refusal:
         print(f"daybreak: {refusal}", file=sys.stderr)
         return 2
@@ -179,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     running = (load, run, run_all, resume, apply, stream, watch, bucket_books)
-    reporting = (report, rollup, export, dashboard, controls, run_log, superseded)
+    reporting = (report, rollup, export, dashboard, controls, run_log, sql, superseded)
     alerting = (escalations, check_alerts, failed_steps)
     of = {command: add(command) for command in running + reporting + alerting}
     for command in (load, run, run_all, apply):
@@ -201,6 +214,12 @@ def _parser() -> argparse.ArgumentParser:
     for command in (stream, watch):
         of[command].add_argument("--every", metavar="'30 seconds'", help="keep running, and look this often for more")
     of[bucket_books].add_argument("buckets", type=int, help="how many; at least the cluster's cores")
+    script = of[sql].add_mutually_exclusive_group(required=True)
+    script.add_argument("queries", nargs="?", help="one query, or several separated by semicolons")
+    script.add_argument("--file", type=Path, help="read the queries from this file")
+    of[sql].add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind a value to :NAME"
+    )
     return parser
 
 

@@ -1,7 +1,13 @@
 """The tables that the jobs keep in a store."""
 
-from daybreak.sources.schemas import FEEDS, MASTERS
-from daybreak.sources.store import Table
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from daybreak.functions.money import MONEY
+from daybreak.sources.schemas import FEEDS, MASTERS, QUANTITY, ddl
+from daybreak.sources.store import StoreReader, Table
 
 # Loaded inputs.
 INPUTS = {name: Table(name) for name in MASTERS} | {name: Table(name, "feed_date") for name in FEEDS}
@@ -48,3 +54,28 @@ BI_MODEL = {
     "dim_security": INPUTS["securities_master"],
     "dim_date": DATE_DIMENSION,
 }
+
+_BREAK = f"""run_date DATE, pool_id STRING, security_id STRING, break_type STRING,
+    internal_qty {QUANTITY}, custodian_qty {QUANTITY}"""
+_TRIAGE = """root_cause STRING, owner_team STRING, priority STRING, resolution_note STRING,
+    mode STRING, analysis_id BIGINT, rule_root_cause STRING"""
+
+# The columns of the tables that may be asked for before any job has written them.
+COLUMNS = {table: ddl(name) for name, table in INPUTS.items()} | {
+    DATE_DIMENSION: """date_id INT, calendar_date DATE, year INT, month INT, day INT, is_business_day INT,
+        prior_business_day DATE""",
+    QUALITY: """run_date DATE, check_name STRING, severity STRING, records_checked BIGINT, records_failed BIGINT,
+        pass_rate DECIMAL(5,4), detail STRING""",
+    EXCEPTIONS: f"""break_id STRING, {_BREAK}, qty_diff DECIMAL(20,4), mv_impact_cad {MONEY}, severity STRING,
+        status STRING, {_TRIAGE}""",
+    NAV: f"""nav_date DATE, pool_id STRING, gross_asset_value_cad {MONEY}, liabilities_cad {MONEY}, nav_cad {MONEY},
+        units_outstanding DECIMAL(29,4), unit_price DECIMAL(34,6)""",
+    HOLDINGS: f"holding_date DATE, client_id STRING, pool_id STRING, units_held {QUANTITY}, holding_value_cad {MONEY}",
+}
+
+
+def read_or_empty(store: StoreReader, table: Table, days: Collection[date] | None = None) -> DataFrame:
+    """One of the tables in ``COLUMNS``, which has no rows if it was never written."""
+    if store.has(table):
+        return store.read(table, days)
+    return store.spark.read.schema(COLUMNS[table]).parquet().select("*")

@@ -3,6 +3,8 @@
 Every ``.sql`` file in the package is one query in DuckDB's dialect over the input tables. A line
 ``-- uses: a, b`` names the other files that it reads as if they were views. Amounts are worked out
 in whole ticks (1/10,000 of a price or quantity, 1/1,000,000 of a rate), so they are exact.
+
+Files that end in ``.spark.sql`` are not among them: those are run by Spark, on a store's tables.
 """
 
 import re

@@ -49,6 +49,7 @@ def test_a_working_week(spark, drop, tmp_path, capsys):
     assert "run_date" in daybreak("check-alerts")
     assert "failed_steps/current" in daybreak("failed-steps")
     assert "1200000.00" in daybreak("apply", "--drop", f"{drop}/20260106", "--no-packs")
+    assert "600000.00" in daybreak("sql", "SELECT * FROM fact_nav WHERE nav_date = :day", "--set", "day", "2026-01-05")
     assert "/exceptions/write=" in daybreak("superseded")
 
 
