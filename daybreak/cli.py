@@ -5,7 +5,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +18,13 @@ from daybreak.plans.book import Book, DaysOfBook
 from daybreak.plans.controls.jobs import run_controls
 from daybreak.plans.intake import loading
 from daybreak.plans.reporting import outputs
+from daybreak.plans.resolution import jobs as resolution
 from daybreak.plans.runs import daily
 from daybreak.plans.warehouse.catalog import Catalog
 from daybreak.session import start_session
 from daybreak.sources.chat_service import configured_service
 from daybreak.sources.folders import read_drop_folder
-from daybreak.sources.store import Store, StoreReader, Table
+from daybreak.sources.store import READ_OPTIONS, Store, StoreReader, Table
 from daybreak.sources.tables import read_table
 from daybreak.streaming import landing, positions, prices, trades, triage
 from daybreak.streaming.inbox import DELIVERIES, watch_inbox
@@ -131,6 +132,32 @@ def failed_steps(store: Store, options: argparse.Namespace) -> DataFrame:
     return failures
 
 
+def resolve(store: Store, options: argparse.Namespace) -> DataFrame:
+    """record that breaks were resolved, and update the exports and the dashboard if the store has them"""
+    if options.file:
+        stated = store.spark.read.options(**READ_OPTIONS["csv"]).csv(options.file)
+    else:
+        rows = [(break_id, options.by, options.at.isoformat(), options.note) for break_id in options.breaks]
+        columns = "break_id STRING, resolved_by STRING, resolved_at STRING, note STRING"
+        stated = store.spark.createDataFrame(rows, columns)
+    outcomes = resolution.record_resolutions(store.spark, store.root, stated)
+    if store.note(outputs.EXPORTED_FROM):
+        daily.export(store)
+    if store.has(outputs.DASHBOARD["headline"]):
+        daily.refresh_dashboard(store)
+    return outcomes
+
+
+def resolutions(store: Store, options: argparse.Namespace) -> DataFrame:
+    """list the recorded resolutions, with the ids that their breaks have now"""
+    return resolution.resolution_history(store.spark, store.root)
+
+
+def backlog(store: Store, options: argparse.Namespace) -> DataFrame:
+    """show each team's unresolved breaks by day, and publish the HIGH ones that missed their deadline"""
+    return resolution.break_backlog(store.spark, store.root)
+
+
 def stream(store: Store, options: argparse.Namespace) -> DataFrame:
     """follow the tables of --data as they grow, keeping a live table in the store"""
     if not options.data:
@@ -194,7 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     running = (load, run, run_all, resume, apply, stream, watch, bucket_books)
     reporting = (report, rollup, export, dashboard, controls, run_log, sql, superseded)
     alerting = (escalations, check_alerts, failed_steps)
-    of = {command: add(command) for command in running + reporting + alerting}
+    resolving = (resolve, resolutions, backlog)
+    of = {command: add(command) for command in running + reporting + alerting + resolving}
     for command in (load, run, run_all, apply):
         source = of[command].add_mutually_exclusive_group(required=command in (load, apply))
         source.add_argument("--drop", nargs="+", metavar="FOLDER", help="load the CSV files under these folders")
@@ -214,6 +242,12 @@ def _parser() -> argparse.ArgumentParser:
     for command in (stream, watch):
         of[command].add_argument("--every", metavar="'30 seconds'", help="keep running, and look this often for more")
     of[bucket_books].add_argument("buckets", type=int, help="how many; at least the cluster's cores")
+    resolved = of[resolve].add_mutually_exclusive_group(required=True)
+    resolved.add_argument("--breaks", nargs="+", metavar="BREAK_ID")
+    resolved.add_argument("--file", help="a CSV file with the columns break_id, resolved_by, resolved_at and note")
+    of[resolve].add_argument("--by", metavar="NAME", help="who resolved the --breaks")
+    of[resolve].add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="when; by default now")
+    of[resolve].add_argument("--note", help="what was done")
     script = of[sql].add_mutually_exclusive_group(required=True)
     script.add_argument("queries", nargs="?", help="one query, or several separated by semicolons")
     script.add_argument("--file", type=Path, help="read the queries from this file")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.errors import RefusedError
 from daybreak.functions.dates import business_day_before, day_literal, is_among
-from daybreak.operators import breaks, cash, evidence, fx, holdings, prices, quality, triage, valuation
+from daybreak.operators import breaks, cash, evidence, fx, holdings, prices, quality, resolutions, triage, valuation
 from daybreak.operators.calendar import distinct_days
 from daybreak.operators.frames import stack
 from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
@@ -49,6 +49,8 @@ def _own_days(name: str) -> property:
 class Book:
     """The input tables and what derives from them, for all days. Each frame is built at most once."""
 
+    is_whole = True
+
     securities_master = _whole("securities_master")
     pools = _whole("pools")
     client_master = _whole("client_master")
@@ -148,6 +150,12 @@ class Book:
         """The breaks as new rows of the exception table."""
         return triage.untriaged(breaks.open_exceptions(self.breaks))
 
+    def exceptions_for(self, store: Store) -> DataFrame:
+        """:attr:`exceptions` as they belong in ``store``: those that it has a resolution of are not open again."""
+        if not store.has(tables.RESOLUTIONS):
+            return self.exceptions
+        return resolutions.carry(self.exceptions, store.read(tables.RESOLUTIONS, None if self.is_whole else self.days))
+
     def with_evidence(
         self, exceptions: DataFrame, trade_details: Sequence[str] = evidence.TRADE_DETAILS, count: int | None = None
     ) -> DataFrame:
@@ -212,6 +220,8 @@ class Period(Book):
     A NAV that ``store`` holds is read from there and not worked out again.
     """
 
+    is_whole = False
+
     def __init__(self, whole: Book, days: Iterable[date], store: Store | None = None):
         days = sorted(days)
         super().__init__(whole.spark, whole.table, lambda: days)
@@ -264,6 +274,8 @@ class DaysOfBook(Book):
     carried over, and earlier NAVs from the NAV table.
     """
 
+    is_whole = False
+
     def __init__(self, store: Store, days: Iterable[date]):
         days = sorted(days)
         super().__init__(store.spark, Book.loaded(store).table, lambda: days)

@@ -32,7 +32,7 @@ def recon_bucketed_books(
 
 
 def recon_exceptions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store every break as an open, untriaged exception. A day that now has none is cleared."""
+    """Store every break as an exception, open and untriaged unless resolved. A day that now has none is cleared."""
     store = Store(spark, store_dir)
     publish_exceptions(Book.open(spark, data_dir), store)
     return as_doubles(store.read(tables.EXCEPTIONS).drop(*OPINION, *PROVENANCE))
@@ -40,7 +40,8 @@ def recon_exceptions(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def publish_exceptions(book: Book, store: Store) -> None:
     """Replace the whole exception table by the breaks of a book that has all the days."""
-    store.publish(tables.EXCEPTIONS.rebuild(book.exceptions, book.days, rebalance=False))
+    # Numbering leaves the breaks sorted by day, unless they are then matched with resolutions.
+    store.publish(tables.EXCEPTIONS.rebuild(book.exceptions_for(store), book.days, store.has(tables.RESOLUTIONS)))
 
 
 def recon_cash(spark: SparkSession, data_dir: str) -> DataFrame:

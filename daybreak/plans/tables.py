@@ -26,6 +26,11 @@ EVIDENCE = Table("break_evidence", "run_date", "json")
 ASSISTANT_CALLS = Table("assistant_calls", "run_date")
 MODEL_ACCURACY = Table("root_cause_model_accuracy")
 
+# What people have resolved. No rerun ever changes the record.
+RESOLUTIONS = Table("resolutions", "run_date")
+REJECTED_RESOLUTIONS = Table("rejected_resolutions")
+MISSED_DEADLINES = Table("missed_deadlines", "run_date", "csv")
+
 # All that later days need of the price and trade history up to a date.
 CARRIED_PRICES = Table("carried_prices", "carried_through")
 CARRIED_TRADES = Table("carried_trades", "carried_through")
@@ -68,6 +73,8 @@ COLUMNS = {table: ddl(name) for name, table in INPUTS.items()} | {
         pass_rate DECIMAL(5,4), detail STRING""",
     EXCEPTIONS: f"""break_id STRING, {_BREAK}, qty_diff DECIMAL(20,4), mv_impact_cad {MONEY}, severity STRING,
         status STRING, {_TRIAGE}""",
+    RESOLUTIONS: f"""break_id STRING, resolved_by STRING, resolved_at TIMESTAMP_NTZ, note STRING, ticket BIGINT,
+        {_BREAK}, {_TRIAGE}""",
     NAV: f"""nav_date DATE, pool_id STRING, gross_asset_value_cad {MONEY}, liabilities_cad {MONEY}, nav_cad {MONEY},
         units_outstanding DECIMAL(29,4), unit_price DECIMAL(34,6)""",
     HOLDINGS: f"holding_date DATE, client_id STRING, pool_id STRING, units_held {QUANTITY}, holding_value_cad {MONEY}",

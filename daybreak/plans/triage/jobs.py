@@ -18,7 +18,7 @@ from daybreak.plans import tables
 from daybreak.plans.book import Book
 from daybreak.plans.reconciliation.jobs import publish_exceptions
 from daybreak.sources.chat_service import PARALLEL_CALLS_SETTING, configured_service
-from daybreak.sources.scratch import checkpoint
+from daybreak.sources.scratch import checkpoint, checkpoint_counting
 from daybreak.sources.store import Change, Store, Table
 from daybreak.sources.tables import read_table
 
@@ -127,9 +127,9 @@ def saved_model(store: Store) -> PipelineModel | None:
 def publish_triaged(
     book: Book, store: Store, assistant: Assistant | None = None, change: Replacement = Table.replace
 ) -> None:
-    """Store the book's exceptions, triaged by the rules and then, if there is one, by the assistant."""
+    """Store the book's exceptions, the open ones triaged by the rules and then by the assistant, if any."""
     if assistant is None:
-        store.publish(change(tables.EXCEPTIONS, book.triage(book.exceptions), book.days))
+        store.publish(change(tables.EXCEPTIONS, book.triage(book.exceptions_for(store)), book.days))
     else:
         parallel_calls = int(book.spark.conf.get(PARALLEL_CALLS_SETTING, str(PARALLEL_CALLS)))
         _publish_consulted(book, store, calling(assistant, parallel_calls), change)
@@ -149,12 +149,13 @@ def ensure_triaged(book: Book, store: Store, days: Collection[date] | None = Non
 
 def _publish_consulted(book: Book, store: Store, channel: Channel, change: Replacement) -> DataFrame:
     """Store the exceptions together with each day's attempts, failures and fallbacks, and return them."""
-    by_rules = checkpoint(apply_rules(book.with_evidence(book.exceptions)))
-    consulted = checkpoint(consult(by_rules, channel).select(*book.exceptions.columns, "attempts", "outcome"))
+    by_rules = checkpoint(apply_rules(book.with_evidence(book.exceptions_for(store))))
+    consulted = consult(by_rules, channel).select(*book.exceptions.columns, "attempts", "outcome")
+    consulted, failed = checkpoint_counting(consulted, "outcome = 'FAILED'")
     store.publish(
         change(tables.EXCEPTIONS, consulted.select(*book.exceptions.columns), book.days),
         change(tables.ASSISTANT_CALLS, attempt_counts(consulted, "run_date"), book.days),
     )
-    if failed := consulted.where("outcome = 'FAILED'").count():
+    if failed:
         log.warning("%d breaks stay with the rules; the table %s has the counts", failed, tables.ASSISTANT_CALLS.name)
     return consulted

@@ -23,6 +23,7 @@ NAMES = tables.BI_MODEL | {
     "fact_position_custodian": tables.INPUTS["custodian_positions"],
     "fact_cash": tables.INPUTS["cash_ledger"],
     "client_allocation": tables.INPUTS["client_allocations"],
+    "break_resolution": tables.RESOLUTIONS,
 }
 
 # A semicolon ends a query unless it is in a comment, a string or a quoted name.

@@ -50,6 +50,11 @@ def test_a_working_week(spark, drop, tmp_path, capsys):
     assert "failed_steps/current" in daybreak("failed-steps")
     assert "1200000.00" in daybreak("apply", "--drop", f"{drop}/20260106", "--no-packs")
     assert "600000.00" in daybreak("sql", "SELECT * FROM fact_nav WHERE nav_date = :day", "--set", "day", "2026-01-05")
+    assert "|RECORDED" in daybreak("resolve", "--breaks", "BRK202601060001", "--by", "Ops", "--at", "2026-01-06T17:00")
+    (exported,) = tmp_path.glob("store/bi/recon_exception/current/export_day=2026-01-06/*.csv")
+    assert ",RESOLVED," in exported.read_text()
+    assert daybreak("resolutions").count("BRK202601060001") == 2
+    assert "true" not in daybreak("backlog")
     assert "/exceptions/write=" in daybreak("superseded")
 
 
