@@ -8,21 +8,30 @@ from pyspark.sql import functions as F
 
 from daybreak import policy
 from daybreak.functions.dates import day_array, prior_business_day
-from daybreak.functions.expressions import exprs
+from daybreak.functions.expressions import exprs, text
 from daybreak.functions.money import cents, converted, daily_fee
 from daybreak.operators.frames import stack
 from daybreak.operators.fx import Rates, with_security_rate
 from daybreak.operators.joins import lookup
 from daybreak.operators.valuation import POSITIONS_VALUE
 
+POOL_DAY = ["feed_date", "pool_id"]
+
+# The three tests of a ledger row, and when each is passed.
+TESTS = {
+    "IDENTITY": f"abs(identity_diff) < {policy.CASH_IDENTITY_LIMIT}",
+    "SETTLEMENT": f"abs(settlement_diff) < {policy.CASH_SETTLEMENT_LIMIT}",
+    "CONTINUITY": f"abs(continuity_diff) < {policy.CASH_CONTINUITY_LIMIT}",
+}
+
+_PROCEEDS = converted("IF(side = 'SELL', quantity, -quantity)", "price", "rate")
+_EXACT_SUM = "DECIMAL(37,14)"
+
 
 def trade_proceeds(trades: DataFrame, securities_master: DataFrame, rates: Rates) -> DataFrame:
     """The cash that each settled trade brings in, in the base currency; negative unless a sale."""
     settled = trades.where("status = 'SETTLED' AND pool_id IS NOT NULL")
-    proceeds = converted("IF(side = 'SELL', quantity, -quantity)", "price", "rate")
-    return with_security_rate(settled, securities_master, rates).selectExpr(
-        "feed_date", "pool_id", f"{proceeds} AS proceeds"
-    )
+    return with_security_rate(settled, securities_master, rates).selectExpr(*POOL_DAY, f"{_PROCEEDS} AS proceeds")
 
 
 def reconcile_cash(cash_ledger: DataFrame, proceeds: DataFrame) -> DataFrame:
@@ -30,28 +39,7 @@ def reconcile_cash(cash_ledger: DataFrame, proceeds: DataFrame) -> DataFrame:
 
     A difference that cannot be worked out, for want of any one figure, is a break.
     """
-    expected = proceeds.groupBy("feed_date", "pool_id").agg(
-        *exprs(
-            "true AS traded",
-            "IF(count(proceeds) = count(*), CAST(sum(proceeds) AS DECIMAL(37,14)), NULL) AS expected",
-        )
-    )
-    closed = cash_ledger.groupBy(F.expr("feed_date AS prior_date"), "pool_id").agg(
-        *exprs("true AS continues", "max_by(closing_cash, feed_seq) AS prior_closing")
-    )
-    ledger = cash_ledger.selectExpr("*", f"{prior_business_day('feed_date')} AS prior_date")
-    ledger = lookup(lookup(ledger, expected, ["feed_date", "pool_id"]), closed, ["prior_date", "pool_id"])
-    within_limits = (
-        f"abs(identity_diff) < {policy.CASH_IDENTITY_LIMIT} "
-        f"AND abs(settlement_diff) < {policy.CASH_SETTLEMENT_LIMIT} "
-        f"AND abs(continuity_diff) < {policy.CASH_CONTINUITY_LIMIT}"
-    )
-    return ledger.selectExpr(
-        "*",
-        "opening_cash + subscriptions - redemptions + trade_settlement - fees - closing_cash AS identity_diff",
-        "trade_settlement - IF(traded, expected, 0) AS settlement_diff",
-        "IF(continues, opening_cash - prior_closing, 0) AS continuity_diff",
-    ).selectExpr(
+    return _differences(cash_ledger, proceeds).selectExpr(
         "feed_seq",
         "feed_date AS run_date",
         "pool_id",
@@ -59,7 +47,66 @@ def reconcile_cash(cash_ledger: DataFrame, proceeds: DataFrame) -> DataFrame:
         "CAST(identity_diff AS DECIMAL(22,2)) AS identity_diff",
         "CAST(settlement_diff AS DECIMAL(32,4)) AS settlement_diff",
         "CAST(continuity_diff AS DECIMAL(22,2)) AS continuity_diff",
-        f"IF({within_limits}, 'OK', 'BREAK') AS status",
+        f"IF({' AND '.join(TESTS.values())}, 'OK', 'BREAK') AS status",
+    )
+
+
+def cash_breaks(cash_ledger: DataFrame, proceeds: DataFrame) -> DataFrame:
+    """The ledger rows that :func:`reconcile_cash` finds to be breaks, with the names of their ``failed_tests``."""
+    failed = ", ".join(f"IF({passes}, NULL, '{name}')" for name, passes in TESTS.items())
+    named = f"array_compact(array({failed})) AS failed_tests"
+    tested = _differences(cash_ledger, proceeds).where(f"({' AND '.join(TESTS.values())}) IS NOT TRUE")
+    return tested.selectExpr("feed_seq", *POOL_DAY, named, "trade_settlement", "settlement_diff")
+
+
+def trades_behind(breaks: DataFrame, trades: DataFrame, securities_master: DataFrame, rates: Rates) -> DataFrame:
+    """All trade reports of the pools and days that have :func:`cash_breaks`, each with its currency and rate.
+
+    A settled report has ``proceeds``, and is ``repeated`` if an earlier settled one of that pool and day has its id.
+    """
+    concerned = lookup(trades, breaks.select(*POOL_DAY).distinct(), POOL_DAY, "left_semi")
+    same_trade = [*POOL_DAY, "trade_id"]
+    firsts = concerned.where("status = 'SETTLED'").groupBy(*same_trade).agg(F.expr("min(feed_seq) AS first_seq"))
+    return with_security_rate(lookup(concerned, firsts, same_trade), securities_master, rates).selectExpr(
+        *trades.columns,
+        "currency",
+        "rate",
+        "basis AS rate_basis",
+        f"IF(status = 'SETTLED', {_PROCEEDS}, NULL) AS proceeds",
+        "(status = 'SETTLED' AND feed_seq > first_seq) IS TRUE AS repeated",
+    )
+
+
+def break_evidence(breaks: DataFrame, behind: DataFrame) -> DataFrame:
+    """Each of the :func:`cash_breaks` with what is suspect among the :func:`trades_behind` it.
+
+    ``diff_without_repeats`` shows whether trades that were reported twice explain the settlement difference.
+    """
+    fallback = f"NOT currency <=> {text(policy.BASE_CURRENCY)} AND rate_basis <> 'SAME_DAY'"
+    counted = {
+        "settled_trades": "settled",
+        "other_trades": "NOT settled",
+        "incomplete_trades": "settled AND proceeds IS NULL",
+        "fallback_rate_trades": f"settled AND {fallback}",
+        "repeated_trades": "repeated",
+    }
+    summaries = (
+        behind.selectExpr("*", "status <=> 'SETTLED' AS settled")
+        .groupBy(*POOL_DAY)
+        .agg(
+            *exprs(*(f"count_if({condition}) AS {name}" for name, condition in counted.items())),
+            F.expr("any(settled AND NOT repeated AND proceeds IS NULL) AS unknown"),
+            F.expr(f"CAST(sum(proceeds) FILTER (WHERE NOT repeated) AS {_EXACT_SUM}) AS expected"),
+        )
+    )
+    return lookup(breaks, summaries, POOL_DAY).selectExpr(
+        "feed_seq",
+        "feed_date AS run_date",
+        "pool_id",
+        "failed_tests",
+        "CAST(settlement_diff AS DECIMAL(32,4)) AS settlement_diff",
+        *(f"coalesce({name}, 0) AS {name}" for name in counted),
+        "CAST(trade_settlement - IF(unknown, NULL, coalesce(expected, 0)) AS DECIMAL(32,4)) AS diff_without_repeats",
     )
 
 
@@ -105,3 +152,23 @@ def roll_cash_forward(
         "fees",
         "closing_cash",
     )
+
+
+def _differences(cash_ledger: DataFrame, proceeds: DataFrame) -> DataFrame:
+    """Each ledger row with the unrounded difference of each of the ``TESTS``."""
+    expected = proceeds.groupBy(*POOL_DAY).agg(
+        *exprs(
+            "true AS traded",
+            f"IF(count(proceeds) = count(*), CAST(sum(proceeds) AS {_EXACT_SUM}), NULL) AS expected",
+        )
+    )
+    closed = cash_ledger.groupBy(F.expr("feed_date AS prior_date"), "pool_id").agg(
+        *exprs("true AS continues", "max_by(closing_cash, feed_seq) AS prior_closing")
+    )
+    ledger = cash_ledger.selectExpr("*", f"{prior_business_day('feed_date')} AS prior_date")
+    return lookup(lookup(ledger, expected, POOL_DAY), closed, ["prior_date", "pool_id"]).selectExpr(
+        "*",
+        "opening_cash + subscriptions - redemptions + trade_settlement - fees - closing_cash AS identity_diff",
+        "trade_settlement - IF(traded, expected, 0) AS settlement_diff",
+        "IF(continues, opening_cash - prior_closing, 0) AS continuity_diff",
+    )

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybreak.operators import breaks, sketches
+from daybreak.operators import breaks, cash, sketches
+from daybreak.operators.calendar import distinct_days
 from daybreak.operators.frames import as_doubles
 from daybreak.operators.triage import OPINION, PROVENANCE
 from daybreak.plans import tables
 from daybreak.plans.book import Book, DaysOfBook
 from daybreak.plans.intake import loading
+from daybreak.sources.scratch import checkpoint
 from daybreak.sources.store import Store
 
 
@@ -49,6 +51,18 @@ def recon_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     return Book.open(spark, data_dir).cash_checks
 
 
+def cash_break_evidence(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Name the tests that each cash break failed, and count what is suspect among its pool's trades of the day.
+
+    Those trades are published with their currencies and rates, in place of what the store held for the ledger's days.
+    """
+    book, store = Book.open(spark, data_dir), Store(spark, store_dir)
+    found, days = checkpoint(cash.cash_breaks(book.cash_ledger, book.trade_proceeds)), distinct_days(book.cash_ledger)
+    behind = cash.trades_behind(found, book.trades, book.securities_master, book.rates)
+    store.publish(tables.CASH_BREAK_TRADES.replace(behind, days))
+    return cash.break_evidence(found, store.read(tables.CASH_BREAK_TRADES, days))
+
+
 def break_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many run days in a row each break stayed open."""
     book = Book.open(spark, data_dir)

@@ -23,6 +23,7 @@ EXCEPTIONS = Table("exceptions", "run_date")
 NAV = Table("nav", "nav_date")
 HOLDINGS = Table("client_holdings", "holding_date")
 EVIDENCE = Table("break_evidence", "run_date", "json")
+CASH_BREAK_TRADES = Table("cash_break_trades", "feed_date")
 ASSISTANT_CALLS = Table("assistant_calls", "run_date")
 MODEL_ACCURACY = Table("root_cause_model_accuracy")
 
