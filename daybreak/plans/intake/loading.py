@@ -238,7 +238,7 @@ def _reserve_feed_seqs(store: Store, accepted: Mapping[date, Accepted]) -> dict:
         in_use = stack(store.read(tables.INPUTS[feed]).select("feed_seq") for feed in FEEDS)
         reserved = [last + shift for _, last, shift in ranges.values()]
         free = max([in_use.selectExpr("coalesce(max(feed_seq), 0)").first()[0], *reserved]) + 1
-    for day, (_, _, first, last) in accepted.items():
+    for day, (_, _, first, last, _) in accepted.items():
         own = ranges.get(day.isoformat())
         if not (own and own[0] <= first and last <= own[1]):
             ranges[day.isoformat()] = [first, last, free - first]

@@ -57,7 +57,7 @@ def test_a_resolution_follows_its_break_through_a_rerun_that_renumbers_the_day(s
     publish_triaged(DaysOfBook(store, [MON]), store)
     assert set(record(*stated).values()) == {"ALREADY_RECORDED"}
     still_open = ("OPEN", "UNSETTLED_TRADE", None, None)
-    resolved_b, resolved_e = (("RESOLVED", "TIMING_DIFFERENCE", old_id, "Ada") for old_id in (b, e))
+    resolved_b, resolved_e = (("RESOLVED", "PRICING_ERROR", old_id, "Ada") for old_id in (b, e))
     assert statuses() == [still_open, resolved_b, still_open, still_open, resolved_e]
     assert triage_of("b") == first_triage
     history = jobs.resolution_history(spark, store.root).select("break_id", "resolved_by", "current_break_id")

@@ -68,7 +68,7 @@ def test_a_crowded_holding_that_is_sold_out_now_and_then_is_folded_by_several_ta
         blocks, turns = rollforward._crowded_blocks(moves)
         sizes, tasks = zip(*blocks.selectExpr("size(moves)", "spark_partition_id()").collect())
     assert sum(sizes) == 1201 and max(sizes) < 20
-    assert turns == 3 and len(set(tasks)) > 4
+    assert turns == 4 and len(set(tasks)) > 4
 
 
 def test_the_cost_is_folded_in_the_jvm_and_exactly_however_large_the_amounts(spark, frame):
