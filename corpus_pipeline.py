@@ -13,7 +13,10 @@ from daybreak.llm.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are not toxic, as learned from the folder's labels. Null and empty texts stay."""
+    """Keep the documents that are not toxic, as learned from the folder's labels.
+
+    Null and empty texts stay, and repeated rows all stay or all go. Without labels of both classes, all rows stay.
+    """
     return toxicity.drop_toxic(docs, jobs.fit_toxicity(spark, docs, sf_dir))
 
 
@@ -23,12 +26,18 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by five-word shingles at Jaccard 0.8. Texts without words stay."""
+    """Keep the smallest id of each group linked by five-word shingles at Jaccard 0.8.
+
+    Texts without words, null ones too, are linked with nothing and stay. Of repeated rows one stays.
+    """
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources, null included, get their weights' share of words."""
+    """Take each document up to three times, so that the sources, null included, get their weights' share of words.
+
+    A null text has no words. Repeated rows each count towards their source, and each can be taken.
+    """
     packed = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     return mixing.repeat_rows(mixing.mix_sources(packed, jobs.cycling_weights(docs))).select("row.*")
 
@@ -49,9 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    work = Workspace(spark)
-    docs = jobs.read_corpus_table(spark, sf_dir)
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    A result is released once the next is written, so at most two copies of the corpus exist at a time.
+    """
+    docs, earlier = jobs.read_corpus_table(spark, sf_dir), None
     for _, stage in STAGES:
+        work = Workspace(spark)
         docs = work.stage(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.release()
+        earlier = work
     return docs

@@ -1,14 +1,14 @@
 """Character language models with interpolated Kneser-Ney smoothing (Chen and Goodman, 1999).
 
 A model sees a text as lower-case letters, with one space for each run of anything else. Spark counts
-the n-grams of all training texts and derives the continuation counts and context totals. The finished
-model is a few sorted arrays of n-gram hashes, small enough to broadcast.
+the n-grams of all training texts and derives the continuation counts. No n-gram is ever dropped. Tasks
+hold a model as sorted arrays of n-gram hashes: whole if it is small enough to broadcast, and otherwise
+one shard each, to which the n-grams in question are sent.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from daybreak.llm.arrays import code_points, is_letter, offsets_of, shifted
 from daybreak.llm.tasks import prepare_workers, slices
+from daybreak.operators.joins import lookup
 from daybreak.sources.scratch import checkpoint
 
 ORDER = 4
-MAX_NGRAMS = 2_000_000
+# A task holds about this many n-grams at most, in some 70 MB. It decides the plan, never a result.
+NGRAMS_PER_TASK = 2_000_000
 CHUNK_CHARACTERS = 1 << 21
 SPACE = ord(" ")
 
@@ -31,6 +33,9 @@ SPACE = ord(" ")
 _ALPHABET = 1 << 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Maps code points to the letters that a model knows them by, and leaves spaces as they are.
+Alphabet = Callable[[np.ndarray], np.ndarray]
+
 
 class Chunk(NamedTuple):
     """Part of some texts as n-grams: ``grams[stream[bounds[i]:bounds[i + 1]]]`` are those of text i."""
@@ -49,6 +54,8 @@ class SortedTable:
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The number stored under each of ``hashes``, or else ``default``."""
+        if not len(self._hashes):
+            return np.full(len(hashes), default)
         places = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
         return np.where(self._hashes[places] == hashes, self._values[places], default)
 
@@ -64,10 +71,65 @@ class CharModel:
         """For each row of ``ORDER`` code points, minus the natural log of its last one's probability."""
         probability = np.full(len(grams), 1 / _ALPHABET)
         for start in reversed(range(ORDER)):
-            leftover = self.leftovers.get(hash_rows(grams[:, start:-1]), 1.0)
-            probability = self.shares.get(hash_rows(grams[:, start:]), 0.0) + leftover * probability
+            probability = self.interpolate(grams[:, start:], probability)
         return -np.log(probability)
 
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probability of each row's last code point, given its ``lower`` one without the row's first."""
+        return self.shares.get(hash_rows(grams), 0.0) + self.leftovers.get(hash_rows(grams[:, :-1]), 1.0) * lower
+
+
+@dataclass(frozen=True)
+class ModelTable:
+    """Models as they lie in Spark: ``size`` rows of label, gram and count, and each label's discount per length."""
+
+    ngrams: DataFrame
+    size: int
+    discounts: dict[str, dict[int, float]]
+
+    def with_prefix(self, prefix: str) -> "ModelTable":
+        """The models whose labels begin with ``prefix``, labelled without it. ``size`` stays, as an upper bound."""
+        ngrams = self.ngrams.where(F.col("label").startswith(prefix))
+        own = {label.removeprefix(prefix): found for label, found in self.discounts.items() if label.startswith(prefix)}
+        return ModelTable(ngrams.withColumn("label", F.expr(f"substring(label, {len(prefix) + 1})")), self.size, own)
+
+    def load(self) -> dict[str, CharModel]:
+        """The models by label, in code point order, for a caller that knows their ``size`` to be small."""
+        return _models(self.ngrams.toArrow(), self.discounts)
+
+    def text_costs(self, texts: DataFrame, ngrams_per_task: int) -> DataFrame:
+        """Per unique ``key`` with letters in its ``text``: the ``characters`` scored, and their ``costs`` by label.
+
+        The result is that of the loaded models, but these never pass through the driver or a single task.
+        """
+        asked = checkpoint(count_ngrams(texts.withColumnRenamed("key", "label")).withColumnRenamed("label", "key"))
+        costs = ", ".join(f"sum(-count * ln(probabilities[{place}]))" for place in range(len(self.discounts)))
+        priced = lookup(asked, self._probabilities(asked, math.ceil(self.size / ngrams_per_task)), ["gram"])
+        return priced.groupBy("key").agg(F.sum("count").alias("characters"), F.expr(f"array({costs}) AS costs"))
+
+    def _probabilities(self, asked: DataFrame, shards: int) -> DataFrame:
+        """Each distinct ``gram`` with its ``probabilities``, order by order. A context lies whole in one shard."""
+        discounts, grams = self.discounts, checkpoint(asked.select("gram").distinct())
+
+        def interpolate(wanted: pa.Table, shard: pa.Table) -> pa.Table:
+            found = pc.list_flatten(wanted["probabilities"]).to_numpy().reshape(len(wanted), len(discounts))
+            if len(wanted):
+                codes, models = _codes(wanted["gram"], len(wanted["gram"][0].as_py())), _models(shard, discounts)
+                found = np.column_stack([model.interpolate(codes, p) for model, p in zip(models.values(), found.T)])
+            offsets = np.arange(len(wanted) + 1, dtype=np.int32) * len(discounts)
+            return pa.table({"gram": wanted["gram"], "probabilities": pa.ListArray.from_arrays(offsets, found.ravel())})
+
+        in_shard = f"pmod(hash(left(gram, length(gram) - 1)), {shards}) AS shard"
+        uniform = f"array_repeat({1 / _ALPHABET}D, {len(discounts)}) AS probabilities"
+        known = grams.sparkSession.sql(f"SELECT '' AS gram, {uniform}")
+        for length in range(1, ORDER + 1):
+            endings = grams.selectExpr(f"right(gram, {length}) AS gram", f"right(gram, {length - 1}) AS shorter")
+            wanted = lookup(endings.distinct(), known.withColumnRenamed("gram", "shorter"), ["shorter"])
+            stored = self.ngrams.where(f"length(gram) = {length}")
+            wanted, stored = (rows.selectExpr("*", in_shard).groupBy("shard") for rows in (wanted, stored))
+            known = wanted.cogroup(stored).applyInArrow(interpolate, "gram string, probabilities array<double>")
+        return known
+
 
 def hash_rows(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of code points. Rows of different lengths hash differently."""
@@ -78,7 +140,7 @@ def hash_rows(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunks(texts: pa.Array) -> Iterator[Chunk]:
+def chunks(texts: pa.Array, alphabet: Alphabet = np.asarray) -> Iterator[Chunk]:
     """One n-gram for each letter and word end of ``texts``, a bounded number at a time."""
     padding = ORDER - 1
     codes, offsets = code_points([f"{' ' * padding}{text.lower()} " for text in texts.to_pylist()])
@@ -87,7 +149,7 @@ def chunks(texts: pa.Array) -> Iterator[Chunk]:
     bounds = offsets_of(np.add.reduceat(predicted, offsets[:-1], dtype=np.int32))
     kept = predicted.copy()
     kept[offsets[:-1, None] + np.arange(padding)] = True
-    windows = sliding_window_view(np.where(letter, codes, SPACE)[kept], ORDER) if bounds[-1] else None
+    windows = sliding_window_view(alphabet(np.where(letter, codes, SPACE)[kept]), ORDER) if bounds[-1] else None
     places = np.flatnonzero(predicted[kept][padding:])
     for start in range(0, len(places), CHUNK_CHARACTERS):
         own = places[start : start + CHUNK_CHARACTERS]
@@ -99,14 +161,14 @@ def chunks(texts: pa.Array) -> Iterator[Chunk]:
         yield Chunk(windows[examples], stream, np.clip(bounds - start, 0, len(own)))
 
 
-def count_ngrams(examples: DataFrame) -> DataFrame:
+def count_ngrams(examples: DataFrame, alphabet: Alphabet = np.asarray) -> DataFrame:
     """From non-null strings ``label`` and ``text``: the ``count`` of each top-order ``gram`` per ``label``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in batch["label"].unique():
                 for part in slices(batch["text"].filter(pc.equal(batch["label"], label)), CHUNK_CHARACTERS):
-                    for grams, stream, _ in chunks(part):
+                    for grams, stream, _ in chunks(part, alphabet):
                         words = pa.array(np.ascontiguousarray(grams).view(f"U{ORDER}").ravel())
                         columns = {"label": pa.repeat(label, len(words)), "gram": words, "count": np.bincount(stream)}
                         yield pa.record_batch(columns)
@@ -116,56 +178,43 @@ def count_ngrams(examples: DataFrame) -> DataFrame:
     return counted.groupBy("label", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate_models(counts: DataFrame, max_ngrams: int = MAX_NGRAMS) -> dict[str, CharModel]:
-    """One model for each label in the result of :func:`count_ngrams`.
-
-    All models together hold at most ``max_ngrams`` entries, shared evenly among labels and orders. If there
-    are more, the rarest n-grams still count in every total, but hand their share to the next lower order.
-    """
+def estimate_models(counts: DataFrame) -> ModelTable:
+    """One model for each label in the result of :func:`count_ngrams`."""
     continuations = (
         counts.selectExpr("label", f"explode(transform(sequence(2, {ORDER}), n -> right(gram, n))) AS longer")
         .distinct()
         .groupBy("label", F.expr("substring(longer, 2) AS gram"))
         .count()
     )
-    ngrams = checkpoint(
-        counts.unionByName(continuations).selectExpr(
-            "*",
-            "length(gram) AS length",
-            "ceil(log2(count)) AS magnitude",
-            "sum(count) OVER (PARTITION BY label, left(gram, length(gram) - 1)) AS total",
-        )
-    )
-    spectrum = Counter({row[:3]: row[3] for row in ngrams.groupBy("label", "length", "magnitude").count().collect()})
-    fitting = F.concat_ws("/", "label", "length", "magnitude").isin(_bands_that_fit(spectrum, max_ngrams))
-    kept = ngrams.where(fitting).drop("magnitude").toArrow().sort_by("gram")
-    labels = sorted(kept["label"].unique().to_pylist())
-    return {label: _model(label, kept.filter(pc.equal(kept["label"], label)), spectrum) for label in labels}
-
-
-def _bands_that_fit(spectrum: Counter, room: int) -> list[str]:
-    """The highest magnitudes of each label and order, as label/length/magnitude. Small tables pass on unused room."""
-    tables = defaultdict(dict)
-    for (label, length, magnitude), number in sorted(spectrum.items(), reverse=True):
-        tables[label, length][f"{label}/{length}/{magnitude}"] = number
-    bands = []
-    for done, table in enumerate(sorted(tables.values(), key=lambda table: sum(table.values()))):
-        quota = room // (len(tables) - done)
-        taken = [band for band, so_far in zip(table, accumulate(table.values())) if so_far <= quota]
-        bands, room = bands + taken, room - sum(table[band] for band in taken)
-    return bands
-
-
-def _model(label: str, ngrams: pa.Table, spectrum: Counter) -> CharModel:
-    levels = []
-    for length in range(1, ORDER + 1):
-        level = ngrams.filter(pc.equal(ngrams["length"], length))
-        grams = level["gram"].to_numpy().astype(f"U{length}").view(np.uint32).reshape(-1, length)
+    ngrams = checkpoint(counts.unionByName(continuations))
+    rare = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
+    spectrum = ngrams.groupBy("label", F.length("gram")).agg(F.count("*"), *rare).collect()
+    size, discounts = 0, {}
+    for label, length, entries, once, twice in sorted(spectrum):
         # Ney's estimate from the n-grams seen once and twice, kept inside (0, 1) for tiny corpora.
-        once, twice = spectrum[label, length, 0] + 1, spectrum[label, length, 1] + 1
-        shares = (level["count"].to_numpy() - once / (once + 2 * twice)) / level["total"].to_numpy()
-        levels.append((hash_rows(grams), hash_rows(grams[:, :-1]), shares))
-    hashes, context_hashes, shares = map(np.concatenate, zip(*levels))
+        discounts.setdefault(label, {})[length] = once / (once + 2 * twice)
+        size += entries
+    return ModelTable(ngrams, size, discounts)
+
+
+def _models(ngrams: pa.Table, discounts: dict[str, dict[int, float]]) -> dict[str, CharModel]:
+    ngrams = ngrams.sort_by("gram")
+    return {label: _model(ngrams.filter(pc.equal(ngrams["label"], label)), own) for label, own in discounts.items()}
+
+
+def _model(ngrams: pa.Table, discounts: dict[int, float]) -> CharModel:
+    """The model of some contexts, from all their ``ngrams``."""
+    levels = []
+    for length, discount in discounts.items():
+        level = ngrams.filter(pc.equal(pc.utf8_length(ngrams["gram"]), length))
+        grams, counts = _codes(level["gram"], length), level["count"].to_numpy()
+        levels.append((hash_rows(grams), hash_rows(grams[:, :-1]), counts, counts - discount))
+    hashes, context_hashes, counts, discounted = map(np.concatenate, zip(*levels))
     contexts, context_of = np.unique(context_hashes, return_inverse=True)
+    shares = discounted / np.bincount(context_of, counts)[context_of]
     leftovers = np.maximum(1 - np.bincount(context_of, shares), np.finfo(float).eps)
     return CharModel(SortedTable(hashes, shares), SortedTable(contexts, leftovers))
+
+
+def _codes(grams: pa.ChunkedArray, length: int) -> np.ndarray:
+    return grams.to_numpy().astype(f"U{length}").view(np.uint32).reshape(-1, length)

@@ -3,8 +3,13 @@
 The disguise is treated as a noisy channel. Each suspicious word becomes a lattice that lists, for every
 character, what the writer may have meant and at what cost. Viterbi decoding finds the reading for which
 channel and character language model together cost least. Other words have one reading and stay as they are.
+
+The language model knows a to z, which are all that a symbol can stand for, and sorts all other letters into ten
+classes. With the space that makes 37 characters, so it has fewer than two million n-grams on any corpus.
 """
 
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +26,16 @@ LEETSPEAK = {
 INNER_ONLY = "!|*"
 SEPARATORS = ".-_"
 
-# Channel costs, in nats like those of the language model.
+# Channel costs, in nats like those of the language model. A separator is free either way, as a word gap or as
+# nothing, so the language model alone decides where words end.
 LETTER_FOR_SYMBOL = 1.0
 SYMBOL_AS_ITSELF = 3.0
-SEPARATOR_AS_ITSELF = 2.0
 REPEAT_DROPPED = 1.5
 
-# Longer runs are decoded in consecutive lattices of this length.
-LATTICE_CHARACTERS = 48
-
+_LETTER_CLASSES = 10
 _LATTICES_AT_ONCE = 1024
+# Lattices that advance together all wait for the longest, so longer ones are decoded alone, to the same result.
+_LONGEST_IN_STEP = 128
 _NOTHING = 0x10FFFF
 _ASCII_END = 127
 _READINGS = np.array(
@@ -46,17 +51,28 @@ class _Doubts(NamedTuple):
     repeat: np.ndarray
 
 
+def spelling_alphabet(codes: np.ndarray) -> np.ndarray:
+    """Letters and spaces as the language model knows them: a class of other letters goes by a Greek one."""
+    known, others = codes.copy(), np.flatnonzero(codes > _ASCII_END)
+    known[others] = ord("α") + codes[others] % _LETTER_CLASSES
+    return known
+
+
 def restore(texts: pa.Array, model: CharModel | None) -> pa.Array:
     """The non-null ``texts`` in lower case, with their likeliest undisguised words. No model, no decoding."""
     codes, offsets = code_points([f"{text.lower()}\n" for text in texts.to_pylist()])
     dropped = np.zeros(len(codes), bool)
     if model is not None:
         doubts, starts, lengths = _suspicious_runs(codes)
-        for first in range(0, len(starts), _LATTICES_AT_ONCE):
-            batch = slice(first, first + _LATTICES_AT_ONCE)
+        short, long = np.flatnonzero(lengths <= _LONGEST_IN_STEP), np.flatnonzero(lengths > _LONGEST_IN_STEP)
+        in_step = (short[first : first + _LATTICES_AT_ONCE] for first in range(0, len(short), _LATTICES_AT_ONCE))
+        for batch in (*in_step, *long[:, None]):
             places = ranges(starts[batch], lengths[batch])
             readings, costs = _lattice(codes[places], _Doubts(*(flags[places] for flags in doubts)))
-            codes[places] = _viterbi(readings, costs, lengths[batch], model)
+            if lengths[batch[0]] > _LONGEST_IN_STEP:
+                codes[places] = _viterbi_alone(readings, costs, model)
+            else:
+                codes[places] = _viterbi(readings, costs, lengths[batch], model)
             dropped[places] = codes[places] == _NOTHING
     restored = text_of(codes[~dropped])
     offsets -= np.searchsorted(np.flatnonzero(dropped), offsets)
@@ -85,10 +101,7 @@ def _suspicious_runs(codes: np.ndarray) -> tuple[_Doubts, np.ndarray, np.ndarray
     runs = runs[np.unique(np.searchsorted(runs[:, 0], np.flatnonzero(signs), side="right") - 1)]
     starts, lengths = runs[:, 0], runs[:, 1] - runs[:, 0]
     has_letter = np.logical_or.reduceat(letter[ranges(starts, lengths)], offsets_of(lengths)[:-1])
-
-    parts = -(-lengths // LATTICE_CHARACTERS) * has_letter
-    skipped = ranges(np.zeros_like(parts), parts) * LATTICE_CHARACTERS
-    return doubts, starts.repeat(parts) + skipped, np.minimum(lengths.repeat(parts) - skipped, LATTICE_CHARACTERS)
+    return doubts, starts[has_letter], lengths[has_letter]
 
 
 def _among(plain: np.ndarray, characters: str) -> np.ndarray:
@@ -101,7 +114,7 @@ def _lattice(codes: np.ndarray, doubts: _Doubts) -> tuple[np.ndarray, np.ndarray
     letters = _READINGS[np.minimum(codes, _ASCII_END)]
     readings = np.column_stack([codes, np.full_like(codes, _NOTHING), letters])
     costs = np.column_stack([
-        np.select([doubts.symbol, doubts.separator], [SYMBOL_AS_ITSELF, SEPARATOR_AS_ITSELF], 0.0),
+        np.where(doubts.symbol, SYMBOL_AS_ITSELF, 0.0),
         np.select([doubts.separator & ~doubts.symbol, doubts.separator | doubts.repeat], [0.0, REPEAT_DROPPED], np.inf),
         np.where(doubts.symbol[:, None] & (letters > 0), LETTER_FOR_SYMBOL, np.inf),
     ])
@@ -144,9 +157,37 @@ def _viterbi(readings: np.ndarray, channel: np.ndarray, lengths: np.ndarray, mod
     return chosen
 
 
+def _viterbi_alone(readings: np.ndarray, channel: np.ndarray, model: CharModel) -> list[int]:
+    """:func:`_viterbi` for one lattice. Long runs tend to repeat themselves, so steps are remembered."""
+
+    @lru_cache(1 << 12)
+    def steps(histories: tuple, options: tuple) -> list[tuple]:
+        pairs = [(history, *option) for history in histories for option in options]
+        before, reading, cost = zip(*pairs)
+        after, surprise = _advance(np.array(before, np.uint32), np.array(reading, np.uint32), model)
+        return list(zip(before, reading, cost, surprise.tolist(), map(tuple, after.tolist())))
+
+    # Per history, the cost of its cheapest path, and that path as a chain of (last reading, path before it).
+    states = {(*[0] * (ORDER - 2), SPACE): (0.0, None)}
+    positions = (zip(own.tolist(), costs.tolist()) for own, costs in zip(readings, channel))
+    for options in chain(positions, [[(SPACE, 0.0)]]):
+        earlier, states = states, {}
+        possible = tuple(option for option in options if option[1] < np.inf)
+        for before, reading, cost, surprise, after in steps(tuple(earlier), possible):
+            so_far, path = earlier[before]
+            if after not in states or so_far + cost + surprise < states[after][0]:
+                states[after] = so_far + cost + surprise, (reading, path)
+
+    chosen, (_, (_, path)) = [], min(states.values(), key=lambda state: state[0])
+    while path:
+        reading, path = path
+        chosen.append(reading)
+    return chosen[::-1]
+
+
 def _advance(history: np.ndarray, reading: np.ndarray, model: CharModel) -> tuple[np.ndarray, np.ndarray]:
     """The histories after each reading, and what the language model charges for it."""
-    grams = np.column_stack([history, np.where(is_letter(reading), reading, SPACE)])
+    grams = np.column_stack([history, spelling_alphabet(np.where(is_letter(reading), reading, SPACE))])
     silent = (reading == _NOTHING) | (grams[:, -2:] == SPACE).all(axis=1)
     return np.where(silent[:, None], history, grams[:, 1:]), np.where(silent, 0.0, model.costs(grams))
 

@@ -10,13 +10,14 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.llm import char_model
-from daybreak.llm.char_model import CharModel
-from daybreak.llm.columns import column, text_or_empty
+from daybreak.llm.char_model import CharModel, ModelTable
+from daybreak.llm.columns import column, text_or_empty, unused_name, with_fields
 from daybreak.llm.tasks import annotate
+from daybreak.operators.joins import lookup
 from daybreak.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -26,31 +27,27 @@ CALIBRATION_EVERY = 10
 STEADY_CHARACTERS = 1000
 
 _QUANTILES = 1000
+_LETTER = r"\p{L}"
+_VERDICT = "nearest_language string, characters long, cross_entropy double, confidence double, typicality double"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A character model per language, and how unseen texts of those languages fared."""
+class Calibration:
+    """The known ``languages``, and how unseen texts of theirs fared."""
 
-    models: dict[str, CharModel]
+    languages: tuple[str, ...]
     usual_entropy: dict[str, float] = field(default_factory=dict)
     excess_quantiles: tuple[float, ...] = ()
     calibration_texts: int = 0
 
-    def judge(self, texts: pa.Array) -> list:
-        """For each text: nearest language, characters scored, cross-entropy, confidence and typicality."""
-        costs, lengths = np.zeros((len(texts), max(len(self.models), 1))), np.zeros(len(texts), np.int64)
-        for grams, stream, bounds in char_model.chunks(texts):
-            sizes = np.diff(bounds)
-            lengths += sizes
-            for place, model in enumerate(self.models.values()):
-                costs[sizes > 0, place] += np.add.reduceat(model.costs(grams).take(stream), bounds[:-1][sizes > 0])
-        nearest = np.array(list(self.models) or [UNDETERMINED], object)[costs.argmin(axis=1)]
+    def judge(self, costs: np.ndarray, lengths: np.ndarray, has_letter: np.ndarray) -> list:
+        """From the ``costs`` by text and language: nearest language, length, cross-entropy, confidence, typicality."""
+        nearest = np.array(self.languages or [UNDETERMINED], object)[costs.argmin(axis=1)]
         lowest = costs.min(axis=1)
         entropy = lowest / np.maximum(lengths, 1)
         # Each character is in ORDER overlapping n-grams, so undivided likelihoods would be overconfident.
         confidence = 1 / np.exp((lowest[:, None] - costs) / char_model.ORDER).sum(axis=1)
-        judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self.models)
+        judged = has_letter & bool(self.languages)
         return [
             np.where(judged, nearest, UNDETERMINED),
             lengths,
@@ -67,17 +64,25 @@ class LanguageModel:
         return (1 + worse * self.calibration_texts) / (1 + self.calibration_texts)
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A character model per language, loaded or still in Spark, and their calibration."""
+
+    models: dict[str, CharModel] | ModelTable
+    calibration: Calibration
+
+
 def fit_language_model(
     examples: DataFrame,
     *,
-    max_ngrams: int = char_model.MAX_NGRAMS,
     language_column: str = "lang",
     text_column: str = "text",
 ) -> LanguageModel:
     """Learn from all ``examples`` that have a language and a letter; repeated rows count each time.
 
-    ``max_ngrams`` bounds the size of the model, and with it the broadcast. Without usable examples the
-    model knows no language.
+    Every n-gram is kept. Models with more than ``NGRAMS_PER_TASK`` of them are not broadcast but stay in Spark,
+    which gives the same results at the price of shuffling the texts' n-grams. Without usable examples the model
+    knows no language.
     """
     known = examples.select(column(language_column).alias("lang"), text_or_empty(text_column).alias("text")).dropna()
     # Splitting by text keeps copies on one side, where they cannot vouch for each other.
@@ -90,10 +95,15 @@ def fit_language_model(
         .groupBy("label", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    models = char_model.estimate_models(checkpoint(counts), max_ngrams)
-    final, trial = ({label[1:]: model for label, model in models.items() if label[0] == kind} for kind in "FT")
-    tried = identify_languages(known.where(set_aside), LanguageModel(trial))
-    return LanguageModel(final, *_calibrate(tried.where("nearest_language = lang AND cross_entropy IS NOT NULL")))
+    both = char_model.estimate_models(checkpoint(counts))
+
+    def model_of(kind: str, *calibration) -> LanguageModel:
+        table = both.with_prefix(kind)
+        models = table if table.size > char_model.NGRAMS_PER_TASK and table.discounts else table.load()
+        return LanguageModel(models, Calibration(tuple(table.discounts), *calibration))
+
+    tried = identify_languages(known.where(set_aside), model_of("T"))
+    return model_of("F", *_calibrate(tried.where("nearest_language = lang AND cross_entropy IS NOT NULL")))
 
 
 def identify_languages(
@@ -108,20 +118,52 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with confidence 0, as is every text if the model knows
     no language. Ties go to the first language in code point order. Only the text matters, so repeated
-    rows get equal results. An empty table gives an empty result.
+    rows get equal results. An empty table gives an empty result. Input columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    judged = annotate(
-        docs,
-        text_or_empty(text_column),
-        lambda texts: shared.value.judge(texts),
-        "nearest_language string, characters long, cross_entropy double, confidence double, typicality double",
-        char_model.CHUNK_CHARACTERS,
-    )
+    judge = _judge_by_shards if isinstance(model.models, ModelTable) else _judge_in_place
+    judged = judge(docs, text_or_empty(text_column), model)
     accepted = F.when(F.col("typicality") > reject_share, F.col("nearest_language"))
     return judged.withColumn("language", accepted.otherwise(UNDETERMINED))
 
 
+def _judge_in_place(docs: DataFrame, text: Column, model: LanguageModel) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(texts: pa.Array) -> list:
+        models = shared.value.models.values()
+        costs, lengths = np.zeros((len(texts), max(len(models), 1))), np.zeros(len(texts), np.int64)
+        for grams, stream, bounds in char_model.chunks(texts):
+            sizes = np.diff(bounds)
+            lengths += sizes
+            for place, own in enumerate(models):
+                costs[sizes > 0, place] += np.add.reduceat(own.costs(grams).take(stream), bounds[:-1][sizes > 0])
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        return shared.value.calibration.judge(costs, lengths, has_letter)
+
+    return annotate(docs, text, judge, _VERDICT, char_model.CHUNK_CHARACTERS)
+
+
+def _judge_by_shards(docs: DataFrame, text: Column, model: LanguageModel) -> DataFrame:
+    """Score each distinct text once, and join the verdicts back by the texts' digests."""
+    calibration, key, verdict = model.calibration, unused_name(docs, "key"), unused_name(docs, "verdict")
+
+    def judge(scored: pa.StructArray) -> list:
+        costs = pc.list_flatten(scored.field("costs")).to_numpy().reshape(len(scored), -1)
+        return calibration.judge(costs, *(np.asarray(scored.field(name)) for name in ("characters", "has_letter")))
+
+    texts = checkpoint(docs.select(F.sha2(text, 256).alias("key"), text.alias("text")).dropDuplicates(["key"]))
+    scored = texts.join(model.models.text_costs(texts, char_model.NGRAMS_PER_TASK), "key", "left").select(
+        F.col("key").alias(key),
+        F.coalesce("costs", F.array_repeat(F.lit(0.0), len(calibration.languages))).alias("costs"),
+        F.coalesce("characters", F.lit(0)).alias("characters"),
+        F.col("text").rlike(_LETTER).alias("has_letter"),
+    )
+    names = _VERDICT.split()[::2]
+    verdicts = annotate(scored, F.struct("*"), judge, _VERDICT).select(key, F.struct(*names).alias(verdict))
+    judged = lookup(docs.withColumn(key, F.sha2(text, 256)), verdicts, [key])
+    return with_fields(judged, F.col(verdict), names).drop(key, verdict)
+
+
 def _calibrate(recognised: DataFrame) -> tuple[dict[str, float], tuple[float, ...], int]:
     """Each language's median cross-entropy, the quantiles of the excess over it, and the number of texts."""
     scores = checkpoint(recognised.select("lang", "characters", "cross_entropy"))

@@ -5,39 +5,42 @@ quantisation). Codes are cut into four substrings with a hash table each. Two co
 radius must nearly agree in one substring, so probing around the query's substrings retrieves every code
 in the radius. Those rows are then ranked by their true distance.
 
-Rows are dealt to blocks by id, not by code, so a crowd of equal vectors burdens no task. A task indexes
-one block of rows and probes it with one block of queries.
+The index is one distributed structure. Each table is cut into shards by the leading bits of its substring,
+and a query travels only to the shards that its probes can reach. A row lies in one shard per table, whatever
+the queries. A crowded shard is split by id, and a task streams the queries past the part that it holds.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.llm.arrays import offsets_of, ranges
 from daybreak.llm.columns import column
 from daybreak.llm.sampling import bounded_sample
 from daybreak.llm.tasks import annotate
+from daybreak.operators.frames import stack
+from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
 from daybreak.operators.ranking import first_rows
-from daybreak.sources.scratch import checkpoint, checkpoint_counting
+from daybreak.sources.scratch import checkpoint, checkpoint_counting, checkpoint_measuring
 
 SUBSTRINGS, SUBSTRING_BITS = 4, 16
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
 SAMPLE_SIZE = 10_000
-BLOCK_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 
 _ROTATION_STEPS = 30
 _THINNING_BITS = 20
 _CALIBRATION_QUERIES = 200
 _MAX_PARTITIONS = 100_000
-
-# Every way to change a substring, fewest bits first; the first _WITHIN[r + 1] of them change r bits at most.
-_FLIPS = np.argsort(np.bitwise_count(np.arange(1 << SUBSTRING_BITS)), kind="stable")
-_WITHIN = offsets_of([math.comb(SUBSTRING_BITS, bits) for bits in range(SUBSTRING_BITS + 1)])
+_SHARD = ["length", "table", "prefix"]
 
 
 @dataclass(frozen=True)
@@ -68,35 +71,40 @@ class Codebook:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All ``size`` usable ``rows`` (id, vector, code), and the Hamming radius that searches use by default."""
+    """All usable ``rows`` (id, vector, code), the Hamming radius that searches start with, and the layout.
+
+    ``shards`` says into how many ``parts`` each shard is split, which add up to ``total_parts``.
+    """
 
     rows: DataFrame
-    size: int
     codebook: Codebook
     radius: int
+    prefix_bits: int
+    shards: DataFrame
+    total_parts: int
 
 
-class SubstringTables:
-    """One hash table per substring, over a block of codes."""
+class SubstringTable:
+    """The hash table of one substring, over ``codes`` that share its first ``prefix_bits``."""
 
-    def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        substrings = codes.view(np.uint16).reshape(-1, SUBSTRINGS).T
-        self._rows = np.argsort(substrings, axis=1, kind="stable")
-        self._sizes = [np.bincount(keys, minlength=1 << SUBSTRING_BITS) for keys in substrings]
-        self._starts = [offsets_of(sizes) for sizes in self._sizes]
+    def __init__(self, codes: np.ndarray, table: int, prefix_bits: int = 0):
+        self._codes, self._table, self._bits = codes, table, SUBSTRING_BITS - prefix_bits
+        prefixes, keys = np.divmod(_substring(codes, table), 1 << self._bits)
+        self._prefix, self._rows = prefixes[0], np.argsort(keys, kind="stable")
+        self._sizes = np.bincount(keys, minlength=1 << self._bits)
+        self._starts = offsets_of(self._sizes)
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The positions of all codes that differ from ``code`` in ``radius`` bits at most."""
-        seen = np.zeros(len(self._codes), bool)
-        for table, key in enumerate(np.array([code]).view(np.uint16)):
-            # A code that exceeded this allowance in every table would differ in more than ``radius`` bits.
-            allowance = min((radius - table) // SUBSTRINGS, SUBSTRING_BITS)
-            probes = _FLIPS[: _WITHIN[allowance + 1]] ^ key
-            probes = probes[self._sizes[table][probes] > 0]
-            seen[self._rows[table][ranges(self._starts[table][probes], self._sizes[table][probes])]] = True
-        candidates = np.flatnonzero(seen)
-        return candidates[np.bitwise_count(self._codes[candidates] ^ code) <= radius]
+        """The positions of the codes within ``radius`` bits of ``code`` that this table is the first to find."""
+        prefix, key = divmod(_substring(code, self._table), 1 << self._bits)
+        probes = _flips(self._bits, _allowance(radius, self._table) - int(prefix ^ self._prefix).bit_count()) ^ key
+        probes = probes[self._sizes[probes] > 0]
+        candidates = self._rows[ranges(self._starts[probes], self._sizes[probes])]
+        differences = self._codes[candidates] ^ code
+        wanted = np.bitwise_count(differences) <= radius
+        for earlier in range(self._table):
+            wanted &= np.bitwise_count(_substring(differences, earlier)) > _allowance(radius, earlier)
+        return candidates[wanted]
 
 
 def build_index(
@@ -106,6 +114,7 @@ def build_index(
     recall: float = 0.97,
     sample_size: int = SAMPLE_SIZE,
     seed: int = 0,
+    shard_bytes: int = SHARD_BYTES,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> VectorIndex:
@@ -114,18 +123,24 @@ def build_index(
     The radius is the smallest that holds the share ``recall`` of the true ``neighbours`` in the sample.
     The whole table is denser than the sample, so its neighbours lie at least as close.
 
-    A row is not usable if its id is null, or its vector is null, zero, has a null or non-finite component,
-    or is not of the commonest length. Of rows with the same id, the smallest vector counts. Other columns
-    are ignored, and an empty table gives an empty index.
+    A row is not usable if its id is null, or its vector is null, zero, or has a null or non-finite component.
+    Codes are learned for the commonest length. Vectors of any other length all get the same code, and so are
+    searched exactly. Of rows with the same id, the smallest vector counts. Other columns are ignored, and an
+    empty table gives an empty index.
     """
     usable = checkpoint(_usable(vectors, id_column, vector_column))
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
     dimensions, size = lengths.first() or (1, 0)
-    usable = usable.where(F.size("vector") == dimensions)
-    sample = _matrix(bounded_sample(usable, size, sample_size, "id").toArrow()["vector"], dimensions)
+    sampled = bounded_sample(usable.where(F.size("vector") == dimensions), size, sample_size, "id")
+    sample = _matrix(sampled.toArrow()["vector"], dimensions)
     codebook = Codebook.fit(sample, seed)
     radius = _calibrate_radius(sample, codebook.encode(sample), neighbours, recall)
-    return VectorIndex(checkpoint(_with_codes(usable, codebook)), size, codebook, radius)
+
+    rows, row_bytes = checkpoint(_with_codes(usable, codebook)), f"8 * greatest(length, {CODE_BITS})"
+    prefix_bits = min((8 * max(dimensions, CODE_BITS) * size // shard_bytes).bit_length(), SUBSTRING_BITS)
+    parts = F.expr(f"int(ceil(count(*) * {row_bytes} / {shard_bytes})) AS parts")
+    shards, total = checkpoint_measuring(_in_each_table(rows, prefix_bits).groupBy(*_SHARD).agg(parts), "sum(parts)")
+    return VectorIndex(rows, codebook, radius, prefix_bits, shards, total or 0)
 
 
 def search(
@@ -134,43 +149,28 @@ def search(
     neighbours: int = 10,
     *,
     radius: int | None = None,
-    block_bytes: int = BLOCK_BYTES,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """Each usable query's nearest rows: ``query_id``, ``rank`` (from 1), ``neighbour_id`` and ``distance``.
 
     Distances are Euclidean, exact and in double precision; ties go to the smaller id. A query never finds
-    its own id. Where the radius holds too few rows it is widened, so a query gets fewer than ``neighbours``
-    only if the index has no more. A ``radius`` of ``CODE_BITS`` compares each query with every row.
+    its own id, nor a vector of another length. A query whose radius holds too few rows is asked again with a
+    wider one, so it gets fewer than ``neighbours`` only if the index has no more. A ``radius`` of ``CODE_BITS``
+    compares each query with every row.
     """
     radius = index.radius if radius is None else radius
-    dimensions = len(index.codebook.centre)
-    asked = _usable(queries, id_column, vector_column).where(F.size("vector") == dimensions)
-    asked, n_asked = checkpoint_counting(_with_codes(asked, index.codebook))
-
-    block_rows = max(block_bytes // (8 * max(dimensions, CODE_BITS)), 1)
-    row_blocks = max(math.ceil(index.size / block_rows), 1)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(math.ceil(n_asked / block_rows), math.ceil(cores / row_blocks))
-
-    def deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-        dealt = rows.selectExpr(
-            "*", f"pmod(xxhash64(id), {own_blocks}) AS {own}", f"explode(sequence(0L, {other_blocks - 1}L)) AS {other}"
-        )
-        partitions = min(2 * row_blocks * query_blocks, _MAX_PARTITIONS)
-        return dealt.repartition(partitions, "row_block", "query_block").groupBy("row_block", "query_block")
-
-    def probe(block: pa.Table, questions: pa.Table) -> pa.Table:
-        return _search_block(block, questions, dimensions, neighbours, radius)
-
-    found = (
-        deal(index.rows, "row_block", row_blocks, "query_block", query_blocks)
-        .cogroup(deal(asked, "query_block", query_blocks, "row_block", row_blocks))
-        .applyInArrow(probe, "query_id long, neighbour_id long, distance double")
-    )
-    ranked = first_rows(found, ["query_id"], ["distance", "neighbour_id"], neighbours, "rank")
-    return ranked.select("query_id", "rank", "neighbour_id", "distance")
+    asked, answers = checkpoint(_with_codes(_usable(queries, id_column, vector_column), index.codebook)), []
+    while radius < CODE_BITS:
+        found = checkpoint(_search_within(index, asked, neighbours, radius))
+        satisfied = found.where(F.col("rank") == neighbours).selectExpr("query_id AS id")
+        coded = asked.where(F.size("vector") == len(index.codebook.centre))
+        asked, remaining = checkpoint_counting(coded.join(satisfied, "id", "left_anti"))
+        if not remaining:
+            return stack([*answers, found])
+        answers.append(found.join(asked.selectExpr("id AS query_id"), "query_id", "left_anti"))
+        radius += radius // 2 + SUBSTRINGS
+    return stack([*answers, _search_within(index, asked, neighbours, CODE_BITS)])
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, neighbours: int = 10, **columns: str) -> float:
@@ -196,7 +196,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 def _with_codes(rows: DataFrame, codebook: Codebook) -> DataFrame:
     def encode(vectors: pa.Array) -> list[np.ndarray]:
-        return [codebook.encode(_matrix(vectors, len(codebook.centre))).view(np.int64)]
+        codes, coded = np.zeros(len(vectors), np.uint64), vectors.value_lengths().to_numpy() == len(codebook.centre)
+        codes[coded] = codebook.encode(_matrix(vectors.filter(coded), len(codebook.centre)))
+        return [codes.view(np.int64)]
 
     return annotate(rows, F.col("vector"), encode, "code long")
 
@@ -219,20 +221,85 @@ def _calibrate_radius(sample: np.ndarray, codes: np.ndarray, neighbours: int, re
     return int(np.quantile(differences, recall, method="higher"))
 
 
-def _search_block(block: pa.Table, questions: pa.Table, dimensions: int, neighbours: int, radius: int) -> pa.Table:
-    def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return rows["id"].to_numpy(), _matrix(rows["vector"], dimensions), rows["code"].to_numpy().view(np.uint64)
+def _substring(codes: np.ndarray, table: int) -> np.ndarray:
+    return (codes >> (SUBSTRING_BITS * table) & ((1 << SUBSTRING_BITS) - 1)).astype(np.int64)
+
+
+def _allowance(radius: int, table: int) -> int:
+    """A code that differed in more bits than this in every table would differ in more than ``radius``."""
+    return (radius - table) // SUBSTRINGS
+
+
+@cache
+def _flips(bits: int, most: int) -> np.ndarray:
+    """Every way to change at ``most`` so many of ``bits`` bits."""
+    return np.flatnonzero(np.bitwise_count(np.arange(1 << bits)).astype(int) <= most)
+
+
+def _in_each_table(rows: DataFrame, prefix_bits: int) -> DataFrame:
+    """Each row once per table, with the shard that its code lies in."""
+    prefix = f"shiftrightunsigned(code, {SUBSTRING_BITS} * (table + 1) - {prefix_bits}) & {(1 << prefix_bits) - 1}"
+    tables = f"explode(sequence(0, {SUBSTRINGS - 1})) AS table"
+    return rows.selectExpr("*", "size(vector) AS length", tables).selectExpr("*", f"{prefix} AS prefix")
+
+
+def _routed(index: VectorIndex, asked: DataFrame, radius: int) -> DataFrame:
+    """Each query with every ``part`` of the shards that it probes, and those shards' rows with their own part."""
+    masks = (",".join(map(str, _flips(index.prefix_bits, _allowance(radius, table)))) for table in range(SUBSTRINGS))
+    flips = ", ".join(f"CAST(array_remove(split('{own}', ','), '') AS ARRAY<BIGINT>)" for own in masks)
+    probes = _in_each_table(asked, index.prefix_bits).selectExpr("*", f"explode(array({flips})[table]) AS flip")
+    size = index.total_parts * NARROW_ROW_BYTES
+    probes = lookup(probes.withColumn("prefix", F.expr("prefix ^ flip")), index.shards, _SHARD, "inner", size)
+    probed = probes.select(*_SHARD, "parts").distinct()
+    rows = lookup(_in_each_table(index.rows, index.prefix_bits), probed, _SHARD, "inner", size)
+    return rows.selectExpr(*_SHARD, "pmod(hash(id), parts) AS part", "false AS asks", *index.rows.columns).union(
+        probes.selectExpr(*_SHARD, "explode(sequence(0, parts - 1))", "true", *index.rows.columns)
+    )
+
+
+def _search_within(index: VectorIndex, asked: DataFrame, neighbours: int, radius: int) -> DataFrame:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A part's rows come first, then the queries for it.
+        for (length, table, _, _), runs in groupby(_runs(batches), itemgetter(0)):
+            part = None
+            for asks, own in groupby((rows for _, rows in runs), lambda rows: rows["asks"][0].as_py()):
+                if not asks:
+                    ids, vectors, codes = _unpacked(pa.concat_batches(list(own)), length)
+                    part = ids, vectors, SubstringTable(codes, table, prefix_bits)
+                elif part:
+                    yield from (_nearest(*part, _unpacked(rows, length), neighbours, radius) for rows in own)
+
+    prefix_bits, partitions = index.prefix_bits, min(2 * index.total_parts + 1, _MAX_PARTITIONS)
+    found = (
+        _routed(index, asked, radius)
+        .repartition(partitions, *_SHARD, "part")
+        .sortWithinPartitions(*_SHARD, "part", "asks")
+        .mapInArrow(probe, "query_id long, neighbour_id long, distance double")
+    )
+    ranked = first_rows(found, ["query_id"], ["distance", "neighbour_id"], neighbours, "rank")
+    return ranked.select("query_id", "rank", "neighbour_id", "distance")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Stretches of one part's rows, or of its queries, each with its shard and part."""
+    for batch in batches:
+        keys = np.column_stack([np.asarray(batch[name]) for name in (*_SHARD, "part", "asks")])
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1, len(batch)]):
+            yield keys[start, :-1].tolist(), batch[start:end]
+
+
+def _unpacked(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), _matrix(rows["vector"], length), rows["code"].to_numpy().view(np.uint64)
+
 
-    ids, vectors, codes = unpack(block)
-    tables = SubstringTables(codes)
-    answers = [(ids[:0], ids[:0], np.empty(0))]
-    for query_id, query, code in zip(*unpack(questions)):
-        for reach in [*range(radius, CODE_BITS, SUBSTRINGS), CODE_BITS]:
-            near = tables.within(code, reach)
-            near = near[ids[near] != query_id]
-            if len(near) >= neighbours:
-                break
+def _nearest(
+    ids: np.ndarray, vectors: np.ndarray, table: SubstringTable, queries: tuple, neighbours: int, radius: int
+) -> pa.RecordBatch:
+    answers = []
+    for query_id, query, code in zip(*queries):
+        near = table.within(code, radius)
+        near = near[ids[near] != query_id]
         distances = _distances(vectors[near], query)
         best = np.lexsort((ids[near], distances))[:neighbours]
         answers.append((np.full(len(best), query_id), ids[near[best]], distances[best]))
-    return pa.table([np.concatenate(parts) for parts in zip(*answers)], ["query_id", "neighbour_id", "distance"])
+    return pa.record_batch([np.concatenate(parts) for parts in zip(*answers)], ["query_id", "neighbour_id", "distance"])

@@ -2,7 +2,8 @@
 
 The character model behind the decoding is counted on the whole corpus, without labels. The score is a
 sparse logistic regression on *cues*: words and word beginnings that are much more frequent in toxic texts.
-Cue weights are never negative, so no friendly wording can make up for an insult.
+A text scores as its worst window of words, and cue weights are never negative, so no amount of friendly
+wording around an insult can make up for it.
 """
 
 import math
@@ -19,23 +20,26 @@ from daybreak.llm import char_model
 from daybreak.llm.arrays import offsets_of, ranges
 from daybreak.llm.char_model import CharModel
 from daybreak.llm.columns import column, text_or_empty
-from daybreak.llm.deobfuscation import restore
+from daybreak.llm.deobfuscation import restore, spelling_alphabet
 from daybreak.llm.sampling import bounded_sample
 from daybreak.llm.tasks import annotate, slices
 from daybreak.operators.frames import stack
-from daybreak.sources.scratch import checkpoint
+from daybreak.sources.scratch import checkpoint, checkpoint_measuring
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
-MAX_CUES = 2_000
 STEM_LENGTHS = range(3, 9)
+WINDOW_WORDS = 256
 
-# A cue must be this many times as frequent in toxic texts as in clean ones.
+# A cue must be this many times as frequent in toxic texts as in clean ones, and its likelihood-ratio statistic
+# must exceed what chance gives one time in a thousand.
 MIN_LIFT = 4
+MIN_SIGNIFICANCE = 10.83
 
-# One occurrence counts as 1 in a text of this many words, and less, by the root of the length, in longer ones.
-TYPICAL_WORDS = 200
-
+# A text without any cue stays below the threshold, however many of the examples were toxic.
+_MAX_BIAS = -0.1
+# Weights are multiples of this, so that their running sums are exact, whichever texts share a batch.
+_WEIGHT_STEP = 2.0**-20
 _L1_PENALTY, _L2_PENALTY, _STEPS = 0.05, 0.01, 1000
 
 
@@ -51,8 +55,8 @@ class ToxicityModel:
     def judge(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The restored texts and their scores."""
         restored = restore(texts, self.spelling)
-        rows, cues, values = _Stems(restored).occurrences(self.cues)
-        return restored, _sigmoid(self.bias + np.bincount(rows, values * self.weights[cues], len(texts)))
+        rows, cues = _Stems(restored).in_worst_windows(self.cues, self.weights)
+        return restored, _sigmoid(self.bias + np.bincount(rows, self.weights[cues], len(texts)))
 
 
 def fit_toxicity_model(
@@ -60,8 +64,6 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     max_examples: int = MAX_EXAMPLES,
-    max_cues: int = MAX_CUES,
-    max_ngrams: int = char_model.MAX_NGRAMS,
     id_column: str = "doc_id",
     label_column: str = "toxic",
     text_column: str = "text",
@@ -69,26 +71,27 @@ def fit_toxicity_model(
     """Learn spelling from all ``docs``, and toxicity from those that ``labels`` marks with 1 or 0.
 
     The regression sees a seeded sample of at most ``max_examples`` documents, up to half from each
-    class, and at most ``max_cues`` cues; its bias is corrected for the sampling. Null ids and labels
-    are ignored. A repeated id counts once, with its highest label and its largest text. Unless both
-    classes occur there are no cues, and every text gets the same score: below 0.5 if none was toxic.
+    class, and every cue that is significant in it; its bias is corrected for the sampling. Null ids and
+    labels are ignored. A repeated id counts once, with its highest label and its largest text. Unless both
+    classes occur there are no cues. A text without a cue always scores below ``THRESHOLD``.
     """
     texts = docs.select(column(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    counts = checkpoint(char_model.count_ngrams(texts.withColumn("label", F.lit("corpus"))))
-    spelling = char_model.estimate_models(counts, max_ngrams).get("corpus")
+    counts = checkpoint(char_model.count_ngrams(texts.withColumn("label", F.lit("corpus")), spelling_alphabet))
+    spelling = char_model.estimate_models(counts).load().get("corpus")
 
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("boolean").alias("toxic"))
     sample, sampling_bias = _sample_classes(marks, max_examples // 2)
     shared = docs.sparkSession.sparkContext.broadcast(spelling)
     sampled = texts.join(F.broadcast(sample), "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
-    examples = checkpoint(annotate(sampled, F.col("text"), lambda part: [restore(part, shared.value)], "text string"))
+    restored = annotate(sampled, F.col("text"), lambda part: [restore(part, shared.value)], "text string")
 
-    toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    examples, toxic, clean = checkpoint_measuring(restored, "count_if(toxic)", "count_if(NOT toxic)")
     if not (toxic and clean):
-        return ToxicityModel(spelling, pa.array([], pa.string()), np.zeros(0), math.log((toxic + 0.5) / (clean + 1)))
-    cues = _select_cues(examples, toxic / clean, max_cues)
-    weights, bias = _fit_regression(examples, cues)
-    return ToxicityModel(spelling, cues.filter(weights > 0), weights[weights > 0], bias - sampling_bias)
+        return ToxicityModel(spelling, pa.array([], pa.string()), np.zeros(0), -math.log(clean + 2))
+    cues, log_lifts = _select_cues(examples, toxic / (toxic + clean))
+    weights, bias = _fit_regression(examples, cues, log_lifts)
+    kept = weights > 0
+    return ToxicityModel(spelling, cues.filter(kept), weights[kept], min(bias - sampling_bias, _MAX_BIAS))
 
 
 def score_toxicity(
@@ -98,6 +101,7 @@ def score_toxicity(
 
     Only the text matters, so repeated rows get equal results. A null or empty text is restored to the
     empty text and gets the lowest score that the model gives. An empty table gives an empty result.
+    Input columns of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     text = text_or_empty(text_column)
@@ -119,87 +123,105 @@ class _Stems:
         split = pc.utf8_split_whitespace(texts)
         tokens = split.flatten().dictionary_encode()
         self._token_at, self._text_at = tokens.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()
-        self._distinct_tokens = len(tokens.dictionary)
-        self._value_in_text = np.sqrt(2 * TYPICAL_WORDS / (split.value_lengths().to_numpy() + TYPICAL_WORDS))
 
         parts = pc.split_pattern_regex(tokens.dictionary, r"[^\pL\pM]+")
-        words, token_of_word = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
+        is_word = pc.not_equal(parts.flatten(), "")
+        words, token_of_word = parts.flatten().filter(is_word), pc.list_parent_indices(parts).filter(is_word).to_numpy()
         lengths = pc.utf8_length(words).to_numpy()
+        self._words_in_token = np.bincount(token_of_word, minlength=len(tokens.dictionary))
         # A trailing space tells a whole word from the beginning of a longer one.
-        stems = [(pc.binary_join_element_wise(words, "", " "), lengths > 0)]
-        stems += [(pc.utf8_slice_codeunits(words, 0, length), lengths >= length) for length in STEM_LENGTHS]
-        self.stems = pa.concat_arrays([values.filter(wanted) for values, wanted in stems])
-        self._token_of_stem = np.concatenate([token_of_word[wanted] for _, wanted in stems])
-
-    def presence(self) -> np.ndarray:
-        """For each entry of ``stems``, the value of one occurrence in each text that has its token."""
-        texts, tokens = np.divmod(pc.unique(self._text_at << 32 | self._token_at).to_numpy(), 1 << 32)
-        return np.bincount(tokens, self._value_in_text[texts])[self._token_of_stem]
-
-    def occurrences(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse matrix of texts by ``cues``, row by row: text numbers, cue numbers and values."""
-        cue_of_stem = pc.index_in(self.stems, cues).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(cue_of_stem >= 0)
-        hits = hits[np.argsort(self._token_of_stem[hits])]
-        per_token = np.bincount(self._token_of_stem[hits], minlength=self._distinct_tokens)
-        repeats = per_token[self._token_at]
-        found = cue_of_stem[hits[ranges(offsets_of(per_token)[self._token_at], repeats)]]
-        cells, counts = np.unique(self._text_at.repeat(repeats) << 32 | found, return_counts=True)
-        rows, columns = np.divmod(cells, 1 << 32)
-        return rows, columns, counts * self._value_in_text[rows]
+        stems, owners = [pc.binary_join_element_wise(words, "", " ")], [np.arange(len(words))]
+        for length in STEM_LENGTHS:
+            owners.append(np.flatnonzero(lengths >= length))
+            stems.append(pc.utf8_slice_codeunits(words.take(owners[-1]), 0, length))
+        self._stems, self._word_of_stem = pa.concat_arrays(stems), np.concatenate(owners)
+        self._token_of_stem = token_of_word[self._word_of_stem]
+
+    def frequencies(self) -> pa.RecordBatch:
+        """Each distinct ``stem`` with the number of ``texts`` that have it."""
+        distinct = self._stems.dictionary_encode()
+        texts, _, stems = self._occurrences(distinct.indices.to_numpy())
+        present = pc.unique(texts << 32 | stems).to_numpy() & 0xFFFFFFFF
+        return pa.record_batch({"stem": distinct.dictionary, "texts": np.bincount(present)})
+
+    def in_worst_windows(self, cues: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and cue number of each occurrence within the ``WINDOW_WORDS`` words of its text that weigh most."""
+        texts, places, found = self._occurrences(pc.index_in(self._stems, cues).fill_null(-1).to_numpy())
+        places += texts * WINDOW_WORDS
+        ends, so_far = places.searchsorted(places + WINDOW_WORDS), np.append(0, weights[found].cumsum())
+        heaviest_first = np.lexsort((so_far[:-1] - so_far[ends], texts))
+        firsts = heaviest_first[np.unique(texts, return_index=True)[1]]
+        inside = ranges(firsts, ends[firsts] - firsts)
+        return texts[inside], found[inside]
+
+    def _occurrences(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, word position and number of each occurrence of a stem whose number is not negative, in order."""
+        hits = np.flatnonzero(numbers >= 0)
+        hits = hits[np.argsort(self._word_of_stem[hits], kind="stable")]
+        per_token = np.bincount(self._token_of_stem[hits], minlength=len(self._words_in_token))
+        places = np.flatnonzero(per_token[self._token_at])
+        tokens = self._token_at[places]
+        repeats = per_token[tokens]
+        found = hits[ranges(offsets_of(per_token)[tokens], repeats)]
+        shifts = offsets_of(self._words_in_token[self._token_at])[places] - offsets_of(self._words_in_token)[tokens]
+        return self._text_at[places].repeat(repeats), shifts.repeat(repeats) + self._word_of_stem[found], numbers[found]
 
 
 def _sample_classes(marks: DataFrame, per_class: int) -> tuple[DataFrame, float]:
     """At most ``per_class`` ids of each class, and what that adds to the log-odds of being toxic."""
-    marks = checkpoint(marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic")))
-    sizes = marks.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first()
+    marks = marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
+    marks, *sizes = checkpoint_measuring(marks, "count_if(NOT toxic)", "count_if(toxic)")
     classes = (marks.where("NOT toxic"), marks.where("toxic"))
     sample = stack(bounded_sample(rows, size, per_class, "id") for rows, size in zip(classes, sizes))
     clean_rate, toxic_rate = (per_class / max(size, per_class) for size in sizes)
     return sample, math.log(toxic_rate / clean_rate)
 
 
-def _select_cues(examples: DataFrame, toxic_per_clean: float, max_cues: int) -> pa.Array:
-    """The stems whose presence in toxic texts is most surprising, given the clean ones.
+def _select_cues(examples: DataFrame, toxic_share: float) -> tuple[pa.Array, np.ndarray]:
+    """The stems that significantly more toxic texts have than their share suggests, with the logs of their lifts.
 
-    Counting presence, not occurrences, keeps one text that repeats a harmless word from making it a cue.
+    Counting texts, not occurrences, keeps one text that repeats a harmless word from making it a cue.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic in (False, True):
                 for part in slices(batch["text"].filter(pc.equal(batch["toxic"], toxic))):
-                    found = _Stems(part)
-                    totals = pa.table({"stem": found.stems, "value": found.presence()})
-                    totals = totals.group_by("stem", use_threads=False).aggregate([("value", "sum")])
-                    yield from totals.append_column("toxic", pa.repeat(toxic, len(totals))).to_batches()
+                    found = _Stems(part).frequencies()
+                    yield found.append_column("toxic", pa.repeat(toxic, len(found)))
 
+    shares = {"in_toxic": toxic_share, "in_clean": 1 - toxic_share}
+    terms = (f"nvl({n} * ln({n} / ((in_toxic + in_clean) * {share}D)), 0)" for n, share in shares.items())
+    toxic_rate, clean_rate = (f"{n} / {share}D" for n, share in shares.items())
     chosen = (
-        examples.mapInArrow(tally, "stem string, value_sum double, toxic boolean")
+        examples.mapInArrow(tally, "stem string, texts long, toxic boolean")
         .groupBy("stem")
-        .agg(
-            F.expr("sum(IF(toxic, value_sum, 0)) AS observed"),
-            F.expr(f"sum(IF(toxic, 0, value_sum)) * {toxic_per_clean}D AS expected"),
-        )
-        .where(f"observed > {MIN_LIFT} * expected")
-        .orderBy(F.expr("round(observed * ln((observed + 0.5) / (expected + 0.5)), 6)").desc(), "stem")
-        .limit(max_cues)
+        .agg(F.expr("sum(IF(toxic, texts, 0)) AS in_toxic"), F.expr("sum(IF(toxic, 0, texts)) AS in_clean"))
+        .where(f"{toxic_rate} > {MIN_LIFT} * {clean_rate} AND 2 * ({' + '.join(terms)}) > {MIN_SIGNIFICANCE}")
+        .selectExpr("stem", f"ln(({toxic_rate} + 1) / ({clean_rate} + 1)) AS log_lift")
+        .toArrow()
+        .sort_by("stem")
     )
-    return pa.array(chosen.toArrow()["stem"].to_pylist(), pa.string())
+    return pa.array(chosen["stem"].to_pylist(), pa.string()), _in_steps(chosen["log_lift"].to_numpy())
+
 
+def _fit_regression(examples: DataFrame, cues: pa.Array, guessed_weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias of a non-negative elastic-net logistic regression, by accelerated projected gradients.
 
-def _fit_regression(examples: DataFrame, cues: pa.Array) -> tuple[np.ndarray, float]:
-    """Weights and bias of a non-negative elastic-net logistic regression, by accelerated projected gradients."""
+    An example is represented by the window that is worst under the ``guessed_weights``. So the sample and the
+    window bound what the driver holds, however long the texts and however many the cues.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast((cues, guessed_weights))
 
     def features(texts: pa.Array) -> list[pa.Array]:
-        rows, *entries = _Stems(texts).occurrences(cues)
-        offsets = offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, entry) for entry in entries]
+        rows, found = _Stems(texts).in_worst_windows(*shared.value)
+        return [pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32), found)]
 
-    featured = annotate(examples, F.col("text"), features, "cues array<long>, amounts array<double>")
-    matrix = featured.drop("text").toArrow().sort_by("id").combine_chunks()
-    toxic, rows = matrix["toxic"].to_numpy(), pc.list_parent_indices(matrix["cues"]).to_numpy()
-    columns, values = (pc.list_flatten(matrix[name]).to_numpy() for name in ("cues", "amounts"))
+    matrix = annotate(examples, F.col("text"), features, "cues array<int>").drop("text").toArrow().sort_by("id")
+    toxic, found = matrix["toxic"].to_numpy(), matrix["cues"].combine_chunks()
+    cells = pc.list_parent_indices(found).to_numpy() << 32 | found.flatten().to_numpy()
+    cells, values = np.unique(cells, return_counts=True)
+    rows, columns = np.divmod(cells, 1 << 32)
 
     # The bias is one more column, of ones, that is free of bounds.
     rows = np.concatenate([rows, np.arange(len(toxic))])
@@ -213,7 +235,11 @@ def _fit_regression(examples: DataFrame, cues: pa.Array) -> tuple[np.ndarray, fl
         gradient = np.bincount(columns, values * errors[rows]) + is_cue * (_L1_PENALTY + _L2_PENALTY * ahead)
         before, weights = weights, np.maximum(ahead - gradient / curvature, np.where(is_cue, 0, -np.inf))
         ahead = weights + step / (step + 3) * (weights - before)
-    return weights[:-1], float(weights[-1])
+    return _in_steps(weights[:-1]), float(weights[-1])
+
+
+def _in_steps(weights: np.ndarray) -> np.ndarray:
+    return np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Intermediate tables in the shared folder, which outlive any executor."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -12,6 +14,10 @@ from daybreak.sources.scratch import shared_folder
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, the running writes for whose sake that setting is on.
+_borrowers: Counter[SparkSession] = Counter()
+_borrowers_lock = threading.Lock()
+
 
 class Workspace:
     """A new folder under ``spark.checkpoint.dir``. It goes when its ``with`` block or the application ends."""
@@ -27,6 +33,10 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder with the tables staged in it."""
         self._files.remove_temporary_folders()
 
     def stage(self, rows: DataFrame) -> DataFrame:
@@ -42,10 +52,22 @@ class Workspace:
 
 @contextmanager
 def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Nothing needs the shuffles behind a written table, but Spark would keep them until a garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLE_FILES)
-    spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+    """Nothing needs the shuffles behind a written table, but Spark would keep them until a garbage collection.
+
+    Spark has only a session-wide setting for that. If it is off, it is on from the first write's start to the
+    last one's end, however the writes of several threads overlap.
+    """
+    with _borrowers_lock:
+        borrowed = spark in _borrowers or spark.conf.get(_RELEASE_SHUFFLE_FILES) != "true"
+        if borrowed:
+            _borrowers[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
+        with _borrowers_lock:
+            if borrowed and _borrowers[spark] > 1:
+                _borrowers[spark] -= 1
+            elif borrowed:
+                del _borrowers[spark]
+                spark.conf.set(_RELEASE_SHUFFLE_FILES, "false")

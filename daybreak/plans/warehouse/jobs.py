@@ -73,10 +73,11 @@ def standing_controls(catalog: Catalog) -> dict[str, DataFrame]:
 def census(catalog: Catalog) -> DataFrame:
     """The ``row_count`` and ``control_total`` of every feed, master and result table, by ``row_date`` if it has one."""
     controls = loading.CONTROL_COLUMNS | {"client_allocations": "units_held"}
+    dates = {name: table.day_column or "NULL" for name, table in NAMES.items()} | {"dim_date": "calendar_date"}
     queries = (
         f"""SELECT {text(name)} AS table_name, row_date, count(*) AS row_count,
                    CAST(coalesce(sum({control}), 0) AS DOUBLE) AS control_total
-            FROM (SELECT *, CAST({table.day_column or "NULL"} AS DATE) AS row_date FROM {name}) GROUP BY row_date"""
+            FROM (SELECT *, CAST({dates[name]} AS DATE) AS row_date FROM {name}) GROUP BY row_date"""
         for name, table in NAMES.items()
         if (control := EXPORT_CONTROLS.get(name) or controls.get(table.name))
     )

@@ -61,7 +61,10 @@ class Buckets(NamedTuple):
             )
             places = (f"PARTITION ({day_column} = '{day}') LOCATION {text(path)}" for day, path in folders.items())
             spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
-            yield spark.table(name).select(*schema.names)
+            # A union keeps its inputs' buckets only if their columns do not carry a table's name. Aliases shed
+            # that name, and their metadata stops the optimizer from removing them as redundant.
+            aliases = (F.col(column).alias(column, metadata={"buckets": self.count}) for column in schema.names)
+            yield spark.table(name).select(*aliases)
 
 
 @contextmanager

@@ -47,25 +47,17 @@ def test_counts_and_probabilities_equal_the_textbook_definition(counts):
     expected = Counter(gram for text in TEXTS for gram in ngrams(text))
     assert {row.gram: row["count"] for row in counts.collect()} == expected
     grams = ngrams(prose(8, 99) + " weiter quiz 語")
-    costs = char_model.estimate_models(counts)["all"].costs(as_codes(grams))
+    costs = char_model.estimate_models(counts).load()["all"].costs(as_codes(grams))
     assert costs == pytest.approx([-math.log(textbook_probability(expected, gram)) for gram in grams])
 
 
-def test_a_model_cut_to_size_is_still_a_distribution(counts):
-    model = char_model.estimate_models(counts, max_ngrams=150)["all"]
+def test_a_model_is_a_distribution(counts):
+    model = char_model.estimate_models(counts).load()["all"]
     for context in (" th", "ing", "zzz"):
         grams = np.column_stack([np.tile(as_codes([context]), (65536, 1)), np.arange(65536, dtype=np.uint32)])
         assert np.exp(-model.costs(grams)).sum() == pytest.approx(1)
 
 
-def test_a_large_language_does_not_crowd_out_a_small_one(spark):
-    counts = count(spark, [("large", prose(20_000, 0)), ("small", "ein kleiner text")])
-    whole, cut = (char_model.estimate_models(counts, limit) for limit in (100_000, 400))
-    grams = as_codes(ngrams("kein text " + prose(20, 1)))
-    assert cut["small"].costs(grams).tolist() == whole["small"].costs(grams).tolist()
-    assert cut["large"].costs(grams).tolist() != whole["large"].costs(grams).tolist()
-
-
 def test_chunk_boundaries_lose_no_ngram(monkeypatch):
     monkeypatch.setattr(char_model, "CHUNK_CHARACTERS", 50)
     found = [[] for _ in TEXTS]

@@ -1,8 +1,12 @@
+import math
+from collections import Counter
+
 import pytest
 
-from daybreak.llm import jobs
+from daybreak.llm import char_model, jobs
 from daybreak.llm.language import fit_language_model, identify_languages
 from tests.llm.corpora import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.test_char_model import ngrams, textbook_probability
 
 
 def examples(languages, seeds):
@@ -42,6 +46,26 @@ def test_a_tie_goes_to_the_first_language_and_no_examples_give_none(spark):
     assert identify_languages(docs, fit_language_model(docs.limit(0))).first().nearest_language == "und"
 
 
+@pytest.mark.parametrize("ngrams_per_task", [300, char_model.NGRAMS_PER_TASK])
+def test_predictions_are_the_textbooks_whether_or_not_the_models_fit_a_task(spark, monkeypatch, ngrams_per_task):
+    monkeypatch.setattr(char_model, "NGRAMS_PER_TASK", ngrams_per_task)
+    learned = {"large": prose(300, 0), "small": "ein kleiner text", "other": prose(40, 0, "cc")}
+    model = fit_language_model(documents(spark, [(0, text, language) for language, text in learned.items()]))
+    assert isinstance(model.models, dict) == (ngrams_per_task > 300)
+
+    texts = [None, "12 + 3", "kein Text!", "kein Text!", prose(5, 1), prose(4, 1, "cc") + " 語"]
+    docs = with_clashing_columns(documents(spark, enumerate(texts)), "key", "verdict", "characters")
+    judged = identify_languages(docs, model).orderBy("doc_id").collect()
+    assert keeps_clashing_columns(judged) and [row.nearest_language for row in judged[:2]] == ["und", "und"]
+    counts = {language: Counter(ngrams(text)) for language, text in learned.items()}
+    for row, grams in zip(judged[2:], map(ngrams, texts[2:]), strict=True):
+        cost, language = min(
+            (sum(-math.log(textbook_probability(own, gram)) for gram in grams), name) for name, own in counts.items()
+        )
+        assert (row.nearest_language, row.characters) == (language, len(grams))
+        assert row.cross_entropy == pytest.approx(cost / len(grams))
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     truth = by_id(jobs.read_corpus_table(spark, sample_dir("sf0.01")))
     held_out = jobs.language_predictions(spark, sample_dir("sf0.01")).where("held_out").collect()

@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from daybreak.llm import jobs
-from daybreak.llm.neighbours import CODE_BITS, Codebook, SubstringTables, build_index, measure_recall, search
+from daybreak.llm import jobs, neighbours
+from daybreak.llm.neighbours import CODE_BITS, Codebook, SubstringTable, build_index, measure_recall, search
 from tests.llm.corpora import with_clashing_columns
 
 
@@ -22,7 +23,11 @@ def test_probing_retrieves_exactly_the_codes_in_the_radius(radius):
     query = random.integers(2**64, dtype=np.uint64)
     flipped = random.random((3000, CODE_BITS)) < random.random((3000, 1)) ** 2
     codes = np.packbits(flipped, axis=1).view(np.uint64).ravel() ^ query
-    assert np.array_equal(SubstringTables(codes).within(query, radius), np.flatnonzero(flipped.sum(axis=1) <= radius))
+    found = []
+    for table, substrings in enumerate(codes.view(np.uint16).reshape(-1, 4).T):
+        for shard in (np.flatnonzero(substrings >> 13 == prefix) for prefix in range(8)):
+            found += shard[SubstringTable(codes[shard], table, prefix_bits=3).within(query, radius)].tolist()
+    assert sorted(found) == np.flatnonzero(flipped.sum(axis=1) <= radius).tolist()
 
 
 def test_the_learned_rotation_fits_the_signs_better_than_a_random_one():
@@ -34,24 +39,46 @@ def test_the_learned_rotation_fits_the_signs_better_than_a_random_one():
     assert np.abs(centred @ codebook.rotation).mean() > 1.1 * np.abs(centred @ arbitrary).mean()
 
 
-def test_a_search_over_many_blocks_against_brute_force(spark):
+def test_a_search_over_many_shards_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_PARTITIONS", 4)
     points = np.random.default_rng(1).standard_normal((900, 24))
     points[600:] = points[0]
     rows = vectors(spark, enumerate(points.tolist()))
-    index, queries = build_index(rows, sample_size=300), rows.where("vec_id % 30 = 0")
-    exact = search(index, queries, radius=CODE_BITS, block_bytes=10_000).orderBy("query_id", "rank").collect()
+    index, queries = build_index(rows, sample_size=300, shard_bytes=150_000), rows.where("vec_id % 30 = 0")
+    exact = search(index, queries, radius=CODE_BITS).orderBy("query_id", "rank").collect()
     expected = [pair for query in range(0, 900, 30) for pair in nearest(points, query)]
     assert [(pytest.approx(row.distance), row.neighbour_id) for row in exact] == expected
     assert index.radius < CODE_BITS / 2
     assert measure_recall(index, queries) >= 0.9
 
 
-def test_odd_vectors_take_no_part(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
+def test_a_radius_that_holds_too_few_rows_is_widened_for_those_queries_only(spark):
+    points = np.random.default_rng(2).standard_normal((60, 24))
+    points[40:] = points[0]
+    rows = vectors(spark, enumerate(points.tolist())).coalesce(1)
+    found = sorted(search(build_index(rows), rows.where("vec_id < 2"), radius=16).collect())
+    assert [row[:2] for row in found] == [(query, rank) for query in (0, 1) for rank in range(1, 11)]
+    assert [row.neighbour_id for row in found[:10]] == list(range(40, 50))
+
+
+def test_on_clustered_vectors_ten_times_the_rows_shuffle_about_ten_times_as_much(spark):
+    def shuffled(count: int) -> int:
+        random = np.random.default_rng(count)
+        points = random.standard_normal((count // 25, 64)).repeat(25, axis=0) + random.normal(0, 0.1, (count, 64))
+        rows = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": list(points)})).coalesce(2)
+        index = build_index(rows, shard_bytes=50_000)
+        return neighbours._routed(index, index.rows.where("id % 100 = 0"), index.radius).count()
+
+    assert shuffled(10_000) < min(12 * shuffled(1000), 4.5 * 10_000)
+
+
+def test_odd_vectors_take_no_part_and_each_length_is_searched_apart(spark):
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (1, [1.0, -1.0]), (3, [4.0, 4.0])]
+    usable += [(20, [1.0, 1.0, 1.0]), (4, [-1.0, 1.0, 1.0]), (21, [7.0])]
     rows = with_clashing_columns(vectors(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)]), "rank")
     found = search(build_index(rows), rows.where("vec_id = 0 OR vec_id >= 10"))
-    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 5.0)]
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 5.0), (20, 1, 4, 2.0)]
 
 
 def test_recall_on_the_sample_embeddings(spark, sample_dir):

@@ -1,6 +1,8 @@
 """The insults here, and their disguises, are made up for the tests."""
 
+import math
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 
 from daybreak.llm import deobfuscation, jobs
 from daybreak.llm.arrays import code_points
-from daybreak.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from daybreak.llm.toxicity import STEM_LENGTHS, WINDOW_WORDS, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
 
 INSULTS = ["idiot", "stupid", "loser", "moron"]
@@ -43,8 +45,12 @@ def test_disguises_are_undone_and_the_rest_is_left_alone(model):
     ]
 
 
-@pytest.mark.parametrize("word", ["1d1oot", "t h 3", "a*1b", "rrree"])
-def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
+def disguised_run(length: int, seed: int) -> str:
+    return "t" + "".join(random.Random(seed).choices(["e", "o", "r", "d", "1", "0", "3", "-n", "ü"], k=length))
+
+
+def lattice_of(word: str, model) -> tuple:
+    """The readings and channel costs of a word, and a function that gives the cost of a path."""
     codes, _ = code_points([word + "\n"])
     readings, channel = (part[:-1] for part in deobfuscation._lattice(codes, deobfuscation._suspicious_runs(codes)[0]))
 
@@ -56,11 +62,41 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
             total += surprise[0]
         return total
 
+    return readings, channel, cost
+
+
+@pytest.mark.parametrize("word", ["1d1oot", "t h 3", "a*1b", "rrree", *(disguised_run(6, seed) for seed in range(8))])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
+    readings, channel, cost = lattice_of(word, model)
     paths = product(*(options[np.isfinite(costs)] for options, costs in zip(readings, channel)))
     chosen = deobfuscation._viterbi(readings, channel, np.array([len(word)]), model.spelling)
     assert cost(chosen) == pytest.approx(min(map(cost, paths)))
 
 
+@pytest.mark.parametrize("length", [1, 5, 300])
+def test_a_lattice_decoded_alone_has_as_cheap_a_path(model, length):
+    readings, channel, cost = lattice_of(word := disguised_run(length, length), model)
+    in_step = deobfuscation._viterbi(readings, channel, np.array([len(word)]), model.spelling)
+    assert cost(deobfuscation._viterbi_alone(readings, channel, model.spelling)) == pytest.approx(cost(in_step))
+
+
+def test_a_disguise_is_undone_wherever_it_lies_in_a_long_run(model):
+    runs = pa.array([f"{'thing-' * words}{'x' * more}-1d10t" for words in (7, 15, 21, 60) for more in range(1, 3)])
+    assert all(text.endswith("-idiot") for text in deobfuscation.restore(runs, model.spelling).to_pylist())
+
+
+def test_the_score_is_that_of_the_worst_window(model):
+    draw, weights = random.Random(0), dict(zip(model.cues.to_pylist(), model.weights))
+    vocabulary = [*prose(400, 1).split(), "idiots", "loser,moron", "(stupid)"]
+    texts = [" ".join(draw.choices(vocabulary, k=length)) for length in (0, 1, 200, 255, 300, 900, 2000, 2000)]
+    restored, scores = model.judge(pa.array(texts))
+    for text, score in zip(restored.to_pylist(), scores):
+        stems = ({f"{word} ", *(word[:n] for n in STEM_LENGTHS)} for word in re.findall("[a-z]+", text))
+        words = [sum(weights.get(stem, 0) for stem in own) for own in stems]
+        worst = max(sum(words[start : start + WINDOW_WORDS]) for start in range(len(words) + 1))
+        assert score == pytest.approx(1 / (1 + math.exp(-model.bias - worst)), rel=1e-12, abs=1e-15)
+
+
 def test_disguised_insults_score_as_high_as_plain_ones(spark, model):
     def scores(words):
         texts = [f"{prose(20, 1000)} {word} {word} {prose(20, 1001)}" for word in words]
@@ -76,7 +112,7 @@ def test_unseen_texts_are_all_told_apart(spark, model):
 
 
 def test_odd_texts(spark, model):
-    late_insults = prose(100_000, 7) + " idiot moron" * 200
+    late_insults = prose(100_000, 7) + " idiot moron"
     rows = [(0, None), (1, ""), (2, late_insults), (3, "a1" * 100_000), (None, "thing"), (None, "thing")]
     docs = with_clashing_columns(documents(spark, rows), "score")
     scored = score_toxicity(docs, model).collect()
@@ -89,16 +125,30 @@ def test_odd_texts(spark, model):
     assert keeps_clashing_columns(scored)
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0)]])
-def test_without_toxic_examples_nothing_is_dropped(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
+def test_without_examples_of_both_classes_nothing_is_dropped(spark, labels):
     docs = documents(spark, [(1, "123"), (2, None)])
     assert drop_toxic(docs, fit_toxicity_model(docs, labelled(spark, labels))).count() == 2
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
-    scored = by_id(jobs.toxicity_scores(spark, sample_dir("sf0.1")).where("held_out"))
-    labels = jobs.read_corpus_table(spark, sample_dir("sf0.1"), "labels").collect()
+def test_held_out_accuracy_on_the_sample_corpus_also_under_disguise(spark, sample_dir):
+    docs, labels = (jobs.read_corpus_table(spark, sample_dir("sf0.1"), table) for table in ("documents", "labels"))
+    model, held_out = jobs.fit_toxicity(spark, docs, sample_dir("sf0.1")), docs.where(jobs.HELD_OUT).fillna("")
+    rows = held_out.join(labels, "doc_id").orderBy("doc_id").collect()
+    clean, toxic = ([row.text for row in rows if row.toxic == label] for label in (0, 1))
+
+    def flagged(texts) -> list[str]:
+        return [text for text, score in zip(texts, model.judge(pa.array(texts))[1]) if score >= 0.5]
+
     # About 6% of the sample's toxic labels are on texts without any insult, which no model can find.
-    for toxic, least in ((1, 0.9), (0, 0.995)):
-        own = [scored[row.doc_id].predicted for row in labels if row.toxic == toxic and row.doc_id in scored]
-        assert own.count(toxic) / len(own) > least
+    assert len(caught := flagged(toxic)) > 0.9 * len(toxic)
+    assert len(flagged(clean)) < 0.005 * len(clean)
+    padding = " ".join(" ".join(clean).split()[:20_000])
+    changes = {
+        "leetspeak": lambda text: text.translate(str.maketrans("oieas", "01345")),
+        "hyphens": lambda text: text.replace(" ", "-"),
+        "spaced out": lambda text: " ".join("".join(text.split())),
+        "padded": lambda text: f"{text} {padding}",
+    }
+    kept = {name: len(flagged(list(map(change, caught)))) / len(caught) for name, change in changes.items()}
+    assert min(kept.values()) > 0.93, kept
