@@ -11,7 +11,7 @@ the queries. A crowded shard is split by id, and a task streams the queries past
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -40,6 +40,8 @@ _ROTATION_STEPS = 30
 _THINNING_BITS = 20
 _CALIBRATION_QUERIES = 200
 _MAX_PARTITIONS = 100_000
+# Chance alone can give a shard this many parts.
+_ORDINARY_PARTS = 2
 _SHARD = ["length", "table", "prefix"]
 
 
@@ -70,18 +72,31 @@ class Codebook:
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """All usable ``rows`` (id, vector, code), the Hamming radius that searches start with, and the layout.
+class Layout:
+    """Into how many ``parts`` of about ``shard_bytes`` each of the ``shards`` is split."""
 
-    ``shards`` says into how many ``parts`` each shard is split, which add up to ``total_parts``.
-    """
+    prefix_bits: int
+    shard_bytes: int
+    shards: DataFrame
+    total_parts: int
+    most_parts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, prefix_bits: int, shard_bytes: int) -> "Layout":
+        """The layout for these coded ``rows``."""
+        parts = F.expr(f"int(ceil(count(*) * 8 * greatest(length, {CODE_BITS}) / {shard_bytes})) AS parts")
+        shards = _in_each_table(rows, prefix_bits).groupBy(*_SHARD).agg(parts)
+        return cls(prefix_bits, shard_bytes, *checkpoint_measuring(shards, "nvl(sum(parts), 0)", "nvl(max(parts), 0)"))
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """All usable ``rows`` (id, vector, code), and the Hamming radius that searches start with."""
 
     rows: DataFrame
     codebook: Codebook
     radius: int
-    prefix_bits: int
-    shards: DataFrame
-    total_parts: int
+    layout: Layout
 
 
 class SubstringTable:
@@ -136,11 +151,9 @@ def build_index(
     codebook = Codebook.fit(sample, seed)
     radius = _calibrate_radius(sample, codebook.encode(sample), neighbours, recall)
 
-    rows, row_bytes = checkpoint(_with_codes(usable, codebook)), f"8 * greatest(length, {CODE_BITS})"
+    rows = checkpoint(_with_codes(usable, codebook))
     prefix_bits = min((8 * max(dimensions, CODE_BITS) * size // shard_bytes).bit_length(), SUBSTRING_BITS)
-    parts = F.expr(f"int(ceil(count(*) * {row_bytes} / {shard_bytes})) AS parts")
-    shards, total = checkpoint_measuring(_in_each_table(rows, prefix_bits).groupBy(*_SHARD).agg(parts), "sum(parts)")
-    return VectorIndex(rows, codebook, radius, prefix_bits, shards, total or 0)
+    return VectorIndex(rows, codebook, radius, Layout.of(rows, prefix_bits, shard_bytes))
 
 
 def search(
@@ -159,7 +172,7 @@ def search(
     wider one, so it gets fewer than ``neighbours`` only if the index has no more. A ``radius`` of ``CODE_BITS``
     compares each query with every row.
     """
-    radius = index.radius if radius is None else radius
+    index, radius = _without_idle_copies(index, neighbours), index.radius if radius is None else radius
     asked, answers = checkpoint(_with_codes(_usable(queries, id_column, vector_column), index.codebook)), []
     while radius < CODE_BITS:
         found = checkpoint(_search_within(index, asked, neighbours, radius))
@@ -190,6 +203,17 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     )
 
 
+def _without_idle_copies(index: VectorIndex, neighbours: int) -> VectorIndex:
+    """An index with the same answers, in which a crowd of equal vectors does not meet all its own queries.
+
+    Ties go to the smaller id, so no answer holds any but the first ``neighbours`` copies other than the query.
+    """
+    if index.layout.most_parts <= _ORDINARY_PARTS:
+        return index
+    rows = checkpoint(first_rows(index.rows, ["code", "vector"], ["id"], neighbours + 1, "copy").drop("copy"))
+    return replace(index, rows=rows, layout=Layout.of(rows, index.layout.prefix_bits, index.layout.shard_bytes))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, dimensions)
 
@@ -245,13 +269,13 @@ def _in_each_table(rows: DataFrame, prefix_bits: int) -> DataFrame:
 
 def _routed(index: VectorIndex, asked: DataFrame, radius: int) -> DataFrame:
     """Each query with every ``part`` of the shards that it probes, and those shards' rows with their own part."""
-    masks = (",".join(map(str, _flips(index.prefix_bits, _allowance(radius, table)))) for table in range(SUBSTRINGS))
+    prefix_bits, size = index.layout.prefix_bits, index.layout.total_parts * NARROW_ROW_BYTES
+    masks = (",".join(map(str, _flips(prefix_bits, _allowance(radius, table)))) for table in range(SUBSTRINGS))
     flips = ", ".join(f"CAST(array_remove(split('{own}', ','), '') AS ARRAY<BIGINT>)" for own in masks)
-    probes = _in_each_table(asked, index.prefix_bits).selectExpr("*", f"explode(array({flips})[table]) AS flip")
-    size = index.total_parts * NARROW_ROW_BYTES
-    probes = lookup(probes.withColumn("prefix", F.expr("prefix ^ flip")), index.shards, _SHARD, "inner", size)
+    probes = _in_each_table(asked, prefix_bits).selectExpr("*", f"explode(array({flips})[table]) AS flip")
+    probes = lookup(probes.withColumn("prefix", F.expr("prefix ^ flip")), index.layout.shards, _SHARD, "inner", size)
     probed = probes.select(*_SHARD, "parts").distinct()
-    rows = lookup(_in_each_table(index.rows, index.prefix_bits), probed, _SHARD, "inner", size)
+    rows = lookup(_in_each_table(index.rows, prefix_bits), probed, _SHARD, "inner", size)
     return rows.selectExpr(*_SHARD, "pmod(hash(id), parts) AS part", "false AS asks", *index.rows.columns).union(
         probes.selectExpr(*_SHARD, "explode(sequence(0, parts - 1))", "true", *index.rows.columns)
     )
@@ -269,7 +293,7 @@ def _search_within(index: VectorIndex, asked: DataFrame, neighbours: int, radius
                 elif part:
                     yield from (_nearest(*part, _unpacked(rows, length), neighbours, radius) for rows in own)
 
-    prefix_bits, partitions = index.prefix_bits, min(2 * index.total_parts + 1, _MAX_PARTITIONS)
+    prefix_bits, partitions = index.layout.prefix_bits, min(2 * index.layout.total_parts + 1, _MAX_PARTITIONS)
     found = (
         _routed(index, asked, radius)
         .repartition(partitions, *_SHARD, "part")

@@ -52,6 +52,18 @@ def test_a_search_over_many_shards_against_brute_force(spark, monkeypatch):
     assert measure_recall(index, queries) >= 0.9
 
 
+def test_a_crowd_of_equal_vectors_is_answered_exactly_without_meeting_all_its_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_PARTITIONS", 4)
+    points = np.random.default_rng(3).standard_normal((3000, 8))
+    points[100:] = points[0]
+    rows, routed = vectors(spark, enumerate(points.tolist())).coalesce(2), neighbours._routed
+    index, shuffled = build_index(rows, sample_size=300, shard_bytes=300_000), []
+    monkeypatch.setattr(neighbours, "_routed", lambda *arguments: shuffled.append(routed(*arguments)) or shuffled[0])
+    found = sorted(search(index, rows.where("vec_id % 50 = 0"), radius=CODE_BITS).collect())
+    assert [row.neighbour_id for row in found] == [n for query in range(0, 3000, 50) for _, n in nearest(points, query)]
+    assert index.rows.count() == 3000 and shuffled[0].where("NOT asks").count() == 4 * (99 + 11)
+
+
 def test_a_radius_that_holds_too_few_rows_is_widened_for_those_queries_only(spark):
     points = np.random.default_rng(2).standard_normal((60, 24))
     points[40:] = points[0]
