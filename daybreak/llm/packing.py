@@ -107,7 +107,7 @@ def _chunks(texts: DataFrame, definition: str, ending: np.ndarray, length: int)
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in gathered(batches, _ENCODED_AT_ONCE):
-            encoded, chunks = worker_encoder(shared.value, ending.dtype.str).encode(batch["text"]), []
+            encoded, chunks = worker_encoder(shared, ending.dtype.str).encode(batch["text"]), []
             for row, draw in enumerate(batch["draw"].to_pylist()):
                 ids, copy = encoded[row].as_py() + ending.tobytes(), seen[draw] and (task << 32) + seen[draw]
                 seen[draw] += 1

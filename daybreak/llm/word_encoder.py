@@ -2,26 +2,33 @@
 
 Most of the library's time goes into normalising and splitting words that it has seen before. If a tokenizer
 marks word ends and ignores case and white space, a text's ids are those of its words one after another. So
-Arrow finds the distinct words of many texts, and the library encodes only those. Any other tokenizer, or one
-that fails a probe of these rules, is given whole texts.
+Arrow finds the distinct words of many texts, and the library encodes only those that are new. Any other
+tokenizer, or one that fails a probe of these rules, is given whole texts.
 """
 
 import os
-from collections.abc import Callable
+import string
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from tokenizers import Tokenizer, pre_tokenizers
 
 from daybreak.llm.arrays import offsets_of
 from daybreak.llm.tasks import slices
 
 # Lower-case Latin, Greek and Cyrillic letters, which Unicode composition and lower-casing leave as they are.
-_PLAIN_WORD = "^[a-zß-öø-ÿα-ωа-я]+$"
-_PROBES = ["", " The  THE,\tthe.\nit's 42nd... (a-b)!? Über straße, été ΟΔΟΣ λόγος да  語 x y "]
+_LETTERS = "a-zß-öø-ÿα-ωа-я"
+# ASCII punctuation, but for the marks that begin contractions and special tokens.
+_MARKS = r"!-&(-/:;=-@\[-`{-~"
+_ORDINARY_WORD = f"^[A-Z0-9{_LETTERS}{_MARKS}]+$"
+_PLAIN_PIECE = f"^(?:[{_LETTERS}]+|[0-9]|[{_MARKS}]+)$"
+_PROBES = ["", " The  THE,\tthe.\nit's 42nd... (a-b)!? Über straße, été ΟΔΟΣ λόγος да  語 x\xa0y ", string.printable]
+# A worker keeps the ids of the first pieces that it meets, in some 30 MB.
+_REMEMBERED_PIECES = 1_000_000
 # The library needs some hundred times a text's size while it works on it.
 _BYTES_PER_CALL = 1 << 16
 _WORDS_PER_LINE = 256
@@ -34,6 +41,7 @@ class WordEncoder:
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), np.dtype(id_type)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._pieces, self._ids_of_pieces = pa.array([], pa.string()), pa.array([], pa.large_binary())
         self.by_words = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             vocabulary = self._tokenizer.get_vocab()
@@ -42,23 +50,29 @@ class WordEncoder:
             self._for_plain_words.pre_tokenizer = pre_tokenizers.Sequence(
                 [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
             )
-            self.by_words = self._encode_by_words(pa.array(_PROBES)) == self._encode_whole(pa.array(_PROBES))
+            probes = pa.array(_PROBES + [f"a{token}b" for token in self._tokenizer.get_added_tokens_decoder().values()])
+            self.by_words = self._encode_by_words(probes) == self._encode_whole(probes)
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each of the non-null ``texts``, as the bytes of an array of ``id_type``."""
         return self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
 
     def _encode_by_words(self, texts: pa.Array) -> pa.LargeBinaryArray:
-        return _from_distinct_parts(texts, self._encode_words)
+        words = pc.ascii_split_whitespace(texts)
+        distinct = words.values.dictionary_encode()
+        return _joined(self._encode_words(distinct.dictionary.cast(pa.string())).take(distinct.indices), words.offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
-        """Capitals and closing punctuation make many words out of one, so they are taken off first."""
-        ordinary = pc.match_substring_regex(words, "^[A-Za-zß-öø-ÿ]+[.,]?$")
-        simpler = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
-        return _from_distinct_parts(pc.if_else(ordinary, simpler, words), self._encode_distinct)
-
-    def _encode_distinct(self, words: pa.Array) -> pa.LargeBinaryArray:
-        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        """Capitals, digits and punctuation make many words out of few pieces, so the words are taken apart first."""
+        spaced = pc.replace_substring_regex(pc.ascii_lower(words), f"[0-9]|[{_MARKS}]+", r" \0 ")
+        pieces = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(words, _ORDINARY_WORD), spaced, words))
+        known, distinct = len(self._pieces), pa.concat_arrays([self._pieces, pieces.values]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids_of_pieces, self._encode_pieces(distinct.dictionary[known:])])
+        self._pieces, self._ids_of_pieces = distinct.dictionary[:_REMEMBERED_PIECES], ids[:_REMEMBERED_PIECES]
+        return _joined(ids.take(distinct.indices[known:]), pieces.offsets)
+
+    def _encode_pieces(self, words: pa.Array) -> pa.LargeBinaryArray:
+        plain = pc.match_substring_regex(words, _PLAIN_PIECE).to_numpy(zero_copy_only=False)
         encoded = pa.concat_arrays([self._encode_plain(words.filter(plain)), self._encode_whole(words.filter(~plain))])
         return encoded.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
 
@@ -83,18 +97,16 @@ class WordEncoder:
 
 
 @lru_cache(1)
-def worker_encoder(definition: str, id_type: str) -> WordEncoder:
-    """An encoder that a Python worker keeps from task to task. A task has one core, so it starts no threads."""
+def worker_encoder(definition: Broadcast, id_type: str) -> WordEncoder:
+    """An encoder that a Python worker keeps for the tasks of one job. A task has one core, so it starts no threads."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(definition, id_type)
+    return WordEncoder(definition.value, id_type)
 
 
-def _from_distinct_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.LargeBinaryArray]) -> pa.LargeBinaryArray:
-    """Split ``texts`` at white space, ``encode`` each distinct part, and join the results text by text."""
-    parts = pc.ascii_split_whitespace(texts)
-    distinct = parts.values.dictionary_encode()
-    _, offsets, content = encode(distinct.dictionary).take(distinct.indices).buffers()
-    return _as_binary(np.frombuffer(content, np.uint8), np.frombuffer(offsets, np.int64)[parts.offsets.to_numpy()])
+def _joined(encoded: pa.LargeBinaryArray, bounds: pa.Array) -> pa.LargeBinaryArray:
+    """The ``encoded`` parts from each of ``bounds`` to the next, end to end."""
+    _, offsets, content = encoded.buffers()
+    return _as_binary(np.frombuffer(content, np.uint8), np.frombuffer(offsets, np.int64)[bounds.to_numpy()])
 
 
 def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:

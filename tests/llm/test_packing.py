@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from daybreak.llm import jobs
+from daybreak.llm import jobs, word_encoder
 from daybreak.llm.differencing import Piece, fill_windows, partition
 from daybreak.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents
 from daybreak.llm.word_encoder import WordEncoder
@@ -21,7 +21,7 @@ from tests.llm.corpora import documents, prose, with_clashing_columns
 FRAGMENTS = [
     "the", "The", "ÜBER", "straße", "été", "é", "ΟΔΟΣ", "λογος", "да", "İ", "語", "😀", "42", "'s", "'LL", ".", ",",
     "...", "-", " ", " ", "\n", "\t", "\x0b", "\x1c", "\x00", "\x85", " ", " ", "<|endoftext|>", "<|ENDOFTEXT|>",
-    "</w>",
+    "</w>", "$$$", "_", "\\", "~", "@x.7", "'", "<", "\x7f",
 ]
 
 
@@ -70,6 +70,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_library(encoder, ids_of, tex
     assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
+def test_an_encoder_whose_memory_is_full_gives_the_same_ids(ids_of, monkeypatch):
+    monkeypatch.setattr(word_encoder, "_REMEMBERED_PIECES", 100)
+    forgetful = WordEncoder(definition(), "<u2")
+    for text in (prose(300, seed) for seed in (1, 2, 1)):
+        assert np.frombuffer(forgetful.encode(pa.array([text]))[0].as_py(), "<u2").tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_is_given_whole_texts():
     other, text = definition("byte_bpe_50k.json"), "Two  words,\nand more"
     (encoded,) = WordEncoder(other, "<u4").encode(pa.array([text])).to_pylist()
