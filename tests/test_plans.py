@@ -29,14 +29,7 @@ from daybreak.sources.tables import read_table, table_path
 from tests import line_by_line
 from tests.building import MON, TUE, pool, position, read_data, whole_delivery
 from tests.comparing import assert_as_stated, assert_same_rows, rows_of
-from tests.sessions import configured
-
-NOTHING_IS_SMALL = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+from tests.sessions import NOTHING_IS_SMALL, configured
 
 
 def final_plan(frame) -> str:
