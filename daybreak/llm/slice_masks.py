@@ -9,6 +9,8 @@ once the radius reaches the best distance found, no nearer or tying entry can li
 import numpy as np
 
 _POINTS_AT_ONCE = 512
+# Few enough for their differences to stay in the processor's cache.
+_PAIRS_AT_ONCE = 2048
 _UNMEASURED = np.iinfo(np.int64).max
 
 
@@ -44,20 +46,30 @@ class SliceMasks:
 
     def _measure_candidates(self, points: np.ndarray) -> np.ndarray:
         """Squared distances by point and entry, left ``_UNMEASURED`` where the masks rule the entry out."""
-        measured = np.full((len(points), len(self._entries)), _UNMEASURED)
-        pending, radii, seen = np.arange(len(points)), np.full(len(points), self._initial_radius), np.uint64(0)
+        candidates = np.zeros((len(points), self._prefixes.shape[2]), "<u8")
+        measured = np.full((len(points), 64 * candidates.shape[1]), _UNMEASURED)
+        pending, radii = np.arange(len(points)), np.full(len(points), self._initial_radius)
         while len(pending):
-            masks = self.within(points[pending], radii)
-            places, entries = np.unpackbits((masks & ~seen).view(np.uint8), axis=1, bitorder="little").nonzero()
-            gaps = points.take(pending[places], axis=0) - self._entries.take(entries, axis=0)
-            measured[pending[places], entries] = np.einsum("ij,ij->i", gaps, gaps)
+            earlier = candidates.copy()
+            candidates[pending] = self.within(points[pending], radii)
+            self._measure(points, candidates ^ earlier, measured)
 
-            best = measured[pending].min(axis=1)
+            best = measured.min(axis=1)[pending]
             needed = np.where(best == _UNMEASURED, 2 * radii, np.sqrt(best).astype(np.int64) + 1)
             unproven = needed > radii
-            pending, radii, seen = pending[unproven], needed[unproven], masks[unproven]
+            pending, radii = pending[unproven], needed[unproven]
         return measured
 
+    def _measure(self, points: np.ndarray, masks: np.ndarray, measured: np.ndarray) -> None:
+        """Fill in the cells of ``measured`` whose bits are set in ``masks``."""
+        wanted = np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little").view(bool))
+        for start in range(0, len(wanted), _PAIRS_AT_ONCE):
+            cells = wanted[start : start + _PAIRS_AT_ONCE]
+            rows = cells // measured.shape[1]
+            gaps = points.take(rows, axis=0)
+            gaps -= self._entries.take(cells - rows * measured.shape[1], axis=0)
+            measured.put(cells, np.einsum("ij,ij->i", gaps, gaps))
+
 
 def _usual_spacing(entries: np.ndarray) -> int:
     """The radius at which the cubes around half of the distinct entries reach another one; at least 1."""
