@@ -26,11 +26,12 @@ LEETSPEAK = {
 INNER_ONLY = "!|*"
 SEPARATORS = ".-_"
 
-# Channel costs, in nats like those of the language model. A separator is free either way, as a word gap or as
-# nothing, so the language model alone decides where words end.
+# Channel costs, in nats like those of the language model. A mark between letters is likelier to be a word gap
+# than nothing. A space between single letters is free either way, so there the language model alone finds the words.
 LETTER_FOR_SYMBOL = 1.0
 SYMBOL_AS_ITSELF = 3.0
 REPEAT_DROPPED = 1.5
+MARK_DROPPED = 2.0
 
 _LETTER_CLASSES = 10
 _LATTICES_AT_ONCE = 1024
@@ -113,9 +114,10 @@ def _lattice(codes: np.ndarray, doubts: _Doubts) -> tuple[np.ndarray, np.ndarray
     """Each character's readings (itself, nothing, letters) and their channel costs, infinite if ruled out."""
     letters = _READINGS[np.minimum(codes, _ASCII_END)]
     readings = np.column_stack([codes, np.full_like(codes, _NOTHING), letters])
+    inserted = np.where(codes == SPACE, 0.0, MARK_DROPPED)
     costs = np.column_stack([
         np.where(doubts.symbol, SYMBOL_AS_ITSELF, 0.0),
-        np.select([doubts.separator & ~doubts.symbol, doubts.separator | doubts.repeat], [0.0, REPEAT_DROPPED], np.inf),
+        np.select([doubts.separator, doubts.repeat], [inserted, REPEAT_DROPPED], np.inf),
         np.where(doubts.symbol[:, None] & (letters > 0), LETTER_FOR_SYMBOL, np.inf),
     ])
     return readings, costs

@@ -1,14 +1,17 @@
 """Toxicity scores for texts whose disguises have been undone by :mod:`~daybreak.llm.deobfuscation`.
 
-The character model behind the decoding is counted on the whole corpus, without labels. The score is a
-sparse logistic regression on *cues*: words and word beginnings that are much more frequent in toxic texts.
-A text scores as its worst window of words, and cue weights are never negative, so no amount of friendly
-wording around an insult can make up for it.
+The score is a sparse logistic regression on *cues*: words and word beginnings that are much more frequent in
+toxic texts. A text scores as its worst window of words, and cue weights are never negative, so no amount of
+friendly wording around an insult can make up for it.
+
+The character model behind the decoding is counted on the whole corpus. Insults are rare there, but they are what
+people disguise, so the words among the cues are then added with as much weight as all of the corpus has.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,9 @@ from daybreak.llm.columns import column, text_or_empty
 from daybreak.llm.deobfuscation import restore, spelling_alphabet
 from daybreak.llm.sampling import bounded_sample
 from daybreak.llm.tasks import annotate, slices
-from daybreak.operators.frames import stack
-from daybreak.sources.scratch import checkpoint, checkpoint_measuring
+from daybreak.operators.frames import small_frame, stack
+from daybreak.session import side_by_side
+from daybreak.sources.scratch import checkpoint_measuring
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
@@ -41,6 +45,7 @@ _MAX_BIAS = -0.1
 # Weights are multiples of this, so that their running sums are exact, whichever texts share a batch.
 _WEIGHT_STEP = 2.0**-20
 _L1_PENALTY, _L2_PENALTY, _STEPS = 0.05, 0.01, 1000
+_REPEATS = 8
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,8 @@ def fit_toxicity_model(
     classes occur there are no cues. A text without a cue always scores below ``THRESHOLD``.
     """
     texts = docs.select(column(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    counts = checkpoint(char_model.count_ngrams(texts.withColumn("label", F.lit("corpus")), spelling_alphabet))
+    counts = char_model.count_ngrams(texts.withColumn("label", F.lit("corpus")), spelling_alphabet)
+    counts, characters = checkpoint_measuring(counts, "sum(count)")
     spelling = char_model.estimate_models(counts).load().get("corpus")
 
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("boolean").alias("toxic"))
@@ -88,8 +94,10 @@ def fit_toxicity_model(
     examples, toxic, clean = checkpoint_measuring(restored, "count_if(toxic)", "count_if(NOT toxic)")
     if not (toxic and clean):
         return ToxicityModel(spelling, pa.array([], pa.string()), np.zeros(0), -math.log(clean + 2))
-    cues, log_lifts = _select_cues(examples, toxic / (toxic + clean))
-    weights, bias = _fit_regression(examples, cues, log_lifts)
+    chosen = _select_cues(examples, toxic / (toxic + clean))
+    cues, log_lifts = pa.array(chosen["stem"].to_pylist(), pa.string()), _in_steps(chosen["log_lift"].to_numpy())
+    fits = [partial(_fit_regression, examples, cues, log_lifts), partial(_expecting_cues, counts, characters, chosen)]
+    (weights, bias), spelling = side_by_side(docs.sparkSession, fits)
     kept = weights > 0
     return ToxicityModel(spelling, cues.filter(kept), weights[kept], min(bias - sampling_bias, _MAX_BIAS))
 
@@ -177,8 +185,8 @@ def _sample_classes(marks: DataFrame, per_class: int) -> tuple[DataFrame, float]
     return sample, math.log(toxic_rate / clean_rate)
 
 
-def _select_cues(examples: DataFrame, toxic_share: float) -> tuple[pa.Array, np.ndarray]:
-    """The stems that significantly more toxic texts have than their share suggests, with the logs of their lifts.
+def _select_cues(examples: DataFrame, toxic_share: float) -> pa.Table:
+    """Each ``stem`` that significantly more toxic texts have than their share suggests: how many, and its ``log_lift``.
 
     Counting texts, not occurrences, keeps one text that repeats a harmless word from making it a cue.
     """
@@ -193,16 +201,29 @@ def _select_cues(examples: DataFrame, toxic_share: float) -> tuple[pa.Array, np.
     shares = {"in_toxic": toxic_share, "in_clean": 1 - toxic_share}
     terms = (f"nvl({n} * ln({n} / ((in_toxic + in_clean) * {share}D)), 0)" for n, share in shares.items())
     toxic_rate, clean_rate = (f"{n} / {share}D" for n, share in shares.items())
-    chosen = (
+    return (
         examples.mapInArrow(tally, "stem string, texts long, toxic boolean")
         .groupBy("stem")
         .agg(F.expr("sum(IF(toxic, texts, 0)) AS in_toxic"), F.expr("sum(IF(toxic, 0, texts)) AS in_clean"))
         .where(f"{toxic_rate} > {MIN_LIFT} * {clean_rate} AND 2 * ({' + '.join(terms)}) > {MIN_SIGNIFICANCE}")
-        .selectExpr("stem", f"ln(({toxic_rate} + 1) / ({clean_rate} + 1)) AS log_lift")
+        .selectExpr("stem", "in_toxic", f"ln(({toxic_rate} + 1) / ({clean_rate} + 1)) AS log_lift")
         .toArrow()
         .sort_by("stem")
     )
-    return pa.array(chosen["stem"].to_pylist(), pa.string()), _in_steps(chosen["log_lift"].to_numpy())
+
+
+def _expecting_cues(counts: DataFrame, characters: int | None, cues: pa.Table) -> CharModel | None:
+    """The model of a corpus with these n-gram ``counts``, followed by as many ``characters`` of toxic words."""
+    # A word is said several times in a row, so that the model also learns the step into it from a word's end.
+    phrases = {cue["stem"] * _REPEATS: cue["in_toxic"] for cue in cues.to_pylist() if cue["stem"].endswith(" ")}
+    size = sum(len(phrase) * texts for phrase, texts in phrases.items())
+    # Each phrase is counted once, under a label that says how often it is to count.
+    weighted = ((str(math.ceil(texts * characters / size)), phrase) for phrase, texts in phrases.items())
+    added = char_model.count_ngrams(
+        small_frame(counts.sparkSession, weighted, "label string, text string"), spelling_alphabet
+    ).selectExpr("'corpus' AS label", "gram", "count * bigint(label) AS count")
+    both = counts.union(added).groupBy("label", "gram").agg(F.sum("count").alias("count"))
+    return char_model.estimate_models(both).load().get("corpus")
 
 
 def _fit_regression(examples: DataFrame, cues: pa.Array, guessed_weights: np.ndarray) -> tuple[np.ndarray, float]:

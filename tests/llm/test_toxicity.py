@@ -12,7 +12,7 @@ import pytest
 from daybreak.llm import deobfuscation, jobs
 from daybreak.llm.arrays import code_points
 from daybreak.llm.toxicity import STEM_LENGTHS, WINDOW_WORDS, drop_toxic, fit_toxicity_model, score_toxicity
-from tests.llm.corpora import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import documents, keeps_clashing_columns, prose, with_clashing_columns
 
 INSULTS = ["idiot", "stupid", "loser", "moron"]
 DISGUISES = {
