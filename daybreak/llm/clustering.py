@@ -28,10 +28,17 @@ class Clustering:
     scale: int
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """Each ``cluster`` with the integer components of its ``centroid``."""
+        """Each ``cluster`` with the integer components of its ``centroid``, and the ``scale``."""
         numbers = np.arange(len(self.centroids), dtype=np.int32)
         centroids = pa.array(self.centroids.tolist(), pa.list_(pa.int64()))
-        return spark.createDataFrame(pa.table({"cluster": numbers, "centroid": centroids}))
+        rows = spark.createDataFrame(pa.table({"cluster": numbers, "centroid": centroids}))
+        return rows.withColumn("scale", F.lit(self.scale))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Clustering":
+        """The clustering that :meth:`table` was made from, which must not have been empty."""
+        rows = table.toArrow().sort_by("cluster").to_pydict()
+        return cls(np.array(rows["centroid"]), rows["scale"][0])
 
 
 def fit_clusters(
@@ -50,6 +57,7 @@ def fit_clusters(
     Only vectors of exactly ``dimensions`` finite, non-null components take part. Repeated rows count each time;
     null ids come last, and equal ids are ordered by vector. With fewer vectors there are fewer centroids, and
     none for an empty table. A centroid without vectors, such as the second of two equal ones, stays where it is.
+    Components so large that a squared distance would not fit 64 bits at this ``scale`` are refused.
     """
     lloyd.require_broadcastable(8 * clusters * (dimensions + _TREE_NUMBERS_PER_CENTROID), "the centroids")
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), column(id_column).cast("string")), 256)
@@ -64,7 +72,8 @@ def assign_clusters(vectors: DataFrame, clustering: Clustering, *, vector_column
     """Add each vector's nearest ``cluster`` and its squared ``distance`` on the grid. Ties go to the lower cluster.
 
     Rows whose vector is null, has a null or non-finite component, or is not as long as the centroids are left
-    out; equal vectors get equal results. If there is no centroid, any other row fails the job.
+    out; equal vectors get equal results. If there is no centroid, any other row fails the job. An empty table
+    gives an empty result. Input columns of these two names are replaced.
     """
     (clusters, dimensions), scale = clustering.centroids.shape, clustering.scale
     shared = vectors.sparkSession.sparkContext.broadcast(VantageTree(clustering.centroids))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.llm import lloyd
@@ -30,6 +30,20 @@ class Quantiser:
     codebooks: np.ndarray
     scale: int
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The ``components`` of each ``part`` and ``entry``, with the ``scale``, to be stored beside the codes."""
+        parts, entries = np.indices(self.codebooks.shape[:2], np.int32).reshape(2, -1)
+        components = pa.array(self.codebooks[parts, entries].tolist(), pa.list_(pa.int64()))
+        rows = spark.createDataFrame(pa.table({"part": parts, "entry": entries, "components": components}))
+        return rows.withColumn("scale", F.lit(self.scale))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Quantiser":
+        """The quantiser that :meth:`table` was made from, which must not have been empty."""
+        rows = table.toArrow().sort_by([("part", "ascending"), ("entry", "ascending")]).to_pydict()
+        shape = rows["part"][-1] + 1, rows["entry"][-1] + 1, -1
+        return cls(np.array(rows["components"]).reshape(shape), rows["scale"][0])
+
 
 def fit_quantiser(
     vectors: DataFrame,
@@ -46,6 +60,7 @@ def fit_quantiser(
     A vector that is null or has a null or non-finite component takes no part. Repeated rows count each time;
     null ids come last, and equal ids are ordered by vector. With fewer vectors there are fewer entries, and none
     for an empty table. Vectors are padded with zeros to the longest length, rounded up to a multiple of ``parts``.
+    Components so large that a squared distance would not fit 64 bits at this ``scale`` are refused.
     """
     if not 0 < entries <= MAX_ENTRIES:
         raise ValueError(f"a code byte can name 1 to {MAX_ENTRIES} entries, not {entries}")
@@ -62,6 +77,7 @@ def compress(vectors: DataFrame, quantiser: Quantiser, *, vector_column: str = "
 
     Rows whose vector is null or has a null or non-finite component are left out; equal vectors get equal codes.
     A vector that is longer than the codebooks cover, or any vector if they are empty, fails the job.
+    An empty table gives an empty result. Input columns of these two names are replaced.
     """
     (parts, entries, width), scale = quantiser.codebooks.shape, quantiser.scale
     shared = vectors.sparkSession.sparkContext.broadcast([SliceMasks(book) for book in quantiser.codebooks if entries])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from daybreak.llm import jobs, vantage_tree
-from daybreak.llm.clustering import assign_clusters, fit_clusters
+from daybreak.llm.clustering import Clustering, assign_clusters, fit_clusters
 from daybreak.llm.vantage_tree import VantageTree
 from tests.llm import plain_lloyd
 from tests.llm.corpora import data_folder, keeps_clashing_columns, with_clashing_columns
@@ -66,3 +66,9 @@ def test_few_and_repeated_vectors(spark):
 def test_centroids_too_large_to_broadcast_are_refused(spark):
     with pytest.raises(ValueError, match="broadcast"):
         fit_clusters(embeddings(spark, []), clusters=10**6, dimensions=1024)
+
+
+def test_stored_centroids_assign_new_vectors(spark, tmp_path):
+    Clustering(np.array([[8, 0], [0, 8], [-8, -8]]), 8).table(spark).write.parquet(str(tmp_path / "model"))
+    stored = Clustering.from_table(spark.read.parquet(str(tmp_path / "model")))
+    assert assign_clusters(embeddings(spark, [(1, [0.25, 1.0], None)]), stored).first()[-2:] == (1, 4)

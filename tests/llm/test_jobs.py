@@ -29,10 +29,13 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("job", [jobs.exact_copies, jobs.near_duplicate_groups])
+@pytest.mark.parametrize(
+    "job", [jobs.exact_copies, jobs.near_duplicate_groups, jobs.embedding_codes, jobs.embedding_clusters]
+)
 def test_a_job_returns_what_its_statement_says(spark, sample_dir, job):
     database = duckdb.connect()
-    database.read_parquet(f"{sample_dir('sf0.01')}/documents.parquet").create_view("documents")
+    for table in ("documents", "embeddings"):
+        database.read_parquet(f"{sample_dir('sf0.01')}/{table}.parquet").create_view(table)
     expected = database.sql(statement(job.__name__))
     result = job(spark, sample_dir("sf0.01"))
     assert result.columns == expected.columns

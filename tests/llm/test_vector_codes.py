@@ -6,7 +6,7 @@ from pyspark.errors import PythonException
 
 from daybreak.llm import jobs
 from daybreak.llm.slice_masks import SliceMasks
-from daybreak.llm.vector_codes import compress, decompress, fit_quantiser
+from daybreak.llm.vector_codes import Quantiser, compress, decompress, fit_quantiser
 from tests.llm import plain_lloyd
 from tests.llm.corpora import data_folder, with_clashing_columns
 from tests.llm.plain_lloyd import embeddings
@@ -65,3 +65,10 @@ def test_short_vectors_and_repeated_rows_round_trip_to_within_a_grid_step(spark)
 def test_vectors_too_large_for_exact_distances_are_refused(spark):
     with pytest.raises(OverflowError, match="smaller scale"):
         fit_quantiser(embeddings(spark, [(1, [1e30] * 4, None)]))
+
+
+def test_a_quantiser_survives_being_stored(spark, tmp_path):
+    codebooks = np.random.default_rng(0).integers(-999, 999, (3, 5, 2))
+    Quantiser(codebooks, 512).table(spark).repartition(3).write.parquet(str(tmp_path / "model"))
+    stored = Quantiser.from_table(spark.read.parquet(str(tmp_path / "model")))
+    assert (stored.codebooks.tolist(), stored.scale) == (codebooks.tolist(), 512)
