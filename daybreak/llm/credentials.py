@@ -97,6 +97,7 @@ def scan_secrets(
 
     No scope crosses a document, so the join runs inside the scan and nothing is shuffled. Repeated rows
     get equal results, a null or empty text has no entries, and an empty table gives an empty result.
+    An input column named ``secrets`` is replaced.
     """
 
     def scan(texts: pa.Array) -> list[list]:

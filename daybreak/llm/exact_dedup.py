@@ -35,7 +35,7 @@ def find_copies(
 
     A null text equals the empty one. Exactly one row of each group is ``kept``, also where several
     have the largest id; a null id counts as the smallest. Ids need not be unique, and texts of any
-    length are compared whole. An empty table gives an empty result.
+    length are compared whole. An empty table gives an empty result. Input columns of these three names are replaced.
     """
     active = docs.select(
         F.struct(*(column(name) for name in docs.columns if name != text_column)).alias("others"),

@@ -113,7 +113,8 @@ def scan_licenses(
     ``score`` is 0 without a match and nears 1 as the longest matched wording grows.
 
     Rows are scanned one by one, so repeated rows get equal results and only the text matters. A null
-    or empty text has no words and no matches. An empty table gives an empty result.
+    or empty text has no words and no matches. An empty table gives an empty result. Input columns of these
+    three names are replaced, so rename the ``score`` of another operator first if it is to stay.
     """
     templates = standard_templates() if templates is None else list(templates)
     vocabulary = frozenset().union(*(template.vocabulary for template in templates))

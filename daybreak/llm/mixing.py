@@ -38,7 +38,7 @@ def mix_sources(
     Null is a source like any other, and a null or empty text has size 0. A source without words or
     without a positive weight is not taken. Rows with the same id and text count as one document in
     the sample and get the same ``copies``. If the caps leave part of the budget unspent, every source
-    stops at its cap. An empty table gives an empty result.
+    stops at its cap. An empty table gives an empty result. Input columns of these four names are replaced.
     """
     if max_epochs < 1 or budget_share < 0:
         raise ValueError("max_epochs must be at least 1, and budget_share must not be negative")
@@ -64,7 +64,10 @@ def mix_sources(
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`mix_sources` as often as ``copies`` says, numbered by ``epoch`` from 0."""
+    """The mix itself: each row of :func:`mix_sources` as often as ``copies`` says, numbered by ``epoch`` from 0.
+
+    A row with null ``copies`` is not taken, and an input column named ``epoch`` is replaced.
+    """
     return mixed.where("copies > 0").withColumn("epoch", F.expr("explode(sequence(0, copies - 1))"))
 
 

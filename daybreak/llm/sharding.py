@@ -32,7 +32,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0, id_colum
 
     The same seed and the same input partitions give the same result. Every row gets a place of its
     own, whatever it holds: nulls, repeated rows and equal ids are spread like any others. With fewer
-    rows than shards the last shards stay empty, and an empty table gives an empty result.
+    rows than shards the last shards stay empty, and an empty table gives an empty result. Input columns
+    of these two names are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -38,7 +38,8 @@ def encode_texts(docs: DataFrame, transducer: PieceTransducer, *, text_column: s
     ``round_trip`` tells whether the ids decode to the very same text. The normaliser can prevent that:
     it reads U+2581 as a space, and some models squeeze spaces or map characters. So can ``<unk>``, in a
     model without byte fallback. A null text counts as empty and has no ids. Repeated rows get equal
-    results, and an empty table gives an empty result. Nothing is shuffled.
+    results, and an empty table gives an empty result. Input columns of these three names are replaced.
+    Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(transducer)
 
@@ -51,7 +52,7 @@ def encode_texts(docs: DataFrame, transducer: PieceTransducer, *, text_column: s
 
 
 def decode_ids(rows: DataFrame, transducer: PieceTransducer, *, ids_column: str = "token_ids") -> DataFrame:
-    """Add ``decoded_text``.
+    """Add ``decoded_text``, in place of any input column of that name.
 
     A null or empty list gives the empty text. Control ids give nothing, null and unknown ids read like
     ``<unk>``, and bytes that are not UTF-8 become U+FFFD.

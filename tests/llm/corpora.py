@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,13 @@ def data_folder(folder, **tables: DataFrame) -> str:
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def seeded_hash(seed: int, *values: int | str | None) -> int:
+    """Spark's ``xxhash64(seed, ...)`` of longs and strings, as an unsigned number."""
+    found = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), 42)
+    for value in values:
+        if value is not None:
+            content = value.encode() if isinstance(value, str) else value.to_bytes(8, "little")
+            found = xxhash.xxh64_intdigest(content, found)
+    return found

@@ -3,9 +3,10 @@
 import hashlib
 import random
 import re
+from itertools import combinations
 
 from daybreak.llm import jobs
-from daybreak.llm.credentials import scan_secrets
+from daybreak.llm.credentials import RULES, SECRET, scan_secrets
 from tests.llm.corpora import by_id, data_folder, documents, keeps_clashing_columns, with_clashing_columns
 
 ACCESS_ID = "AKIA" + "EXAMPLE2" * 2
@@ -65,3 +66,31 @@ def test_base_spans_equal_a_plain_search(spark, tmp_path):
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in spans] == spans
+
+
+def linked_pair_by_pair(text: str, reach: int) -> list[tuple]:
+    found = [(match, rule) for rule in RULES for match in re.finditer(rule.pattern, text, re.ASCII)]
+    found = sorted(((*match.span(), rule) for match, rule in found if rule.accepts(match)), key=lambda part: part[0])
+    partners = {
+        (start, end, rule): []
+        for place, (start, end, rule) in enumerate(found)
+        if rule.strong or rule.role != SECRET or all(end > earlier_end for _, earlier_end, _ in found[:place])
+    }
+    for first, second in combinations(partners, 2):
+        lines_between = text[first[0] : second[0]].split("\n")[1:-1]
+        same_scope = not any(line.strip() in ("", "[section]") for line in lines_between)
+        if same_scope and 0 <= second[0] - first[1] <= reach and [first[2].role, second[2].role].count(SECRET) == 1:
+            partners[first].append(second[0])
+            partners[second].append(first[0])
+    return [(rule.kind, start, end, own) for (start, end, rule), own in partners.items() if rule.strong or own]
+
+
+def test_the_interval_join_links_what_a_comparison_of_all_pairs_links(spark):
+    draw = random.Random(0)
+    parts = [ACCESS_ID, OPAQUE, "user=alice", "host=db.example", "pwd=abcd", "token=madeup", "https://example.com/"]
+    gaps = [" ", " ", ", ", "\n", "\n \n", "\n[section]\n", " 🙂 some words between "]
+    texts = ["".join(draw.choices(parts + gaps * 2, k=draw.randint(0, 30))) for _ in range(1500)]
+    rows = scan_secrets(documents(spark, enumerate(texts)), reach=25).collect()
+    found = [[(part.kind, *part[3:]) for part in row.secrets] for row in rows]
+    assert found == [linked_pair_by_pair(text, 25) for text in texts]
+    assert sum(not part.strong for row in rows for part in row.secrets) > 500

@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 
+from daybreak.llm import exact_dedup
 from daybreak.llm.exact_dedup import drop_copies, find_copies
 from tests.llm.corpora import by_id, documents, keeps_clashing_columns, with_clashing_columns
+from tests.sessions import NOTHING_IS_SMALL, configured
 
 
 def test_groups_equal_those_of_a_dictionary_over_many_passes(spark):
@@ -39,3 +41,12 @@ def test_exactly_one_row_stays_of_nulls_ties_and_repeats(spark):
         (text, "kept") for text in ("", "other", "same", "x")
     ]
     assert keeps_clashing_columns(found)
+
+
+def test_a_crowd_of_copies_is_shared_among_tasks(spark):
+    text = "IF(id % 3 = 0, 'crowd', string(id)) AS text"
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("struct(id) AS others", "id", text, "0L AS node", "0L AS tie_break")
+    with configured(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "40"}):
+        split = exact_dedup._split(rows, 0, 256).selectExpr("*", "spark_partition_id() AS task").toArrow().to_pydict()
+    tasks = Counter(task for task, size in zip(split["task"], split["group_size"]) if size == 30_000)
+    assert tasks.total() == 30_000 and max(tasks.values()) < 8_000

@@ -1,5 +1,6 @@
 import random
 import re
+from importlib.resources import files
 
 import pytest
 
@@ -71,3 +72,51 @@ def test_the_report_counts_base_places_in_odd_texts(spark, tmp_path):
         (2, 11, 3, 0, 6, "apache-2,cc-by-nc", "apache-2,cc-by-nc"),
         (3, 300_005, 1, 300_001, 300_001, "mit", "mit"),
     ]
+
+
+def spaced(text: str) -> str:
+    """Each word followed by one space."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    return "".join(f"{word} " for word in words)
+
+
+def pattern_and_example(markup: str, draw: random.Random) -> tuple[str, str]:
+    """A template as a regular expression on :func:`spaced` text, and one text that it accepts."""
+    pieces = []
+    for piece in re.split("(?s)(<<.*?>>)", markup):
+        if counted := re.search(r'match="\.\{(\d+),(\d+)\}"', piece):
+            least, most = map(int, counted.groups())
+            pieces.append((f"([^ ]+ ){{{least},{most}}}", " any " * draw.randint(least, most)))
+        elif listed := re.search('(?s)match="(.*)"', piece):
+            wordings = list(map(spaced, listed[1].split("|")))
+            pieces.append((f"({'|'.join(wordings)})", f" {draw.choice(wordings)}"))
+        elif piece.endswith("Optional>>"):
+            pieces.append(("(" if "begin" in piece else ")?", " "))
+        else:
+            pieces.append((spaced(piece), piece))
+    return tuple(map("".join, zip(*pieces)))
+
+
+def test_the_report_on_random_texts_equals_a_search_with_regular_expressions(spark, tmp_path):
+    draw, patterns, examples = random.Random(0), [], [*jobs.BASE_PHRASES.values(), "CC-BY", "é", "\n"] * 3
+    for path in sorted(files("daybreak.llm").joinpath("license_templates").iterdir()):
+        pattern, example = pattern_and_example(path.read_text(), draw)
+        patterns.append((path.name.partition(".")[0], pattern))
+        examples.append(example)
+
+    def perhaps_spoilt(text: str) -> str:
+        words = text.split(" ")
+        words[draw.randrange(len(words))] *= draw.choice([0, 1, 1, 2])
+        return " ".join(words)
+
+    texts = [". ".join(map(perhaps_spoilt, draw.choices(examples, k=draw.randint(0, 4)))) for _ in range(600)]
+    report = jobs.license_report(spark, data_folder(tmp_path, documents=documents(spark, enumerate(texts))))
+    for row, words in zip(sorted(report.collect()), map(spaced, texts), strict=True):
+        base = {
+            words.count(" ", 0, match.start()): label
+            for label, phrase in jobs.BASE_PHRASES.items()
+            for match in re.finditer(f"(?<![^ ]){phrase} ", words)
+        }
+        labels = {*base.values(), *(label for label, pattern in patterns if re.search(f"(?<![^ ]){pattern}", words))}
+        assert row[1:5] == (words.count(" "), len(base), min(base, default=None), max(base, default=None))
+        assert row[5:7] == (",".join(sorted(set(base.values()))), ",".join(sorted(labels)))

@@ -1,10 +1,12 @@
+import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
 from daybreak.llm import jobs
 from daybreak.llm.mixing import mix_sources, repeat_rows
-from tests.llm.corpora import data_folder, documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm.corpora import data_folder, documents, keeps_clashing_columns, seeded_hash, with_clashing_columns
 
 
 def sourced(spark, sizes: dict):
@@ -16,6 +18,40 @@ def weights(spark, by_source: dict):
     return spark.createDataFrame(list(by_source.items()), "source string, weight int")
 
 
+def plain_targets(sizes: Counter, by_source: dict, max_epochs: int) -> dict:
+    free, clamped = {source: by_source[source] for source in sizes if by_source.get(source)}, {}
+    while True:
+        left = sizes.total() - sum(clamped.values())
+        shares = {source: Fraction(left * weight, sum(free.values())) for source, weight in free.items()}
+        above = [source for source in free if shares[source] > max_epochs * sizes[source]]
+        if not above:
+            return dict.fromkeys(sizes, 0) | clamped | shares
+        clamped[above[0]] = max_epochs * sizes[above[0]]
+        del free[above[0]]
+
+
+@pytest.mark.parametrize("seed, max_epochs", [(1, 3), (2, 2)])
+def test_a_random_corpus_is_mixed_as_a_plain_version_mixes_it(spark, seed, max_epochs):
+    draw, sources, sizes = random.Random(seed), [None, *"abcdefghijk"], Counter()
+    by_source = {source: draw.randint(1, 5) for source in sources} | {"c": 0}
+    chosen = draw.choices(sources, [0.65**place for place in range(len(sources))], k=3000)
+    rows = [(number, "w " * draw.randint(0, 60) or None, None, source) for number, source in enumerate(chosen)]
+    for _, text, _, source in rows:
+        sizes[source] += len((text or "").split())
+    targets, expected = plain_targets(sizes, by_source, max_epochs), {}
+    assert 2 < sum(targets[source] == max_epochs * sizes[source] for source in sizes) < 10
+
+    left = {source: targets[source] % sizes[source] for source in sizes}
+    for number, text, _, source in sorted(rows, key=lambda row: seeded_hash(seed, *row[:2])):
+        size = len((text or "").split())
+        copies = targets[source] // sizes[source] + (size <= 2 * left[source])
+        left[source] -= size
+        expected[number] = size, sizes[source], pytest.approx(float(targets[source])), size * copies
+
+    mixed = mix_sources(documents(spark, rows), weights(spark, by_source), max_epochs=max_epochs, seed=seed).collect()
+    assert {row.doc_id: (row.size, row.source_size, row.target, row.size * row.copies) for row in mixed} == expected
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     # Equal shares would be 333 words. "tiny" stops at 30, which lifts "small" over its cap of 420 too.
     docs = sourced(spark, {"tiny": [10], "small": [10] * 14, "large": [10] * 85})

@@ -74,14 +74,17 @@ def test_a_radius_that_holds_too_few_rows_is_widened_for_those_queries_only(spar
 
 
 def test_on_clustered_vectors_ten_times_the_rows_shuffle_about_ten_times_as_much(spark):
-    def shuffled(count: int) -> int:
+    def indexed(count: int):
         random = np.random.default_rng(count)
         points = random.standard_normal((count // 25, 64)).repeat(25, axis=0) + random.normal(0, 0.1, (count, 64))
         rows = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": list(points)})).coalesce(2)
-        index = build_index(rows, shard_bytes=50_000)
-        return neighbours._routed(index, index.rows.where("id % 100 = 0"), index.radius).count()
+        return build_index(rows, shard_bytes=50_000)
 
-    assert shuffled(10_000) < min(12 * shuffled(1000), 4.5 * 10_000)
+    # A very small radius leaves whole tables unprobed, so both sizes are searched with one that probes all four.
+    indexes = [indexed(1000), indexed(10_000)]
+    radius = max(neighbours.SUBSTRINGS, *(index.radius for index in indexes))
+    small, large = (neighbours._routed(index, index.rows.where("id % 100 = 0"), radius).count() for index in indexes)
+    assert large < min(12 * small, 4.5 * 10_000)
 
 
 def test_odd_vectors_take_no_part_and_each_length_is_searched_apart(spark):

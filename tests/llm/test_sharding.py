@@ -1,11 +1,45 @@
 import math
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
 
+from daybreak.llm import sharding
 from daybreak.llm.sharding import CommunicationMatrix, draw_without_replacement, shuffle_into_shards, write_shards
-from tests.llm.corpora import documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm.corpora import documents, keeps_clashing_columns, seeded_hash, with_clashing_columns
+
+
+def plain_shuffle(partitions: list[list[int]], shards: int, segments: int, seed: int) -> list[int]:
+    """Permute, deal by the matrix, and permute again, with lists. Gives the shards' ids end to end."""
+
+    def signed_hash(*values: int) -> int:
+        return (seeded_hash(seed, *values) ^ 2**63) - 2**63
+
+    matrix = CommunicationMatrix.plan(np.array(list(map(len, partitions))), shards, segments, seed)
+    received = [[] for _ in range(shards * segments)]
+    for number, ids in enumerate(partitions):
+        permuted = sorted((signed_hash(doc_id, place), doc_id) for place, doc_id in enumerate(ids, number << 33))
+        leaving = ((signed_hash(origin), doc_id) for origin, (_, doc_id) in enumerate(permuted, number << 33))
+        for segment, count in zip(received, matrix.row(number)):
+            segment += islice(leaving, count)
+    return [doc_id for segment in received for _, doc_id in sorted(segment)]
+
+
+def test_uneven_partitions_are_shuffled_as_the_plain_version_shuffles_them(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SEGMENTS_PER_TASK", 3)
+    rows = spark.range(0, 3000, 1, 6).where("pmod(hash(id), 3000) < id - 600").selectExpr("id DIV 2 AS doc_id")
+    located = rows.selectExpr("doc_id", "spark_partition_id()").collect()
+    partitions = [[doc_id for doc_id, own in located if own == number] for number in range(6)]
+    expected = plain_shuffle(partitions, 3, int(spark.conf.get("spark.sql.shuffle.partitions")), seed=5)
+    sharded = sorted(shuffle_into_shards(rows, 3, seed=5).select("shard", "slot", "doc_id").collect())
+    assert [row.doc_id for row in sharded] == expected
+
+
+def test_the_plain_version_makes_every_order_equally_likely():
+    seen = Counter(tuple(plain_shuffle([[0], [1, 2, 3]], 2, 1, seed)) for seed in range(4800))
+    # The chi-squared value that 23 degrees of freedom exceed one time in a thousand.
+    assert len(seen) == 24 and sum((count - 200) ** 2 / 200 for count in seen.values()) < 49.7
 
 
 def test_draws_follow_the_hypergeometric_law():

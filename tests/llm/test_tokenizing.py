@@ -20,7 +20,9 @@ AWKWARD = [
 ]
 
 # Spaces, and characters that NFKC drops, expands or joins to their neighbours.
-REWRITTEN = [" ", " ", "▁", "\t", "\n", "\x01", "\u3000", "¨", "ﬁ", "㍿", "Ａ", "e", "\u0301", "\u0323", "ｶ", "ﾞ", "ᄀ", "ᅡ"]
+REWRITTEN = [
+    " ", " ", "▁", "\t", "\n", "\x01", "\u3000", "¨", "ﬁ", "㍿", "Ａ", "e", "\u0301", "\u0323", "ｶ", "ﾞ", "ᄀ", "ᅡ",
+]
 
 
 @pytest.fixture(scope="module")
