@@ -1,4 +1,5 @@
 -- The rows and control total of each named table and date, once all days of the tables have been run.
+-- Only by way of text does a wide decimal become the very nearest double.
 -- uses: nav_by_pool, client_holdings, recon_exceptions, dq_results, business_calendar, run_days
 WITH amounts AS (
     SELECT 'fact_nav' AS table_name, nav_date AS row_date, nav_cad::DECIMAL(30,2)::DECIMAL(38,6) AS amount
@@ -19,5 +20,5 @@ WITH amounts AS (
     UNION ALL SELECT 'fact_position_custodian', feed_date, quantity FROM custodian_positions
     UNION ALL SELECT 'fact_cash', feed_date, closing_cash FROM cash_ledger
 )
-SELECT table_name, row_date, count(*) AS row_count, coalesce(sum(amount), 0)::DOUBLE AS control_total
+SELECT table_name, row_date, count(*) AS row_count, coalesce(sum(amount), 0)::VARCHAR::DOUBLE AS control_total
 FROM amounts GROUP BY ALL

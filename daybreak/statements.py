@@ -4,6 +4,9 @@ Every ``.sql`` file in the package is one query in DuckDB's dialect over the inp
 ``-- uses: a, b`` names the other files that it reads as if they were views. Amounts are worked out
 in whole ticks (1/10,000 of a price or quantity, 1/1,000,000 of a rate), so they are exact.
 
+``NAME_on_loaded_feeds`` is the query NAME once the deliveries have been loaded, that is, with ``loaded_FEED`` in
+place of each feed. ``NAME_on_loaded_tables`` has the delivered masters too.
+
 Files that end in ``.spark.sql`` are not among them: those are run by Spark, on a store's tables.
 """
 
@@ -11,18 +14,42 @@ import re
 from functools import cache
 from pathlib import Path
 
+from daybreak.sources.schemas import FEEDS, MASTERS
+
+_LOADED = {"feeds": [*FEEDS], "tables": [*FEEDS, *MASTERS]}
+
 
 def statement(name: str) -> str:
     """The query called ``name``, complete with all that it uses."""
-    views = ",\n".join(f"{view} AS (\n{_texts()[view]})" for view in dict.fromkeys(_with_its_sources(name)))
-    return f"WITH {views}\nSELECT * FROM {name}"
+    return with_views(f"-- uses: {name}\nSELECT * FROM {name}")
+
+
+def with_views(query: str) -> str:
+    """``query``, complete with all that its ``-- uses:`` line names."""
+    names = dict.fromkeys(view for source in _used_by(query) for view in _with_its_sources(source))
+    views = ",\n".join(f"{view} AS (\n{_text(view)})" for view in names)
+    return f"WITH {views}\nFROM (\n{query}\n)"
 
 
 def _with_its_sources(name: str) -> list[str]:
-    used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)))
-    return [view for source in used for view in _with_its_sources(source)] + [name]
+    return [view for source in _used_by(_text(name)) for view in _with_its_sources(source)] + [name]
+
+
+def _used_by(query: str) -> list[str]:
+    heading = re.match(r"(--.*\n)*", query)[0]
+    return re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.+)$", heading, re.MULTILINE)))
+
+
+@cache
+def _text(name: str) -> str:
+    query, _, loaded = name.partition("_on_loaded_")
+    if not loaded:
+        return _files()[name].read_text(encoding="utf-8")
+    uses = ", ".join(f"loaded_{table}" for table in _LOADED[loaded])
+    replaced = ", ".join(f"{table} AS (FROM loaded_{table})" for table in _LOADED[loaded])
+    return f"-- uses: {uses}\nWITH {replaced} FROM ({statement(query)})"
 
 
 @cache
-def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -13,7 +13,7 @@ from daybreak.sources.folders import read_drop_folder
 from daybreak.sources.schemas import FEEDS, MASTERS
 from tests import line_by_line
 from tests.building import MON, TUE, arrow_table, file_lines, position, price, read_data, whole_delivery
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, stated
 from tests.sessions import configured
 
 PRICE_LINES = {
@@ -42,15 +42,16 @@ PRICE_LINES = {
 }
 
 
-def test_each_line_gets_its_first_fault(frame):
+def test_each_line_gets_its_first_fault(frame, data):
     lines = file_lines(
         "20260105", 1, "market_prices.csv", None, "", 'security_id,"price",price_date,price_timestamp', *PRICE_LINES
     )
     faults = {row.line_text: row.fault for row in Inbox(frame("feed_lines", lines)).faulty_lines().collect()}
     assert faults == {line: fault for line, fault in PRICE_LINES.items() if fault}
+    assert faults == {row["line_text"]: row["fault"] for row in stated(data(feed_lines=lines), "faulty_lines")}
 
 
-def test_a_bad_header_is_its_pieces_only_fault_and_stray_files_have_none(frame):
+def test_a_bad_header_is_its_pieces_only_fault_and_stray_files_have_none(frame, data):
     headers = ["rate,rate", "rate,desk", "Rate", "rate,", '"rate']
     lines = [
         line
@@ -66,9 +67,10 @@ def test_a_bad_header_is_its_pieces_only_fault_and_stray_files_have_none(frame):
         lines += file_lines(folder, 1, name, "nonsense")
     faults = Inbox(frame("feed_lines", lines)).faulty_lines().collect()
     assert {row.line_text: row.fault for row in faults} == dict.fromkeys(headers, "BAD_HEADER")
+    assert_same_rows([row.asDict() for row in faults], stated(data(feed_lines=lines), "faulty_lines"))
 
 
-def test_random_text_is_read_as_the_slow_parser_reads_it(frame):
+def test_random_text_is_read_as_the_slow_parser_reads_it(frame, data):
     draw = random.Random(1)
     parts = ['"', '"', '""', ",", ",", ",", "1", "0", ".", "-", "+", " ", "a", "NaN", "2147483648", "2024-02-29", "\\"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 7))) for _ in range(6000)]
@@ -76,6 +78,7 @@ def test_random_text_is_read_as_the_slow_parser_reads_it(frame):
     lines += file_lines("reference", 1, "client_allocations.csv", "pool_id,units_held,client_id", *texts)
     expected = line_by_line.deliveries(arrow_table("feed_lines", lines).to_pylist())["reference", 1]
     assert_same_rows(rows_of(Inbox(frame("feed_lines", lines)).faulty_lines()), expected.faults)
+    assert_same_rows(stated(data(feed_lines=lines), "faulty_lines"), expected.faults)
 
     faulty = {line["line_id"] for line in expected.faults}
     sound = Inbox(frame("feed_lines", [line for number, line in enumerate(lines, 1) if number not in faulty]))
@@ -83,7 +86,7 @@ def test_random_text_is_read_as_the_slow_parser_reads_it(frame):
         assert_same_rows(rows_of(sound.rows(table, {"reference": 1})), rows)
 
 
-def test_dates_and_whole_numbers_are_accepted_up_to_their_very_limits(frame):
+def test_dates_and_whole_numbers_are_accepted_up_to_their_very_limits(frame, data):
     years = ("0000", "0004", "1900", "2000", "2023", "2024", "2100", "2400")
     texts = [f",{year}-{month:02d}-{day:02d}" for year in years for month in range(14) for day in range(33)]
     near_limit = [2**31 + sign * step for sign in (1, -1) for step in (0, *(10**n for n in range(10)))]
@@ -93,6 +96,17 @@ def test_dates_and_whole_numbers_are_accepted_up_to_their_very_limits(frame):
     lines = file_lines("reference", 1, "pools.csv", "mgmt_fee_bps,inception_date", *texts)
     expected = line_by_line.deliveries(arrow_table("feed_lines", lines).to_pylist())["reference", 1]
     assert_same_rows(rows_of(Inbox(frame("feed_lines", lines)).faulty_lines()), expected.faults)
+    assert_same_rows(stated(data(feed_lines=lines), "faulty_lines"), expected.faults)
+
+
+def test_the_statements_judge_and_load_as_the_slow_loader_does(data_dir):
+    given = read_data(data_dir)
+    loaded, used = line_by_line.load_feeds(line_by_line.load_masters(given)[0])
+    assert_same_rows(stated(data_dir, "delivery_verdicts"), line_by_line.verdicts(given["feed_lines"]))
+    assert_same_rows(stated(data_dir, "loaded_feed_totals"), line_by_line.feed_totals(loaded, used))
+    for table in (*FEEDS, *MASTERS):
+        both = stated(data_dir, f"loaded_{table}"), loaded[table]
+        assert_same_rows(*([row | {"feed_seq": None} for row in rows] for rows in both))
 
 
 def test_quarantine_and_gate(spark, data_dir):

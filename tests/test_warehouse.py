@@ -48,6 +48,7 @@ def test_the_same_names_show_the_store_before_and_after_a_run(run):
         for found in [after.get(key, nothing)]
     }
     assert len({row.table_name for row in run.report}) == 15
+    assert_same_rows([row.asDict() for row in run.report], stated(run.given, "census_before_and_after"))
 
 
 def test_a_new_session_finds_the_columns_that_an_empty_table_promises(spark, run):
