@@ -1,32 +1,56 @@
 """Bringing a store's fixed paths into line with a manifest, in steps that can be repeated after a crash.
 
 Moving many folders cannot be atomic. So the manifest is committed first and lists the moves, and whoever next
-opens the store for writing makes those that are still due. All old folders leave before any new one arrives,
-and a marker beside the manifest ends each of the two phases. An outside tool therefore never sees old and new
-rows together, and has all rows once the latest manifest has its ``.done`` marker or lists no moves.
+opens the store for writing makes those that are still due. All old folders leave before any new one arrives, so
+an outside tool never sees old and new rows together.
+
+The file ``_READY`` at the top of the store leaves before all folders and returns after them, holding the name of
+the new *edition*. A tool that finds the same edition before and after reading has read all of that edition's rows.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from pathlib import PurePosixPath
+
+from pyspark.sql import SparkSession
 
+from daybreak.errors import RefusedError
 from daybreak.sources.files import Files
 
 CURRENT = "current"
+READY = "_READY"
 
 
-def hand_over(files: Files, root: str, marker: str, leaving: Sequence[str], arriving: Mapping[str, str]) -> None:
+def hand_over(files: Files, root: str, manifest: str, leaving: Sequence[str], arriving: Mapping[str, str]) -> None:
     """Put the ``leaving`` folders among their tables' superseded writes, then move each ``arriving`` one to its place.
 
     Folders are relative to ``root``. A move may have been cut short, as on stores that rename by copying.
     """
-    if files.exists(f"{marker}.done"):
-        return
-    if not files.exists(f"{marker}.cleared"):
+    ready, cleared = f"{root}/{READY}", f"{manifest}.cleared"
+    if not files.exists(cleared):
+        if files.exists(ready):
+            files.move(ready, f"{manifest}.{uuid.uuid4().hex}.replaces")
         for folder in leaving:
             if files.exists(f"{root}/{folder}"):
                 table, _, part = folder.rpartition(f"/{CURRENT}")
                 files.move(f"{root}/{folder}", f"{root}/{table}/write={uuid.uuid4().hex}{part}")
-        files.create(f"{marker}.cleared", b"")
-    for folder, place in arriving.items():
-        files.move_rest(f"{root}/{folder}", f"{root}/{place}")
-    files.create(f"{marker}.done", b"")
+        files.create(cleared, b"")
+    if not files.exists(ready):
+        for folder, place in arriving.items():
+            files.move_rest(f"{root}/{folder}", f"{root}/{place}")
+        files.create_text(ready, PurePosixPath(manifest).stem)
+
+
+@contextmanager
+def one_edition(spark: SparkSession, root: str) -> Iterator[str]:
+    """Refuse whatever the ``with`` block reads from the fixed paths, unless they stay whole and unchanged meanwhile."""
+    files, ready = Files(spark, str(root)), f"{root}/{READY}"
+    if not files.exists(ready):
+        raise RefusedError(f"nothing is ready at the fixed paths of {root}; any job on that store completes them")
+    edition = files.read_text(ready)
+    try:
+        yield edition
+    finally:
+        if not files.exists(ready) or files.read_text(ready) != edition:
+            raise RefusedError(f"the fixed paths of {root} changed while they were being read; read them again")

@@ -1,12 +1,15 @@
 """Wherever a publication is cut short, the fixed paths end up with all old rows or all new ones."""
 
 import shutil
+from contextlib import suppress
 from itertools import count
 from pathlib import Path
 
 import pytest
 
+from daybreak.errors import RefusedError
 from daybreak.sources.files import Files
+from daybreak.sources.handover import one_edition
 from daybreak.sources.store import Store, StoreReader, Table
 from tests.building import MON, THU, TUE, WED
 
@@ -33,6 +36,11 @@ def seen_from_outside(root: Path) -> set[str]:
     return {line for file in root.glob("out/*/current/**/*.csv") for line in file.read_text().splitlines()[1:]}
 
 
+def seen_with_care(spark, root: Path) -> set[str] | None:
+    with suppress(RefusedError), one_edition(spark, root):
+        return seen_from_outside(root)
+
+
 def seen_through(store: Store) -> set[str]:
     return {row.text for row in store.read(DAILY).select("text").union(store.read(WHOLE)).collect()}
 
@@ -54,15 +62,15 @@ def test_a_crash_at_any_move_or_marker_leaves_all_old_or_all_new_tables(spark, s
             patch.setattr(Files, step, preceded_by_a_copy(getattr(Files, step)))
         publish_new(store)
 
-    # The manifest, three folders out, a marker, three folders in, and another marker.
-    assert len(wrecks) == 9
-    for wreck, expected in zip(wrecks, [OLD] + [NEW] * 8):
+    # The manifest, the ready sign and three folders out, a marker, and three folders and the ready sign in.
+    assert [seen_with_care(spark, wreck) for wreck in wrecks] == [OLD] * 2 + [None] * 8
+    for wreck, expected in zip(wrecks, [OLD] + [NEW] * 9):
         assert seen_from_outside(wreck) <= OLD or seen_from_outside(wreck) <= NEW
         reopened = Store(spark, wreck)
-        assert seen_from_outside(wreck) == seen_through(reopened) == expected
+        assert seen_with_care(spark, wreck) == seen_through(reopened) == expected
 
 
-@pytest.mark.parametrize("failing", [0, 4])
+@pytest.mark.parametrize("failing", [1, 5])
 def test_a_move_that_copied_only_some_files_is_finished_by_the_same_handle(store, tmp_path, monkeypatch, failing):
     publish_old(store)
     move, numbers = Files.move, count()
@@ -81,6 +89,14 @@ def test_a_move_that_copied_only_some_files_is_finished_by_the_same_handle(store
     assert seen_through(store) == seen_from_outside(tmp_path / "store") == NEW
 
 
+def test_a_reader_is_told_of_a_new_edition_but_not_of_changes_to_other_tables(spark, store):
+    publish_old(store)
+    with one_edition(spark, store.root):
+        store.publish(notes={"unrelated": 1})
+    with pytest.raises(RefusedError, match="changed while"), one_edition(spark, store.root):
+        publish_new(store)
+
+
 def test_a_day_without_rows_is_shown_as_a_header(spark, store, tmp_path):
     store.publish(DAILY.replace(spark.sql(f"SELECT DATE'{MON}' AS day, 'x' AS text, 1 AS n").limit(0), [MON]))
     assert [file.read_text() for file in tmp_path.glob("store/out/daily/current/*/*.csv")] == ["text,n\n"]
