@@ -90,13 +90,3 @@ def effective_rates(fx_rates: DataFrame, internal_positions: DataFrame, securiti
     currencies = securities_master.select("currency").dropna().union(always).distinct()
     wanted = currencies.selectExpr(f"explode({day_array(days)}) AS feed_date", "currency")
     return with_rate(wanted, rate_table(fx_rates))
-
-
-def _standing_quotes(fx_rates: DataFrame) -> DataFrame:
-    """Each quote on every ``rate_date`` that it applies to, up to the last quote, so that an equi-join will do."""
-    next_quoted = "lead(feed_date) OVER (PARTITION BY currency ORDER BY feed_date)"
-    return (
-        quoted_rates(fx_rates)
-        .selectExpr("*", f"coalesce(IF({_CARRIES}, date_sub({next_quoted}, 1), NULL), feed_date) AS until")
-        .selectExpr("explode(sequence(feed_date, until)) AS rate_date", "currency", "rate", "feed_date AS quote_date")
-    )

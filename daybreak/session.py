@@ -57,7 +57,10 @@ def start_local_session(cores: int | None = None, memory: str = "8g") -> SparkSe
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
-    return SparkSession.builder.appName("daybreak").config(map=SETTINGS | local).getOrCreate()
+    spark = SparkSession.builder.appName("daybreak").config(map=SETTINGS | local).getOrCreate()
+    # A hidden checksum file beside every local file would double those processes. Parquet has checksums of its own.
+    spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return spark
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:

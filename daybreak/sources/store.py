@@ -19,7 +19,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import Any, NamedTuple
 from weakref import WeakValueDictionary
 
@@ -121,6 +121,7 @@ class StoreReader:
         names = self._files.names(f"{self.root}/_manifests")
         self._version = max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
         self._manifest = self._read_manifest() if self._version else {"tables": {}, "notes": {}}
+        self._adopted_days = cache(self._scan_adopted_days)
 
     def catch_up(self) -> None:
         """Move on to the latest manifest."""
@@ -143,11 +144,11 @@ class StoreReader:
         return set(map(date.fromisoformat, _parts(self._current(), table)))
 
     def days_with_rows(self, table: Table) -> list[date]:
-        """The days on which ``table`` has rows, oldest first. Only adopted data has to be read for this."""
+        """The days on which ``table`` has rows, oldest first. Only adopted data is read for this, and only once."""
         entry = self._entry(table)
         days = {date.fromisoformat(part) for part, folders in entry["parts"].items() if folders}
         if entry.get(_ADOPTED):
-            days.update(row[0] for row in self._adopted(table).select(table.day_column).distinct().collect())
+            days |= self._adopted_days(entry[_ADOPTED], table.day_column) - self.days(table)
         return sorted(days)
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -212,6 +213,9 @@ class StoreReader:
         rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(entry[_ADOPTED])
         return rows.where(f"NOT {is_among(table.day_column, self.days(table))}")
 
+    def _scan_adopted_days(self, path: str, day_column: str) -> set[date]:
+        return {row[0] for row in self.spark.read.schema(f"{day_column} DATE").parquet(path).distinct().collect()}
+
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
             raise RefusedError(f"{self.root} has no table {table.name}; run the job that writes it first")
