@@ -17,7 +17,7 @@ from daybreak.plans import tables
 from daybreak.plans.book import Book, DaysOfBook
 from daybreak.plans.controls.jobs import run_controls
 from daybreak.plans.intake import loading
-from daybreak.plans.reporting import outputs
+from daybreak.plans.reporting import exports, outputs
 from daybreak.plans.resolution import jobs as resolution
 from daybreak.plans.runs import daily
 from daybreak.plans.warehouse.catalog import Catalog
@@ -92,7 +92,12 @@ def rollup(store: Store, options: argparse.Namespace) -> DataFrame:
 def export(store: Store, options: argparse.Namespace) -> None:
     """bring the CSV exports of the BI model up to date"""
     daily.export(store)
-    _print_folders(store, outputs.EXPORTS.values())
+    _print_folders(store, [*exports.EXPORTS.values(), tables.EXPORT_LOG])
+
+
+def audit(store: Store, options: argparse.Namespace) -> DataFrame:
+    """list the exported days and dimensions whose files differ from the stored tables"""
+    return (exports.repair(store) if options.repair else exports.audit(store)).where("state <> 'OK'")
 
 
 def dashboard(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -141,7 +146,7 @@ def resolve(store: Store, options: argparse.Namespace) -> DataFrame:
         columns = "break_id STRING, resolved_by STRING, resolved_at STRING, note STRING"
         stated = store.spark.createDataFrame(rows, columns)
     outcomes = resolution.record_resolutions(store.spark, store.root, stated)
-    if store.note(outputs.EXPORTED_FROM):
+    if store.note(exports.EXPORTED_FROM):
         daily.export(store)
     if store.has(outputs.DASHBOARD["headline"]):
         daily.refresh_dashboard(store)
@@ -167,7 +172,8 @@ def stream(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def watch(store: Store, options: argparse.Namespace) -> DataFrame:
     """land each delivery in a drop folder once its end marker shows that it is complete"""
-    watch_inbox(store.spark, options.drop, store.root, Pace(every=options.every))
+    phases = _phases(store, options) if options.run else None
+    watch_inbox(store.spark, options.drop, store.root, Pace(every=options.every), phases)
     return store.read(DELIVERIES).drop("path", "verdict")
 
 
@@ -219,7 +225,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     running = (load, run, run_all, resume, apply, stream, watch, bucket_books)
-    reporting = (report, rollup, export, dashboard, controls, run_log, sql, superseded)
+    reporting = (report, rollup, export, audit, dashboard, controls, run_log, sql, superseded)
     alerting = (escalations, check_alerts, failed_steps)
     resolving = (resolve, resolutions, backlog)
     of = {command: add(command) for command in running + reporting + alerting + resolving}
@@ -229,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--lines", metavar="FOLDER", help="load the feed_lines table of this data folder")
     for command in (load, run, report):
         of[command].add_argument("--date", type=date.fromisoformat, required=command is not load, metavar="YYYY-MM-DD")
-    for command in (run, run_all, resume, apply):
+    for command in (run, run_all, resume, apply, watch):
         of[command].add_argument("--no-packs", action="store_true", help="publish status documents only")
         of[command].add_argument(
             "--assistant", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="ask a language model to triage"
@@ -239,6 +245,8 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--month", type=lambda month: date.fromisoformat(f"{month}-01"), metavar="YYYY-MM")
     of[stream].add_argument("name", choices=STREAMS)
     of[watch].add_argument("--drop", required=True, metavar="FOLDER", help="the folder that deliveries arrive in")
+    of[watch].add_argument("--run", action="store_true", help="also run and export the days that have landed")
+    of[audit].add_argument("--repair", action="store_true", help="export the missing and altered ones again")
     for command in (stream, watch):
         of[command].add_argument("--every", metavar="'30 seconds'", help="keep running, and look this often for more")
     of[bucket_books].add_argument("buckets", type=int, help="how many; at least the cluster's cores")

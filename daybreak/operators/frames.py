@@ -1,10 +1,13 @@
 """General DataFrame helpers."""
 
-from collections.abc import Container, Iterable
+from collections.abc import Container, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 AMOUNT_ENDINGS = ("_cad", "total_nav", "unit_price", "unit_price_after")
 
@@ -18,6 +21,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few ``rows`` with the ``columns`` given in DDL, in one partition that needs no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(1)
+
+
 def as_doubles(rows: DataFrame, also: Container[str] = ()) -> DataFrame:
     """Hand exact amounts over as doubles: those known by their names' endings, and any in ``also``."""
     amounts = [name for name in rows.columns if name.endswith(AMOUNT_ENDINGS) or name in also]

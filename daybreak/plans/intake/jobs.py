@@ -48,6 +48,13 @@ def load_feed_days(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return loading.feed_totals(store)
 
 
+def load_receipts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Land the accepted deliveries, and return the rows that each feed got per date, without reading any back."""
+    store = loading.open_store(spark, data_dir, store_dir)
+    loading.load_feeds(store, dated_deliveries(spark, data_dir))
+    return tables.read_or_empty(store, tables.LOAD_RECEIPTS)
+
+
 def business_calendar(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the date dimension."""
     store = Store(spark, store_dir)

@@ -13,7 +13,7 @@ from daybreak.errors import RefusedError
 from daybreak.functions.expressions import exprs, text
 from daybreak.operators.calendar import date_dimension, days_frame, distinct_days
 from daybreak.operators.deliveries import MASTERS_FOLDER, Accepted, Inbox, judge_feeds, latest_accepted
-from daybreak.operators.frames import stack
+from daybreak.operators.frames import small_frame, stack
 from daybreak.plans import tables
 from daybreak.sources.buckets import Buckets
 from daybreak.sources.schemas import FEEDS, MASTERS, TABLES, ddl
@@ -43,15 +43,16 @@ LOADED_DIGESTS = "loaded_digests"
 BOOK_BUCKETS = "book_buckets"
 CALENDAR_SPAN = "calendar_span"
 
+FEED_COLUMNS = {tables.INPUTS[feed]: list(TABLES[feed]) for feed in FEEDS}
 BOOKS = ("internal_positions", "custodian_positions")
 _HOLDING = ("pool_id", "security_id")
 
 
-class FeedLoad(NamedTuple):
-    """A load that is written but not yet published: the verdicts, the delivery per date, and what to publish."""
+class Load(NamedTuple):
+    """A load that is not yet published: the verdicts, the delivery per date (None for the masters), and its changes."""
 
     verdicts: DataFrame
-    loaded: dict[date, int]
+    loaded: dict[date | None, int]
     changes: list[Change]
     notes: dict
 
@@ -73,18 +74,20 @@ def load_masters(store: Store, inbox: Inbox) -> int | None:
 
     It is skipped if the store holds a higher one.
     """
+    load = prepare_master_load(store, inbox)
+    store.publish(*load.changes, notes=load.notes)
+    return load.loaded.get(None)
+
+
+def prepare_master_load(store: Store, inbox: Inbox) -> Load:
+    """:func:`load_masters` up to the point of publishing."""
     verdicts = judged(inbox.master_verdicts(), tables.MASTER_VERDICTS)
-    held = store.note(LOADED_MASTERS)
+    changes = [tables.MASTER_VERDICTS.replace(verdicts)]
     delivery = verdicts.where("verdict = 'ACCEPTED'").selectExpr("max(delivery)").collect()[0][0]
-    if delivery is not None and _is_older(delivery, held, "the masters"):
-        delivery = None
-    editions = [] if delivery is None else MASTERS
-    store.publish(
-        tables.MASTER_VERDICTS.replace(verdicts),
-        *(tables.INPUTS[name].replace(inbox.rows(name, {MASTERS_FOLDER: delivery})) for name in editions),
-        notes={LOADED_MASTERS: held if delivery is None else delivery},
-    )
-    return delivery
+    if delivery is None or _is_older(delivery, store.note(LOADED_MASTERS), "the masters"):
+        return Load(verdicts, {}, changes, {})
+    changes += (tables.INPUTS[name].replace(inbox.rows(name, {MASTERS_FOLDER: delivery})) for name in MASTERS)
+    return Load(verdicts, {None: delivery}, changes, {LOADED_MASTERS: delivery})
 
 
 def load_feeds(store: Store, inbox: Inbox, reload: bool = False) -> dict[date, int]:
@@ -98,7 +101,7 @@ def load_feeds(store: Store, inbox: Inbox, reload: bool = False) -> dict[date, i
     return load.loaded
 
 
-def prepare_feed_load(store: Store, inbox: Inbox, reload: bool = False) -> FeedLoad:
+def prepare_feed_load(store: Store, inbox: Inbox, reload: bool = False) -> Load:
     """:func:`load_feeds` up to the point of publishing, for a caller that has more to publish in the same step."""
     verdicts = judged(judge_feeds(inbox.tallies()), tables.FEED_VERDICTS)
     held, digests, ranges = (store.note(name, {}) for name in (LOADED_DELIVERIES, LOADED_DIGESTS, FEED_SEQ_RANGES))
@@ -113,10 +116,38 @@ def prepare_feed_load(store: Store, inbox: Inbox, reload: bool = False) -> FeedL
         LOADED_DIGESTS: digests | {day.isoformat(): found.digest for day, found in accepted.items()},
     }
     changes = [record_verdicts(store, verdicts, notes[LOADED_DELIVERIES])]
-    if accepted:
+    loaded = {day: found.delivery for day, found in accepted.items()}
+    if loaded:
         notes |= _reserve_feed_seqs(store, accepted)
-        changes += _write_feeds(store, inbox, accepted, notes[FEED_SEQ_RANGES]) + reopen(store, min(accepted))
-    return FeedLoad(verdicts, {day: found.delivery for day, found in accepted.items()}, changes, notes)
+        rows = _with_feed_seqs(inbox.rows_of_all(FEEDS, by_folder(loaded)), loaded, notes[FEED_SEQ_RANGES])
+        changes += [*replace_days(store, rows, accepted, loaded), receipts(store, accepted, loaded)]
+        changes += reopen(store, min(loaded))
+    return Load(verdicts, loaded, changes, notes)
+
+
+def replace_days(
+    store: Store, rows: DataFrame, accepted: Mapping[date, Accepted], days: Collection[date]
+) -> list[Change]:
+    """Write ``days`` of all six feeds in one pass, and make sure that each gets as many rows as were ``accepted``."""
+    buckets = store.note(BOOK_BUCKETS)
+    changes, landed = store.write_together(rows, FEED_COLUMNS, days, buckets and Buckets(buckets, _HOLDING))
+    sizes = [accepted[day].sizes for day in days if day in accepted]
+    if landed != {feed: sum(own[place] for own in sizes) for place, feed in enumerate(FEEDS)}:
+        raise RefusedError("the delivered lines changed while they were being loaded; no day was replaced")
+    log.info("landed rows: %s", ", ".join(f"{feed} {landed[feed]}" for feed in FEEDS))
+    return changes
+
+
+def receipts(store: Store, accepted: Mapping[date, Accepted], days: Collection[date]) -> Change:
+    """Record how many rows each feed has on ``days``. They were counted by the gate, so nothing is read."""
+    rows = (
+        (feed, day, found.delivery, size)
+        for day, found in accepted.items()
+        for feed, size in zip(FEEDS, found.sizes)
+        if day in days
+    )
+    counts = small_frame(store.spark, rows, tables.COLUMNS[tables.LOAD_RECEIPTS])
+    return tables.LOAD_RECEIPTS.replace(counts, days, rebalance=False)
 
 
 def bucket_books(store: Store, count: int) -> None:
@@ -200,17 +231,9 @@ def feed_totals(store: Store, days: Collection[date] | None = None) -> DataFrame
     )
 
 
-def _write_feeds(store: Store, inbox: Inbox, accepted: Mapping[date, Accepted], ranges: Mapping) -> list[Change]:
-    """Parse the accepted lines once for all six feeds, and make sure that as many rows land as were judged."""
-    shifts = {day.isoformat(): ranges[day.isoformat()][-1] for day in accepted}
-    rows = inbox.rows_of_all(FEEDS, by_folder({day: found.delivery for day, found in accepted.items()}))
-    rows = rows.withColumn("feed_seq", F.expr(f"feed_seq + {_by_date('feed_date', shifts)}"))
-    columns, buckets = {tables.INPUTS[feed]: list(TABLES[feed]) for feed in FEEDS}, store.note(BOOK_BUCKETS)
-    changes, landed = store.write_together(rows, columns, accepted, buckets and Buckets(buckets, _HOLDING))
-    if sum(landed.values()) != sum(found.data_lines for found in accepted.values()):
-        raise RefusedError("the delivered lines changed while they were being loaded; no day was replaced")
-    log.info("landed rows: %s", ", ".join(f"{feed} {landed[feed]}" for feed in FEEDS))
-    return changes
+def _with_feed_seqs(rows: DataFrame, days: Collection[date], ranges: Mapping[str, list[int]]) -> DataFrame:
+    shifts = {day.isoformat(): ranges[day.isoformat()][-1] for day in days}
+    return rows.withColumn("feed_seq", F.expr(f"feed_seq + {_by_date('feed_date', shifts)}"))
 
 
 def _withdraw_from(store: Store, table: Table, first: date) -> Change:
@@ -238,8 +261,8 @@ def _reserve_feed_seqs(store: Store, accepted: Mapping[date, Accepted]) -> dict:
         in_use = stack(store.read(tables.INPUTS[feed]).select("feed_seq") for feed in FEEDS)
         reserved = [last + shift for _, last, shift in ranges.values()]
         free = max([in_use.selectExpr("coalesce(max(feed_seq), 0)").first()[0], *reserved]) + 1
-    for day, (_, _, first, last, _) in accepted.items():
-        own = ranges.get(day.isoformat())
+    for day, found in accepted.items():
+        first, last, own = found.first_id, found.last_id, ranges.get(day.isoformat())
         if not (own and own[0] <= first and last <= own[1]):
             ranges[day.isoformat()] = [first, last, free - first]
             free += last - first + 1

@@ -10,7 +10,7 @@ from daybreak.operators.frames import as_doubles
 from daybreak.operators.triage import OPINION, PROVENANCE, untriaged
 from daybreak.plans import tables
 from daybreak.plans.book import Book, Period
-from daybreak.plans.reporting import outputs
+from daybreak.plans.reporting import exports, outputs
 from daybreak.policy import BREAK_TYPES, SEVERITIES
 from daybreak.sources.exports import read_by_header
 from daybreak.sources.schemas import MASTERS
@@ -162,8 +162,8 @@ def exception_summary(spark: SparkSession, data_dir: str, store_dir: str | None
 def bi_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export the BI model's nine tables as CSV, and return control totals read from the files."""
     book, store = Book.open(spark, data_dir), Store(spark, store_dir)
-    outputs.export_whole(store, book, book.results())
-    return outputs.export_totals(store)
+    exports.export_whole(store, book, book.results())
+    return exports.control_totals(store)
 
 
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:

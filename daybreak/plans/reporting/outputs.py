@@ -1,4 +1,4 @@
-"""What gets circulated, as changes to a store: status documents, packs, BI exports, dashboard data."""
+"""What gets circulated, as changes to a store: status documents, packs, roll-ups and dashboard data."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 
 from daybreak.errors import RefusedError
 from daybreak.functions.dates import day_literal, is_among
-from daybreak.functions.expressions import text
 from daybreak.operators import calendar, holdings, reports, status
-from daybreak.operators.frames import stack
-from daybreak.operators.triage import PROVENANCE
 from daybreak.plans import tables
 from daybreak.plans.book import Book, Results
 from daybreak.policy import BREAK_TYPES, SEVERITIES
@@ -32,26 +29,6 @@ PACK = {
     }.items()
 }
 
-# The BI exports, each with the figure whose sum shows that it arrived intact.
-EXPORT_CONTROLS = {
-    "fact_nav": "nav_cad",
-    "fact_client_holding": "holding_value_cad",
-    "recon_exception": "mv_impact_cad",
-    "dq_result": "records_failed",
-    "fact_trade": "quantity",
-    "dim_pool": "length(pool_name)",
-    "dim_client": "length(client_name)",
-    "dim_security": "length(name)",
-    "dim_date": "is_business_day",
-}
-# A fact export has a folder per day. Spark leaves a folder's column out of its files, so it is a copy of the date.
-EXPORTS = {
-    name: Table(f"bi/{name}", source.day_column and "export_day", "csv", fixed_path=True)
-    for name, source in tables.BI_MODEL.items()
-}
-# The note that holds, for each export, the stamp of the stored table that it was made from.
-EXPORTED_FROM = "exported_from"
-
 DASHBOARD = {
     name: Table(f"dashboard/{name}")
     for name in (
@@ -141,52 +118,6 @@ def packs(book: Book, results: Results, figures: DataFrame, days: list[date]) ->
     return side_by_side(book.spark, [partial(section, name) for name in PACK])
 
 
-def export_whole(store: Store, book: Book, results: Results) -> None:
-    """Replace the five fact tables and four dimensions of the BI model by those of a book that is not stored."""
-    contents = {
-        "fact_nav": results.nav,
-        "fact_client_holding": results.holdings,
-        "recon_exception": results.exceptions,
-        "dq_result": results.quality,
-        "fact_trade": book.table("trades"),
-        "dim_pool": book.pools,
-        "dim_client": book.client_master,
-        "dim_security": book.securities_master,
-        "dim_date": calendar.date_dimension(calendar.days_frame(book.spark, book.days, "feed_date")),
-    }
-    store.publish(*(_export_all(name, rows, book.days) for name, rows in contents.items()), notes={EXPORTED_FROM: {}})
-
-
-def export_changes(store: Store, run_days: list[date]) -> None:
-    """Bring the exports into line with the stored tables, rewriting only the days and dimensions that changed.
-
-    What has changed is read off the store's manifest, so it does not matter which jobs ran or failed meanwhile.
-    """
-    exported, changes = store.note(EXPORTED_FROM, {}), []
-    stamps = {name: store.stamp(source) for name, source in tables.BI_MODEL.items()}
-    for name, source in tables.BI_MODEL.items():
-        days = store.days_changed(source, exported.get(name))
-        if days is None:
-            changes.append(_export_all(name, store.read(source), run_days))
-        elif days:
-            changes.append(EXPORTS[name].withdraw(days))
-            if written := days & store.days(source):
-                changes.append(EXPORTS[name].replace(_as_export(name, store.read(source, written)), written))
-    store.publish(*changes, notes={EXPORTED_FROM: stamps})
-
-
-def export_totals(store: Store) -> DataFrame:
-    """Row count and control total of each export, from the files themselves."""
-    return stack(
-        store.read(EXPORTS[name]).selectExpr(
-            f"{text(name)} AS export_name",
-            "count(*) AS row_count",
-            f"CAST(coalesce(sum({control}), 0) AS DOUBLE) AS control_total",
-        )
-        for name, control in EXPORT_CONTROLS.items()
-    )
-
-
 def dashboard(book: Book, results: Results) -> list[Change]:
     """The data behind each panel of the dashboard, as of the latest day that has a NAV."""
     as_of = calendar.latest_day(results.nav, "nav_date")
@@ -207,12 +138,3 @@ def dashboard(book: Book, results: Results) -> list[Change]:
         "top_breaks": reports.top_breaks_report(largest, book.securities_master),
     }
     return [DASHBOARD[name].replace(rows) for name, rows in panels.items()]
-
-
-def _as_export(name: str, rows: DataFrame) -> DataFrame:
-    rows, day_column = rows.drop(*PROVENANCE), tables.BI_MODEL[name].day_column
-    return rows.selectExpr("*", f"{day_column} AS {EXPORTS[name].day_column}") if day_column else rows
-
-
-def _export_all(name: str, rows: DataFrame, run_days: list[date]) -> Change:
-    return EXPORTS[name].rebuild(_as_export(name, rows), run_days if EXPORTS[name].day_column else ())

@@ -14,6 +14,7 @@ INPUTS = {name: Table(name) for name in MASTERS} | {name: Table(name, "feed_date
 QUARANTINE = Table("quarantine")
 FEED_VERDICTS = Table("feed_verdicts", "feed_date")
 MASTER_VERDICTS = Table("master_verdicts")
+LOAD_RECEIPTS = Table("load_receipts", "feed_date")
 DATE_DIMENSION = Table("date_dimension")
 CURRENT_TRADES = Table("current_trades", "first_month")
 
@@ -47,6 +48,7 @@ FAILED_STEPS = Table("failed_steps", format="csv", fixed_path=True)
 WEEKLY_ROLLUPS = Table("rollups/weekly", "week_end", "csv")
 MONTHLY_ROLLUPS = Table("rollups/monthly", "month_start", "csv")
 EXCEPTION_EXPORT = Table("exception_export", format="csv")
+EXPORT_LOG = Table("export_log", format="csv", fixed_path=True)
 
 # The BI model: five fact tables and four dimensions, by the names that exports and SQL know them by.
 BI_MODEL = {
@@ -68,6 +70,7 @@ _TRIAGE = """root_cause STRING, owner_team STRING, priority STRING, resolution_n
 
 # The columns of the tables that may be asked for before any job has written them.
 COLUMNS = {table: ddl(name) for name, table in INPUTS.items()} | {
+    LOAD_RECEIPTS: "feed STRING, feed_date DATE, delivery INT, row_count BIGINT",
     DATE_DIMENSION: """date_id INT, calendar_date DATE, year INT, month INT, day INT, is_business_day INT,
         prior_business_day DATE""",
     QUALITY: """run_date DATE, check_name STRING, severity STRING, records_checked BIGINT, records_failed BIGINT,

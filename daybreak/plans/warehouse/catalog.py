@@ -24,6 +24,7 @@ NAMES = tables.BI_MODEL | {
     "fact_cash": tables.INPUTS["cash_ledger"],
     "client_allocation": tables.INPUTS["client_allocations"],
     "break_resolution": tables.RESOLUTIONS,
+    "load_receipt": tables.LOAD_RECEIPTS,
 }
 
 # A semicolon ends a query unless it is in a comment, a string or a quoted name.

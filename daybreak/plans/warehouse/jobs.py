@@ -13,7 +13,7 @@ from daybreak.operators.measures import BLANK_MEMBER
 from daybreak.plans.book import Book
 from daybreak.plans.controls.jobs import FEED_CONTROLS, RESULT_CONTROLS
 from daybreak.plans.intake import loading
-from daybreak.plans.reporting.outputs import EXPORT_CONTROLS
+from daybreak.plans.reporting.exports import EXPORT_CONTROLS
 from daybreak.plans.runs import daily
 from daybreak.plans.warehouse.catalog import NAMES, Catalog
 from daybreak.sources.tables import read_table

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from daybreak.sources.files import Files
 from daybreak.sources.store import READ_OPTIONS
 
 
@@ -17,3 +19,16 @@ def read_by_header(spark: SparkSession, paths: Sequence[str], columns: Sequence[
     if absent := [column for column in columns if column not in names]:
         raise ValueError(f"the header has no column {', '.join(absent)}")
     return rows.toDF(*names).select(*columns)
+
+
+def read_as_found(spark: SparkSession, folder: str, schema: StructType, day_column: str | None) -> DataFrame:
+    """All that can be made of the CSV files under ``folder``, if it exists. A day is taken from its folder's name.
+
+    A value that does not fit its column is null, and a file that is corrupt or has another header is skipped.
+    """
+    lenient = {"mode": "PERMISSIVE", "enforceSchema": False, "ignoreCorruptFiles": True, "recursiveFileLookup": True}
+    in_files = StructType([field for field in schema if field.name != day_column])
+    folders = [folder] if Files(spark, folder).exists(folder) else []
+    day = f"try_cast(regexp_extract(_metadata.file_path, '/{day_column}=([^/]+)/[^/]+$') AS DATE) AS {day_column}"
+    rows = spark.read.load(folders, "csv", in_files, **READ_OPTIONS["csv"] | lenient)
+    return rows.selectExpr(*(day if name == day_column else name for name in schema.names))

@@ -9,13 +9,14 @@ names of its files, one to a line.
 """
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.functions.expressions import exprs, text, translate
 from daybreak.operators.joins import NARROW_ROW_BYTES, lookup
 from daybreak.sources.files import Files
-from daybreak.sources.schemas import FEEDS
+from daybreak.sources.schemas import FEEDS, MASTERS
 from daybreak.sources.scratch import checkpoint_counting, scratch_folder
 
 # Other names under which a table's file may be delivered.
@@ -29,14 +30,21 @@ _FILE = r"(\w+)(?:\.([0-9]{1,6}))?\.csv(?:\.gz)?"
 _PATH = text(f"{DELIVERY_FOLDER}/{_FILE}$")
 
 
-def completed_feed_files(files: Files, folder: str) -> list[str] | None:
-    """The feed files that a delivery's end marker lists; None while it, or any file in its list, is still to come."""
+class Arrival(NamedTuple):
+    """How far a delivery has come: the names that are still ``awaited``, and the ``paths`` of its tables' files."""
+
+    awaited: list[str]
+    paths: list[str]
+
+
+def arrival(files: Files, folder: str) -> Arrival:
+    """Compare a delivery's folder with its end marker. Without one, that is all that is known to be awaited."""
     if not files.exists(f"{folder}/{END_MARKER}"):
-        return None
+        return Arrival([END_MARKER], [])
     listed = {name.strip("\ufeff \t") for name in files.read_text(f"{folder}/{END_MARKER}").splitlines()} - {""}
-    if not listed.issubset(files.names(folder)):
-        return None
-    return [f"{folder}/{name}" for name in sorted(listed) if re.fullmatch(_FILE, name) and name.split(".")[0] in FEEDS]
+    known = {*FEEDS, *MASTERS, *FILE_ALIASES}
+    paths = (f"{folder}/{name}" for name in listed if re.fullmatch(_FILE, name) and name.split(".")[0] in known)
+    return Arrival(sorted(listed.difference(files.names(folder))), sorted(paths))
 
 
 def read_drop_folder(spark: SparkSession, *paths: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Watching a drop folder, and landing each day's CSV delivery as soon as it is complete, never before.
+"""Watching a drop folder, and landing each CSV delivery as soon as it is complete, never before.
 
 The stream carries only the names of new files. A delivery's files are opened once, when its end marker and all
 that it lists are there, so a file that is still being written is never read, and no lines wait in any state.
@@ -8,54 +8,62 @@ They are then judged and loaded exactly as a batch load would. :mod:`~daybreak.s
 from collections.abc import Mapping
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from daybreak.functions.expressions import exprs, text, texts
 from daybreak.operators.calendar import distinct_days
-from daybreak.operators.deliveries import FOLDER_DATE, Inbox
-from daybreak.operators.frames import stack
+from daybreak.operators.deliveries import FOLDER_DATE, MASTERS_FOLDER, Inbox
+from daybreak.operators.frames import small_frame, stack
 from daybreak.plans import tables
 from daybreak.plans.intake import loading
+from daybreak.plans.runs import daily
 from daybreak.sources.files import Files
-from daybreak.sources.folders import DELIVERY_FOLDER, END_MARKER, completed_feed_files, read_drop_folder
-from daybreak.sources.schemas import FEEDS
+from daybreak.sources.folders import DELIVERY_FOLDER, END_MARKER, arrival, read_drop_folder
+from daybreak.sources.schemas import FEEDS, ddl
 from daybreak.sources.scratch import checkpoint
 from daybreak.sources.store import Store, Table
 from daybreak.streaming.runner import Pace, Update, file_arrivals, follow
 
-# One row per delivery that has begun to arrive, with its ``state`` after the latest batch.
+# One row per delivery that has begun to arrive, with its ``state`` after the latest batch. The masters have no date.
 DELIVERIES = Table("live/deliveries")
 
-_DELIVERY = ["feed_date", "delivery"]
+_DELIVERY = {"feed_date": "DATE", "delivery": "INT"}
 _FACTS = {
-    "path": "STRING", "verdict": "STRING", "missing_files": "STRING", "data_lines": "BIGINT", "faulty_lines": "BIGINT"
+    "path": "STRING",
+    "waiting_for": "STRING",
+    "verdict": "STRING",
+    "missing_files": "STRING",
+    "data_lines": "BIGINT",
+    "faulty_lines": "BIGINT",
 }
 
 
-def watch_inbox(spark: SparkSession, inbox_dir: str, store_dir: str, pace: Pace = Pace()) -> DataFrame:
-    """Land the complete deliveries under ``inbox_dir``, and return the :func:`delivery_report`.
+def watch_inbox(
+    spark: SparkSession, inbox_dir: str, store_dir: str, pace: Pace = Pace(), run: daily.Phases | None = None
+) -> DataFrame:
+    """Land the complete deliveries under ``inbox_dir``, masters and feeds, and return the :func:`delivery_report`.
 
     A delivery is judged once. Files that come after that, or that its marker does not list, are ignored; a
     correction needs a higher delivery number. A date never goes back to a lower one, whichever job loaded it.
+    Given the phases to ``run``, each batch also processes and exports the days that it has made unfinished.
     The watch can be stopped at any moment, and goes on from there when it is started on the same store.
     """
     store = loading.open_store(spark, None, store_dir)
-    columns = {"feed_date": "DATE", "delivery": "INT", **_FACTS, "state": "STRING"}
+    columns = {**_DELIVERY, **_FACTS, "state": "STRING"}
     store.adopt({DELIVERIES: (None, ", ".join(f"{name} {kind}" for name, kind in columns.items()))})
-    follow(_deliveries_of(file_arrivals(spark, inbox_dir, pace)), store, "inbox", partial(_receive, store), pace)
+    arrivals, afterwards = file_arrivals(spark, inbox_dir, pace), partial(daily.catch_up, store, run) if run else None
+    follow(_deliveries_of(arrivals), store, "inbox", partial(_receive, store), pace, afterwards=afterwards)
     return delivery_report(store)
 
 
 def delivery_report(store: Store) -> DataFrame:
-    """Per delivery and feed: the delivery's ``state``, and the rows and control total now stored for its date.
+    """Per dated delivery and feed: the delivery's ``state``, and the rows and control total now stored for its date.
 
     The state is WAITING, the reason for a rejection, SUPERSEDED by a higher delivery, or LANDED.
     """
-    deliveries = store.read(DELIVERIES)
+    deliveries = store.read(DELIVERIES).where("feed_date IS NOT NULL")
     totals = loading.feed_totals(store, distinct_days(deliveries)).drop("delivery")
-    state = _state(store.note(loading.LOADED_DELIVERIES, {}))
-    states = deliveries.selectExpr(*_DELIVERY, f"explode(array({texts(FEEDS)})) AS feed", state)
+    states = deliveries.selectExpr(*_DELIVERY, f"explode(array({texts(FEEDS)})) AS feed", _state(store, {}))
     return states.join(totals, ["feed", "feed_date"], "left").selectExpr(
         *states.columns, "coalesce(row_count, 0) AS row_count", "coalesce(control_total, 0) AS control_total"
     )
@@ -67,37 +75,33 @@ def _deliveries_of(files: DataFrame) -> DataFrame:
     folder, number = (f"nullif(regexp_extract(path, {in_delivery}, {group}), '')" for group in (1, 2))
     return (
         files.selectExpr(f"{folder} AS folder", f"try_cast(coalesce({number}, '1') AS INT) AS delivery", "path")
+        .where(f"delivery IS NOT NULL AND (folder = {text(MASTERS_FOLDER)} OR {FOLDER_DATE} IS NOT NULL)")
         .selectExpr(f"{FOLDER_DATE} AS feed_date", "delivery", "regexp_replace(path, '/[^/]+$', '') AS path")
-        .dropna()
     )
 
 
 def _receive(store: Store, arrived: DataFrame) -> Update:
     known = checkpoint(_merged(store.read(DELIVERIES), arrived))
-    waiting = known.where("verdict IS NULL").collect()
-    listed = {row: completed_feed_files(Files(store.spark, row.path), row.path) for row in waiting}
-    changes, notes = [], {loading.LOADED_DELIVERIES: store.note(loading.LOADED_DELIVERIES, {})}
-    if complete := {row: paths for row, paths in listed.items() if paths is not None}:
+    found = {row: arrival(Files(store.spark, row.path), row.path) for row in known.where("verdict IS NULL").collect()}
+    awaited = ((row.feed_date, row.delivery, ", ".join(own.awaited)) for row, own in found.items() if own.awaited)
+    waiting = small_frame(store.spark, awaited, "feed_date DATE, delivery INT, waiting_for STRING")
+    reports, changes, notes = [known.drop("waiting_for"), waiting], [], {}
+    if complete := {row: own.paths for row, own in found.items() if not own.awaited}:
         inbox = Inbox(_lines(store.spark, complete))
-        verdicts, _, changes, notes = loading.prepare_feed_load(store, inbox)
         changes.append(tables.QUARANTINE.append(inbox.faulty_lines()))
-        known = _merged(known, verdicts)
-    state = _state(notes[loading.LOADED_DELIVERIES])
-    return Update([*changes, DELIVERIES.replace(known.selectExpr("*", state))], notes)
-
-
-def _lines(spark: SparkSession, complete: dict[Row, list[str]]) -> DataFrame:
-    """The lines of the deliveries' feed files, and a blank one for each marker, so that none goes unjudged."""
-    markers = spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in complete]).select(_DELIVERY))
-    markers = markers.selectExpr(
-        "0L AS line_id",
-        "date_format(feed_date, 'yyyyMMdd') AS folder",
-        "int(delivery) AS delivery",
-        f"{text(END_MARKER)} AS file_name",
-        "0 AS piece",
-        "'' AS line_text",
-    )
-    paths = [path for paths in complete.values() for path in paths]
+        for dated in {row.feed_date is not None for row in complete}:
+            load = loading.prepare_feed_load(store, inbox) if dated else loading.prepare_master_load(store, inbox)
+            reports.append(load.verdicts)
+            changes += load.changes
+            notes |= load.notes
+    return Update([*changes, DELIVERIES.replace(_merged(*reports).selectExpr("*", _state(store, notes)))], notes)
+
+
+def _lines(spark: SparkSession, complete: Mapping[Row, list[str]]) -> DataFrame:
+    """The lines of the deliveries' files, and a blank one for each marker, so that none goes unjudged."""
+    folders = (row.feed_date.isoformat().replace("-", "") if row.feed_date else MASTERS_FOLDER for row in complete)
+    blanks = ((0, folder, row.delivery, END_MARKER, 0, "") for folder, row in zip(folders, complete))
+    markers, paths = small_frame(spark, blanks, ddl("feed_lines")), [path for own in complete.values() for path in own]
     return read_drop_folder(spark, *paths).unionByName(markers) if paths else markers
 
 
@@ -106,6 +110,11 @@ def _merged(*reports: DataFrame) -> DataFrame:
     return stack(reports).groupBy(*_DELIVERY).agg(*exprs(*(f"max({name}) AS {name}" for name in _FACTS)))
 
 
-def _state(held: Mapping[str, int | None]) -> str:
+def _state(store: Store, notes: Mapping) -> str:
+    """A delivery's state once the store has these ``notes`` too."""
+    feeds = notes.get(loading.LOADED_DELIVERIES, store.note(loading.LOADED_DELIVERIES, {}))
+    masters = notes.get(loading.LOADED_MASTERS, store.note(loading.LOADED_MASTERS))
+    older_masters = "false" if masters is None else f"feed_date IS NULL AND delivery < {masters}"
     return f"""CASE WHEN verdict IS NULL THEN 'WAITING' WHEN verdict <> 'ACCEPTED' THEN verdict
-                    WHEN {loading.is_superseded(held)} THEN 'SUPERSEDED' ELSE 'LANDED' END AS state"""
+                    WHEN {loading.is_superseded(feeds)} OR {older_masters} THEN 'SUPERSEDED'
+                    ELSE 'LANDED' END AS state"""

@@ -1,5 +1,6 @@
 """Landing feed deliveries while they arrive."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -16,7 +17,7 @@ from daybreak.plans.intake import loading
 from daybreak.sources.schemas import FEEDS
 from daybreak.sources.scratch import checkpoint
 from daybreak.sources.store import Store, Table
-from daybreak.streaming.runner import Pace, Update, follow, gather, read_stream
+from daybreak.streaming.runner import Pace, Update, compaction, follow, gather, read_stream
 
 LINES_SEEN = Table("live/lines_seen", "folder_date")
 PIECE_TALLIES = Table("live/piece_tallies", "feed_date")
@@ -45,7 +46,8 @@ def _land(store: Store, batch: DataFrame) -> Update:
     days = distinct_days(batch, "folder_date")
     inbox, tallies, reread = _tally(store, batch, days)
     verdicts = loading.judged(deliveries.judge_feeds(tallies), tables.FEED_VERDICTS)
-    accepted = {day: [found.delivery, found.data_lines] for day, found in deliveries.latest_accepted(verdicts).items()}
+    accepted = deliveries.latest_accepted(verdicts)
+    extents = {day: [found.delivery, found.data_lines] for day, found in accepted.items()}
 
     landed, held, ranges = (
         dict(store.note(name, {})) for name in (_LANDED, loading.LOADED_DELIVERIES, loading.FEED_SEQ_RANGES)
@@ -53,7 +55,7 @@ def _land(store: Store, batch: DataFrame) -> Update:
     grown, replaced = {}, {}
     for day in days:
         key = day.isoformat()
-        before, now = landed.get(key, [None, 0]), accepted.get(day, [None, 0])
+        before, now = landed.get(key, [None, 0]), extents.get(day, [None, 0])
         # A date with a range of its own was last loaded by another job, so its rows are not this stream's.
         outranked = key in ranges and (now[0] is None or now[0] < held[key])
         if now != before and not outranked:
@@ -63,15 +65,17 @@ def _land(store: Store, batch: DataFrame) -> Update:
 
     changes = [PIECE_TALLIES.replace(tallies, days), loading.record_verdicts(store, verdicts, held)]
     changes += gather(store, LINES_SEEN, batch, days)
-    for feed in FEEDS if grown else ():
-        changes += gather(store, tables.INPUTS[feed], inbox.rows(feed, loading.by_folder(grown)), grown)
+    if grown:
+        rows = inbox.rows_of_all(FEEDS, loading.by_folder(grown))
+        for change in store.write_together(rows, loading.FEED_COLUMNS, grown, None)[0]:
+            changes += [*compaction(store, change.table, grown), replace(change, appends=True)]
     if replaced:
         winners = {day: delivery for day, delivery in replaced.items() if delivery is not None}
         if begun := store.days(LINES_SEEN).intersection(winners):
             inbox = Inbox(store.read(LINES_SEEN, begun).unionByName(batch).drop("folder_date"))
-        folders = loading.by_folder(winners)
-        changes += [tables.INPUTS[feed].replace(inbox.rows(feed, folders), replaced) for feed in FEEDS]
-    changes += loading.reopen(store, min([*grown, *replaced], default=date.max))
+        changes += loading.replace_days(store, inbox.rows_of_all(FEEDS, loading.by_folder(winners)), accepted, replaced)
+    if changed := grown | replaced:
+        changes += [loading.receipts(store, accepted, changed), *loading.reopen(store, min(changed))]
     notes = {_LANDED: landed, loading.LOADED_DELIVERIES: held, loading.FEED_SEQ_RANGES: ranges}
     return Update(changes, notes | {loading.NEXT_FEED_SEQ: None})
 

@@ -57,20 +57,31 @@ def file_arrivals(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
 
 
 def gather(store: Store, table: Table, rows: DataFrame, days: Iterable[date]) -> list[Change]:
-    """Append a batch's ``rows`` of ``days``. Each batch adds a folder, so a day with too many is compacted too."""
+    """Append a batch's ``rows`` of ``days``, after any :func:`compaction` that is due."""
+    return [*compaction(store, table, days), table.append(rows)]
+
+
+def compaction(store: Store, table: Table, days: Iterable[date]) -> list[Change]:
+    """Each batch adds a folder to its days. Rewrite those of ``days`` that have too many."""
     known = store.days(table).intersection(days)
     crowded = [day for day in known if len(store.folders(table, [day])) >= MAX_FOLDERS_PER_DAY]
-    compaction = [table.replace(store.read(table, crowded), crowded)] if crowded else []
-    return [*compaction, table.append(rows)]
+    return [table.replace(store.read(table, crowded), crowded)] if crowded else []
 
 
 def follow(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], Update], pace: Pace, stateful: bool = False
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame], Update],
+    pace: Pace,
+    stateful: bool = False,
+    afterwards: Callable[[], object] | None = None,
 ) -> None:
     """Publish what ``apply`` makes of each batch, until the input runs dry or the stream is stopped.
 
     A batch's number is published together with its changes, so one that is replayed after a crash
     is recognised and skipped. The batches of a ``stateful`` stream hold the groups that changed.
+    ``afterwards`` is called at least once after each batch, and again on a restart if it has failed.
     """
     progress = f"stream/{name}"
 
@@ -81,6 +92,8 @@ def follow(
         if number > store.note(progress, -1):
             update = apply(batch)
             store.publish(*update.changes, notes={**update.notes, progress: number})
+        if afterwards:
+            afterwards()
 
     query = (
         stream.writeStream.outputMode("update" if stateful else "append")

@@ -42,6 +42,7 @@ def test_a_working_week(spark, drop, tmp_path, capsys):
     assert daybreak("rollup", "--week", "2026-01-09").count("2026-01-09") == 2
     assert daybreak("rollup", "--month", "2026-01").count("2026-01-01") == 2
     assert "bi/fact_nav file:" in daybreak("export")
+    assert "fact_" not in daybreak("audit", "--repair")
     assert "CAD 1.2 million" in daybreak("dashboard")
     assert "client_concentration" in daybreak("controls")
     assert "ATTENTION" in daybreak("run-log")

@@ -11,6 +11,7 @@ from daybreak.cli import main
 from daybreak.operators.deliveries import Inbox
 from daybreak.plans import tables
 from daybreak.plans.intake import loading
+from daybreak.plans.runs.jobs import read_published
 from daybreak.sources.folders import END_MARKER, read_drop_folder
 from daybreak.sources.schemas import FEEDS
 from daybreak.streaming.inbox import DELIVERIES, watch_inbox
@@ -56,6 +57,8 @@ def test_folders_dropped_over_batches_and_crashes_end_as_the_batch_load(spark, d
     assert watch(Pace(files_per_batch=8)) == {
         (MON, 1): ("LANDED", 3), (TUE, 1): ("WAITING", 0), (WED, 1): ("WAITING", 0)
     }
+    awaited = dict(store.read(DELIVERIES).select("feed_date", "waiting_for").collect())
+    assert awaited == {MON: None, TUE: END_MARKER, WED: "cover note.txt, trades.2.csv.gz"}
 
     send(drop / "20260106", 4)
     os.utime(drop / "20260106" / END_MARKER, (0, 0))
@@ -102,6 +105,37 @@ def test_only_listed_files_count_and_a_batch_loads_higher_delivery_stays(spark,
     assert watch() == expected | {(THU, 1): ("LANDED", 9)}
 
 
+def test_masters_and_a_day_go_from_the_drop_folder_to_the_exports_despite_a_failed_run(spark, drop, store):
+    def send_masters(delivery: int, *pools: str) -> None:
+        files = {
+            "securities_master.csv": "security_id,currency\nS,CAD",
+            "pools.csv": "\n".join(["pool_id,mgmt_fee_bps", *pools]),
+            "clients.csv": "client_id\nC",
+            "client_allocations.csv": "client_id,pool_id,units_held\nC,P,10",
+        }
+        (folder := drop / f"reference/{delivery}").mkdir(parents=True)
+        for name, content in {**files, END_MARKER: "\n".join(files)}.items():
+            (folder / name).write_text(content)
+
+    def fail(book, store):
+        raise OSError("made-up failure")
+
+    send_masters(1, "P,0")
+    send_masters(2, "P,36500")
+    send_masters(3, "P,1", "P,2")
+    send(drop / "20260105", 7)
+    (drop / "20260105/internal_positions.csv").write_text("pool_id,security_id,quantity,cost_basis_local\nP,S,100,10")
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        watch_inbox(spark, drop, store.root, run=[{"valuation": fail}, {}])
+    assert main(["--store", store.root, "watch", "--drop", str(drop), "--run", "--no-packs"], spark) == 0
+
+    assert {row[:2]: row.state for row in store.read(DELIVERIES).collect()} == {
+        (None, 1): "SUPERSEDED", (None, 2): "LANDED", (None, 3): "BAD_KEY", (MON, 1): "LANDED"
+    }
+    (published,) = read_published(spark, store.root).collect()
+    assert (published.total_nav, published.holdings_value_cad, published.trade_rows) == (990, 990, 1)
+
+
 def test_an_empty_drop_folder_from_the_command_line(spark, drop, store, capsys):
     assert main(["--store", store.root, "watch", "--drop", str(drop)], spark) == 0
     assert "state" in capsys.readouterr().out

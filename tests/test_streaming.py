@@ -104,6 +104,8 @@ def test_landing_ends_at_the_highest_accepted_deliveries(spark, data_dirs, arriv
     given = {"feed_lines": read_data(data_dirs["ordinary"])["feed_lines"]}
     result = run_with_crashes(landing.stream_feed_landing, spark, arrivals, store, monkeypatch, given, ["feed_lines"])
     assert_same_rows(rows_of(result), line_by_line.feed_totals(*line_by_line.load_feeds(given)))
+    assert_as_stated(result, data_dirs["ordinary"], "landed_feed_totals")
+    assert_as_stated(store.read(tables.LOAD_RECEIPTS), data_dirs["ordinary"], "load_receipts")
 
 
 def test_landing_leaves_a_higher_delivery_of_a_batch_load_alone(spark, arrivals, store, frame):
