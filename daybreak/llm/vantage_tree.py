@@ -6,11 +6,13 @@ than the shell is. Only those bounds are floating point, and they are rounded on
 compared by their integer squared distances.
 """
 
+import math
+
 import numpy as np
 
-LEAF_SIZE = 4
+MIN_LEAF_SIZE = 4
 
-_POINTS_AT_ONCE = 1024
+_NUMBERS_AT_ONCE = 1 << 18
 # Far more than the relative rounding error of a square root.
 _SLACK = 1e-9
 
@@ -21,7 +23,9 @@ class VantageTree:
     def __init__(self, centroids: np.ndarray):
         self._centroids = centroids
         groups, vantages, shells = [np.arange(len(centroids))], [], [(0, 0)]
-        while max(map(len, groups)) > LEAF_SIZE:
+        # Where nothing can be pruned, a queue costs the square of the number of leaves. This keeps that linear.
+        leaf_size = max(math.isqrt(len(centroids)) // 8, MIN_LEAF_SIZE)
+        while max(map(len, groups)) > leaf_size:
             halves = []
             for members in groups:
                 # A centroid on the rim spreads the distances to the others most.
@@ -33,13 +37,14 @@ class VantageTree:
             groups = halves
         self._vantages = np.array(vantages, np.int64)
         self._inner, self._outer = (np.sqrt(shells) * [1 - _SLACK, 1 + _SLACK]).T
-        self._leaves = np.sort([np.resize(members, LEAF_SIZE) for members in groups], axis=1)
+        self._leaves = np.sort([np.resize(members, leaf_size) for members in groups], axis=1)
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest centroid, the lowest of those that tie, and the squared distance to it."""
         found = np.full((2, len(points)), np.iinfo(np.int64).max)
-        for start in range(0, len(points), _POINTS_AT_ONCE):
-            self._search(points[start : start + _POINTS_AT_ONCE], *found[:, start : start + _POINTS_AT_ONCE])
+        step = math.ceil(_NUMBERS_AT_ONCE / (self._leaves.shape[1] * points.shape[1] + len(self._leaves)))
+        for start in range(0, len(points), step):
+            self._search(points[start : start + step], *found[:, start : start + step])
         return found[0], found[1]
 
     def _search(self, points: np.ndarray, numbers: np.ndarray, distances: np.ndarray) -> None:

@@ -20,6 +20,13 @@ def test_the_tree_finds_the_first_of_the_nearest_centroids(clusters, dimensions,
     assert np.array_equal(VantageTree(centroids).nearest(points), (distances.argmin(axis=1), distances.min(axis=1)))
 
 
+def test_thousands_of_centroids_get_larger_leaves_and_the_same_answers():
+    centroids, points = (np.random.default_rng(count).integers(-4, 4, (count, 6)) for count in (6000, 300))
+    tree, distances = VantageTree(centroids), np.square(points[:, None] - centroids).sum(axis=2)
+    assert len(tree._leaves) < len(centroids) / vantage_tree.MIN_LEAF_SIZE
+    assert np.array_equal(tree.nearest(points), (distances.argmin(axis=1), distances.min(axis=1)))
+
+
 def test_a_tie_on_the_very_edge_of_a_shell_is_not_pruned():
     # On a diagonal every bound is tight, and every distance is irrational.
     places = np.random.default_rng(0).permutation(200)
