@@ -12,6 +12,7 @@ The cost is rounded after every purchase, so it has no such short form, and is f
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,21 +48,35 @@ _MOVES_IN_ORDER = f"""sort_array(collect_list(struct(feed_date AS day, feed_seq,
     CAST(quantity * 10000 AS {_TICKS}) AS quantity, CAST(price * 10000 AS BIGINT) AS price))) AS moves"""
 
 
-def roll_positions(internal: DataFrame, trades: DataFrame, days: Sequence[date]) -> DataFrame:
+class Crowded(NamedTuple):
+    """The ``count`` holdings that have more settled trades than fit a block."""
+
+    holdings: DataFrame
+    count: int
+
+
+def crowded_holdings(trades: DataFrame) -> Crowded:
+    """Find the holdings whose trades are to be cut into several blocks. That decides the plan, never a result."""
+    sizes = trades.where("status = 'SETTLED'").dropna(subset=HOLDING).groupBy(*HOLDING).count()
+    return Crowded(*checkpoint_counting(sizes.where(f"count > {TRADES_PER_BLOCK}")))
+
+
+def roll_positions(
+    internal: DataFrame, trades: DataFrame, days: Sequence[date], crowded: Crowded | None = None
+) -> DataFrame:
     """Quantity and average cost of each holding on each of ``days`` on which something is held.
 
-    An ordinary holding's trades are one block, so they are shuffled once and folded. Those of a crowded holding
+    An ordinary holding's trades are one block, so they are shuffled once and folded. Those of a ``crowded`` holding
     are cut into blocks of bounded size, and the cost is carried from each to the next.
     """
-    moves = _movements(internal, trades, days)
-    sizes = _settled(trades, days).groupBy(*HOLDING).count()
-    crowded, count = checkpoint_counting(sizes.where(f"count > {TRADES_PER_BLOCK}"))
-    closes = []
+    (holdings, count), moves, closes = crowded or crowded_holdings(trades), _movements(internal, trades, days), []
     if count:
-        many, moves = (lookup(moves, crowded, HOLDING, how, count * NARROW_ROW_BYTES) for how in ("semi", "anti"))
+        many, moves = (lookup(moves, holdings, HOLDING, how, count * NARROW_ROW_BYTES) for how in ("semi", "anti"))
         closes.append(_fold_in_turn(*_crowded_blocks(many)))
+    # Gathering trades into arrays before the shuffle would make them no smaller, and cost a further sort.
+    by_holding = moves.repartition(*HOLDING).groupBy(*HOLDING)
     from_nothing = ["0 AS before", "0 AS carried_cost", f"{day_literal(date.max)} AS block_end"]
-    closes.append(_fold(moves.groupBy(*HOLDING).agg(*exprs(_MOVES_IN_ORDER, *from_nothing)), HOLDING))
+    closes.append(_fold(by_holding.agg(*exprs(_MOVES_IN_ORDER, *from_nothing)), HOLDING))
     amounts = f"{from_ticks('quantity', _AMOUNT)} AS quantity", f"{from_ticks('cost', _AMOUNT)} AS cost_basis_local"
     states = stack(closes).selectExpr(*HOLDING, "feed_date", "until", *amounts)
     return _on_each_day(states, days, "quantity", "cost_basis_local")

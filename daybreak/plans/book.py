@@ -141,9 +141,8 @@ class Book:
     @cached_property
     def breaks(self) -> DataFrame:
         """The position breaks with their impact and severity."""
-        return breaks.size_breaks(
-            self.quantity_breaks, self.internal_positions, self.market_prices, self.securities_master, self.rates
-        )
+        found, rates = side_by_side(self.spark, [lambda: self.quantity_breaks, lambda: self.rates])
+        return breaks.size_breaks(found, self.internal_positions, self.market_prices, self.securities_master, rates)
 
     @cached_property
     def exceptions(self) -> DataFrame:
@@ -173,15 +172,15 @@ class Book:
     @cached_property
     def valued_positions(self) -> DataFrame:
         """The internal book with a price and a rate on every row."""
-        marks = valuation.mark_prices(self.internal_positions, self.price_history, self.securities_master)
-        return valuation.value_positions(self.internal_positions, marks, self.rates)
+        held = self.internal_positions
+        mark = partial(valuation.mark_prices, held, self.price_history, self.securities_master)
+        return valuation.value_positions(held, *side_by_side(self.spark, [mark, lambda: self.rates]))
 
     @cached_property
     def pool_values(self) -> DataFrame:
         """The NAV without units, for the jobs that need no unit register."""
-        return valuation.net_asset_values(
-            self.valued_positions, self.cash_ledger, self.pools, self.days, self.prior_nav
-        )
+        valued, days = side_by_side(self.spark, [lambda: self.valued_positions, lambda: self.days])
+        return valuation.net_asset_values(valued, self.cash_ledger, self.pools, days, self.prior_nav)
 
     @cached_property
     def nav(self) -> DataFrame:

@@ -13,6 +13,7 @@ from daybreak.operators.frames import as_doubles
 from daybreak.operators.joins import lookup
 from daybreak.plans import tables
 from daybreak.plans.book import Book
+from daybreak.session import side_by_side
 from daybreak.sources.scratch import checkpoint
 from daybreak.sources.store import Store
 from daybreak.sources.tables import read_table
@@ -23,7 +24,8 @@ _MERGED_DAYS = "merged_trade_days"
 def position_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening book rolled through the settled trades: quantity and average cost for every day."""
     book = Book.open(spark, data_dir)
-    return rollforward.roll_positions(book.internal_positions, book.trades, book.days)
+    days, crowded = side_by_side(spark, [lambda: book.days, lambda: rollforward.crowded_holdings(book.trades)])
+    return rollforward.roll_positions(book.internal_positions, book.trades, days, crowded)
 
 
 def book_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:

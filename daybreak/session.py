@@ -26,6 +26,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Java never compiles a longer method, such as the one that Spark would generate to parse all six feeds at once.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs share many stages; these let them share the compiled code too.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -50,7 +52,7 @@ def start_local_session(cores: int | None = None, memory: str = "8g") -> SparkSe
         "spark.driver.memory": memory,
         # Without native libraries Hadoop starts a process for every local file that it creates.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-        + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""),
+        + (" -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""),
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
