@@ -5,7 +5,8 @@ as yyyyMMdd or ``reference``. A folder that is sent again goes into a sub-folder
 number, and a large file may be cut into numbered pieces. One record is one line.
 
 Where a drop folder is watched, a sender ends a delivery by adding ``delivery.end``, which lists the
-names of its files, one to a line.
+names of its files, one to a line. The marker, and any file that comes after it, must appear whole, as
+it does if it is written under another name and then renamed.
 """
 
 import re

@@ -1,7 +1,7 @@
 """Watching a drop folder, and landing each CSV delivery as soon as it is complete, never before.
 
 The stream carries only the names of new files. A delivery's files are opened once, when its end marker and all
-that it lists are there, so a file that is still being written is never read, and no lines wait in any state.
+that it lists are there, so a sender can take its time over them, and no lines wait in any state.
 They are then judged and loaded exactly as a batch load would. :mod:`~daybreak.sources.folders` has the layout.
 """
 

@@ -100,15 +100,15 @@ def test_the_fixed_paths_hold_exactly_the_current_rows(spark, kept, frame, tmp_p
     def exported() -> dict:
         return {file: file.stat().st_ino for file in tmp_path.glob("store/bi/*/current/**/*.csv")}
 
-    before = exported()
-    assert deliver(sending(TUE, 3, 200)) == [late[0], (TUE, 3, 1910.9, 1910.9)]
+    before, correction = exported(), sending(TUE, 3, 200) + file_lines("20260106", 3, "trades.csv", "T1")
+    assert deliver(correction) == [late[0], (TUE, 3, 1910.9, 1910.9)]
     rewritten = {file.parent.relative_to(tmp_path / "store/bi") for file, _ in exported().items() - before.items()}
     assert sorted(map(str, rewritten)) == [
         f"{name}/current/export_day={TUE}"
         for name in ("dq_result", "fact_client_holding", "fact_nav", "fact_trade", "recon_exception")
     ]
     before = exported()
-    assert deliver(sending(TUE, 3, 200)) == [late[0], (TUE, 3, 1910.9, 1910.9)]
+    assert deliver(correction) == [late[0], (TUE, 3, 1910.9, 1910.9)]
     assert exported() == before
 
 
