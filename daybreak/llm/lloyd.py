@@ -29,8 +29,12 @@ class Search(Protocol):
 
 
 def is_finite(vector: Column) -> Column:
-    """True for a vector without null, infinite or NaN components; NaN sorts above infinity in Spark."""
-    return F.forall(vector, lambda component: F.abs(component) < float("inf"))
+    """True for a vector without null, infinite or NaN components.
+
+    A search that finds nothing among nulls gives null. Unlike ``forall``, it is compiled together with the scan.
+    """
+    nan, above, below = (F.array_contains(vector, F.lit(value).cast("float")) for value in ("nan", "inf", "-inf"))
+    return ~(nan | above | below)
 
 
 def require_broadcastable(size_bytes: int, what: str) -> None:
