@@ -15,6 +15,7 @@ from daybreak.operators.calendar import date_dimension, days_frame, distinct_day
 from daybreak.operators.deliveries import MASTERS_FOLDER, Accepted, Inbox, judge_feeds, latest_accepted
 from daybreak.operators.frames import small_frame, stack
 from daybreak.plans import tables
+from daybreak.session import side_by_side
 from daybreak.sources.buckets import Buckets
 from daybreak.sources.schemas import FEEDS, MASTERS, TABLES, ddl
 from daybreak.sources.scratch import checkpoint_counting
@@ -103,7 +104,9 @@ def load_feeds(store: Store, inbox: Inbox, reload: bool = False) -> dict[date, i
 
 def prepare_feed_load(store: Store, inbox: Inbox, reload: bool = False) -> Load:
     """:func:`load_feeds` up to the point of publishing, for a caller that has more to publish in the same step."""
-    verdicts = judged(judge_feeds(inbox.tallies()), tables.FEED_VERDICTS)
+    verdicts, free = side_by_side(
+        store.spark, [lambda: judged(judge_feeds(inbox.tallies()), tables.FEED_VERDICTS), lambda: _next_feed_seq(store)]
+    )
     held, digests, ranges = (store.note(name, {}) for name in (LOADED_DELIVERIES, LOADED_DIGESTS, FEED_SEQ_RANGES))
 
     def is_news(day: str, found: Accepted) -> bool:
@@ -118,7 +121,7 @@ def prepare_feed_load(store: Store, inbox: Inbox, reload: bool = False) -> Load:
     changes = [record_verdicts(store, verdicts, notes[LOADED_DELIVERIES])]
     loaded = {day: found.delivery for day, found in accepted.items()}
     if loaded:
-        notes |= _reserve_feed_seqs(store, accepted)
+        notes |= _reserve_feed_seqs(store, accepted, free)
         rows = _with_feed_seqs(inbox.rows_of_all(FEEDS, by_folder(loaded)), loaded, notes[FEED_SEQ_RANGES])
         changes += [*replace_days(store, rows, accepted, loaded), receipts(store, accepted, loaded)]
         changes += reopen(store, min(loaded))
@@ -251,16 +254,21 @@ def _is_older(delivery: int, held: int | None, what: str) -> bool:
     return older
 
 
-def _reserve_feed_seqs(store: Store, accepted: Mapping[date, Accepted]) -> dict:
+def _next_feed_seq(store: Store) -> int:
+    """The first number above all that are used or reserved. Only a store that has not noted it is read."""
+    if (free := store.note(NEXT_FEED_SEQ)) is not None:
+        return free
+    in_use = stack(store.read(tables.INPUTS[feed]).select("feed_seq") for feed in FEEDS)
+    reserved = [last + shift for _, last, shift in store.note(FEED_SEQ_RANGES, {}).values()]
+    return max([in_use.selectExpr("coalesce(max(feed_seq), 0)").first()[0], *reserved]) + 1
+
+
+def _reserve_feed_seqs(store: Store, accepted: Mapping[date, Accepted], free: int) -> dict:
     """Notes that give each date a shift from its line ids to sequence numbers that no other date uses.
 
     A date keeps its range while its lines fit in, so loading twice gives the same rows.
     """
-    ranges, free = dict(store.note(FEED_SEQ_RANGES, {})), store.note(NEXT_FEED_SEQ)
-    if free is None:
-        in_use = stack(store.read(tables.INPUTS[feed]).select("feed_seq") for feed in FEEDS)
-        reserved = [last + shift for _, last, shift in ranges.values()]
-        free = max([in_use.selectExpr("coalesce(max(feed_seq), 0)").first()[0], *reserved]) + 1
+    ranges = dict(store.note(FEED_SEQ_RANGES, {}))
     for day, found in accepted.items():
         first, last, own = found.first_id, found.last_id, ranges.get(day.isoformat())
         if not (own and own[0] <= first and last <= own[1]):

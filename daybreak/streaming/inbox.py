@@ -5,8 +5,11 @@ that it lists are there, so a sender can take its time over them, and no lines w
 They are then judged and loaded exactly as a batch load would. :mod:`~daybreak.sources.folders` has the layout.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -17,6 +20,8 @@ from daybreak.operators.frames import small_frame, stack
 from daybreak.plans import tables
 from daybreak.plans.intake import loading
 from daybreak.plans.runs import daily
+from daybreak.plans.runs.step_log import ingest_attempts
+from daybreak.session import side_by_side
 from daybreak.sources.files import Files
 from daybreak.sources.folders import DELIVERY_FOLDER, END_MARKER, arrival, read_drop_folder
 from daybreak.sources.schemas import FEEDS, ddl
@@ -45,6 +50,7 @@ def watch_inbox(
 
     A delivery is judged once. Files that come after that, or that its marker does not list, are ignored; a
     correction needs a higher delivery number. A date never goes back to a lower one, whichever job loaded it.
+    Each verdict enters the step log, from which a rejection is escalated as a failed step.
     Given the phases to ``run``, each batch also processes and exports the days that it has made unfinished.
     The watch can be stopped at any moment, and goes on from there when it is started on the same store.
     """
@@ -87,16 +93,22 @@ def _receive(store: Store, arrived: DataFrame) -> Update:
     waiting = small_frame(store.spark, awaited, "feed_date DATE, delivery INT, waiting_for STRING")
     reports, changes, notes = [known.drop("waiting_for"), waiting], [], {}
     if complete := {row: own.paths for row, own in found.items() if not own.awaited}:
-        inbox = Inbox(_lines(store.spark, complete))
-        changes.append(tables.QUARANTINE.append(inbox.faulty_lines()))
-        for dated in {row.feed_date is not None for row in complete}:
-            load = loading.prepare_feed_load(store, inbox) if dated else loading.prepare_master_load(store, inbox)
-            reports.append(load.verdicts)
-            changes += load.changes
-            notes |= load.notes
+        verdicts, _, changes, notes = _load(store, complete)
+        reports.append(verdicts)
     return Update([*changes, DELIVERIES.replace(_merged(*reports).selectExpr("*", _state(store, notes)))], notes)
 
 
+def _load(store: Store, complete: Mapping[Row, list[str]]) -> loading.Load:
+    """Judge and write the ``complete`` deliveries, with their faulty lines and their entries in the step log."""
+    started_at, inbox = datetime.now(UTC), Inbox(_lines(store.spark, complete))
+    kinds = {loading.prepare_feed_load if row.feed_date else loading.prepare_master_load for row in complete}
+    verdicts, loaded, changes, notes = zip(*side_by_side(store.spark, [partial(kind, store, inbox) for kind in kinds]))
+    # The masters' verdicts alone would have no date column.
+    verdicts = stack([*verdicts, small_frame(store.spark, [], "feed_date DATE")])
+    records = [tables.QUARANTINE.append(inbox.faulty_lines()), ingest_attempts(verdicts, started_at)]
+    return loading.Load(verdicts, dict(ChainMap(*loaded)), [*chain(*changes), *records], dict(ChainMap(*notes)))
+
+
 def _lines(spark: SparkSession, complete: Mapping[Row, list[str]]) -> DataFrame:
     """The lines of the deliveries' files, and a blank one for each marker, so that none goes unjudged."""
     folders = (row.feed_date.isoformat().replace("-", "") if row.feed_date else MASTERS_FOLDER for row in complete)

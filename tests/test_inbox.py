@@ -11,6 +11,7 @@ from daybreak.cli import main
 from daybreak.operators.deliveries import Inbox
 from daybreak.plans import tables
 from daybreak.plans.intake import loading
+from daybreak.plans.reporting.outputs import escalate_failed_steps
 from daybreak.plans.runs.jobs import read_published
 from daybreak.sources.folders import END_MARKER, read_drop_folder
 from daybreak.sources.schemas import FEEDS
@@ -134,6 +135,9 @@ def test_masters_and_a_day_go_from_the_drop_folder_to_the_exports_despite_a_fail
     }
     (published,) = read_published(spark, store.root).collect()
     assert (published.total_nav, published.holdings_value_cad, published.trade_rows) == (990, 990, 1)
+    assert {row[:4] for row in escalate_failed_steps(store).collect()} == {
+        (None, 3, "ingest", "BAD_KEY"), (MON, None, "valuation", "OSError")
+    }
 
 
 def test_an_empty_drop_folder_from_the_command_line(spark, drop, store, capsys):
