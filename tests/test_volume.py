@@ -5,8 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from daybreak.plans.reporting import outputs
-from tests.building import MON
+from daybreak.plans import tables
+from daybreak.plans.book import DaysOfBook
+from daybreak.plans.intake import loading
+from daybreak.plans.reporting import exports, outputs
+from daybreak.plans.runs import daily
+from tests.building import MON, TUE, pool, position
 
 
 @pytest.fixture
@@ -19,6 +23,10 @@ def kept(spark, monkeypatch):
     return seen
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def files_of(store, table) -> list[Path]:
     return [file for folder in store.folders(table) for file in Path(folder.removeprefix("file:")).glob("part-*")]
 
@@ -31,3 +39,17 @@ def test_a_long_section_of_the_pack_takes_a_fraction_of_its_text(spark, store):
     as_text = lines.selectExpr("sum(length(to_csv(struct(client_name, line_no))))").first()[0]
     assert 0 < sum(file.stat().st_size for file in files_of(store, outputs.PACK["holdings"])) < as_text / 3
     assert sorted(store.read(outputs.PACK["holdings"]).collect()) == sorted(lines.collect())
+
+
+def test_stored_results_are_exported_without_a_shuffle(spark, data, tmp_path, kept):
+    folder = data(pools=[pool("P")], internal_positions=[position(day, "P", "S", 1, 5) for day in (MON, TUE)])
+    store = loading.open_store(spark, folder, tmp_path)
+    for days in ([MON, TUE], [TUE]):
+        daily.value_pools(DaysOfBook(store, days), store)
+        kept.clear()
+        daily.export(store)
+        (nav,) = (rows for rows in kept if "nav_cad" in rows.columns)
+        assert "Exchange" not in plan_of(nav)
+    exported = store.read(exports.EXPORTS["fact_nav"]).drop("export_day")
+    assert sorted(exported.collect()) == sorted(store.read(tables.NAV).collect())
+    assert len(files_of(store, exports.EXPORTS["fact_nav"])) == 2
