@@ -32,7 +32,8 @@ def nav_moves(
     """
     next_days = F.expr(f"explode({followers_among('feed_date', days)})")
     held = internal.select(*SECURITY_DAY)
-    marks = valuation.mark_prices(held.union(held.withColumn("feed_date", next_days)), daily_prices, securities_master)
+    both_days = held.union(held.withColumn("feed_date", next_days))
+    marks = valuation.mark_prices(valuation.gather_quotes(both_days, daily_prices, securities_master))
     valued = valuation.value_positions(internal, marks, rates)
     old_terms = (f"{name} AS old_{name}" for name in ("quantity", "price", "residue", "rate"))
     earlier = valued.where("price IS NOT NULL").selectExpr(*internal.columns, *old_terms)

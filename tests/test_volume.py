@@ -10,7 +10,7 @@ from daybreak.plans.book import DaysOfBook
 from daybreak.plans.intake import loading
 from daybreak.plans.reporting import exports, outputs
 from daybreak.plans.runs import daily
-from tests.building import MON, TUE, pool, position
+from tests.building import MON, THU, TUE, WED, pool, position, price
 
 
 @pytest.fixture
@@ -53,3 +53,19 @@ def test_stored_results_are_exported_without_a_shuffle(spark, data, tmp_path, ke
     exported = store.read(exports.EXPORTS["fact_nav"]).drop("export_day")
     assert sorted(exported.collect()) == sorted(store.read(tables.NAV).collect())
     assert len(files_of(store, exports.EXPORTS["fact_nav"])) == 2
+
+
+def test_valuation_and_carry_over_share_one_pass_over_the_prices(spark, data, tmp_path, kept):
+    folder = data(
+        pools=[pool("P")],
+        internal_positions=[position(day, "P", security, 1, 5) for day in (MON, THU) for security in ("S", "UNPRICED")],
+        market_prices=[price(TUE, "S", 10), price(WED, "S", 99), price(MON, "UNHELD", 7)],
+    )
+    store = loading.open_store(spark, folder, tmp_path)
+    book = DaysOfBook(store, [MON, THU])
+    daily.value_pools(book, store)
+    daily.carry_over(book, store)
+    assert sum(any("market_prices" in file for file in rows.inputFiles()) for rows in kept) == 1
+    assert sorted(store.read(tables.CARRIED_PRICES).collect()) == [
+        ("S", TUE, 100_000, 1, WED, 1, 1, THU), ("UNHELD", MON, 70_000, 1, MON, 1, 0, THU)
+    ]
