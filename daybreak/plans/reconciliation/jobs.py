@@ -23,10 +23,14 @@ def recon_bucketed_books(
 ) -> DataFrame:
     """:func:`recon_positions` on a store that keeps both books in buckets, where matching them needs no shuffle.
 
-    A store that has no buckets yet is given some first: one per core, unless their number is stated.
+    A store that has no buckets yet is given some first. Unless their number is stated, it is at least one per core,
+    and is doubled for as long as the books have outgrown it, so that a task's share does not grow with them.
     """
     store = loading.open_store(spark, data_dir, store_dir)
     wanted = buckets or store.note(loading.BOOK_BUCKETS) or spark.sparkContext.defaultParallelism
+    needed = buckets or loading.buckets_needed(store)
+    while wanted < needed:
+        wanted *= 2
     if wanted != store.note(loading.BOOK_BUCKETS):
         loading.bucket_books(store, wanted)
     days = {day for book in loading.BOOKS for day in store.days_with_rows(tables.INPUTS[book])}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from daybreak.plans import tables
 from daybreak.plans.book import DaysOfBook
 from daybreak.plans.intake import loading
+from daybreak.plans.reconciliation.jobs import recon_bucketed_books
 from daybreak.plans.reporting import exports, outputs
 from daybreak.plans.runs import daily
 from tests.building import MON, THU, TUE, WED, pool, position, price
@@ -69,3 +70,13 @@ def test_valuation_and_carry_over_share_one_pass_over_the_prices(spark, data, tm
     assert sorted(store.read(tables.CARRIED_PRICES).collect()) == [
         ("S", TUE, 100_000, 1, WED, 1, 1, THU), ("UNHELD", MON, 70_000, 1, MON, 1, 0, THU)
     ]
+
+
+def test_buckets_grow_with_the_books_unless_their_number_is_stated(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(loading, "ROWS_PER_BUCKET", 4, raising=False)
+    book = [position(MON, "P", f"S{number}", 1) for number in range(60)]
+    folder = data(internal_positions=book, custodian_positions=book[1:])
+    for stated, expected in ((None, 32), (3, 3), (None, 48)):
+        found = recon_bucketed_books(spark, folder, tmp_path, stated)
+        assert [row.security_id for row in found.collect()] == ["S0"]
+        assert loading.open_store(spark, None, tmp_path).note(loading.BOOK_BUCKETS) == expected
