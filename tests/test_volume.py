@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from daybreak.plans import tables
-from daybreak.plans.book import DaysOfBook
+from daybreak.plans.book import Book, DaysOfBook
 from daybreak.plans.intake import loading
 from daybreak.plans.reconciliation.jobs import recon_bucketed_books
 from daybreak.plans.reporting import exports, outputs
 from daybreak.plans.runs import daily
 from tests.building import MON, THU, TUE, WED, pool, position, price
+from tests.test_plans import final_plan
 
 
 @pytest.fixture
@@ -80,3 +81,22 @@ def test_buckets_grow_with_the_books_unless_their_number_is_stated(spark, data,
         found = recon_bucketed_books(spark, folder, tmp_path, stated)
         assert [row.security_id for row in found.collect()] == ["S0"]
         assert loading.open_store(spark, None, tmp_path).note(loading.BOOK_BUCKETS) == expected
+
+
+def test_the_rules_find_a_pending_trade_without_lists_of_trades(spark, data):
+    def reports_of(day, security, *statuses) -> list[dict]:
+        return [{"feed_date": day, "security_id": security, "status": status} for status in statuses]
+
+    trades = [
+        *reports_of(MON, "SIXTH", "SETTLED", "PENDING", None, "FAILED"),
+        *reports_of(TUE, "SIXTH", *["SETTLED"] * 3),
+        *reports_of(MON, "SEVENTH", "PENDING", "SETTLED"),
+        *reports_of(TUE, "SEVENTH", *["SETTLED"] * 5),
+        *reports_of(WED, "TODAY", *["SETTLED"] * 7, "PENDING"),
+        *reports_of(THU, "LATER", "PENDING"),
+    ]
+    held = [position(WED, "P", security, 1) for security in ("SIXTH", "SEVENTH", "TODAY", "LATER", "UNTRADED")]
+    book = Book.open(spark, data(internal_positions=held, trades=trades))
+    triaged = book.triage(book.exceptions)
+    assert "collect_list" not in final_plan(triaged)
+    assert {row.security_id for row in triaged.collect() if row.root_cause == "UNSETTLED_TRADE"} == {"SIXTH", "TODAY"}
