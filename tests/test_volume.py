@@ -1,10 +1,13 @@
 """How much the daily run shuffles, writes and gives to one task."""
 
+import re
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from daybreak.operators import joins
 from daybreak.plans import tables
 from daybreak.plans.book import Book, DaysOfBook
 from daybreak.plans.intake import loading
@@ -100,3 +103,18 @@ def test_the_rules_find_a_pending_trade_without_lists_of_trades(spark, data):
     triaged = book.triage(book.exceptions)
     assert "collect_list" not in final_plan(triaged)
     assert {row.security_id for row in triaged.collect() if row.root_cause == "UNSETTLED_TRADE"} == {"SIXTH", "TODAY"}
+
+
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0])
+def test_book_costs_are_added_up_only_for_breaks_without_a_price(spark, data, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    costs = [("P", "PRICED", 1), ("P", "AT_COST", 2), ("Q", "AT_COST", 5), ("P", "NEITHER", None)]
+    folder = data(
+        internal_positions=[position(MON, name, security, 2, cost) for name, security, cost in costs],
+        market_prices=[price(MON, "PRICED", 10), price(MON, "AT_COST", 0)],
+        securities_master=[{"security_id": security, "currency": "CAD"} for security in ("PRICED", "AT_COST")],
+    )
+    sized = Book.open(spark, folder).breaks
+    assert bool(re.search(r"BroadcastHashJoin .*LeftSemi", final_plan(sized))) == bool(limit)
+    impacts = {row.security_id: row.mv_impact_cad for row in sized.collect()}
+    assert impacts == {"PRICED": Decimal(20), "AT_COST": Decimal(7), "NEITHER": Decimal(0)}
