@@ -105,6 +105,12 @@ def test_the_rules_find_a_pending_trade_without_lists_of_trades(spark, data):
     assert {row.security_id for row in triaged.collect() if row.root_cause == "UNSETTLED_TRADE"} == {"SIXTH", "TODAY"}
 
 
+def test_stored_tables_are_tightly_compressed(spark, store):
+    store.publish(tables.RUN_LOG.replace(spark.range(10).coalesce(1)))
+    (file,) = files_of(store, tables.RUN_LOG)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 @pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0])
 def test_book_costs_are_added_up_only_for_breaks_without_a_price(spark, data, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
