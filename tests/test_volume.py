@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from daybreak.operators import joins
+from daybreak.operators import holdings, joins, reports
 from daybreak.plans import tables
 from daybreak.plans.book import Book, DaysOfBook
 from daybreak.plans.intake import loading
@@ -111,6 +111,24 @@ def test_stored_tables_are_tightly_compressed(spark, store):
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_names_stay_out_of_the_sort_of_holdings_unless_a_master_repeats_a_key(spark, frame, kept, copies):
+    held = spark.range(12).selectExpr(
+        f"DATE'{MON}' AS holding_date",
+        "'C' || id % 4 AS client_id",
+        "'P' || id % 3 AS pool_id",
+        "id AS units_held",
+        "nullif(id % 5, 0) AS holding_value_cad",
+    )
+    names = {"C0": "Ash", "C1": None, "C2": "Elm"}
+    clients = frame("client_master", [{"client_id": key, "client_name": name} for key, name in names.items()] * copies)
+    pools = frame("pools", [pool("P0"), pool("P1")])
+    lines = reports.named_holdings_report(held, clients, pools).orderBy("line_no").collect()
+    assert ["client_name" in rows.columns for rows in kept] == [copies > 1]
+    assert len(lines) == 9 * copies
+    assert lines == reports.holdings_report(holdings.with_names(held, clients, pools)).orderBy("line_no").collect()
+
+
 @pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0])
 def test_book_costs_are_added_up_only_for_breaks_without_a_price(spark, data, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
