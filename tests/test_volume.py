@@ -4,6 +4,7 @@ import re
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -15,6 +16,7 @@ from daybreak.plans.reconciliation.jobs import recon_bucketed_books
 from daybreak.plans.reporting import exports, outputs
 from daybreak.plans.runs import daily
 from tests.building import MON, THU, TUE, WED, pool, position, price
+from tests.sessions import NOTHING_IS_SMALL, configured
 from tests.test_plans import final_plan
 
 
@@ -142,3 +144,11 @@ def test_book_costs_are_added_up_only_for_breaks_without_a_price(spark, data, mo
     assert bool(re.search(r"BroadcastHashJoin .*LeftSemi", final_plan(sized))) == bool(limit)
     impacts = {row.security_id: row.mv_impact_cad for row in sized.collect()}
     assert impacts == {"PRICED": Decimal(20), "AT_COST": Decimal(7), "NEITHER": Decimal(0)}
+
+
+def test_a_lookup_adds_three_bytes_to_a_row_and_tells_keys_with_one_hash_apart(spark):
+    facts = spark.range(50_000).selectExpr("id AS key")
+    with configured(spark, NOTHING_IS_SMALL):
+        found = joins.lookup(facts, facts.selectExpr("key", "key AS value"), ["key"])
+        assert found.where("key_hash NOT BETWEEN 0 AND 16777215").count() == 0
+        assert found.selectExpr("count(*)", "count_if(key = value)").first() == (50_000, 50_000)
