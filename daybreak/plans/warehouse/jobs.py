@@ -1,6 +1,7 @@
 """Jobs that are written in SQL, and know nothing of a store but its tables' names."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from daybreak import policy
 from daybreak.functions.expressions import exprs, text
 from daybreak.operators.deliveries import Inbox
 from daybreak.operators.frames import as_doubles, stack
+from daybreak.operators.joins import fits_broadcast
 from daybreak.operators.measures import BLANK_MEMBER
 from daybreak.plans.book import Book
 from daybreak.plans.controls.jobs import FEED_CONTROLS, RESULT_CONTROLS
@@ -16,8 +18,16 @@ from daybreak.plans.intake import loading
 from daybreak.plans.reporting.exports import EXPORT_CONTROLS
 from daybreak.plans.runs import daily
 from daybreak.plans.warehouse.catalog import NAMES, Catalog
+from daybreak.session import side_by_side
 from daybreak.sources.tables import read_table
 
+# What the star view reads of each dimension, by the name that its hints use.
+_STAR_DIMENSIONS = {
+    "pools": "SELECT pool_id, asset_class FROM dim_pool",
+    "clients": "SELECT client_id, client_type FROM dim_client",
+    "securities": "SELECT security_id, asset_class FROM dim_security",
+}
+
 
 def query_store_sql(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the deliveries and run all days, and show by SQL what that did to each table and date.
@@ -54,7 +64,8 @@ def stored_star_view(
     store = loading.open_store(spark, data_dir, store_dir)
     daily.resume(store, daily.daily_phases(packs=False))
     parameters = {"first_day": first_day, "last_day": last_day, "blank": BLANK_MEMBER}
-    return as_doubles(Catalog(spark, store.root).sql(spark_sql("star_view"), parameters))
+    catalog = Catalog(spark, store.root)
+    return as_doubles(catalog.sql(_star_view_sql(spark, catalog), parameters))
 
 
 def standing_controls(catalog: Catalog) -> dict[str, DataFrame]:
@@ -87,3 +98,13 @@ def census(catalog: Catalog) -> DataFrame:
 def spark_sql(name: str) -> str:
     """The text of one of the Spark SQL files beside this module."""
     return Path(__file__).with_name(f"{name}.spark.sql").read_text(encoding="utf-8")
+
+
+def _star_view_sql(spark: SparkSession, catalog: Catalog) -> str:
+    """The star view's query, which broadcasts only the dimensions that are measured to be small."""
+    query = spark_sql("star_view")
+    small = side_by_side(spark, [partial(fits_broadcast, catalog.sql(read)) for read in _STAR_DIMENSIONS.values()])
+    for name, is_small in zip(_STAR_DIMENSIONS, small):
+        if not is_small:
+            query = query.replace(f"/*+ BROADCAST({name}) */", "")
+    return query
